@@ -1,0 +1,13 @@
+"""Control over where a column is computed."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often later steps use it.
+
+    The optimizer copies an ordinary column's expression into every filter that mentions it. It
+    does not look behind a generator, so the value is passed through one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
