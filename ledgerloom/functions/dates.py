@@ -1,8 +1,9 @@
 """UTC days and hours, whatever the session's time zone is."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
@@ -24,14 +25,24 @@ def utc_date(timestamp: Column | str = "timestamp") -> Column:
     return F.date_from_unix_date(time_slot(ONE_DAY, timestamp).cast("int"))
 
 
+def with_block_date(rows: DataFrame) -> DataFrame:
+    """Add ``block_date``, the UTC day of ``timestamp``, by which files and tables are laid out."""
+    return rows.withColumn("block_date", utc_date())
+
+
 def utc_month(timestamp: Column | str = "timestamp") -> Column:
     """The first day of an instant's UTC month."""
     return F.trunc(utc_date(timestamp), "month")
 
 
-def utc_hour(timestamp: Column | str = "timestamp") -> Column:
-    """The start of an instant's UTC hour."""
-    return F.timestamp_micros(time_slot(ONE_HOUR, timestamp) * micros(ONE_HOUR))
+def utc_week(timestamp: Column | str = "timestamp") -> Column:
+    """The Monday of an instant's UTC week."""
+    return F.date_sub(F.next_day(utc_date(timestamp), "Monday"), 7)
+
+
+def reporting_month_end(start: date) -> Column:
+    """The month end at which a row first counts; the first for undated rows and earlier ones."""
+    return F.last_day(F.greatest(utc_date(), F.lit(start)))
 
 
 def before_day(day: date, timestamp: str = "timestamp") -> Column:
@@ -44,6 +55,12 @@ def within_days(first: date, last: date, timestamp: str = "timestamp") -> Column
     return ~before_day(first, timestamp) & before_day(last + ONE_DAY, timestamp)
 
 
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of ``days``."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def periods_of(day: str) -> Column:
     """Generate ``grain`` and ``period_start`` for a day, for its month and for all time."""
     starts = {"day": F.col(day), "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
@@ -64,7 +81,7 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + offset * ONE_DAY for offset in range((last - first).days + 1)]
 
 
-def month_end(day: date) -> date:
-    """The last day of a day's month."""
-    in_next_month = day.replace(day=28) + 4 * ONE_DAY
-    return in_next_month.replace(day=1) - ONE_DAY
+def day_range(rows: DataFrame) -> list[date]:
+    """Every UTC day from the first to the last ``timestamp`` of ``rows``."""
+    first, last = rows.agg(utc_date(F.min("timestamp")), utc_date(F.max("timestamp"))).first()
+    return days_between(first, last) if first else []

@@ -42,8 +42,8 @@ _SCALARS = {
 def plainly_good_pattern(schema: StructType) -> str:
     """A Java regular expression that only matches lines which load under ``schema``.
 
-    Each required member sets an empty group, and the back-references at the end fail unless all
-    of these groups were set.
+    Each required member sets an empty group, and the end of the pattern fails unless all of
+    these groups were set.
     """
     members, all_required_seen = [], ""
     for number, field in enumerate(schema):

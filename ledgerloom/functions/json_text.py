@@ -2,7 +2,7 @@
 
 Left to itself the parser is forgiving: it stops at the end of the first value, turns numbers into
 strings and gives null for what it cannot convert. Here values are first read as variants, which
-keep their JSON type, and are judged before any is converted.
+keep their JSON type, and are checked before any is converted.
 The expressions are built as SQL text from declared schemas, never from data.
 """
 
@@ -46,21 +46,26 @@ def parse_whole(text: str, data_type: str) -> str:
     """SQL expression: the value in ``text`` if that is exactly one ``data_type``, else null.
 
     The text is parsed inside an envelope that goes on after it, so trailing garbage or a second
-    value spoils the parse instead of being ignored.
+    value spoils the parse instead of being ignored. The envelope is sealed with the text's own
+    hash, which keeps a text from imitating its end.
     """
-    wrapped = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
-    schema = quote_text(f"items array<{data_type}>, closed boolean, unparsed string")
+    seal = f"xxhash64({text})"
+    wrapped = f"""concat('{{"items":[', {text}, ',null],"seal":', {seal}, '}}')"""
+    schema = quote_text(f"items array<{data_type}>, seal bigint, unparsed string")
     return let(
         "envelope",
         f"from_json({wrapped}, {schema}, {_STRICT_SYNTAX})",
-        "CASE WHEN envelope.closed AND envelope.unparsed IS NULL AND size(envelope.items) = 2"
-        " AND get(envelope.items, 1) IS NULL THEN get(envelope.items, 0) END",
+        f"CASE WHEN envelope.seal = {seal} AND envelope.unparsed IS NULL"
+        " AND size(envelope.items) = 2 AND get(envelope.items, 1) IS NULL"
+        " THEN get(envelope.items, 0) END",
     )
 
 
-def string_value(value: str) -> str:
-    """SQL expression: the variant ``value`` if it is a JSON string, else null."""
-    return f"CASE WHEN {_fits(value, StringType())} THEN cast({value} AS string) END"
+def string_member(text: str, name: str) -> str:
+    """SQL expression: a top-level string of the one JSON object in ``text``, else null."""
+    member = f"{parse_whole(text, raw_object([name]))}.{quote_name(name)}"
+    is_string = _fits("member", StringType())
+    return let("member", member, f"CASE WHEN {is_string} THEN cast(member AS string) END")
 
 
 def has_text(text: str) -> Column:

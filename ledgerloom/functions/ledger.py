@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import json_text
 from ledgerloom.schemas import OPERATION_INDEXES
 
 
@@ -36,11 +37,26 @@ def is_spendable() -> Column:
     return F.col("kind") == "contract"
 
 
+def is_freezing() -> Column:
+    """Whether a balance update took effect on the frozen money of a known delegate."""
+    return (F.col("kind") == "freezer") & F.col("delegate").isNotNull() & took_effect()
+
+
 def update_holder() -> Column:
     """The address whose balance an update changes."""
     return F.when(is_spendable(), F.col("contract")).otherwise(F.col("delegate"))
 
 
+def sets_delegate() -> Column:
+    """Whether a delegation took effect for a known address."""
+    return is_applied() & F.col("source").isNotNull()
+
+
 def delegate_setting() -> Column:
     """A delegation as a struct that sorts in chain order, so that ``max`` finds the latest."""
     return F.struct("level", *OPERATION_INDEXES, "delegate")
+
+
+def called_entrypoint() -> Column:
+    """The entrypoint that a call names, if its parameters are one complete JSON object."""
+    return F.expr(json_text.string_member("parameters", "entrypoint"))

@@ -16,7 +16,7 @@ def quote_text(text: str) -> str:
 
 def constant(value: Any, data_type: str) -> str:
     """Nested lists and dicts as one SQL literal, which the optimizer folds before any task runs."""
-    return f"from_json({quote_text(json.dumps(value))}, {quote_text(data_type)})"
+    return f"from_json({quote_text(json.dumps(value, default=str))}, {quote_text(data_type)})"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -1,7 +1,13 @@
 """Control over where a column is computed."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerloom.functions.sql_text import constant
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -11,3 +17,11 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     does not look behind a generator, so the value is passed through one.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows, such as a job's report, as a DataFrame that needs no Python worker to be read."""
+    record = StructType.fromDDL(schema)
+    records = [dict(zip(record.names, row, strict=True)) for row in rows]
+    listing = constant(records, f"array<{record.simpleString()}>")
+    return spark.range(1, numPartitions=1).selectExpr(f"inline({listing})")

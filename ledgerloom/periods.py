@@ -22,3 +22,12 @@ LOAD_DAY = date(2018, 7, 6)
 
 AWAITED_DAY = date(2018, 7, 7)
 """Latest day whose landed files are expected."""
+
+PUBLISHING_DAYS = (date(2018, 7, 31), date(2018, 8, 31), date(2018, 9, 30), date(2018, 10, 31))
+"""Days whose tables are offered to readers, in turn."""
+
+# Where the rehearsals of recovery stop a job, and what they give it a second time.
+INTERRUPTED_DAY = date(2018, 7, 3)
+RETRIED_EXPORT_DAY = date(2018, 8, 15)
+RETRIED_FOLDER = date(2018, 7, 2)
+RETRIED_MONTH = date(2018, 8, 1)

@@ -109,3 +109,6 @@ LANDED_TABLES = tuple(LANDED_SCHEMAS)
 
 TABLE_SCHEMAS = {**LANDED_SCHEMAS, "migrations": parse_schema(_declared("migrations"))}
 MIGRATION_RECORD = parse_schema(_declared("migration_record"))
+
+RANGE_TABLE = "blocks_meta"
+"""Lands beside the declared tables, with each day's lowest and highest level as ``start,end``."""

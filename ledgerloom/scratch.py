@@ -2,15 +2,19 @@
 
 import tempfile
 from types import TracebackType
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerloom.storage import Storage
 
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate data. Only a local session may go without one."""
+_roots: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may go without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -21,16 +25,24 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
+    shared = shared_folder(spark)
+    if shared not in _roots:
+        _roots[shared] = Storage(spark, shared).temporary_folder(shared, "ledgerloom")
+    return _roots[shared]
+
+
 class Scratch:
     """Writes a job's intermediate results as Parquet tables on shared storage.
 
     A written table cuts the lineage, outlives any executor and tells the optimizer its true size.
-    Used in a ``with`` block, the object removes its own folders at the end; otherwise they stay,
-    so that a DataFrame which reads them can be handed to the caller.
+    Used in a ``with`` block, the object removes its own folders at the end; otherwise they stay
+    until the application ends, so that a DataFrame which reads them can be handed to the caller.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._root = f"{scratch_root(spark)}/ledgerloom"
+        self._root = scratch_root(spark)
         self._purpose = purpose
         self._storage = Storage(spark, self._root)
         self._folders: list[str] = []
@@ -45,20 +57,24 @@ class Scratch:
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once and return them as read from the written table."""
         folder = self.folder()
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**NO_SUCCESS_FILE)
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
         table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
         self._tables[table] = folder
         return table
 
+    def keep_measured(
+        self, rows: DataFrame, measure: Column, *partition_by: str
+    ) -> tuple[DataFrame, Any]:
+        """Like ``keep``, and take an aggregate of the rows while they are written."""
+        observation = Observation()
+        table = self.keep(rows.observe(observation, measure.alias("measure")), *partition_by)
+        return table, observation.get["measure"]
+
     def release(self, table: DataFrame) -> None:
         """Remove a table that ``keep`` returned and that nothing will read again."""
-        self._storage.discard(self._tables.pop(table))
-
-    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
-        """Keep ``rows``, the next state of an iteration, and release the state before."""
-        kept = self.keep(rows)
-        self.release(table)
-        return kept
+        if table in self._tables:
+            self._storage.discard(self._tables.pop(table))
 
     def __enter__(self) -> Self:
         return self
@@ -79,5 +95,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, for a result that reads them several times."""
+    """Compute ``rows`` once, for a result that reads them several times or outlives its inputs."""
     return Scratch(rows.sparkSession, purpose).keep(rows)

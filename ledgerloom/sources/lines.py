@@ -1,4 +1,4 @@
-"""Judge landed JSON lines against the declared schemas and turn the good ones into typed rows.
+"""Check landed JSON lines against the declared schemas and turn the good ones into typed rows.
 
 Lines come as a DataFrame with at least ``table_name`` and ``line``. Nothing here shuffles.
 """
@@ -23,12 +23,12 @@ def data_lines(lines: DataFrame, schemas: Schemas = LANDED_SCHEMAS) -> DataFrame
     return lines.where(F.col("table_name").isin(*schemas) & json_text.has_text("line"))
 
 
-def judge_lines(lines: DataFrame, schemas: Schemas = LANDED_SCHEMAS) -> DataFrame:
+def check_lines(lines: DataFrame, schemas: Schemas = LANDED_SCHEMAS) -> DataFrame:
     """The data lines of the given tables with ``reason`` and ``field_name``, null for good lines.
 
     The reason is the first of ``malformed`` (not one JSON object), ``missing_required`` and
     ``bad_type`` that applies; the field is the first declared column to which it applies. Unknown
-    fields are no fault. The lines of all tables are judged in one pass, and only those that a
+    fields are no fault. The lines of all tables are checked in one pass, and only those that a
     cheap screen cannot vouch for are parsed.
     """
     screens = " ".join(
@@ -36,8 +36,8 @@ def judge_lines(lines: DataFrame, schemas: Schemas = LANDED_SCHEMAS) -> DataFram
         for table, schema in schemas.items()
     )
     fault = F.expr(f"if(CASE table_name {screens} END, NULL, {_fault(schemas)})")
-    judged = with_costly_column(data_lines(lines, schemas), "_fault", fault)
-    return judged.selectExpr("* EXCEPT (_fault)", "_fault.reason", "_fault.field_name")
+    checked = with_costly_column(data_lines(lines, schemas), "_fault", fault)
+    return checked.selectExpr("* EXCEPT (_fault)", "_fault.reason", "_fault.field_name")
 
 
 def _fault(schemas: Schemas) -> str:
@@ -84,12 +84,12 @@ def _first_column_with(
 
 
 def is_good() -> Column:
-    """Whether a judged line can be loaded."""
+    """Whether a checked line can be loaded."""
     return F.col("reason").isNull()
 
 
 def decode_lines(good_lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
-    """The ``keep`` columns and the declared columns of lines that were judged good."""
+    """The ``keep`` columns and the declared columns of lines that were found good."""
     record = F.from_json("line", json_text.as_text_type(schema))
     typed = with_costly_column(good_lines, "_record", record).selectExpr(
         *keep, *json_text.converted_members("_record", schema)
@@ -100,4 +100,4 @@ def decode_lines(good_lines: DataFrame, schema: StructType, *keep: str) -> DataF
 def good_rows(lines: DataFrame, table: str, *keep: str) -> DataFrame:
     """Typed rows from those lines of one declared table that can be loaded."""
     schema = TABLE_SCHEMAS[table]
-    return decode_lines(judge_lines(lines, {table: schema}).where(is_good()), schema, *keep)
+    return decode_lines(check_lines(lines, {table: schema}).where(is_good()), schema, *keep)

@@ -1,7 +1,7 @@
-"""Read ledger tables from a data folder, which holds one ``{table}.parquet`` per table.
+"""Read ledger tables from a data folder, which holds each as ``{table}`` or ``{table}.parquet``.
 
-Each may be a single file or a folder of files. The location of a ``Warehouse`` is such a data
-folder, so every report runs directly on what the load jobs wrote.
+A table may be a single Parquet file or a folder of them. The location of a ``Warehouse`` is such
+a data folder, so every report runs directly on what the load jobs wrote.
 """
 
 from collections.abc import Mapping
@@ -12,27 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import ONE_DAY, before_day
+from ledgerloom.functions.ledger import is_transfer
 from ledgerloom.schemas import COMMON_COLUMNS, OPERATION_KINDS, TABLE_SCHEMAS, operation_table
 from ledgerloom.storage import Storage
 
 _SUFFIX = ".parquet"
 
 
-def table_path(data_dir: str, table: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{data_dir}/{table}{_SUFFIX}"
+    path = f"{data_dir}/{table}"
+    return path if Storage(spark, path).exists(path) else path + _SUFFIX
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table. Declared tables take their declared schema, so that empty ones can be read too."""
     reader = spark.read.schema(TABLE_SCHEMAS[table]) if table in TABLE_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, table))
+    return reader.parquet(table_path(spark, data_dir, table))
+
+
+def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All transactions, whatever became of them."""
+    return read_table(spark, data_dir, "transaction_operations")
+
+
+def read_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that moved money from one known address to another."""
+    return read_transactions(spark, data_dir).where(is_transfer())
 
 
 def stored_kinds(spark: SparkSession, data_dir: str) -> list[str]:
     """The operation kinds that have a table in the data folder."""
-    names = set(Storage(spark, str(data_dir)).names(str(data_dir)))
-    kinds = [kind for kind in OPERATION_KINDS if operation_table(kind) + _SUFFIX in names]
+    names = {name.removesuffix(_SUFFIX) for name in Storage(spark, data_dir).names(data_dir)}
+    kinds = [kind for kind in OPERATION_KINDS if operation_table(kind) in names]
     if not kinds:
         raise FileNotFoundError(f"{data_dir} holds no operation table")
     return kinds
@@ -44,26 +56,36 @@ def read_operation_tables(spark: SparkSession, data_dir: str) -> dict[str, DataF
     return {kind: read_table(spark, data_dir, operation_table(kind)) for kind in kinds}
 
 
-def union_operations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The common columns of batch or streaming operation tables, tagged with ``operation_kind``."""
-    tagged = [
-        rows.selectExpr(*COMMON_COLUMNS).withColumn("operation_kind", F.lit(kind))
-        for kind, rows in tables.items()
-    ]
+def read_with_operation_tables(
+    spark: SparkSession, data_dir: str, *tables: str
+) -> dict[str, DataFrame]:
+    """The named tables and every operation table of the data folder, by table name."""
+    names = [*tables, *map(operation_table, stored_kinds(spark, data_dir))]
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def union_tagged(tables: Mapping[str, DataFrame], tag: str, *columns: str) -> DataFrame:
+    """The given columns of batch or streaming tables, with each table's key in column ``tag``."""
+    tagged = [rows.selectExpr(*columns).withColumn(tag, F.lit(key)) for key, rows in tables.items()]
     return reduce(DataFrame.unionByName, tagged)
 
 
+def union_operations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The common columns of operation tables, given by kind, tagged with ``operation_kind``."""
+    return union_tagged(tables, "operation_kind", *COMMON_COLUMNS)
+
+
 def read_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All operations of the data folder, with their common columns and their kind."""
     return union_operations(read_operation_tables(spark, data_dir))
 
 
 def up_to_day(rows: DataFrame, day: date) -> DataFrame:
-    """The rows timestamped up to the end of a UTC day.
+    """The rows that are undated or timestamped up to the end of a UTC day.
 
     Spark cannot tell that ``block_date`` follows from ``timestamp``, so a day-partitioned table
     gets the condition on both and its later partitions are never opened.
     """
     if "block_date" in rows.columns:
-        rows = rows.where(F.col("block_date") <= F.lit(day))
-    return rows.where(before_day(day + ONE_DAY))
+        rows = rows.where(F.col("block_date").isNull() | (F.col("block_date") <= day))
+    return rows.where(F.col("timestamp").isNull() | before_day(day + ONE_DAY))

@@ -1,7 +1,6 @@
 """Folder operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import uuid
-from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -14,17 +13,27 @@ class Storage:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, resolved against the working directory."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def has_files(self, folder: str) -> bool:
+        """Whether a folder exists and holds anything that is not hidden, even an empty file."""
+        return bool(self._fs.globStatus(self._path(f"{folder}/[!_.]*")))
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without hidden ones; none if the folder is missing."""
-        names = (status.getPath().getName() for status in self._statuses(folder))
+        if not self.exists(folder):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self, path: str) -> int:
@@ -64,12 +73,15 @@ class Storage:
         self._own_folders.add(folder)
         return folder
 
+    def temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a fresh folder that is removed with its content when the application ends."""
+        folder = self.fresh_folder(parent, prefix)
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
     def discard(self, folder: str) -> None:
         """Remove a folder if this very object handed it out; any other path is left alone."""
         if folder in self._own_folders:
             self._own_folders.remove(folder)
             self._fs.delete(self._path(folder), True)
-
-    def _statuses(self, folder: str) -> list[Any]:
-        path = self._path(folder)
-        return list(self._fs.listStatus(path)) if self._fs.exists(path) else []
