@@ -48,8 +48,11 @@ class VerificationError(Exception):
         self.failures = failures
 
 
-def check_day(blocks: DataFrame, operations: DataFrame, ds: date) -> DataFrame:
-    """One row per check with what it expected and found, and a message if it failed."""
+def check_day(blocks: DataFrame, operations: DataFrame, ds: date | None) -> DataFrame:
+    """One row per check with what it expected and found, and a message if it failed.
+
+    ``ds`` is None for a ledger that has no day yet.
+    """
     totals = _daily_totals(up_to_day(blocks, ds), up_to_day(operations, ds)).agg(
         F.max("top_level").alias("top_level"),
         F.sum("announced").alias("announced"),
@@ -57,7 +60,7 @@ def check_day(blocks: DataFrame, operations: DataFrame, ds: date) -> DataFrame:
         total("blocks", F.col("date") == ds).alias("blocks_on_ds"),
         total("operations").alias("operations"),
     )
-    return _compare(totals.withColumn("ds", F.lit(ds)))
+    return _compare(totals.withColumn("ds", F.lit(ds).cast("date")))
 
 
 def failures(results: DataFrame) -> dict[str, str]:

@@ -34,7 +34,7 @@ def book_entries(balance_updates: DataFrame, migrations: DataFrame) -> DataFrame
 def read_book(spark: SparkSession, data_dir: str, up_to: date | None = None) -> DataFrame:
     """The book of a data folder, if asked without the entries dated after the day ``up_to``."""
     tables = [read_table(spark, data_dir, name) for name in ("balance_updates", "migrations")]
-    return book_entries(*(up_to_day(table, up_to) if up_to else table for table in tables))
+    return book_entries(*(up_to_day(table, up_to) for table in tables))
 
 
 def net_per_day(book: DataFrame) -> DataFrame:

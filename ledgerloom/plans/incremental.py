@@ -31,7 +31,7 @@ def load_folders(
         table,
         with_block_date(good_rows(own, table, "folder_date")),
         ["block_date", "folder_date"],
-        lambda partition: partition["folder_date"] in names,
+        lambda partition: partition.get("folder_date") in names,
     )
 
 

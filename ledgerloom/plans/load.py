@@ -20,7 +20,7 @@ from ledgerloom.scratch import scratch_folder
 from ledgerloom.sinks.landing import unpack
 from ledgerloom.sinks.warehouse import OPERATIONS_VIEW, Warehouse
 from ledgerloom.sources.landing import LandingArea, read_landed_lines
-from ledgerloom.sources.lines import check_lines, decode_lines, is_good
+from ledgerloom.sources.lines import BadLineError, check_lines, decode_lines, is_good, strict_rows
 from ledgerloom.sources.tables import read_table
 
 POLL_SECONDS = 60
@@ -28,10 +28,6 @@ POLL_SECONDS = 60
 _log = logging.getLogger(__name__)
 
 
-class BadLineError(Exception):
-    """A strict load met a line that it cannot load."""
-
-
 class State(StrEnum):
     """How a task of the daily load ended."""
 
@@ -68,19 +64,8 @@ class LoadReport:
 
 
 def load_strictly(lines: DataFrame, table: str, warehouse: Warehouse) -> None:
-    """Replace a table by its landed lines, or raise ``BadLineError`` and leave it as it was.
-
-    The lines are read once. A bad one becomes a row of nulls, which no good line can be, so the
-    new copy is sound exactly if it has no partition for the null day.
-    """
-    schema = LANDED_SCHEMAS[table]
-    checked = check_lines(lines, {table: schema})
-    rows = decode_lines(checked.withColumn("line", F.when(is_good(), F.col("line"))), schema)
-    with warehouse.replacing(table, with_block_date(rows), ["block_date"]) as staged:
-        if {"block_date": None} in warehouse.partitions(staged):
-            bad = checked.where(~is_good()).first()
-            fault = f"{bad.reason} ({bad.field_name})" if bad.field_name else bad.reason
-            raise BadLineError(f"{table}, folder {bad.block_date}: {fault} in {bad.line!r:.200}")
+    """Replace a table by its landed lines, or raise ``BadLineError`` and leave it as it was."""
+    warehouse.replace_by_day(table, strict_rows(lines, table))
 
 
 def load_leniently(lines: DataFrame, table: str, warehouse: Warehouse) -> None:
@@ -153,8 +138,6 @@ def _view_and_checks(tables: LoadReport, warehouse: Warehouse, ds: date) -> dict
 def rebuild(node_blocks: DataFrame, landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Export all days, load all tables from the files, and return the checks of the last day."""
     days = day_range(node_blocks)
-    if not days:
-        raise ValueError("there are no blocks to export")
     export_days(node_blocks, days, landing)
     for_each(
         landing.spark,
@@ -162,7 +145,7 @@ def rebuild(node_blocks: DataFrame, landing: LandingArea, warehouse: Warehouse)
         lambda table: load_strictly(landing.lines(table), table, warehouse),
     )
     operations = warehouse.replace_operations_view(OPERATION_KINDS)
-    return check_day(warehouse.table("blocks"), operations, days[-1])
+    return check_day(warehouse.table("blocks"), operations, max(days, default=None))
 
 
 def _unpack_tables(spark: SparkSession, data_dir: str, *tables: str) -> LandingArea:

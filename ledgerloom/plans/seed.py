@@ -3,25 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.scratch import scratch_folder
 from ledgerloom.sinks.landing import json_line
 from ledgerloom.sinks.warehouse import Warehouse
-from ledgerloom.sources.lines import check_lines, decode_lines, is_good
+from ledgerloom.sources.lines import strict_rows
 from ledgerloom.sources.migrations import bad_pages, flat_migrations
 from ledgerloom.sources.tables import read_table
 
 TABLE = "migrations"
 
 
-class BadSeedError(Exception):
-    """Downloads or seed files hold something that cannot be loaded."""
+class BadPageError(Exception):
+    """A download holds something other than migration records."""
 
 
 def write_seed(pages: DataFrame, seed_folder: str) -> None:
     """Flatten pages into gzip JSON lines; a bad page stops the job before anything is written."""
     if bad := bad_pages(pages).select("page_id").first():
-        raise BadSeedError(f"page {bad.page_id} is not an array of well-formed migration records")
+        raise BadPageError(f"page {bad.page_id} is not an array of well-formed migration records")
     records = flat_migrations(pages)
     lines = records.select(json_line(records.columns))
     lines.write.mode("overwrite").text(f"{seed_folder}/{TABLE}", compression="gzip")
@@ -29,13 +28,9 @@ def write_seed(pages: DataFrame, seed_folder: str) -> None:
 
 def load_seed(seed_folder: str, warehouse: Warehouse) -> None:
     """Replace the table by the seed files; a bad line stops the job before the table changes."""
-    schema = TABLE_SCHEMAS[TABLE]
     files = warehouse.spark.read.text(f"{seed_folder}/{TABLE}", lineSep="\n")
     lines = files.select(F.lit(TABLE).alias("table_name"), F.col("value").alias("line"))
-    checked = check_lines(lines, {TABLE: schema})
-    if bad := checked.where(~is_good()).first():
-        raise BadSeedError(f"{bad.reason} in {bad.line!r:.200}")
-    warehouse.replace(TABLE, decode_lines(checked, schema))
+    warehouse.replace(TABLE, strict_rows(lines, TABLE))
 
 
 def seed(pages: DataFrame, seed_folder: str, warehouse: Warehouse) -> None:

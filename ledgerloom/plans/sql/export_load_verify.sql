@@ -7,9 +7,10 @@ WITH totals AS (
     SELECT 'blocks_have_latest', ds, 1, (SELECT count(*) FROM fetched_blocks WHERE block_date = ds)
     FROM totals
     UNION ALL
-    SELECT 'operations_count', (SELECT ds FROM totals), count(*),
+    SELECT 'operations_count', (SELECT ds FROM totals),
+           if((SELECT blocks FROM totals) > 0, count(*), NULL),
            count(*) FILTER (kind || '_operations' IN (SELECT table_name FROM declared_columns))
     FROM fetched_contents
 )
-SELECT *, if(check_name = 'blocks_have_latest', actual >= 1, actual = expected) AS passed
+SELECT *, if(check_name = 'blocks_have_latest', actual >= 1, actual = expected) IS true AS passed
 FROM compared

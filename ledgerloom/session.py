@@ -32,8 +32,11 @@ def cluster_session(app_name: str = "ledgerloom") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=_EVERYWHERE).getOrCreate()
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, settings: Mapping[str, str] | None = None, memory: str = "4g"
+) -> SparkSession:
     """A session on ``cores`` threads of this machine, with any further ``settings``."""
-    sized = {"spark.sql.shuffle.partitions": str(cores)}
+    sized = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    chosen = {**_EVERYWHERE, **_ON_ONE_MACHINE, **sized, **(settings or {})}
     builder = SparkSession.builder.appName("ledgerloom").master(f"local[{cores}]")
-    return builder.config(map=_EVERYWHERE | _ON_ONE_MACHINE | sized | (settings or {})).getOrCreate()
+    return builder.config(map=chosen).getOrCreate()

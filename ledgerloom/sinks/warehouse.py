@@ -1,8 +1,7 @@
 """A namespace of Parquet tables and views in Spark's catalog."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,9 +16,7 @@ from ledgerloom.storage import Storage
 
 OPERATIONS_VIEW = "operations"
 
-Partition = dict[str, str | None]
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+Partition = dict[str, str]
 
 
 class TableNotEmptyError(Exception):
@@ -27,12 +24,17 @@ class TableNotEmptyError(Exception):
 
 
 class Warehouse:
-    """Managed tables in one namespace, which is created at ``location`` if it is missing."""
+    """Tables in one namespace, each in a folder of its name under ``location``.
+
+    The namespace is created if it is missing. A table whose files are there but which the catalog
+    does not know, as in a new session without a metastore, is registered when it is first used.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str) -> None:
         self.spark = spark
         self.namespace = namespace
-        self.location = Storage(spark, location).absolute(location)
+        self._storage = Storage(spark, location)
+        self.location = self._storage.absolute(location)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)}"
             f" LOCATION {quote_text(self.location)}"
@@ -49,52 +51,46 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the namespace has such a table or view."""
-        return self.spark.catalog.tableExists(self.name(table))
+        catalog, name = self.spark.catalog, self.name(table)
+        if catalog.tableExists(name):
+            return True
+        entries = self._storage.names(self._folder(table))
+        if entries:
+            catalog.createTable(name, self._folder(table), "parquet")
+        if any("=" in entry for entry in entries):
+            catalog.recoverPartitions(name)
+        return bool(entries)
 
     def table(self, table: str) -> DataFrame:
         """The rows of a table or view."""
+        if not self.exists(table):
+            raise LookupError(f"there is no table {self.name(table)}")
         return self.spark.table(self.name(table))
 
     def partitions(self, table: str) -> list[Partition]:
         """The values of a table's partitions by column, as the catalog lists them."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        specs = [dict(part.split("=", 1) for part in row.partition.split("/")) for row in listed]
-        return [{k: None if v == _NULL_PARTITION else v for k, v in s.items()} for s in specs]
+        return [dict(part.split("=", 1) for part in row.partition.split("/")) for row in listed]
 
     def attach(self, table: str, schema: StructType, path: str) -> None:
-        """Register the Parquet files at or under ``path`` as a table that does not own them."""
+        """Register Parquet files that lie elsewhere as a table, for reading."""
         self.spark.catalog.createTable(
             self.name(table), path, "parquet", schema, recursiveFileLookup="true"
         )
 
-    @contextmanager
-    def replacing(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> Iterator[str]:
-        """Write ``rows`` beside a table, yield that copy's name, and then put it in its place.
-
-        If the write or the ``with`` block fails, the table stays as it was. The rows may come
-        from the very table that they replace.
-        """
-        staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
-        self._create(staged, rows.schema, partition_by)
-        try:
-            _arranged(rows, partition_by).write.insertInto(self.name(staged))
-            yield staged
-        except BaseException:
-            self.spark.sql(f"DROP TABLE {self.name(staged)}")
-            raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {self.name(table)}")
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace an unpartitioned table in full."""
+        rows.write.saveAsTable(self.name(table), "parquet", "overwrite", path=self._folder(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace a table in full, so that none of its earlier rows or partitions survives."""
-        with self.replacing(table, rows, partition_by):
-            pass
+    def save_new(self, table: str, rows: DataFrame) -> None:
+        """Save a query's result as a table; refuse a destination that already holds rows."""
+        if self.exists(table) and not self.table(table).isEmpty():
+            raise TableNotEmptyError(f"{self.name(table)} already holds rows")
+        self.replace(table, rows)
 
     def replace_by_day(self, table: str, rows: DataFrame) -> None:
         """Replace a table in full, partitioned by the UTC day of ``timestamp``."""
-        self.replace(table, with_block_date(rows), ["block_date"])
+        self.replace_partitions(table, with_block_date(rows), ["block_date"], lambda _: True)
 
     def replace_partitions(
         self,
@@ -103,25 +99,29 @@ class Warehouse:
         partition_by: Sequence[str],
         in_scope: Callable[[Partition], bool],
     ) -> None:
-        """Make ``rows`` the whole content of the partitions in scope, and touch no others."""
-        self._create(table, rows.schema, partition_by)
-        observation = Observation()
-        partition = F.struct(*(F.col(name).cast("string").alias(name) for name in partition_by))
-        observed = _arranged(rows, partition_by).observe(
-            observation, F.collect_set(partition).alias("written")
-        )
-        observed.write.insertInto(self.name(table), overwrite=True)
-        written = {tuple(values) for values in observation.get["written"]}
-        for old in filter(in_scope, self.partitions(table)):
-            if tuple(old.values()) not in written:
-                spec = ", ".join(f"{quote_name(k)} = {quote_text(v)}" for k, v in old.items())
-                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP PARTITION ({spec})")
+        """Make ``rows`` the whole content of the partitions in scope, and touch no others.
 
-    def save_new(self, table: str, rows: DataFrame) -> None:
-        """Save a query's result as a table; refuse a destination that already holds rows."""
-        if self.exists(table) and not self.table(table).isEmpty():
-            raise TableNotEmptyError(f"{self.name(table)} already holds rows")
-        self.replace(table, rows)
+        Spark writes the new partitions aside and moves them in when all are done, so a write that
+        fails leaves the table as it was, and the rows may come from the table itself. A small
+        partition is written by one task and a large one by many.
+        """
+        rows = rows.select(*(c for c in rows.columns if c not in partition_by), *partition_by)
+        exists = self.exists(table)
+        before = self.partitions(table) if exists else []
+        reshaped = not exists or self.table(table).dtypes != rows.dtypes
+        if reshaped and not all(map(in_scope, before)):
+            raise ValueError(f"{self.name(table)} has other columns and must be replaced in full")
+
+        written = self._write_partitions(table, rows, partition_by)
+        for partition in before:
+            if in_scope(partition) and partition not in written:
+                self._empty_partition(table, partition)
+        if reshaped:
+            self._declare(table, rows.schema, partition_by)
+        if written:
+            specs = " ".join(map(_partition_clause, written))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self.name(table))
 
     def replace_view(self, view: str, query: str) -> None:
         """Create a view, or replace it if it exists."""
@@ -141,18 +141,36 @@ class Warehouse:
         self.replace_view(OPERATIONS_VIEW, self.operations_query(kinds))
         return self.table(OPERATIONS_VIEW)
 
-    def _create(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        columns = schema.toNullable().toDDL()
-        statement = f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet"
-        if partition_by:
-            statement += " OPTIONS (partitionOverwriteMode 'dynamic')"
-            statement += f" PARTITIONED BY ({', '.join(map(quote_name, partition_by))})"
-        self.spark.sql(statement)
-
-
-def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows in a table's column order; a small partition goes to one task, a large one to many."""
-    if not partition_by:
-        return rows
-    others = [name for name in rows.columns if name not in partition_by]
-    return rows.select(*others, *partition_by).hint("rebalance", *partition_by)
+    def _folder(self, table: str) -> str:
+        return f"{self.location}/{table}"
+
+    def _write_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str]
+    ) -> list[Partition]:
+        observation = Observation()
+        values = F.array(*(F.col(name).cast("string") for name in partition_by))
+        balanced = rows.hint("rebalance", *partition_by)
+        writer = balanced.observe(observation, F.collect_set(values).alias("written")).write
+        writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder(table), "overwrite", list(partition_by))
+        return [dict(zip(partition_by, values)) for values in observation.get["written"]]
+
+    def _empty_partition(self, table: str, partition: Partition) -> None:
+        """Overwrite a partition for which the new rows hold nothing, and take it off the list."""
+        name, clause = self.name(table), _partition_clause(partition)
+        nulls = ", ".join("NULL" for c in self.spark.table(name).columns if c not in partition)
+        self.spark.sql(f"INSERT OVERWRITE {name} {clause} SELECT {nulls} LIMIT 0")
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
+
+    def _declare(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name(table)} ({schema.toNullable().toDDL()}) USING parquet"
+            f" PARTITIONED BY ({', '.join(map(quote_name, partition_by))})"
+            f" LOCATION {quote_text(self._folder(table))}"
+        )
+
+
+def _partition_clause(partition: Partition) -> str:
+    values = ", ".join(f"{quote_name(k)} = {quote_text(v)}" for k, v in partition.items())
+    return f"PARTITION ({values})"

@@ -24,6 +24,7 @@ class LandingArea:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
+        self.root = root
         self.export_folder = f"{root}/export"
         self.storage = Storage(spark, root)
 

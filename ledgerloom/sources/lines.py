@@ -18,6 +18,10 @@ from ledgerloom.schemas import LANDED_SCHEMAS, TABLE_SCHEMAS
 Schemas = Mapping[str, StructType]
 
 
+class BadLineError(Exception):
+    """A strict load met lines that it cannot load."""
+
+
 def data_lines(lines: DataFrame, schemas: Schemas = LANDED_SCHEMAS) -> DataFrame:
     """The lines of the given tables that are neither null nor blank."""
     return lines.where(F.col("table_name").isin(*schemas) & json_text.has_text("line"))
@@ -101,3 +105,18 @@ def good_rows(lines: DataFrame, table: str, *keep: str) -> DataFrame:
     """Typed rows from those lines of one declared table that can be loaded."""
     schema = TABLE_SCHEMAS[table]
     return decode_lines(check_lines(lines, {table: schema}).where(is_good()), schema, *keep)
+
+
+def strict_rows(lines: DataFrame, table: str) -> DataFrame:
+    """Typed rows from all lines of one declared table; ``BadLineError`` if any of them is bad.
+
+    The lines are checked at once, so the error comes before anything is written.
+    """
+    schemas = {table: TABLE_SCHEMAS[table]}
+    bad = check_lines(lines, schemas).where(~is_good())
+    where = [name for name in lines.columns if name not in ("table_name", "line")]
+    count, first = bad.agg(F.count("*"), F.min(F.struct(*where, "reason", "field_name", "line"))).first()
+    if count:
+        details = ", ".join(f"{name} {value}" for name, value in first.asDict().items() if value)
+        raise BadLineError(f"{table} has {count} bad lines; the first has {details:.300}")
+    return decode_lines(data_lines(lines, schemas), schemas[table])

@@ -80,12 +80,14 @@ def read_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_operations(read_operation_tables(spark, data_dir))
 
 
-def up_to_day(rows: DataFrame, day: date) -> DataFrame:
-    """The rows that are undated or timestamped up to the end of a UTC day.
+def up_to_day(rows: DataFrame, day: date | None) -> DataFrame:
+    """The rows that are undated or timestamped up to the end of a UTC day; all without a day.
 
     Spark cannot tell that ``block_date`` follows from ``timestamp``, so a day-partitioned table
     gets the condition on both and its later partitions are never opened.
     """
+    if day is None:
+        return rows
     if "block_date" in rows.columns:
         rows = rows.where(F.col("block_date").isNull() | (F.col("block_date") <= day))
     return rows.where(F.col("timestamp").isNull() | before_day(day + ONE_DAY))

@@ -15,4 +15,5 @@ WITH lists AS (
            generate_subscripts(updates, 1) - 1 AS balance_update_index, status, unnest(updates) AS u
     FROM lists
 )
-SELECT * EXCLUDE (u), unnest(u) FROM elements WHERE u IS NOT NULL
+SELECT * EXCLUDE (u), u.kind, u.contract, u.delegate, u.change, u.category
+FROM elements WHERE u IS NOT NULL
