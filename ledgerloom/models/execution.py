@@ -26,7 +26,7 @@ _PRIOR_ROWS = 20
 
 _GAS_FEATURES = ("usual_gas", "octet_length(parameters)")
 
-_HEADROOM = "ln((greatest(gas_limit, 0) + 1) / (greatest(usual_gas, 0) + 1))"
+_HEADROOM = "(log1p(greatest(gas_limit, 0)) - log1p(greatest(usual_gas, 0)))"
 _FAILURE_FEATURES = (
     "parameters IS NOT NULL",
     "ln(failure_rate / (1 - failure_rate))",

@@ -88,7 +88,7 @@ def load_day(
     A table that is still missing after ``patience``, or that has a bad line, keeps its content and
     holds up only the view and the checks that depend on it.
     """
-    waiting = _await_files(landing, ds, patience)
+    waiting = await_files(landing, ds, patience)
 
     def reload(table: str) -> Outcome:
         if table in waiting:
@@ -107,7 +107,7 @@ def load_day(
     return report
 
 
-def _await_files(landing: LandingArea, ds: date, patience: timedelta) -> list[str]:
+def await_files(landing: LandingArea, ds: date, patience: timedelta) -> list[str]:
     """Wait until every table has a file for ``ds``; return those that have none in time."""
     deadline = time.monotonic() + patience.total_seconds()
     missing = list(LANDED_TABLES)

@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,14 +28,11 @@ class Storage:
 
     def has_files(self, folder: str) -> bool:
         """Whether a folder exists and holds anything that is not hidden, even an empty file."""
-        return bool(self._fs.globStatus(self._path(f"{folder}/[!_.]*")))
+        return any(self._visible_names(folder))
 
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without hidden ones; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names(folder))
 
     def size(self, path: str) -> int:
         """Bytes stored at or under ``path``."""
@@ -85,3 +83,10 @@ class Storage:
         if folder in self._own_folders:
             self._own_folders.remove(folder)
             self._fs.delete(self._path(folder), True)
+
+    def _visible_names(self, folder: str) -> Iterator[str]:
+        path = self._path(folder)
+        for status in self._fs.listStatus(path) if self._fs.exists(path) else []:
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name

@@ -15,7 +15,7 @@ DELIVERIES = 3
 
 
 def start(
-    stream: DataFrame, store: Callable[[DataFrame, int], object], folder: str, every: str | None
+    stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch of a stream to ``store``, which must bear being given one twice.
 
@@ -31,7 +31,13 @@ def start_merging(
     changes: DataFrame, table: MergedTable, folder: str, every: str | None
 ) -> StreamingQuery:
     """Merge each batch of a stream into a table under the batch's number; see ``start``."""
-    return start(changes, lambda batch, number: table.merge(str(number), batch), folder, every)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        if not table.merge(str(number), batch):
+            # The table has this batch from before a crash, but Spark's own state still lacks it.
+            batch.write.format("noop").mode("append").save()
+
+    return start(changes, merge, folder, every)
 
 
 def replay(

@@ -71,7 +71,7 @@ def test_a_hot_key_is_spread_even_if_its_rows_are_copies(spark):
 
 def test_salted_joins_equal_plain_ones_even_if_the_key_types_differ(huge):
     keys = [1] * 20 + [2] * 9 + [None] * 9 + [3, 4]
-    rows = literal_rows(huge, enumerate(keys), "n int, key bigint")
+    rows = huge.range(len(keys)).withColumn("key", F.lit(keys)[F.col("id")].cast("bigint"))
     table = literal_rows(huge, [(1, "one"), (3, "three"), (None, "none")], "key int, name string")
     assert Salting.of(rows, ["key"]).is_hot
     for how in ("inner", "left", "semi", "anti"):
