@@ -1,5 +1,7 @@
 """What passes between two addresses: net flows, and money that comes straight back."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import ONE_HOUR, micros, time_slot
 from ledgerloom.operators.running import Over, SplitWindow, min_of, sum_of
 from ledgerloom.operators.skew import lookup
+from ledgerloom.scratch import materialize
 from ledgerloom.sources.tables import read_transfers
 
 
@@ -34,9 +37,9 @@ def round_trip_transfers(spark: SparkSession, data_dir: str, hours: int = 168) -
     Transfers are never paired with their returns. What came back in time is what came back after
     the transfer less what came back after its deadline, and both are running totals.
     """
-    transfers = read_transfers(spark, data_dir).select(
-        "operation_hash", "source", "destination", "amount", "timestamp"
-    )
+    columns = ["operation_hash", "source", "destination", "amount", "timestamp"]
+    nearby = _near_opposite(read_transfers(spark, data_dir).select(columns), hours * ONE_HOUR)
+    transfers = materialize(nearby, "mutual-transfers")
     wait = micros(hours * ONE_HOUR)
     later = SplitWindow(["source", "destination"], "timestamp", time_slot(ONE_HOUR)).add(
         _return_timeline(transfers, wait),
@@ -65,10 +68,22 @@ def round_trip_transfers(spark: SparkSession, data_dir: str, hours: int = 168) -
         .where("return_count > 0")
     )
     return lookup(transfers, answered, sent).select(
-        *transfers.columns, "first_return_at", "return_count", "returned_amount"
+        *columns, "first_return_at", "return_count", "returned_amount"
     )
 
 
+def _near_opposite(transfers: DataFrame, wait: timedelta) -> DataFrame:
+    """The transfers with one in the opposite direction in the same or an adjacent slot of time.
+
+    Only these can have or be a return. A clash of hashes merely lets another transfer through.
+    """
+    slot = time_slot(wait)
+    opposite = F.array(*(F.xxhash64("destination", "source", slot + step) for step in (-1, 0, 1)))
+    keys = transfers.select(F.explode(opposite).alias("key")).distinct()
+    keyed = transfers.withColumn("key", F.xxhash64("source", "destination", slot))
+    return lookup(keyed, keys, ["key"], "semi").drop("key")
+
+
 def _return_timeline(transfers: DataFrame, wait: int) -> DataFrame:
     """Per direction and instant: whether a wait opens or closes, and what came back just then."""
     points = transfers.selectExpr(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.running import Over, by_level, max_of
 from ledgerloom.operators.skew import lookup
+from ledgerloom.scratch import materialize
 from ledgerloom.sources.tables import read_table
 
 
@@ -48,15 +49,12 @@ def block_link_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         ) AS (block_hash, level, parent_missing, parent_mismatch, is_continued)"""
     )
     flags = ("parent_missing", "parent_mismatch", "is_continued")
-    states = (
-        reports.where("block_hash IS NOT NULL")
-        .groupBy("block_hash", "level")
-        .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
-    )
+    per_block = reports.where("block_hash IS NOT NULL").groupBy("block_hash", "level")
+    states = materialize(per_block.agg(*(F.bool_or(flag).alias(flag) for flag in flags)), "links")
     suspects = states.where("parent_missing OR parent_mismatch OR NOT is_continued")
-    continued = linked.where("has_parent").selectExpr("parent.level", "true AS goes_on").distinct()
+    continued = states.where("is_continued").selectExpr("level", "true AS goes_on").distinct()
     return (
-        lookup(suspects, continued, ["level"], "left", skewed_like=rows)
+        lookup(suspects, continued, ["level"], "left")
         .selectExpr(
             "block_hash",
             "level",

@@ -15,6 +15,7 @@ from ledgerloom.functions.sql_text import constant
 from ledgerloom.operators.calendar import calendar, each_day
 from ledgerloom.operators.columns import with_costly_column
 from ledgerloom.operators.running import Over, by_level, max_of
+from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.periods import AWAITED_DAY, CALENDAR_START
 from ledgerloom.schemas import LANDED_SCHEMAS, LANDED_TABLES, RANGE_TABLE
 from ledgerloom.sinks.warehouse import Warehouse
@@ -114,10 +115,10 @@ def landing_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         "map<string, array<string>>",
     )
     unknown = F.expr(f"array_except(json_object_keys(line), {declared}[table_name])")
-    lines = with_costly_column(data_lines(read_landed_lines(spark, data_dir)), "unknown", unknown)
+    lines = data_lines(use_all_cores(read_landed_lines(spark, data_dir)))
     # The keys are read leniently, so lines that have unknown ones get a strict look as well.
     whole = json_text.parse_whole("line", json_text.raw_object(["level"]))
-    fields = lines.selectExpr(
+    fields = with_costly_column(lines, "unknown", unknown).selectExpr(
         "table_name",
         "block_date",
         f"explode(if(size(unknown) > 0 AND {whole} IS NOT NULL, unknown, NULL)) AS field_name",
@@ -131,5 +132,5 @@ def landing_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line that would fail the strict load, with its reason and the field at fault."""
-    bad = check_lines(read_landed_lines(spark, data_dir)).where(~is_good())
+    bad = check_lines(use_all_cores(read_landed_lines(spark, data_dir))).where(~is_good())
     return bad.select("line_id", "table_name", "block_date", "reason", "field_name")

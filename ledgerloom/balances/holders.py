@@ -11,6 +11,7 @@ from ledgerloom.functions.dates import reporting_month_end
 from ledgerloom.operators.calendar import (
     carry_to_month_ends,
     each_day,
+    following_date,
     split_by_month,
     up_to_each_day,
 )
@@ -48,8 +49,13 @@ def month_end_balances(book: DataFrame, start: date, end: date) -> DataFrame:
         .groupBy("address", reporting_month_end(start).alias("date"))
         .agg(total("value").alias("net"))
     )
-    balance = F.sum("net").over(up_to_each_day("address")).alias("balance")
-    return carry_to_month_ends(changes.select("address", "date", balance), "address", end)
+    states = changes.select(
+        "address",
+        "date",
+        following_date("address").alias("next_date"),
+        F.sum("net").over(up_to_each_day("address")).alias("balance"),
+    )
+    return carry_to_month_ends(states, end)
 
 
 def wealth_concentration(

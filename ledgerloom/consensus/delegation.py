@@ -4,15 +4,16 @@ An address's last applied delegation at a level sets its delegate; a null delega
 """
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.balances.book import read_book
-from ledgerloom.functions.amounts import total
+from ledgerloom.functions.amounts import or_zero, total
 from ledgerloom.functions.dates import reporting_month_end, utc_month
 from ledgerloom.functions.ledger import delegate_setting, sets_delegate
-from ledgerloom.operators.calendar import carry_to_month_ends, up_to_each_day
+from ledgerloom.operators.calendar import carry_to_month_ends, following_date, up_to_each_day
 from ledgerloom.operators.running import Over, by_level, max_of, min_of
 from ledgerloom.operators.skew import lookup
 from ledgerloom.periods import CALENDAR_START, PERIOD_END
@@ -53,37 +54,40 @@ def staking_balances(
 ) -> DataFrame:
     """Each baker's delegators, their balance and its own, at every month's end.
 
-    Entries and delegations share one monthly history per address, so nothing needs joining.
+    Net entries and delegations share one monthly history per address, so nothing needs joining.
+    A baker is an address that some address delegates to; if to itself, it is no delegator.
     """
     month_end = reporting_month_end(start).alias("date")
-    entries = read_book(spark, data_dir, end).select("address", month_end, "value")
-    settings = up_to_day(read_delegations(spark, data_dir), end).select(
-        F.col("source").alias("address"), month_end, "setting"
-    )
-    nets = entries.groupBy("address", "date").agg(F.sum("value").alias("value"))
-    months = (
-        nets.where("address IS NOT NULL")
-        .unionByName(settings, allowMissingColumns=True)
-        .groupBy("address", "date")
-        .agg(total("value").alias("net"), F.max("setting").alias("setting"))
-    )
+    entries = read_book(spark, data_dir, end)
+    delegations = up_to_day(read_delegations(spark, data_dir), end)
+    parts = [
+        entries.groupBy("address", month_end).agg(F.sum("value").alias("net")),
+        delegations.groupBy(F.col("source").alias("address"), month_end).agg(
+            F.max("setting").alias("setting")
+        ),
+        delegations.selectExpr("delegate AS address", "true AS is_named").distinct(),
+    ]
+    history = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     so_far = up_to_each_day("address")
-    states = months.select(
+    states = history.where("address IS NOT NULL").select(
         "address",
         "date",
-        F.sum("net").over(so_far).alias("balance"),
+        following_date("address").alias("next_date"),
+        or_zero(F.sum("net").over(so_far)).alias("balance"),
         F.max("setting").over(so_far)["delegate"].alias("delegate"),
+        F.max("is_named").over(so_far).alias("is_named"),
     )
-    roles = carry_to_month_ends(states, "address", end).selectExpr(
-        "date", "address", "balance", "stack(2, true, delegate, false, address) AS (stakes, baker)"
+    involved = states.where("delegate IS NOT NULL OR is_named")
+    roles = carry_to_month_ends(involved, end).selectExpr(
+        "*", "stack(2, true, delegate, false, if(is_named, address, NULL)) AS (stakes, baker)"
     )
-    delegates = F.expr("stakes AND address != baker")
+    is_delegator = F.expr("stakes AND address != baker")
     bakers = (
-        roles.where("if(stakes, baker IS NOT NULL, balance != 0)")
+        roles.where("baker IS NOT NULL")
         .groupBy("date", "baker")
         .agg(
-            F.count_if(delegates).alias("delegator_count"),
-            total("balance", delegates).alias("delegated_balance"),
+            F.count_if(is_delegator).alias("delegator_count"),
+            total("balance", is_delegator).alias("delegated_balance"),
             total("balance", ~F.col("stakes")).alias("own_balance"),
             F.bool_or("stakes").alias("is_chosen"),
         )

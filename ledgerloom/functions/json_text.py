@@ -70,7 +70,7 @@ def string_member(text: str, name: str) -> str:
 
 def has_text(text: str) -> Column:
     """Whether a line holds anything but white space."""
-    return F.col(text).rlike(r"(?U)\S")
+    return F.col(text).startswith("{") | F.col(text).rlike(r"(?U)\S")
 
 
 def lacks_required(value: str, field: StructField) -> str:

@@ -1,54 +1,63 @@
 """Connected components by randomised contraction.
 
-In each step every node merges into the member of its neighbourhood with the lowest hash, and the
-links that are left form the next, smaller graph. The number of steps grows with the logarithm of
-the largest component, whatever its diameter, and most of the work is in the first. See Bögeholz,
-Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+In each step every node merges into the first of itself and its neighbours, and the links that are
+left form the next, smaller graph. Busy nodes come first, so a hub takes in all its neighbours at
+once. Among the rest the order is drawn anew in each step, so a trail of any length halves. See
+Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.network import Network, at_both_ends
+from ledgerloom.graph.network import SERIAL_BITS, Network
 from ledgerloom.operators.skew import lookup
 from ledgerloom.scratch import Scratch, materialize
 
 
 def connected_components(network: Network, scratch: Scratch) -> DataFrame:
-    """Each ``address`` with its ``component``, named by the smallest member, and that one's size."""
-    grouped = network.nodes.join(_final_labels(_contract(network.links, scratch)), "node")
-    members = materialize(grouped.drop("node"), "components")
-    names = members.groupBy("step", "label").agg(
+    """Each ``address`` with its ``component``, named by the smallest member, and its size."""
+    steps, edges, remaining = [], network.links, True
+    while remaining:
+        steps.append(scratch.keep(_choose_labels(edges, seed=len(steps))))
+        smaller, remaining = scratch.keep_measured(_contract(edges, steps[-1]), F.count("*"))
+        scratch.release(edges)
+        edges = smaller
+
+    labelled = network.nodes.join(_final_labels(steps), "node")
+    members = materialize(labelled.select("address", "label"), "components")
+    names = members.groupBy("label").agg(
         F.min("address").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(members, names, ["step", "label"]).drop("step", "label")
+    return lookup(members, names, ["label"]).drop("label")
 
 
-def _contract(links: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """Contract until no link is left; return each step's table of ``node`` and new ``label``."""
-    steps, edges, remaining = [], links.select("src", "dst"), True
-    while remaining:
-        # xxhash64 permutes the 64-bit integers, so labels never collide and every step draws anew.
-        ends = edges.selectExpr(
-            "explode(array(src, dst)) AS node", "least(xxhash64(src), xxhash64(dst)) AS label"
-        )
-        labels = scratch.keep(ends.groupBy("node").agg(F.min("label").alias("label")))
-        steps.append(labels)
-        merged = at_both_ends(edges, labels, "label").selectExpr(
-            "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
-        )
-        smaller, remaining = scratch.keep_measured(merged.where("src != dst").distinct(), F.count("*"))
-        scratch.release(edges)
-        edges = smaller
-    return steps
+def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``label`` of the node that it merges into."""
+    pairs = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+
+    def priority(node: str) -> str:
+        return f"({node} ^ shiftrightunsigned(xxhash64({seed}, {node}), {64 - SERIAL_BITS}))"
+
+    best = pairs.groupBy("node").agg(F.expr(f"max_by(other, {priority('other')}) AS other"))
+    label = f"if({priority('other')} > {priority('node')}, other, node)"
+    return best.selectExpr("node", f"{label} AS label")
+
+
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct links between different labels."""
+    labelled = edges
+    for end in ("src", "dst"):
+        labelled = lookup(labelled, labels.toDF(end, f"{end}_label"), [end], skewed_like=edges)
+    merged = labelled.selectExpr(
+        "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
+    )
+    return merged.where("src != dst").distinct()
 
 
 def _final_labels(steps: list[DataFrame]) -> DataFrame:
-    """Follow each node of the first step to the ``step`` and ``label`` at which it came to rest."""
-    final = steps[-1].withColumn("step", F.lit(len(steps) - 1))
-    for step in reversed(range(len(steps) - 1)):
-        later = final.selectExpr("node AS label", "label AS later_label", "step")
-        final = lookup(steps[step], later, ["label"], "left").selectExpr(
-            "node", "coalesce(later_label, label) AS label", f"coalesce(step, {step}) AS step"
-        )
+    """Follow each node through all steps, joining from the last and smallest to the first."""
+    final = steps[-1]
+    for labels in reversed(steps[:-1]):
+        followed = lookup(labels, final.toDF("label", "later_label"), ["label"], "left")
+        final = followed.selectExpr("node", "coalesce(later_label, label) AS label")
     return final

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.skew import lookup
 from ledgerloom.scratch import Scratch
 
+SERIAL_BITS = 57
+"""The low bits of a node's number make it unique; those above hold the logarithm of its moves."""
+
 
 @dataclass(frozen=True)
 class Network:
-    """Written tables of nodes (``node``, ``address``) and links (``src``, ``dst``, ``weight``)."""
+    """Written tables of nodes (``address``, ``node``) and links (``src``, ``dst``, ``weight``).
+
+    A node with at least twice as many moves as another has a higher number. An algorithm can thus
+    tell the hub's end of a link without joining degrees to it.
+    """
 
     nodes: DataFrame
     links: DataFrame
@@ -21,20 +28,12 @@ class Network:
     @classmethod
     def build(cls, moves: DataFrame, scratch: Scratch) -> Self:
         """One link per ``source`` and ``destination``, weighted with their summed ``amount``."""
-        addresses = moves.selectExpr("explode(array(source, destination)) AS address").distinct()
-        # The numbers are arbitrary, but fixed from the moment the table is written.
-        numbered = addresses.withColumn("node", F.monotonically_increasing_id())
+        ends = moves.selectExpr("explode(array(source, destination)) AS address")
+        # The serial part is arbitrary, but fixed from the moment the table is written.
+        number = f"shiftleft(floor(log2(count)), {SERIAL_BITS}) + monotonically_increasing_id()"
+        numbered = ends.groupBy("address").count().selectExpr("address", f"{number} AS node")
         nodes, node_count = scratch.keep_measured(numbered, F.count("*"))
         links = moves.groupBy("source", "destination").agg(F.expr("sum(double(amount)) AS weight"))
         for address, node in (("source", "src"), ("destination", "dst")):
             links = lookup(links, nodes.toDF(address, node), [address], skewed_like=moves)
         return cls(nodes, scratch.keep(links.select("src", "dst", "weight")), node_count)
-
-
-def at_both_ends(links: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """Add a column of a table with one row per ``node`` as ``src_{column}`` and ``dst_{column}``."""
-    joined = links
-    for end in ("src", "dst"):
-        renamed = values.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}")
-        joined = lookup(joined, renamed, [end], skewed_like=links)
-    return joined

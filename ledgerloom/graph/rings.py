@@ -3,26 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.network import Network, at_both_ends
+from ledgerloom.graph.network import Network
 from ledgerloom.operators.skew import lookup
-from ledgerloom.scratch import Scratch, materialize
+from ledgerloom.scratch import materialize
 
 
-def count_rings(network: Network, scratch: Scratch) -> DataFrame:
+def count_rings(network: Network) -> DataFrame:
     """Each ``address`` on a ring with its exact ``ring_count``.
 
-    Nodes are ranked by degree, and each lists only its neighbours of higher rank. Among m links no
-    such list is longer than sqrt(2m), and a hub's is nearly empty. A ring is found once, at the
-    link opposite its highest node, by intersecting two lists; neighbours are never paired up.
+    A node lists only its neighbours with a higher number, that is, the busier ones. With m moves
+    no such list is longer than 2 * sqrt(m), and a hub's is nearly empty. A ring is found once, at
+    the link opposite its highest node, by intersecting two lists; neighbours are never paired up.
     """
-    ends = network.links.selectExpr("explode(array(src, dst)) AS node")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"))
-    ranked = at_both_ends(network.links, degrees, "degree").selectExpr(
-        "src", "dst", "if(src_degree = dst_degree, src < dst, src_degree < dst_degree) AS rises"
-    )
-    links = scratch.keep(ranked)
-    onward = links.where("rises").groupBy("src").agg(F.collect_list("dst"))
-    back = links.where("NOT rises").groupBy("dst").agg(F.collect_list("src"))
+    links = network.links.select("src", "dst")
+    onward = links.where("src < dst").groupBy("src").agg(F.collect_list("dst"))
+    back = links.where("src > dst").groupBy("dst").agg(F.collect_list("src"))
 
     closing = lookup(links, onward.toDF("dst", "onward"), ["dst"])
     closing = lookup(closing, back.toDF("src", "back"), ["src"], skewed_like=links)

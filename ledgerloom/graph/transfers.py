@@ -15,7 +15,8 @@ from ledgerloom.sources.tables import read_table, read_transfers
 def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of addresses that transfers link in any direction, named by their smallest member."""
     with Scratch(spark, "network") as scratch:
-        return connected_components(Network.build(read_transfers(spark, data_dir), scratch), scratch)
+        network = Network.build(read_transfers(spark, data_dir), scratch)
+        return connected_components(network, scratch)
 
 
 def account_rank(
@@ -30,7 +31,7 @@ def account_rank(
 def transfer_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each address, the rings of three addresses through which money moved in a circle."""
     with Scratch(spark, "network") as scratch:
-        return count_rings(Network.build(read_transfers(spark, data_dir), scratch), scratch)
+        return count_rings(Network.build(read_transfers(spark, data_dir), scratch))
 
 
 def fund_trace(

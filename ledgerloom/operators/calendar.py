@@ -98,11 +98,12 @@ def split_by_month(spans: DataFrame) -> DataFrame:
     )
 
 
-def carry_to_month_ends(states: DataFrame, key: str, last: date) -> DataFrame:
-    """Repeat each key's state, dated at a month's end, on the month ends before its next state."""
-    until = F.coalesce(F.add_months(following_date(key), -1), F.lit(last))
-    months = states.withColumn("_until", until).withColumn(
-        "_month", each_month(F.trunc("date", "month"), F.col("_until"))
-    )
-    dated = months.withColumn("date", F.last_day("_month")).drop("_until", "_month")
+def carry_to_month_ends(states: DataFrame, last: date) -> DataFrame:
+    """Repeat each state on the month ends from its ``date`` until before its ``next_date``.
+
+    Both are month ends. A state without a next date holds up to ``last``.
+    """
+    until = F.coalesce(F.add_months("next_date", -1), F.lit(last))
+    months = states.withColumn("_month", each_month(F.trunc("date", "month"), until))
+    dated = months.withColumn("date", F.last_day("_month")).drop("next_date", "_month")
     return dated.where(F.col("date") <= last)

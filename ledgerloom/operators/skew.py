@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql_text import quote_name
+from ledgerloom.operators.sizing import estimated_bytes
 from ledgerloom.settings import HOT_KEY_ROWS
 
 SHARD = "_shard"
@@ -37,7 +38,7 @@ class Salting:
         spark = rows.sparkSession
         shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
         hot_rows = HOT_KEY_ROWS.of(spark)
-        if _estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
+        if estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
             return cls(tuple(keys), None, shards)
         # With its types spelled out, a key has the same digest on both sides of the join.
         types = dict(rows.dtypes)
@@ -94,7 +95,3 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     ``rows`` are read twice, so they should come from a written table.
     """
     return lookup(rows, rows.groupBy(key).agg(F.count("*").alias(name)), [key], "left")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.balances.book import read_book
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import is_among, utc_month, with_block_date, within_days
+from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.periods import INTERRUPTED_DAY, RETRIED_FOLDER, RETRIED_MONTH
 from ledgerloom.scratch import scratch_folder
 from ledgerloom.sinks.merged_table import MergedTable
@@ -25,11 +26,12 @@ def load_folders(
     The table is partitioned by the day of ``timestamp`` and, within it, by ``folder_date``. A late
     row thus joins its day as a file of its own, and no row of another folder is read or rewritten.
     """
-    own = lines.where(is_among("block_date", folders)).withColumnRenamed("block_date", "folder_date")
+    own = use_all_cores(lines.where(is_among("block_date", folders)))
+    rows = good_rows(own.withColumnRenamed("block_date", "folder_date"), table, "folder_date")
     names = {folder.isoformat() for folder in folders}
     warehouse.replace_partitions(
         table,
-        with_block_date(good_rows(own, table, "folder_date")),
+        with_block_date(rows),
         ["block_date", "folder_date"],
         lambda partition: partition.get("folder_date") in names,
     )

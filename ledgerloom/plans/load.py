@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from enum import StrEnum
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ledgerloom.audits.checks import CHECKS, check_day, failures
 from ledgerloom.concurrency import for_each
 from ledgerloom.functions.dates import day_range, with_block_date
 from ledgerloom.operators.columns import literal_rows
+from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.periods import LOAD_DAY
 from ledgerloom.plans.export import export_days
 from ledgerloom.schemas import LANDED_SCHEMAS, LANDED_TABLES, OPERATION_KINDS
@@ -71,7 +74,7 @@ def load_strictly(lines: DataFrame, table: str, warehouse: Warehouse) -> None:
 def load_leniently(lines: DataFrame, table: str, warehouse: Warehouse) -> None:
     """Replace a table by its good lines, and ``{table}_quarantine`` by the bad ones, unchanged."""
     schema = LANDED_SCHEMAS[table]
-    checked = check_lines(lines, {table: schema})
+    checked = check_lines(use_all_cores(lines), {table: schema})
     good = decode_lines(checked.where(is_good()), schema, "line_id")
     jobs = [
         lambda: warehouse.replace_by_day(table, good),
@@ -85,8 +88,8 @@ def load_day(
 ) -> LoadReport:
     """Reload each table from all its landed days once ``ds`` has landed; then verify the result.
 
-    A table that is still missing after ``patience``, or that has a bad line, keeps its content and
-    holds up only the view and the checks that depend on it.
+    A table that is still missing after ``patience``, or that cannot be loaded, keeps its content
+    and holds up only the view and the checks that depend on it.
     """
     waiting = await_files(landing, ds, patience)
 
@@ -95,7 +98,7 @@ def load_day(
             return Outcome(State.WAITING, problem=f"{table} has no file for {ds}")
         try:
             load_strictly(landing.lines(table), table, warehouse)
-        except BadLineError as error:
+        except (BadLineError, PySparkException, Py4JJavaError) as error:
             return Outcome(State.FAILED, problem=str(error))
         return Outcome(State.DONE, warehouse.table(table).count())
 

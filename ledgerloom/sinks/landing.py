@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import utc_date
+from ledgerloom.functions.dates import with_block_date
 from ledgerloom.scratch import NO_SUCCESS_FILE, scratch_folder
 from ledgerloom.sources.landing import LandingArea
 
@@ -25,21 +25,21 @@ def json_line(columns: Iterable[str]) -> Column:
 
 def land_rows(landing: LandingArea, table: str, rows: DataFrame, days: Iterable[date] = ()) -> None:
     """Land rows as JSON lines in the folders of their UTC days; see ``land_lines``."""
-    columns = [name for name in rows.columns if name != "block_date"]
-    lines = rows.select(utc_date().alias("block_date"), json_line(columns).alias("line"))
-    land_lines(landing, table, lines, days)
+    line = json_line(name for name in rows.columns if name != "block_date")
+    land_lines(landing, table, with_block_date(rows), line, days)
 
 
 def land_lines(
-    landing: LandingArea, table: str, lines: DataFrame, days: Iterable[date] = ()
+    landing: LandingArea, table: str, rows: DataFrame, line: Column, days: Iterable[date] = ()
 ) -> None:
-    """Land each ``line`` under its ``block_date``. Any of ``days`` without one gets an empty file.
+    """Land a line per row under its ``block_date``. Any of ``days`` without one gets an empty file.
 
     Spark writes the days aside and moves each folder in whole, so none is ever seen half written.
+    A quiet day is written by one task and a busy one by many.
     """
     observation = Observation()
-    balanced = lines.select("block_date", "line").hint("rebalance", "block_date")
-    writer = balanced.observe(observation, F.collect_set("block_date").alias("days")).write
+    lines = rows.hint("rebalance", "block_date").select("block_date", line)
+    writer = lines.observe(observation, F.collect_set("block_date").alias("days")).write
     writer.options(partitionOverwriteMode="dynamic", **NO_SUCCESS_FILE)
     writer.mode("overwrite").partitionBy("block_date").text(landing.folder(table))
     land_nothing(landing, table, set(days) - set(observation.get["days"]))
@@ -60,9 +60,9 @@ def unpack(landed_lines: DataFrame) -> LandingArea:
     """Restore the files that a table of landed lines describes, in a fresh landing area."""
     spark = landed_lines.sparkSession
     landing = LandingArea(spark, scratch_folder(spark, "landing"))
-    # To JSON a carriage return is the same as a line feed, but it does not end a landed line.
-    lines = landed_lines.selectExpr("table_name", "block_date", r"replace(line, '\n', '\r') AS line")
     layout = ["table_name", "block_date"]
+    # To JSON a carriage return is the same as a line feed, but it does not end a landed line.
+    lines = landed_lines.selectExpr(*layout, r"replace(line, '\n', '\r') AS line")
     lines.hint("rebalance", *layout).write.partitionBy(layout).text(landing.export_folder)
     for name in landing.storage.names(landing.export_folder):
         landing.storage.move(landing.folder(name), landing.folder(name.partition("=")[2]))

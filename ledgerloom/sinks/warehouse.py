@@ -150,7 +150,10 @@ class Warehouse:
         observation = Observation()
         values = F.array(*(F.col(name).cast("string") for name in partition_by))
         balanced = rows.hint("rebalance", *partition_by)
-        writer = balanced.observe(observation, F.collect_set(values).alias("written")).write
+        observed = balanced.observe(observation, F.collect_set(values).alias("written"))
+        # With a block's rows side by side, the files are a fraction of the size.
+        order = [name for name in (*partition_by, "level") if name in rows.columns]
+        writer = observed.sortWithinPartitions(order).write
         writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder(table), "overwrite", list(partition_by))
         return [dict(zip(partition_by, values)) for values in observation.get["written"]]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.concurrency import for_each
+from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.schemas import LANDED_SCHEMAS
 from ledgerloom.scratch import NO_SUCCESS_FILE, Scratch, scratch_folder
 from ledgerloom.sources.landing import read_landed_lines
@@ -28,7 +29,7 @@ def route_lines(lines: DataFrame, batch: int, tables_folder: str) -> None:
     checked = check_lines(lines).withColumnRenamed("block_date", "folder_date")
     with Scratch(spark, "batch") as scratch:
         routed, destinations = scratch.keep_measured(
-            checked.withColumn("destination", destination),
+            checked.withColumn("destination", destination).hint("rebalance", "destination"),
             F.collect_set("destination"),
             "destination",
         )
@@ -69,5 +70,6 @@ def stored_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was loaded and what was quarantined after all landed lines have streamed in."""
     folder = scratch_folder(spark, "stream")
-    replay({"lines": read_landed_lines(spark, data_dir)}, partial(follow_landing, folder=folder))
+    lines = use_all_cores(read_landed_lines(spark, data_dir))
+    replay({"lines": lines}, partial(follow_landing, folder=folder))
     return stored_counts(spark, folder)
