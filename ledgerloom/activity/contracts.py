@@ -11,7 +11,8 @@ from ledgerloom.sources.tables import read_table, read_transactions
 
 def originated(originations: DataFrame) -> DataFrame:
     """The applied originations, once for each ``contract`` that they name."""
-    named = originations.where(is_applied()).withColumn("contract", F.explode("originated_contracts"))
+    applied = originations.where(is_applied())
+    named = applied.withColumn("contract", F.explode("originated_contracts"))
     return named.where("contract IS NOT NULL")
 
 

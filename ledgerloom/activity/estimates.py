@@ -101,8 +101,6 @@ def approx_busiest_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ADDRESSES}) AS sketch"),
         F.sum("updates").alias("total_updates"),
     )
-    frequent = merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {_TRACKED_ADDRESSES})) AS (address, update_estimate)",
-        "total_updates",
-    )
+    top = f"approx_top_k_estimate(sketch, {_TRACKED_ADDRESSES})"
+    frequent = merged.selectExpr(f"inline({top}) AS (address, update_estimate)", "total_updates")
     return frequent.where(F.col("update_estimate") >= F.col("total_updates") * _BUSY_SHARE)

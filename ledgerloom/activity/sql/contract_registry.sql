@@ -4,7 +4,8 @@ WITH contracts AS (
     WHERE status = 'applied' AND contract IS NOT NULL
     ORDER BY contract, level, source NULLS LAST, script NULLS LAST
 ), counted AS (
-    SELECT *, nullif(count(script) OVER (PARTITION BY script), 0) AS same_script_count FROM contracts
+    SELECT *, nullif(count(script) OVER (PARTITION BY script), 0) AS same_script_count
+    FROM contracts
 )
 SELECT contract, creator, created_level, same_script_count, count(t.level) AS call_count,
        count(DISTINCT t.source) AS caller_count,

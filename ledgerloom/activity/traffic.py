@@ -38,13 +38,11 @@ def biggest_transactions(spark: SparkSession, data_dir: str, limit: int = 1000)
 
 def daily_operation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's operations by kind, its internal operations and its distinct batches."""
+    kinds = [F.count_if(F.col("operation_kind") == kind).alias(name) for name, kind in _MIX.items()]
     batches = (
         read_operations(spark, data_dir)
         .groupBy(utc_date().alias("date"), "operation_hash")
-        .agg(
-            *(F.expr(f"count_if(operation_kind = '{kind}') AS {name}") for name, kind in _MIX.items()),
-            F.count("internal_operation_index").alias("internal_count"),
-        )
+        .agg(*kinds, F.count("internal_operation_index").alias("internal_count"))
     )
     days = batches.groupBy("date").agg(
         *(F.sum(name).alias(name) for name in [*_MIX, "internal_count"]),

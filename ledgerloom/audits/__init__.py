@@ -3,12 +3,14 @@
 from ledgerloom.audits.chain import block_level_defects, block_link_breaks
 from ledgerloom.audits.checks import verify_history, verify_load
 from ledgerloom.audits.consistency import (
+    fee_reconciliation,
     operation_count_mismatches,
     orphan_rows,
     sender_counter_gaps,
     transfer_reconciliation,
 )
 from ledgerloom.audits.landing import (
+    landing_displaced_lines,
     landing_manifest,
     landing_missing,
     landing_range_check,
@@ -19,6 +21,8 @@ from ledgerloom.audits.landing import (
 __all__ = [
     "block_level_defects",
     "block_link_breaks",
+    "fee_reconciliation",
+    "landing_displaced_lines",
     "landing_manifest",
     "landing_missing",
     "landing_range_check",

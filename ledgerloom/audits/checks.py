@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import LedgerError
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.operators.calendar import fill_days, up_to_each_day
@@ -40,7 +41,7 @@ CHECKS = {
 }
 
 
-class VerificationError(Exception):
+class VerificationError(LedgerError):
     """One or more checks of a load failed."""
 
     def __init__(self, failures: dict[str, str]) -> None:

@@ -84,15 +84,33 @@ def transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return differing.drop("has_transaction")
 
 
+def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks in which the fees that operations offered differ from those frozen for the baker."""
+    offered = _operations_with(spark, data_dir, "block_hash", "level", "fee")
+    frozen = (
+        read_table(spark, data_dir, "balance_updates")
+        .where("type = 'operation_metadata' AND kind = 'freezer' AND category = 'fees'")
+        .select("block_hash", "level", "change")
+    )
+    return (
+        offered.unionByName(frozen, allowMissingColumns=True)
+        .groupBy("block_hash")
+        .agg(
+            F.min("level").alias("level"),
+            total("fee").alias("offered"),
+            total("change").alias("frozen"),
+        )
+        .where("offered != frozen")
+    )
+
+
 def sender_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in each sender's sequence of counters, which betray operations absent from the tables.
 
     Every stored kind that carries a counter takes part, since all of them share one sequence.
     """
-    tables = read_operation_tables(spark, data_dir)
-    numbered = {kind: rows for kind, rows in tables.items() if "counter" in rows.columns}
     counters = (
-        union_tagged(numbered, "operation_kind", "source", "counter", "level")
+        _operations_with(spark, data_dir, "source", "counter", "level")
         .where("source IS NOT NULL AND counter IS NOT NULL")
         .groupBy("source", "counter")
         .agg(F.min("level").alias("first_level"), F.max("level").alias("last_level"))
@@ -110,3 +128,10 @@ def sender_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             "first_level AS level_after",
         )
     )
+
+
+def _operations_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The given columns from every stored kind of operation that has them all."""
+    tables = read_operation_tables(spark, data_dir)
+    fitting = {kind: rows for kind, rows in tables.items() if set(columns) <= set(rows.columns)}
+    return union_tagged(fitting, "operation_kind", *columns)

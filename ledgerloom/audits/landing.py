@@ -82,7 +82,9 @@ def landing_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_landed_lines(spark, data_dir)
     bound = r"try_cast(regexp_extract(line, r'\A(\d+),(\d+)\z', {}) AS bigint)"
     ranges = lines.where(F.col("table_name") == RANGE_TABLE).selectExpr(
-        "block_date", f"{bound.format(1)} AS level", f"{bound.format(2)} AS range_end"
+        "block_date",
+        f"{bound.format(1)} AS level",
+        f"if(level IS NULL, NULL, {bound.format(2)}) AS range_end",
     )
     landed = good_rows(lines, "blocks", "block_date").selectExpr(
         "block_date", "level", "true AS is_landed"
@@ -134,3 +136,15 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line that would fail the strict load, with its reason and the field at fault."""
     bad = check_lines(use_all_cores(read_landed_lines(spark, data_dir))).where(~is_good())
     return bad.select("line_id", "table_name", "block_date", "reason", "field_name")
+
+
+def landing_displaced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that landed in another day's folder, which a re-export of their own day would double.
+
+    Counts the loadable lines per table, folder (``block_date``) and day of their timestamp.
+    """
+    lines = data_lines(use_all_cores(read_landed_lines(spark, data_dir)))
+    own_day = F.expr("try_cast(left(from_json(line, 'timestamp string').timestamp, 10) AS date)")
+    displaced = with_costly_column(lines, "own_date", own_day).where("own_date != block_date")
+    groups = check_lines(displaced).where(is_good()).groupBy("table_name", "block_date", "own_date")
+    return groups.agg(F.count("*").alias("line_count"))

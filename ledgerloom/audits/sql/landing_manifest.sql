@@ -4,7 +4,8 @@ WITH days AS (
         AS block_date
     FROM landed_lines
 ), files AS (
-    SELECT unnest((SELECT list(DISTINCT table_name) FROM declared_columns)) AS table_name, block_date
+    SELECT unnest((SELECT list(DISTINCT table_name) FROM declared_columns)) AS table_name,
+           block_date
     FROM days
 ), counted AS (
     SELECT table_name, block_date, count(*) FILTER (regexp_matches(line, '\S')) AS row_count

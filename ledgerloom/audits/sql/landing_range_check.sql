@@ -3,7 +3,8 @@ WITH levels AS (
     SELECT block_date, level, bool_or(announced) AS announced, bool_or(NOT announced) AS landed
     FROM (
         SELECT block_date, true AS announced, unnest(generate_series(
-            try_cast(split_part(line, ',', 1) AS BIGINT), try_cast(split_part(line, ',', 2) AS BIGINT)
+            try_cast(split_part(line, ',', 1) AS BIGINT),
+            try_cast(split_part(line, ',', 2) AS BIGINT)
         )) AS level
         FROM landed_lines WHERE table_name = 'blocks_meta' AND regexp_full_match(line, '\d+,\d+')
         UNION ALL

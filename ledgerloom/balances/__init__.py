@@ -9,7 +9,7 @@ from ledgerloom.balances.daily import (
     funded_accounts,
     overdrawn_spells,
 )
-from ledgerloom.balances.holders import daily_top_holders, wealth_concentration
+from ledgerloom.balances.holders import daily_top_holders, dormant_balances, wealth_concentration
 from ledgerloom.balances.statements import account_statements, balance_before_transaction
 from ledgerloom.balances.supply import daily_supply, frozen_balances
 
@@ -22,6 +22,7 @@ __all__ = [
     "daily_balances",
     "daily_supply",
     "daily_top_holders",
+    "dormant_balances",
     "double_entry_book",
     "frozen_balances",
     "funded_account_turnover",

@@ -1,4 +1,4 @@
-"""Who holds the money: the largest holders of each day and how unevenly it is spread."""
+"""Who holds the money: the largest holders, how unevenly it is spread and how long it rests."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.balances.book import closing_spans, read_book
 from ledgerloom.functions.amounts import WIDE_INTEGER, total
-from ledgerloom.functions.dates import reporting_month_end
+from ledgerloom.functions.dates import reporting_month_end, utc_date
 from ledgerloom.operators.calendar import (
     carry_to_month_ends,
     each_day,
@@ -34,7 +34,8 @@ def daily_top_holders(
     """
     largest_first = [F.desc("balance"), F.asc("address")]
     spans = closing_spans(read_book(spark, data_dir, end), start, end).where("balance > 0")
-    leading = top_per_group(split_by_month(spans), ["first_date", "last_date"], largest_first, limit)
+    pieces = split_by_month(spans)
+    leading = top_per_group(pieces, ["first_date", "last_date"], largest_first, limit)
     days = leading.select(
         each_day(F.col("first_date"), F.col("last_date")).alias("date"), "address", "balance"
     )
@@ -101,3 +102,21 @@ def wealth_concentration(
         "held_by_top / total_balance AS top_percent_share",
         "holders_for_half",
     )
+
+
+def dormant_balances(spark: SparkSession, data_dir: str, end: date = PERIOD_END) -> DataFrame:
+    """The positive balances at ``end``, by the whole weeks since their holder last spent anything.
+
+    Holders that never spent, or only in undated entries, have a null ``idle_weeks``.
+    """
+    book = read_book(spark, data_dir, end).where("address IS NOT NULL")
+    holders = book.groupBy("address").agg(
+        F.sum("value").alias("balance"),
+        F.max(F.when(F.expr("is_spendable AND value < 0"), utc_date())).alias("last_spent"),
+    )
+    idle_weeks = F.floor(F.datediff(F.lit(end), "last_spent") / 7)
+    return (
+        holders.where("balance > 0")
+        .groupBy(idle_weeks.alias("idle_weeks"))
+        .agg(F.count("*").alias("holder_count"), F.sum("balance").alias("total_balance"))
+    )

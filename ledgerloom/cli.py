@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.checks import VerificationError, enforce, verify_load
 from ledgerloom.catalog import QUERIES
+from ledgerloom.errors import LedgerError
 from ledgerloom.functions.dates import day_range, today
 from ledgerloom.plans.export import backfill, export
 from ledgerloom.plans.incremental import load_folders
 from ledgerloom.plans.load import load_day, rebuild
 from ledgerloom.plans.publish import publish
-from ledgerloom.plans.seed import BadPageError, seed
+from ledgerloom.plans.seed import seed
 from ledgerloom.plans.upkeep import deduplicate
 from ledgerloom.schemas import LANDED_TABLES
 from ledgerloom.session import cluster_session, local_session
-from ledgerloom.sinks.warehouse import TableNotEmptyError, Warehouse
+from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.landing import LandingArea
-from ledgerloom.sources.lines import BadLineError
 from ledgerloom.sources.migrations import read_page_files
 from ledgerloom.sources.tables import read_with_operation_tables
+from ledgerloom.streaming.live import JOBS, follow
 
 Arguments = argparse.Namespace
 
@@ -46,15 +47,18 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--ds": {"required": True, "help": "the day that the run is for", **_DAY},
     "--folders": {"required": True, "nargs": "+", "help": "the landed days to load", **_DAY},
     "--table": {"required": True, "choices": LANDED_TABLES, "metavar": "TABLE"},
-    "--wait-minutes": {"type": float, "default": 60, "help": "how long to wait for the day's files"},
+    "--wait-minutes": {"type": float, "default": 60, "help": "how long to wait for files"},
+    "job": {"choices": JOBS},
+    "--state": {"required": True, "help": "folder for the job's progress and its tables"},
+    "--every": {"help": "interval such as '1 minute'; without it the job catches up and stops"},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "see the command 'list'"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
     "--output": {"help": "save the result as a new table in this folder instead of showing it"},
 }
-_PARAMETER_TYPES = {date: date.fromisoformat, int: int, float: float, str: str}
+_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
-class CommandError(Exception):
+class CommandError(LedgerError):
     """A command could not do all that it was asked to."""
 
 
@@ -118,6 +122,11 @@ def _deduplicate(spark: SparkSession, args: Arguments) -> None:
     deduplicate(tables, _warehouse(spark, args)).where("rows_removed > 0").show(truncate=False)
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on tables that grow by new files."""
+    follow(spark, args.job, args.data, args.state, args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query. Its calendar ends today unless that is set otherwise."""
     query = QUERIES[args.query]
@@ -130,8 +139,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def query_parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
     """Turn ``name=value`` texts into arguments of the types that a query declares."""
-    declared = list(inspect.signature(query).parameters.values())[2:]
-    parsers = {p.name: _PARAMETER_TYPES[p.annotation] for p in declared if p.annotation in _PARAMETER_TYPES}
+    _session, _data_dir, *declared = inspect.signature(query).parameters.values()
+    parsers = {p.name: _PARSERS[p.annotation] for p in declared if p.annotation in _PARSERS}
     arguments = {name: today() for name in ("as_of", "end") if name in parsers}
     for name, _, value in (assignment.partition("=") for assignment in assignments):
         if name not in parsers:
@@ -151,6 +160,7 @@ _COMMANDS = {
     "rebuild": (_rebuild, "--node-blocks", "--landing", *_WAREHOUSE),
     "publish": (_publish, "--data", "--ds", *_WAREHOUSE),
     "deduplicate": (_deduplicate, "--data", *_WAREHOUSE),
+    "follow": (_follow, "job", "--data", "--state", "--every"),
     "query": (_query, "query", "--data", "--set", "--output", "--namespace"),
 }
 
@@ -179,7 +189,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(spark or (local_session(args.cores) if args.cores else cluster_session()), args)
-    except (BadLineError, BadPageError, CommandError, TableNotEmptyError, VerificationError) as error:
+    except LedgerError as error:
         print(f"{args.command} failed: {error}", file=sys.stderr)
         return 1
     return 0

@@ -26,3 +26,8 @@ def for_each(
         # overwrite each other's SQL execution id.
         futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], None]) -> None:
+    """Run different jobs side by side; see ``for_each``."""
+    for_each(spark, jobs, lambda job: job())

@@ -1,6 +1,6 @@
 """Who produced and endorsed the blocks, at what pace, and what they earned by it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import WIDE_INTEGER, total
@@ -55,6 +55,36 @@ def baker_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.withColumn("block_share", F.expr("blocks_baked / count")).drop("count")
 
 
+def baker_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cycle, the busiest baker's share and the fewest bakers that made over a third or half.
+
+    Blocks count once, and only if their cycle and baker are known.
+    """
+    blocks = read_table(spark, data_dir, "blocks").dropna(subset=["cycle", "baker"])
+    bakers = blocks.groupBy("cycle", "baker").agg(F.count_distinct("block_hash").alias("each"))
+    # The windows hold distinct counts, not bakers: n blocks give at most sqrt(2n) of them.
+    ties = bakers.groupBy("cycle", "each").count().withColumn("made", F.expr("each * count"))
+    cycle = Window.partitionBy("cycle")
+    placed = ties.withColumns(
+        {
+            "all_made": F.sum("made").over(cycle),
+            "made_by_busier": F.sum("made").over(cycle.orderBy(F.desc("each"))) - F.col("made"),
+        }
+    )
+
+    def fewest_above(divisor: int) -> Column:
+        short = f"(all_made div {divisor} - made_by_busier)"
+        return total(F.expr(f"least(count, {short} div each + 1)"), F.expr(f"{short} >= 0"))
+
+    return placed.groupBy("cycle").agg(
+        F.sum("made").alias("block_count"),
+        F.sum("count").alias("baker_count"),
+        (F.max("each") / F.sum("made")).alias("top_share"),
+        fewest_above(3).alias("bakers_for_third"),
+        fewest_above(2).alias("bakers_for_half"),
+    )
+
+
 def endorsement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each block, the slots that were covered, missed or claimed by more than one delegate.
 

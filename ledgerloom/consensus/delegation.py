@@ -27,28 +27,40 @@ def read_delegations(spark: SparkSession, data_dir: str) -> DataFrame:
     return delegations.withColumn("setting", delegate_setting())
 
 
+def delegate_changes(delegations: DataFrame) -> DataFrame:
+    """Each ``level`` at which a ``source`` went from its ``previous`` to another ``delegate``."""
+    settled = delegations.groupBy("source", "level").agg(F.max("setting").alias("setting"))
+    history = by_level(delegations.sparkSession, "source")
+    return (
+        history.add(settled, before=max_of("setting", Over.EARLIER))
+        .selectExpr("source", "level", "setting.delegate", "before.delegate AS previous")
+        .where("delegate IS DISTINCT FROM previous")
+    )
+
+
 def delegation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's spells with one delegate, from ``from_level`` until before ``to_level``.
 
     Naming the same delegate again starts no new spell. A spell that lasts has no ``to_level``.
     """
-    history = by_level(spark, "source")
-    settled = (
-        read_delegations(spark, data_dir)
-        .groupBy("source", "level")
-        .agg(F.max("setting").alias("setting"))
-    )
-    changes = (
-        history.add(settled, before=max_of("setting", Over.EARLIER))
-        .where("setting.delegate IS DISTINCT FROM before.delegate")
-        .select("source", "level", "setting.delegate")
-    )
-    spells = history.add(changes, to_level=min_of("level", Over.LATER))
+    changes = delegate_changes(read_delegations(spark, data_dir)).drop("previous")
+    spells = by_level(spark, "source").add(changes, to_level=min_of("level", Over.LATER))
     return spells.where("delegate IS NOT NULL").selectExpr(
         "source", "delegate", "level AS from_level", "to_level"
     )
 
 
+def delegation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delegators moved from one baker to another; a null baker stands for none."""
+    changes = delegate_changes(read_delegations(spark, data_dir))
+    moves = changes.withColumnsRenamed({"previous": "from_baker", "delegate": "to_baker"})
+    return moves.groupBy("from_baker", "to_baker").agg(
+        F.count("*").alias("move_count"),
+        F.count_distinct("source").alias("delegator_count"),
+        F.max("level").alias("last_level"),
+    )
+
+
 def staking_balances(
     spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = PERIOD_END
 ) -> DataFrame:

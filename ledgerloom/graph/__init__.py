@@ -1,7 +1,12 @@
 """Graphs: the network of transfers, the family trees of contracts and the links between blocks."""
 
 from ledgerloom.graph.lineage import chain_segments, contract_lineage
-from ledgerloom.graph.transfers import account_rank, fund_trace, transfer_components, transfer_cycles
+from ledgerloom.graph.transfers import (
+    account_rank,
+    fund_trace,
+    transfer_components,
+    transfer_cycles,
+)
 
 __all__ = [
     "account_rank",

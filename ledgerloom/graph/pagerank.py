@@ -39,5 +39,6 @@ def pagerank(network: Network, iterations: int, damping: float, scratch: Scratch
             floor = (1 - passed_on) / node_count
     finally:
         placed.unpersist()
-    scored = network.nodes.join(inflows, "node", "left")
-    return materialize(scored.select("address", (or_zero("inflow") + floor).alias("score")), "scores")
+    score = (or_zero("inflow") + floor).alias("score")
+    scores = network.nodes.join(inflows, "node", "left").select("address", score)
+    return materialize(scores, "scores")

@@ -20,8 +20,8 @@ def earliest_arrivals(origins: DataFrame, moves: DataFrame, max_hops: int) -> Da
     salting = Salting.of(moves, ["source"])
     reached = scratch.keep(origins.selectExpr("*", "0L AS hops", "true AS improved"))
     for hop in range(1, max_hops + 1):
-        frontier = reached.where("improved").selectExpr("address AS source", "earliest_level AS since")
-        arrivals = salting.join(moves, frontier).where("level > since")
+        frontier = reached.where("improved").selectExpr("address AS source", "earliest_level")
+        arrivals = salting.join(moves, frontier).where("level > earliest_level")
         merged = (
             arrivals.selectExpr("destination AS address", "level")
             .unionByName(reached, allowMissingColumns=True)

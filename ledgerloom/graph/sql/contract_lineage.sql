@@ -8,5 +8,6 @@ WITH RECURSIVE contracts AS (
     UNION ALL
     SELECT c.contract, root, depth + 1 FROM descent d JOIN contracts c ON c.creator = d.contract
 )
-SELECT contract, creator, root, depth, nullif(count(root) OVER (PARTITION BY root), 0) AS family_size
+SELECT contract, creator, root, depth,
+       nullif(count(root) OVER (PARTITION BY root), 0) AS family_size
 FROM contracts LEFT JOIN descent USING (contract)

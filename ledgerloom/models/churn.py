@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.amounts import credit
 from ledgerloom.functions.dates import ONE_DAY, utc_date
 from ledgerloom.functions.ledger import is_applied
 from ledgerloom.models.linear import fit_chance
@@ -23,24 +24,44 @@ _FEATURES = (
     "ln(days_silent)",
     "ln(active_days)",
     "ln(transactions / active_days)",
-    "ln(1 + earlier_days)",
+    "log1p(earlier_days)",
+    "log1p(receiving_days)",
+    "days_unfunded < days_silent",
+    "least(spent_share, 1)",
+    "spent_share BETWEEN 0.95 AND 1",
 )
 
 
 def sender_histories(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """For each ``cutoff``, its active senders with their past and whether they then ``churned``."""
-    sent = transactions.where(is_applied()).where("source IS NOT NULL")
-    days = sent.groupBy(F.col("source").alias("address"), utc_date().alias("date")).count()
-    aged = days.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))).withColumn(
-        "age", F.datediff("cutoff", "date")
+    sides = transactions.where(is_applied()).selectExpr(
+        "timestamp", "amount", "stack(2, source, true, destination, false) AS (address, sends)"
     )
-    recent = f"age BETWEEN 1 AND {HORIZON_DAYS}"
+    days = (
+        sides.where("address IS NOT NULL")
+        .groupBy("address", "sends", utc_date().alias("date"))
+        .agg(F.count("*").alias("count"), F.sum(credit("amount").cast("double")).alias("amount"))
+    )
+    # With at most two rows a day left per address, one shuffle can serve all cut-offs.
+    aged = (
+        days.repartition("address")
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .withColumn("age", F.datediff("cutoff", "date"))
+    )
+    sent, received = "sends AND age > 0", "NOT sends AND age > 0"
+    recently = f"age <= {HORIZON_DAYS}"
+    figures = {
+        "days_silent": f"min(age) FILTER (WHERE {sent})",
+        "days_unfunded": f"min(age) FILTER (WHERE {received})",
+        "active_days": f"count_if({sent} AND {recently})",
+        "earlier_days": f"count_if({sent} AND NOT {recently} AND age <= {2 * HORIZON_DAYS})",
+        "receiving_days": f"count_if({received} AND {recently})",
+        "transactions": f"sum(count) FILTER (WHERE {sent} AND {recently})",
+        "spent_share": f"try_divide(sum(if({sent}, amount, 0)), sum(if({received}, amount, 0)))",
+        "churned": f"count_if(sends AND age <= 0 AND age > -{HORIZON_DAYS}) = 0",
+    }
     histories = aged.groupBy("address", "cutoff").agg(
-        F.expr(f"min(age) FILTER (WHERE {recent}) AS days_silent"),
-        F.expr(f"count_if({recent}) AS active_days"),
-        F.expr(f"sum(count) FILTER (WHERE {recent}) AS transactions"),
-        F.expr(f"count_if(age > {HORIZON_DAYS} AND age <= {2 * HORIZON_DAYS}) AS earlier_days"),
-        F.expr(f"count_if(age > -{HORIZON_DAYS} AND age <= 0) = 0 AS churned"),
+        *(F.expr(figure).alias(name) for name, figure in figures.items())
     )
     return histories.where("active_days > 0")
 
@@ -48,12 +69,12 @@ def sender_histories(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFr
 def sender_churn_model(
     spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
-    """The senders of the 30 days before ``cutoff``, with their chance of not sending in the next 30.
+    """The senders of the 30 days before ``cutoff``, with their chance of silence in the next 30.
 
     ``churned`` is what really happened. The score depends on no row from the cut-off on.
     """
     cutoffs = [cutoff, *(cutoff - age * ONE_DAY for age in _LESSON_AGES)]
-    histories = materialize(sender_histories(read_transactions(spark, data_dir), cutoffs), "senders")
-    chance = fit_chance(histories.where(F.col("cutoff") < cutoff), _FEATURES, "churned")
-    candidates = histories.where(F.col("cutoff") == cutoff)
+    senders = materialize(sender_histories(read_transactions(spark, data_dir), cutoffs), "senders")
+    chance = fit_chance(senders.where(F.col("cutoff") < cutoff), _FEATURES, "churned")
+    candidates = senders.where(F.col("cutoff") == cutoff)
     return candidates.select("address", "churned", chance.alias("churn_score"))

@@ -48,14 +48,13 @@ class _Experience:
         overall = """struct(
             coalesce(try_divide(sum(double(gas) * tries), sum(if(gas IS NULL, 0, tries))), 0),
             (coalesce(sum(failures), 0) + 1) / (coalesce(sum(tries), 0) + 2))"""
-        self._actions, (self._gas, self._rate) = Scratch(
-            history.sparkSession, "actions"
-        ).keep_measured(actions, F.expr(overall))
+        scratch = Scratch(history.sparkSession, "actions")
+        self._actions, (self._gas, self._rate) = scratch.keep_measured(actions, F.expr(overall))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``usual_gas`` and ``failure_rate``; an unseen action gets the overall figures."""
-        known = lookup(rows.withColumn("action", F.expr(_ACTION)), self._actions, ["action"], "left")
-        counted = known.fillna(0, ["tries", "failures"])
+        named = rows.withColumn("action", F.expr(_ACTION))
+        counted = lookup(named, self._actions, ["action"], "left").fillna(0, ["tries", "failures"])
         rate = (F.col("failures") + _PRIOR_ROWS * self._rate) / (F.col("tries") + _PRIOR_ROWS)
         return counted.withColumns(
             {"usual_gas": F.coalesce("gas", F.lit(self._gas)), "failure_rate": rate}
@@ -74,11 +73,12 @@ def predict_failure(history: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add ``failure_score``, from the action's record and the headroom of the gas limit."""
     experience = _Experience(history)
     chance = fit_chance(experience.apply(history), _FAILURE_FEATURES, "status = 'failed'")
-    return experience.apply(transactions).select(*transactions.columns, chance.alias("failure_score"))
+    score = chance.alias("failure_score")
+    return experience.apply(transactions).select(*transactions.columns, score)
 
 
 def gas_usage_model(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
-    """Learn the gas of applied calls before ``cutoff``; give the true and predicted gas of the rest."""
+    """Learn the gas of applied calls before ``cutoff``, and predict that of the later ones."""
     signed = read_transactions(spark, data_dir).where(is_signed() & is_applied())
     calls = signed.where("parameters IS NOT NULL AND consumed_gas IS NOT NULL")
     scored = predict_gas(calls.where(before_day(cutoff)), calls.where(~before_day(cutoff)))

@@ -32,7 +32,9 @@ def _fit(
     training: DataFrame, features: Sequence[str], outcome: str, family: str, response: str
 ) -> Column:
     inputs = [f"coalesce(double({feature}), 0)" for feature in features]
-    examples = training.selectExpr(f"array({', '.join(inputs)}) AS x", f"double({outcome}) AS label")
+    examples = training.selectExpr(
+        f"array({', '.join(inputs)}) AS x", f"double({outcome}) AS label"
+    )
     with Scratch(training.sparkSession, "examples") as scratch:
         examples, (lowest, highest) = scratch.keep_measured(
             examples, F.expr("struct(min(label), max(label))")

@@ -83,7 +83,9 @@ def _habits(transfers: DataFrame, delegations: DataFrame) -> DataFrame:
 
 
 def _link(rows: DataFrame, one: str, other: str, evidence: str) -> DataFrame:
-    return rows.selectExpr(f"{one} AS source", f"{other} AS destination", f"'{evidence}' AS evidence")
+    return rows.selectExpr(
+        f"{one} AS source", f"{other} AS destination", f"'{evidence}' AS evidence"
+    )
 
 
 def _creations(originations: DataFrame) -> DataFrame:

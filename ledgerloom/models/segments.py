@@ -19,7 +19,7 @@ _GOOD_FIT = 0.3
 
 
 def with_segments(rows: DataFrame, columns: Sequence[str], segments: int) -> DataFrame:
-    """Add ``segment``, by k-means on the standardised logarithms of columns that are not negative."""
+    """Add ``segment``, by k-means on the standardised logarithms of counts or amounts."""
     logs = [F.log1p(name) for name in columns]
     count, means, spreads = rows.agg(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
@@ -44,7 +44,7 @@ def _best_clustering(points: DataFrame, segments: int, total_variance: float) ->
 
 
 def account_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:
-    """Each address's transfers in both directions, and the segment of addresses that it resembles."""
+    """Each address's transfers in both directions, and the segment of addresses like it."""
     sides = transfer_sides(read_transfers(spark, data_dir))
     flows = sides.groupBy("address").agg(*(F.sum(name).alias(name) for name in _FIGURES))
     return with_segments(materialize(flows, "flows"), _FIGURES, segments)

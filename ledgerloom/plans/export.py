@@ -1,4 +1,4 @@
-"""The export: from a node's nested blocks to dated JSON-lines files, one folder per table and day."""
+"""The export: from a node's nested blocks to JSON-lines files, one folder per table and day."""
 
 import logging
 from collections.abc import Collection, Sequence
@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.concurrency import for_each
+from ledgerloom.concurrency import for_each, together
 from ledgerloom.functions.dates import (
     day_range,
     days_between,
@@ -68,14 +68,13 @@ def export_days(node_blocks: DataFrame, days: Collection[date], landing: Landing
         return
     _log.info("exporting %d days from %s to %s", len(days), min(days), max(days))
     blocks = _of_days(node_blocks, days)
-    jobs = [
+    together(
+        landing.spark,
         lambda: _land_operations(blocks, days, landing),
         lambda: land_rows(landing, "balance_updates", flat_balance_updates(blocks), days),
         lambda: land_rows(landing, "blocks", flat_blocks(blocks), days),
-    ]
-    for_each(landing.spark, jobs, lambda job: job())
-    ranges = block_ranges(blocks).withColumnRenamed("block_range", "line")
-    land_lines(landing, RANGE_TABLE, ranges, days)
+    )
+    land_lines(landing, RANGE_TABLE, block_ranges(blocks), F.col("block_range"), days)
 
 
 def _of_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
@@ -152,7 +151,8 @@ def export_backfill_resume(
     days = day_range(node_blocks)
     backfill(node_blocks, [day for day in days if day < interrupted], landing)
     if interrupted in days:
-        land_rows(landing, "blocks", flat_blocks(_of_days(node_blocks, [interrupted])), [interrupted])
+        blocks = flat_blocks(_of_days(node_blocks, [interrupted]))
+        land_rows(landing, "blocks", blocks, [interrupted])
     resumed = backfill(node_blocks, days, landing)
 
     lines_of = "count(line) FILTER (WHERE table_name LIKE '{}')"
@@ -178,4 +178,5 @@ def landing_roundtrip(
     land_rows(landing, table, transactions)
     land_rows(landing, table, transactions.where(within_days(retried, retried)), [retried])
     schema = LANDED_SCHEMAS[table]
-    return decode_lines(landing.lines(table), schema, "block_date").select(*schema.names, "block_date")
+    restored = decode_lines(landing.lines(table), schema, "block_date")
+    return restored.select(*schema.names, "block_date")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.audits.checks import CHECKS, check_day, failures
-from ledgerloom.concurrency import for_each
+from ledgerloom.concurrency import for_each, together
 from ledgerloom.functions.dates import day_range, with_block_date
 from ledgerloom.operators.columns import literal_rows
 from ledgerloom.operators.sizing import use_all_cores
@@ -76,11 +76,11 @@ def load_leniently(lines: DataFrame, table: str, warehouse: Warehouse) -> None:
     schema = LANDED_SCHEMAS[table]
     checked = check_lines(use_all_cores(lines), {table: schema})
     good = decode_lines(checked.where(is_good()), schema, "line_id")
-    jobs = [
+    together(
+        warehouse.spark,
         lambda: warehouse.replace_by_day(table, good),
         lambda: warehouse.replace(f"{table}_quarantine", checked.where(~is_good())),
-    ]
-    for_each(warehouse.spark, jobs, lambda job: job())
+    )
 
 
 def load_day(
@@ -134,7 +134,8 @@ def _view_and_checks(tables: LoadReport, warehouse: Warehouse, ds: date) -> dict
         operations, due = blocks.limit(0), ["blocks_count", "blocks_have_latest"]
     failed = failures(check_day(blocks, operations, ds))
     for name in due:
-        tasks[name] = Outcome(State.FAILED if name in failed else State.DONE, None, failed.get(name))
+        state = State.FAILED if name in failed else State.DONE
+        tasks[name] = Outcome(state, problem=failed.get(name))
     return tasks
 
 

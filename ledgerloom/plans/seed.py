@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import LedgerError
 from ledgerloom.scratch import scratch_folder
 from ledgerloom.sinks.landing import json_line
 from ledgerloom.sinks.warehouse import Warehouse
@@ -13,7 +14,7 @@ from ledgerloom.sources.tables import read_table
 TABLE = "migrations"
 
 
-class BadPageError(Exception):
+class BadPageError(LedgerError):
     """A download holds something other than migration records."""
 
 

@@ -1,6 +1,7 @@
 -- uses: daily_checks
 WITH runs AS (
-    SELECT ds, coalesce(list(check_name ORDER BY check_name) FILTER (NOT passed), []) AS failed_checks,
+    SELECT ds,
+           coalesce(list(check_name ORDER BY check_name) FILTER (NOT passed), []) AS failed_checks,
            bool_and(passed) AS published,
            max(actual) FILTER (check_name = 'blocks_count') AS blocks,
            max(actual) FILTER (check_name = 'operations_count') AS operations

@@ -4,17 +4,20 @@ WITH loads AS (
         WHEN table_name NOT IN (SELECT table_name FROM landed_lines WHERE block_date = '2018-07-06')
             THEN 'waiting'
         WHEN count(reason) > 0 THEN 'failed' ELSE 'done' END AS state
-    FROM (SELECT DISTINCT table_name FROM declared_columns) LEFT JOIN checked_lines USING (table_name)
+    FROM (SELECT DISTINCT table_name FROM declared_columns)
+    LEFT JOIN checked_lines USING (table_name)
     GROUP BY table_name
 ), due AS (
-    SELECT table_name, (doc ->> 'timestamp')[:10] AS day, try_cast(doc ->> 'level' AS BIGINT) AS level,
+    SELECT table_name, (doc ->> 'timestamp')[:10] AS day,
+           try_cast(doc ->> 'level' AS BIGINT) AS level,
            try_cast(doc ->> 'number_of_operations' AS BIGINT) AS announced
     FROM checked_lines WHERE day <= '2018-07-06'
 ), checks AS (
     SELECT 'blocks_count' AS task, 'blocks' AS needs, max(level) + 1 = count(*) AS holds
     FROM due WHERE table_name = 'blocks'
     UNION ALL
-    SELECT 'blocks_have_latest', 'blocks', max(day) = '2018-07-06' FROM due WHERE table_name = 'blocks'
+    SELECT 'blocks_have_latest', 'blocks', max(day) = '2018-07-06'
+    FROM due WHERE table_name = 'blocks'
     UNION ALL
     SELECT 'operations_count', '%', sum(announced) FILTER (table_name = 'blocks')
                = count(*) FILTER (table_name LIKE '%operations')

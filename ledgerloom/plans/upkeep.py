@@ -42,10 +42,12 @@ def deduplicate(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFr
     rows = union_tagged(tables, "table_name", "timestamp")
     days = rows.groupBy("table_name", utc_date().alias("block_date"))
     before = materialize(days.agg(F.count("*").alias("rows_before")), "row-counts")
-    for_each(
-        warehouse.spark, tables, lambda name: warehouse.replace_by_day(name, tables[name].distinct())
-    )
-    written = union_tagged({name: warehouse.table(name) for name in tables}, "table_name", "block_date")
+
+    def rewrite(name: str) -> DataFrame:
+        warehouse.replace_by_day(name, tables[name].distinct())
+        return warehouse.table(name)
+
+    written = union_tagged(for_each(warehouse.spark, tables, rewrite), "table_name", "block_date")
     after = written.groupBy("table_name", "block_date").agg(F.count("*").alias("rows_after"))
     counts = before.join(after, ["table_name", "block_date"], "left").fillna(0)
     return counts.withColumn("rows_removed", F.expr("rows_before - rows_after"))

@@ -40,9 +40,8 @@ class MergedTable:
         self._storage = Storage(spark, folder)
         records = self._storage.names(f"{folder}/commits")
         self._batches = {name.removesuffix(".json").partition("_")[2] for name in records}
-        self._part_bytes: dict[str, int] = {}
-        if records:
-            self._part_bytes = json.loads(self._storage.read_text(f"{folder}/commits/{records[-1]}"))
+        latest = self._storage.read_text(f"{folder}/commits/{records[-1]}") if records else "{}"
+        self._part_bytes: dict[str, int] = json.loads(latest)
         self._superseded: list[str] = []
 
     @property

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.errors import LedgerError
 from ledgerloom.functions.dates import with_block_date
 from ledgerloom.functions.sql_text import quote_name, quote_text
 from ledgerloom.schemas import COMMON_COLUMNS, operation_table
@@ -19,7 +20,7 @@ OPERATIONS_VIEW = "operations"
 Partition = dict[str, str]
 
 
-class TableNotEmptyError(Exception):
+class TableNotEmptyError(LedgerError):
     """A destination that must not be overwritten holds rows."""
 
 

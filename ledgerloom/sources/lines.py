@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ledgerloom.errors import LedgerError
 from ledgerloom.functions import json_text
 from ledgerloom.functions.json_screen import plainly_good_pattern
 from ledgerloom.functions.sql_text import constant, let, quote_name, quote_text
@@ -18,7 +19,7 @@ from ledgerloom.schemas import LANDED_SCHEMAS, TABLE_SCHEMAS
 Schemas = Mapping[str, StructType]
 
 
-class BadLineError(Exception):
+class BadLineError(LedgerError):
     """A strict load met lines that it cannot load."""
 
 
@@ -115,7 +116,8 @@ def strict_rows(lines: DataFrame, table: str) -> DataFrame:
     schemas = {table: TABLE_SCHEMAS[table]}
     bad = check_lines(lines, schemas).where(~is_good())
     where = [name for name in lines.columns if name not in ("table_name", "line")]
-    count, first = bad.agg(F.count("*"), F.min(F.struct(*where, "reason", "field_name", "line"))).first()
+    finding = F.struct(*where, "reason", "field_name", "line")
+    count, first = bad.agg(F.count("*"), F.min(finding)).first()
     if count:
         details = ", ".join(f"{name} {value}" for name, value in first.asDict().items() if value)
         raise BadLineError(f"{table} has {count} bad lines; the first has {details:.300}")

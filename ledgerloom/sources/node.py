@@ -25,10 +25,9 @@ _KIND_FIELDS = {
     if field.name not in COMMON_COLUMNS
 }
 
-_OPERATION_COUNT = """aggregate(operations, 0L, (in_block, group) -> in_block + coalesce(
-    aggregate(group, 0L, (in_group, operation) -> in_group + coalesce(
-        aggregate(array_compact(operation.contents), 0L, (in_operation, content) ->
-            in_operation + 1 + coalesce(array_size(array_compact(content.internal)), 0)), 0)), 0))"""
+_OPERATION_COUNT = """aggregate(
+    array_compact(flatten(array_compact(flatten(array_compact(operations)).contents))),
+    0L, (count, content) -> count + 1 + coalesce(array_size(array_compact(content.internal)), 0))"""
 
 
 def flat_blocks(node_blocks: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@ WITH days AS (
     SELECT min(block_date) + unnest(range(max(block_date) - min(block_date) + 1))::INT AS block_date
     FROM fetched_blocks
 ), files AS (
-    SELECT unnest((SELECT list(DISTINCT table_name) FROM declared_columns)) AS table_name, block_date
+    SELECT unnest((SELECT list(DISTINCT table_name) FROM declared_columns)) AS table_name,
+           block_date
     FROM days
 ), lines AS (
     SELECT 'blocks' AS table_name, block_date, level FROM fetched_blocks

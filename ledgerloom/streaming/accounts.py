@@ -88,7 +88,9 @@ def current_delegates(spark: SparkSession, folder: str) -> DataFrame:
     return settings.selectExpr("source", "delegate", "level AS set_at_level")
 
 
-def follow_delegates(delegations: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def follow_delegates(
+    delegations: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each address's delegate current; the order of the chain decides, not that of arrival."""
     settings = delegations.where(sets_delegate()).select(
         "source", "level", *OPERATION_INDEXES, "delegate"

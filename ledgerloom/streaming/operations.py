@@ -41,7 +41,8 @@ _STATE_ON_DISK = {
 
 def volume_table(spark: SparkSession, folder: str) -> MergedTable:
     """One current row per hour. An hour only ever gains rows, so its fullest version is current."""
-    figures = ["transaction_count", "applied_count", "failed_count", "volume", "fee_sum", "max_amount"]
+    counts = ["transaction_count", "applied_count", "failed_count"]
+    figures = [*counts, "volume", "fee_sum", "max_amount"]
 
     def combine(rows: DataFrame) -> DataFrame:
         fullest = rows.groupBy("hour_start").agg(F.max(F.struct(*figures)).alias("fullest"))
@@ -89,16 +90,18 @@ def append_unseen(operations: DataFrame, folder: str) -> None:
     with Scratch(spark, "batch") as scratch:
         distinct = with_block_date(operations.select(key).distinct())
         batch, days = scratch.keep_measured(distinct, F.collect_set("block_date"))
-        months = {day.replace(day=1) for day in days}
-        seen = read_feed(spark, folder).where(is_among("month", months) & is_among("block_date", days))
+        in_months = is_among("month", {day.replace(day=1) for day in days})
+        seen = read_feed(spark, folder).where(in_months & is_among("block_date", days))
         same = " AND ".join(f"batch.{name} <=> seen.{name}" for name in key)
         unseen = batch.alias("batch").join(seen.alias("seen"), F.expr(same), "anti")
         arranged = unseen.withColumn("month", utc_month()).hint("rebalance", "block_date")
-        writer = arranged.sortWithinPartitions("month", "timestamp").write.options(**NO_SUCCESS_FILE)
-        writer.parquet(f"{folder}/feed", mode="append", partitionBy="month")
+        writer = arranged.sortWithinPartitions("month", "timestamp").write.partitionBy("month")
+        writer.options(**NO_SUCCESS_FILE).parquet(f"{folder}/feed", mode="append")
 
 
-def follow_operations(operations: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def follow_operations(
+    operations: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Append a stream of operations, tagged by kind, to a feed in which each appears once."""
     Storage(operations.sparkSession, folder).make_folder(f"{folder}/feed")
     return start(operations, lambda batch, _: append_unseen(batch, folder), folder, every)
@@ -141,7 +144,9 @@ def follow_completeness(
     """
     spark = blocks.sparkSession
     places = operations.select("block_hash", "operation_kind", *OPERATION_INDEXES).dropDuplicates()
-    announced = blocks.selectExpr("block_hash", "number_of_operations AS expected", "0L AS received")
+    announced = blocks.selectExpr(
+        "block_hash", "number_of_operations AS expected", "0L AS received"
+    )
     received = places.selectExpr("block_hash", "1L AS received", "string(NULL) AS state")
     changes = announced.unionByName(received, allowMissingColumns=True)
     with overridden(spark, _STATE_ON_DISK):

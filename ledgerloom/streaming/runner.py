@@ -56,8 +56,9 @@ def replay(
         storage = Storage(spark, arrived)
 
         def prepare(name: str) -> DataFrame:
-            dealt = tables[name].withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-            dealt.write.options(**NO_SUCCESS_FILE).parquet(f"{pending}/{name}", partitionBy="delivery")
+            turn = F.monotonically_increasing_id() % deliveries
+            writer = tables[name].withColumn("delivery", turn).write.partitionBy("delivery")
+            writer.options(**NO_SUCCESS_FILE).parquet(f"{pending}/{name}")
             storage.make_folder(f"{arrived}/{name}")
             reader = spark.readStream.schema(tables[name].schema)
             return reader.parquet(f"{arrived}/{name}", recursiveFileLookup=True)

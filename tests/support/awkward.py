@@ -28,10 +28,8 @@ _PARAMETERS = [
     "",
 ]
 _DOMAINS = {
-    **dict.fromkeys(
-        ["source", "destination", "delegate", "contract", "baker", "address", "originated_contracts"],
-        _ADDRESSES,
-    ),
+    **dict.fromkeys(["source", "destination", "delegate", "baker"], _ADDRESSES),
+    **dict.fromkeys(["address", "contract", "originated_contracts"], _ADDRESSES),
     **dict.fromkeys(["change", "balance_change"], [-7, -5, -5, 0, 5, 5, 7, 2**53 + 1]),
     **dict.fromkeys(["amount", "fee"], [-1, 0, 1, 1, 2, 1000, 1001, 2**53 + 1]),
     "status": ["applied"] * 7 + ["failed", "backtracked", "Applied"],
@@ -114,15 +112,25 @@ class _Maker:
             return self.some(lambda: self.row("balance_updates"))
 
         def content():
-            fields = {k: v for kind in COMMON_KINDS for k, v in self.row(f"{kind}_operations").items()}
-            fields |= {"slots": self.pick([None, [3]]), "proposals": [], "originated_contracts": None}
+            fields = {
+                k: v for kind in COMMON_KINDS for k, v in self.row(f"{kind}_operations").items()
+            }
+            fields |= {
+                "slots": self.pick([None, [3]]),
+                "proposals": [],
+                "originated_contracts": None,
+            }
             result = None if self.chance(0.2) else fields | {"balance_updates": updates()}
             kind = self.pick([*COMMON_KINDS, "reveal", "undeclared", None])
             return fields | {"kind": kind, "result": result, "balance_updates": updates()}
 
         def operation():
             contents = self.some(lambda: content() | {"internal": self.some(content)})
-            return {"hash": self.pick("xyz"), "branch": self.pick([None, "b"]), "contents": contents}
+            return {
+                "hash": self.pick("xyz"),
+                "branch": self.pick([None, "b"]),
+                "contents": contents,
+            }
 
         header = self.row("blocks")
         return header | {
@@ -136,7 +144,9 @@ class _Maker:
 
     def landed_line(self, table, spoil):
         row = self.row(table) | {"timestamp": self.instant("06-30 07-01 07-02 07-03 07-06 07-07")}
-        row = {k: [x for x in v if x is not None] if isinstance(v, list) else v for k, v in row.items()}
+        row = {
+            k: [x for x in v if x is not None] if isinstance(v, list) else v for k, v in row.items()
+        }
         row["level"] = self.pick([str, int])(self.random.randrange(30))
         if self.chance(0.3):
             row[self.pick(["Level", "extra", "a.b", ""])] = self.pick([None, 1.5, {"deep": [1]}])
@@ -149,9 +159,25 @@ class _Maker:
 
     def landed_lines(self):
         folders = "06-29 06-30 07-02 07-03 07-06".split()
-        ranges = ["0,5", "3,9", "3,4", "9,9", "20,25", "7,2", "007,012", "-1,4", "1, 2", "1,2,3", None]
+        ranges = [
+            "0,5",
+            "3,9",
+            "3,4",
+            "9,9",
+            "20,25",
+            "7,2",
+            "007,012",
+            "-1,4",
+            "1, 2",
+            "1,2,3",
+            None,
+        ]
         entries = [("blocks_meta", self.pick(folders), self.pick(ranges)) for _ in range(16)]
-        entries += [("Blocks", "07-08", "{}"), ("blocks", "07-04", None), ("blocks_meta", "07-05", "")]
+        entries += [
+            ("Blocks", "07-08", "{}"),
+            ("blocks", "07-04", None),
+            ("blocks_meta", "07-05", ""),
+        ]
         for number, table in enumerate(LANDED_TABLES):
             spoil = 0.4 if number % 3 == 0 and table != "blocks" else 0
             for _ in range(40 if table in ("blocks", *_ROW_COUNTS) else 8):

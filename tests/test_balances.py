@@ -60,7 +60,9 @@ def test_a_month_starts_at_zero_for_a_new_address(spark, ledger):
 
 def test_a_quiet_holder_moves_up_when_a_leader_leaves(spark, ledger):
     updates = [update("a", 3, "06-01"), update("b", 2, "06-01"), update("a", -3, "07-01")]
-    leaders = balances.daily_top_holders(spark, ledger(balance_updates=updates), end=day("07-02"), limit=1)
+    leaders = balances.daily_top_holders(
+        spark, ledger(balance_updates=updates), end=day("07-02"), limit=1
+    )
     assert [address for _, _, address, _ in bag(leaders)] == ["a", "b", "b"]
 
 
@@ -72,7 +74,12 @@ def test_exactly_half_is_not_a_majority(spark, ledger):
 
 
 def test_turnover_remembers_funding_before_the_calendar(spark, ledger):
-    updates = [update("a", -5, "06-01"), update("a", 1, "06-30"), update("b", 1, "06-30"), update("b", -1)]
+    updates = [
+        update("a", -5, "06-01"),
+        update("a", 1, "06-30"),
+        update("b", 1, "06-30"),
+        update("b", -1),
+    ]
     data = ledger(balance_updates=updates, migrations=[migration("a", 5, None)])
     assert bag(balances.funded_account_turnover(spark, data, end=day("07-01"))) == [
         (day("06-30"), 1, 1, 0, 2),
@@ -81,7 +88,14 @@ def test_turnover_remembers_funding_before_the_calendar(spark, ledger):
 
 
 def test_zero_ends_an_overdraft_and_a_dip_within_a_day_starts_none(spark, ledger):
-    changes = [("06-01", -1), ("07-02", -2), ("07-04", 3), ("08-01", -9), ("08-01", 9), ("10-30", -1)]
+    changes = [
+        ("06-01", -1),
+        ("07-02", -2),
+        ("07-04", 3),
+        ("08-01", -9),
+        ("08-01", 9),
+        ("10-30", -1),
+    ]
     data = ledger(balance_updates=[update("a", change, when) for when, change in changes])
     assert bag(balances.overdrawn_spells(spark, data)) == [
         ("a", day("06-30"), day("07-03"), -3),

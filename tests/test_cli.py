@@ -6,13 +6,17 @@ from ledgerloom import balances
 from ledgerloom.catalog import QUERIES
 from ledgerloom.cli import CommandError, main, query_parameters
 from ledgerloom.functions.dates import today
-from tests.support.compare import values
-from tests.support.rows import day, node_block
+from ledgerloom.streaming.operations import read_feed
+from tests.support.compare import bag, values
+from tests.support.rows import day, node_block, transfer, write_table
 
 
 def test_a_day_of_work(spark, ledger, warehouse, tmp_path, capsys):
     reward = {"kind": "contract", "contract": "a", "change": 5}
-    blocks = [node_block(0, "07-01", metadata={"balance_updates": [reward]}), node_block(2, "07-02")]
+    blocks = [
+        node_block(0, "07-01", metadata={"balance_updates": [reward]}),
+        node_block(2, "07-02"),
+    ]
     (tmp_path / "page.json").write_text('[\n{"account": {"address": "a"}, "balanceChange": 2}\n]')
     node = f"--node-blocks {ledger(node_blocks=blocks)}/node_blocks.parquet"
     landing, data = f"--landing {tmp_path}/landing", f"--data {warehouse.location}"
@@ -47,3 +51,13 @@ def test_parameters_are_typed_and_calendars_end_today():
     assert parameters == {"start": day("07-01"), "as_of": today()}
     with pytest.raises(CommandError, match="as_of"):
         query_parameters(balances.funded_accounts, ["colour=red"])
+
+
+def test_following_takes_in_each_new_file_once(spark, tmp_path):
+    table = tmp_path / "data" / "transaction_operations"
+    table.mkdir(parents=True)
+    for number, levels in enumerate([(1, 2), (2, 3)]):
+        rows = [transfer("a", "b", level=level) for level in levels]
+        write_table(table / f"{number}.parquet", table.name, rows)
+        assert main(f"follow feed --data {table.parent} --state {tmp_path}/job".split(), spark) == 0
+    assert bag(read_feed(spark, f"{tmp_path}/job"), "level") == [(1,), (2,), (3,)]

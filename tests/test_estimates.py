@@ -17,8 +17,9 @@ def transactions():
     chance, usual = np.random.default_rng(1), transfer("hub", None)
     sources = chance.integers(90_000, size=120_000)
     amounts = chance.integers(2**62, size=len(sources)) >> chance.integers(12, size=len(sources))
+    amounts[::5] = 0
     rows = [
-        usual | {"source": f"a{source}", "amount": int(amount) * (n % 5 > 0), "timestamp": DAYS[n % 3]}
+        usual | {"source": f"a{source}", "amount": int(amount), "timestamp": DAYS[n % 3]}
         for n, (source, amount) in enumerate(zip(sources, amounts))
     ]
     odd = [("", "A", 3), ("a", "a", None), (None, None, 3)]
@@ -32,9 +33,13 @@ def test_active_addresses_are_within_five_percent(spark, ledger, transactions):
         for period in [("day", date), ("month", date.replace(day=1)), ("all", None)]:
             exact[period] |= {row["source"], row["destination"]} - {None}
     failed = transfer("x", "y", 1, "10-01", status="failed")
-    result = activity.approx_active_accounts(spark, ledger(transaction_operations=[*transactions, failed]))
+    result = activity.approx_active_accounts(
+        spark, ledger(transaction_operations=[*transactions, failed])
+    )
     estimates = {(grain, start): estimate for grain, start, estimate in values(result)}
-    assert estimates == pytest.approx({period: len(found) for period, found in exact.items()}, rel=0.05)
+    assert estimates == pytest.approx(
+        {period: len(found) for period, found in exact.items()}, rel=0.05
+    )
 
 
 def test_quantiles_occur_and_are_within_one_percent_in_rank(spark, ledger, transactions):
@@ -42,7 +47,9 @@ def test_quantiles_occur_and_are_within_one_percent_in_rank(spark, ledger, trans
     for row in transactions:
         for month in [row["timestamp"].date().replace(day=1), None]:
             groups[month] += [] if row["amount"] is None else [row["amount"]]
-    result = bag(activity.approx_amount_quantiles(spark, ledger(transaction_operations=transactions)))
+    result = bag(
+        activity.approx_amount_quantiles(spark, ledger(transaction_operations=transactions))
+    )
     assert len(result) == 6 * len(groups)
     for month, percent, count, estimate in result:
         amounts = np.array(groups[month])
@@ -53,7 +60,9 @@ def test_quantiles_occur_and_are_within_one_percent_in_rank(spark, ledger, trans
 
 
 def test_busy_addresses_are_found_among_many_quiet_ones(spark, ledger):
-    counts = Counter({"hub": 33_000, "": 1_000, "nearly": 499} | {f"a{n}": 1 for n in range(65_501)})
+    counts = Counter(
+        {"hub": 33_000, "": 1_000, "nearly": 499} | {f"a{n}": 1 for n in range(65_501)}
+    )
     addresses = np.random.default_rng(2).permutation(list(counts.elements())).tolist()
     usual = update(None, 1, status="failed")
     rows = [usual | {"contract": address} for address in [*addresses, *[None] * 5_000]]

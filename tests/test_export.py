@@ -5,7 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.plans import export_balance_updates, export_blocks, export_operations, landing_roundtrip
+from ledgerloom.plans import (
+    export_balance_updates,
+    export_blocks,
+    export_operations,
+    landing_roundtrip,
+)
 from ledgerloom.plans.export import EXPORTED_TABLES, backfill, export
 from ledgerloom.schemas import LANDED_SCHEMAS
 from ledgerloom.sources.tables import read_table
@@ -28,15 +33,27 @@ def text_of(landing, table, folder):
 
 
 def test_null_elements_keep_their_place_and_internal_contents_own_their_values(spark, ledger):
-    inner = {"kind": "delegation", "result": {"status": "failed", "balance_updates": [{"change": 3}]}}
+    inner = {
+        "kind": "delegation",
+        "result": {"status": "failed", "balance_updates": [{"change": 3}]},
+    }
     call = PAYMENT | {"fee": 9, "internal": [None, inner], "balance_updates": [None, {"change": 2}]}
     operations = [None, [], [None, {"hash": "o", "contents": [None, call]}]]
-    fetched = node_block(4, "07-01", operations=operations, metadata={"balance_updates": [{"change": 1}]})
+    fetched = node_block(
+        4, "07-01", operations=operations, metadata={"balance_updates": [{"change": 1}]}
+    )
     data = ledger(node_blocks=[fetched, fetched])
 
-    totals = values(export_blocks(spark, data), "number_of_operation_groups", "number_of_operations")
+    totals = values(
+        export_blocks(spark, data), "number_of_operation_groups", "number_of_operations"
+    )
     assert totals == [(3, 2)]
-    place = ["operation_group_index", "operation_index", "content_index", "internal_operation_index"]
+    place = [
+        "operation_group_index",
+        "operation_index",
+        "content_index",
+        "internal_operation_index",
+    ]
     assert bag(export_operations(spark, data), *place, "source", "fee", "status") == [
         (2, 1, 1, None, "a", 9, "applied"),
         (2, 1, 1, 1, None, None, "failed"),
@@ -65,7 +82,12 @@ def test_exporting_a_day_again_replaces_it_even_with_nothing_and_spares_the_othe
     first = node(node_block(1, "07-01", PAYMENT), node_block(2, "07-02", PAYMENT))
     export(first, day("07-01"), day("07-02"), landing.root)
     before = files_under(landing.root)
-    export(node(node_block(1, "07-01"), node_block(7, "07-02")), day("07-02"), day("07-02"), landing.root)
+    export(
+        node(node_block(1, "07-01"), node_block(7, "07-02")),
+        day("07-02"),
+        day("07-02"),
+        landing.root,
+    )
 
     assert text_of(landing, "blocks_meta", "07-02") == "7,7\n"
     assert text_of(landing, "blocks", "07-02").count("\n") == 1
@@ -89,11 +111,23 @@ def test_backfill_redoes_a_half_landed_day_and_no_complete_one(node, landing):
 
 
 def test_awkward_values_survive_landing_and_a_retry(huge, ledger):
-    texts = [None, "", " ", "null", 'a"\\b', "line\nbreak\r\n", "\x00\u2028é\U0001f600", "x" * 60_000]
-    rows = [transfer("a", "b", 2**63 - 1, "08-15 23:59:59.999999", parameters=text) for text in texts]
+    texts = [
+        None,
+        "",
+        " ",
+        "null",
+        'a"\\b',
+        "line\nbreak\r\n",
+        "\x00\u2028é\U0001f600",
+        "x" * 60_000,
+    ]
+    rows = [
+        transfer("a", "b", 2**63 - 1, "08-15 23:59:59.999999", parameters=text) for text in texts
+    ]
     rows += [transfer("a", "b", -(2**63), "08-16")] * 2
     result = landing_roundtrip(huge, ledger(transaction_operations=rows))
+    retried = (day("08-15"), at("08-15 23:59:59.999999"), 2**63 - 1)
     assert bag(result, "block_date", "timestamp", "amount", "parameters") == [
-        *((day("08-15"), at("08-15 23:59:59.999999"), 2**63 - 1, t) for t in [None, *sorted(texts[1:])]),
+        *((*retried, text) for text in [None, *sorted(texts[1:])]),
         *[(day("08-16"), at("08-16"), -(2**63), None)] * 2,
     ]

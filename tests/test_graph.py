@@ -22,7 +22,10 @@ def test_a_long_shuffled_trail_is_one_component(spark, network):
     star = [(f"s{n:02}", "hub") for n in range(40)]
     no_links = [("x", "x"), ("x", None), ("hub", trail[0], 0)]
     result = graph.transfer_components(spark, network([*pairwise(trail), *star, *no_links]))
-    assert Counter(values(result, "component", "component_size")) == {("t0000", 1500): 1500, ("hub", 41): 41}
+    assert Counter(values(result, "component", "component_size")) == {
+        ("t0000", 1500): 1500,
+        ("hub", 41): 41,
+    }
 
 
 def test_rings_through_a_hub_equal_brute_force(huge, network):
@@ -33,7 +36,15 @@ def test_rings_through_a_hub_equal_brute_force(huge, network):
 
 
 def test_rank_equals_the_matrix_iteration(spark, network):
-    links = [(0, 1, 1), (0, 1, 2), (0, 2, 1), (1, 0, 7), (3, 2, 2**62), (3, 1, 2**62), (3, 1, 2**62)]
+    links = [
+        (0, 1, 1),
+        (0, 1, 2),
+        (0, 2, 1),
+        (1, 0, 7),
+        (3, 2, 2**62),
+        (3, 1, 2**62),
+        (3, 1, 2**62),
+    ]
     weights = np.zeros((4, 4))
     for source, destination, amount in links:
         weights[source, destination] += amount
@@ -41,12 +52,21 @@ def test_rank_equals_the_matrix_iteration(spark, network):
     scores = np.full(4, 0.25)
     for _ in range(3):
         scores = 0.15 / 4 + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
-    result = graph.account_rank(spark, network((str(a), str(b), x) for a, b, x in links), iterations=3)
+    result = graph.account_rank(
+        spark, network((str(a), str(b), x) for a, b, x in links), iterations=3
+    )
     assert [score for _, score in bag(result)] == pytest.approx(scores, rel=1e-12)
 
 
 def test_a_longer_path_may_arrive_earlier_and_open_the_way(spark, ledger):
-    moves = [("o", "a", 50), ("o", "b", 11), ("b", "a", 12), ("a", "c", 13), ("c", "d", 14), ("o", "e", 10)]
+    moves = [
+        ("o", "a", 50),
+        ("o", "b", 11),
+        ("b", "a", 12),
+        ("a", "c", 13),
+        ("c", "d", 14),
+        ("o", "e", 10),
+    ]
     data = ledger(
         migrations=[migration("o", 1, kind="invoice", level=level) for level in (10, 40)],
         transaction_operations=[transfer(a, b, level=level) for a, b, level in moves],
@@ -63,8 +83,12 @@ def test_segments_follow_hashes_even_if_levels_are_random(huge, ledger):
     chance = random.Random(3)
     links = [(f"c{n}", f"c{n - 1}") for n in range(150)]
     links += [(f"loop{n}", f"loop{(n + 1) % 16}") for n in range(16)] + [("tail", "loop3")]
-    blocks = [block(chance.randrange(99), block_hash=own, predecessor=parent) for own, parent in links]
-    result = {name: rest for name, *rest in values(graph.chain_segments(huge, ledger(blocks=blocks)))}
+    blocks = [
+        block(chance.randrange(99), block_hash=own, predecessor=parent) for own, parent in links
+    ]
+    result = {
+        name: rest for name, *rest in values(graph.chain_segments(huge, ledger(blocks=blocks)))
+    }
     assert result == {
         name: ["c0", int(name[1:]), 150] if name[0] == "c" else [None] * 3 for name, _ in links
     }

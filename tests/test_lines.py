@@ -42,7 +42,18 @@ CASES = [
     (BLOCK.replace('"proto"', '"Proto"'), ("missing_required", "proto")),
     *(
         (with_raw(level=text, cycle="true"), ("bad_type", "level"))
-        for text in ["1.0", "1e2", '"+1"', '" 1"', '"1\\n"', '""', '"١"', 2**63, f'"{2**63}"', "[1]"]
+        for text in [
+            "1.0",
+            "1e2",
+            '"+1"',
+            '" 1"',
+            '"1\\n"',
+            '""',
+            '"١"',
+            2**63,
+            f'"{2**63}"',
+            "[1]",
+        ]
     ),
     *(
         (with_raw(timestamp=f'"2018-{text}"'), ("bad_type", "timestamp"))
@@ -72,7 +83,10 @@ def lines(spark, ledger):
 
 def test_each_line_gets_the_first_reason_and_field_that_apply(lines):
     checked = check_lines(lines("blocks", [text for text, _ in CASES]))
-    found = {text: (reason, name) for text, reason, name in values(checked, "line", "reason", "field_name")}
+    found = {
+        text: (reason, name)
+        for text, reason, name in values(checked, "line", "reason", "field_name")
+    }
     assert found == dict(CASES)
 
 
@@ -162,7 +176,12 @@ def test_nested_records_are_checked_and_converted(lines):
             {"name": "many", "type": "RECORD", "mode": "REPEATED", "fields": [number]},
         ]
     )
-    texts = ['{"one": {"n": "1"}, "many": [{"n": 2}]}', "{}", '{"one": {}}', '{"many": [{"n": 1.5}]}']
+    texts = [
+        '{"one": {"n": "1"}, "many": [{"n": 2}]}',
+        "{}",
+        '{"one": {}}',
+        '{"many": [{"n": 1.5}]}',
+    ]
     checked = check_lines(lines("nested", texts), {"nested": schema})
     assert values(checked, "reason", "field_name") == [
         GOOD,
@@ -171,4 +190,7 @@ def test_nested_records_are_checked_and_converted(lines):
         ("bad_type", "many"),
     ]
     decoded = decode_lines(checked.where("reason IS NULL"), schema, "line_id")
-    assert bag(decoded.selectExpr("line_id", "one.n", "many.n AS all")) == [(0, 1, [2]), (1, None, [])]
+    assert bag(decoded.selectExpr("line_id", "one.n", "many.n AS all")) == [
+        (0, 1, [2]),
+        (1, None, []),
+    ]

@@ -27,7 +27,9 @@ def land_day(landing, folder, without=(), **tables):
 
 
 def unfinished(report):
-    return {task: outcome.state for task, outcome in report.tasks.items() if outcome.state != "done"}
+    return {
+        task: outcome.state for task, outcome in report.tasks.items() if outcome.state != "done"
+    }
 
 
 def test_a_waiting_or_failed_table_keeps_its_rows_and_a_rerun_heals_it(landing, warehouse):
@@ -55,8 +57,12 @@ def test_a_waiting_or_failed_table_keeps_its_rows_and_a_rerun_heals_it(landing,
     assert warehouse.table("operations").count() == 1
     assert bag(warehouse.table("blocks"), "block_date") == [(day("07-01"),), (day("07-02"),)]
 
-    land_day(landing, "07-02", **second, transaction_operations=[transfer("a", "b", 1, "07-02")] * 2)
-    assert unfinished(load_day(landing, warehouse, day("07-02"))) == {"operations_count": State.FAILED}
+    land_day(
+        landing, "07-02", **second, transaction_operations=[transfer("a", "b", 1, "07-02")] * 2
+    )
+    assert unfinished(load_day(landing, warehouse, day("07-02"))) == {
+        "operations_count": State.FAILED
+    }
     assert warehouse.table("operations").count() == 3
 
 
@@ -75,7 +81,9 @@ def test_a_missing_required_value_stops_a_rebuild(spark, ledger, landing, wareho
 
 
 def test_one_bad_line_is_reported_and_nothing_is_loaded(spark, ledger, caplog):
-    lines = landed(("balance_updates", "07-01", line(update("a", 1))), ("balance_updates", "07-02", "{"))
+    lines = landed(
+        ("balance_updates", "07-01", line(update("a", 1))), ("balance_updates", "07-02", "{")
+    )
     result = strict_load_balance_updates(spark, ledger(landed_lines=lines))
     assert result.isEmpty()
     assert result.columns == [*LANDED_SCHEMAS["balance_updates"].names, "block_date"]
@@ -83,13 +91,18 @@ def test_one_bad_line_is_reported_and_nothing_is_loaded(spark, ledger, caplog):
 
 
 def test_quarantine_takes_bad_lines_unchanged_and_a_rerun_doubles_nothing(spark, ledger, warehouse):
-    table, good, unfit = "transaction_operations", line(transfer("a", "b")), line(transfer("a", "b", "x"))
+    table, good, unfit = "transaction_operations", line(transfer("a", "b")), line(
+        transfer("a", "b", "x")
+    )
     rows = landed(*((table, "07-01", text) for text in [good, good, unfit, " { ", "", None]))
     for _ in range(2):
         load_leniently(read_landed_lines(spark, ledger(landed_lines=rows)), table, warehouse)
     assert bag(warehouse.table(table), "line_id") == [(0,), (1,)]
     quarantine = warehouse.table(f"{table}_quarantine")
-    assert bag(quarantine, "line_id", "line", "reason") == [(2, unfit, "bad_type"), (3, " { ", "malformed")]
+    assert bag(quarantine, "line_id", "line", "reason") == [
+        (2, unfit, "bad_type"),
+        (3, " { ", "malformed"),
+    ]
 
 
 def test_a_folder_replaces_only_what_came_from_it(landing, warehouse):
@@ -98,7 +111,10 @@ def test_a_folder_replaces_only_what_came_from_it(landing, warehouse):
     def deliver(folder, *updates):
         land_file(landing, table, folder, *map(line, updates))
         load_folders(landing.lines(table, [day(folder)]), table, [day(folder)], warehouse)
-        return [(f"{d:%m-%d}", change) for d, change in bag(warehouse.table(table), "block_date", "change")]
+        return [
+            (f"{d:%m-%d}", change)
+            for d, change in bag(warehouse.table(table), "block_date", "change")
+        ]
 
     deliver("07-01", update("a", 1, "07-01"))
     first_files = files_under(warehouse.location)

@@ -42,7 +42,8 @@ def test_gas_is_predicted_twice_as_well_as_by_the_median(spark, any_sample):
              AND parameters IS NOT NULL AND timestamp < '2018-10-01 00:00:00+00'""",
         any_sample,
     )
-    gas, predicted = np.array(values(models.gas_usage_model(spark, any_sample), "consumed_gas", "predicted_gas")).T
+    calls = models.gas_usage_model(spark, any_sample)
+    gas, predicted = np.array(values(calls, "consumed_gas", "predicted_gas")).T
     assert (predicted >= 0).all()
     assert np.abs(gas - predicted).mean() <= np.abs(gas - median).mean() / 2
 
@@ -62,7 +63,11 @@ def test_churners_are_ranked_above_those_who_stay(spark, large_sample):
 @pytest.mark.parametrize(
     "model, score, rewritten",
     [
-        (models.transaction_failure_model, "failure_score", {"status": "failed", "consumed_gas": 1}),
+        (
+            models.transaction_failure_model,
+            "failure_score",
+            {"status": "failed", "consumed_gas": 1},
+        ),
         (models.gas_usage_model, "predicted_gas", {"consumed_gas": 1, "gas_limit": 1, "fee": 1}),
         (models.sender_churn_model, "churn_score", {"source": "somebody else"}),
     ],
@@ -74,7 +79,9 @@ def test_scores_ignore_what_happened_from_the_cutoff_on(
         return row["timestamp"] >= CUTOFF and row["status"] == "applied" and row["consumed_gas"]
 
     altered = [row | rewritten if is_later_success(row) else row for row in sample_transactions]
-    before, after = (bag(model(spark, data), score) for data in (sample, ledger(transaction_operations=altered)))
+    before, after = (
+        bag(model(spark, data), score) for data in (sample, ledger(transaction_operations=altered))
+    )
     assert np.array(after) == pytest.approx(np.array(before))
 
 
@@ -82,7 +89,10 @@ def test_rows_unlike_any_in_training_still_get_a_prediction(spark, ledger):
     call = {"parameters": '{"entrypoint": "swap"}', "consumed_gas": 500, "gas_limit": 600}
     past = [transfer("a", "b", **call), transfer("a", "b", **call | {"consumed_gas": 700})]
     past += [transfer("a", "b", status="failed", gas_limit=1)]
-    strange = [transfer(None, None, None, "10-02", parameters=text, consumed_gas=9) for text in ("", '{"entry')]
+    strange = [
+        transfer(None, None, None, "10-02", parameters=text, consumed_gas=9)
+        for text in ("", '{"entry')
+    ]
     strange += [transfer("x", "y", -1, "10-02", gas_limit=limit) for limit in (-5, 0, 2**63 - 1)]
     data = ledger(transaction_operations=past + strange)
     scores = values(models.transaction_failure_model(spark, data), "failure_score")
@@ -101,7 +111,10 @@ def test_segments_explain_most_of_the_variance(spark, any_sample):
 
 
 def test_equal_addresses_share_a_segment_when_there_are_few_kinds(spark, ledger):
-    rows = [transfer("hub", name, 5) for name in "abc"] + [transfer("a", "a"), transfer("a", "b", 0)]
+    rows = [transfer("hub", name, 5) for name in "abc"] + [
+        transfer("a", "a"),
+        transfer("a", "b", 0),
+    ]
     *receivers, hub = bag(models.account_segments(spark, ledger(transaction_operations=rows)))
     assert hub[:5] == ("hub", 3, 0, 15, 0)
     assert {row[1:] for row in receivers} == {(0, 1, 0, 5, 1 - hub[5])}
@@ -120,7 +133,9 @@ def test_planted_owners_are_found_and_an_exchange_swallows_no_customers(spark, l
             origination("boss", "vault"),
             origination("factory", "product", internal_operation_index=0),
         ],
-        delegation_operations=[delegation(name, "baker", 1) for name in ["puppet1", "puppet2", *customers[6:]]],
+        delegation_operations=[
+            delegation(name, "baker", 1) for name in ["puppet1", "puppet2", *customers[6:]]
+        ],
     )
     assert bag(models.owner_clusters(spark, data)) == [
         ("boss", "boss", 4, ["common_funder", "creation"]),
@@ -140,7 +155,10 @@ def test_a_transfer_is_unusual_for_its_sender_not_for_its_size(spark, ledger):
         for sender, usual in [("small", 1_000), ("large", 10**9)]
         for n in range(30)
     ]
-    rows += [transfer("small", "stranger", 10**9, "08-01 03:00:00"), transfer("newcomer", "shop", 10**9)]
+    rows += [
+        transfer("small", "stranger", 10**9, "08-01 03:00:00"),
+        transfer("newcomer", "shop", 10**9),
+    ]
     rows += [transfer("large", "shop", 1_000, "08-01 12:00:00")]
     result = models.unusual_transfers(spark, ledger(transaction_operations=rows), limit=2)
     assert values(result, "source", "amount", "usual_amount") == [

@@ -35,7 +35,9 @@ def test_split_windows_equal_plain_loops(huge):
         after = [r for r in rows[place + 1 :] if r[0] == key]
         later = sum(r[2] or 0 for r in after)
         sums = (sum(before), later, sum(before) + (x or 0) + later)
-        expected.append((key, level, x, *sums, max(before, default=None), after[0][1] if after else None))
+        expected.append(
+            (key, level, x, *sums, max(before, default=None), after[0][1] if after else None)
+        )
     assert bag(result) == expected
 
 
@@ -54,7 +56,9 @@ def test_as_of_sees_undated_and_lower_levels_only(huge):
 def test_percentiles_are_exact_over_the_whole_range_of_integers(huge):
     chance = random.Random(2)
     extremes = [-(2**63), 2**63 - 1, 2**63 - 2, 0, 0, -1]
-    numbers = sorted(extremes + [chance.randint(-(9**n), 9**n) for n in range(19) for _ in range(7)])
+    numbers = sorted(
+        extremes + [chance.randint(-(9**n), 9**n) for n in range(19) for _ in range(7)]
+    )
     histogram = literal_rows(huge, Counter(numbers).items(), "x bigint, count bigint")
     percents = range(1, 101, 3)
     result = with_ranks(histogram, [], "x").agg(*(percentile("x", p) for p in percents))
@@ -80,7 +84,9 @@ def test_salted_joins_equal_plain_ones_even_if_the_key_types_differ(huge):
 
 def test_calendars(spark):
     spans = [("06-01", "07-01"), ("07-01", "07-02"), ("07-04", "09-02")]
-    spans = literal_rows(spark, [map(day, span) for span in spans], "first_date date, last_date date")
+    spans = literal_rows(
+        spark, [map(day, span) for span in spans], "first_date date, last_date date"
+    )
     covering = count_covering(spans, day("06-30"), day("07-04"), "n")
     assert [n for _, n in bag(covering)] == [1, 2, 1, 0, 1]
     assert count_covering(spans, day("07-04"), day("06-30"), "n").isEmpty()

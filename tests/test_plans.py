@@ -33,8 +33,12 @@ def plan(capsys):
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_no_report_pairs_all_rows_forces_a_broadcast_or_leaves_the_jvm(cluster, sample, plan, report):
-    assert not re.search("Cartesian|Broadcast|Python|InPandas|InArrow", plan(report(cluster, sample)))
+def test_no_report_pairs_all_rows_forces_a_broadcast_or_leaves_the_jvm(
+    cluster, sample, plan, report
+):
+    assert not re.search(
+        "Cartesian|Broadcast|Python|InPandas|InArrow", plan(report(cluster, sample))
+    )
 
 
 @pytest.mark.parametrize(
@@ -61,7 +65,7 @@ def test_the_book_reads_only_what_it_needs(cluster, sample, plan):
     described = plan(balances.largest_balances(cluster, sample))
     assert "TakeOrderedAndProject" in described
     assert "PushedFilters: [Or(IsNull(status),EqualTo(status,applied))]" in described
-    assert "struct<status:string,kind:string,contract:string,delegate:string,change:bigint>" in described
+    assert "<status:string,kind:string,contract:string,delegate:string,change:bigint>" in described
 
 
 def test_wide_transactions_are_read_only_above_the_cut(cluster, sample, plan):

@@ -15,7 +15,8 @@ def test_biggest_transactions_cut_ties_by_the_other_columns(spark, ledger):
     data = ledger(transaction_operations=[*rows, transfer("a", "b", 99, status=None)])
     ranking = [(9, 7), (5, 2), (5, 2), (5, 3), (1, 1), (None, 0)]
     for limit in (3, 6, 7):
-        assert values(activity.biggest_transactions(spark, data, limit), "amount", "level") == ranking[:limit]
+        biggest = activity.biggest_transactions(spark, data, limit)
+        assert values(biggest, "amount", "level") == ranking[:limit]
 
 
 def test_a_return_comes_strictly_later_and_at_most_a_week_later(huge, ledger):
@@ -45,7 +46,9 @@ def test_spells_and_payouts_follow_the_last_delegation_of_a_level(huge, ledger):
 def test_only_named_delegates_contest_a_slot(spark, ledger):
     claims = [("a", [0, 0, 1]), ("a", [1]), ("b", [0, 32]), (None, [1, None, 31]), ("c", [])]
     rows = [row("endorsement_operations", delegate=name, slots=slots) for name, slots in claims]
-    result = consensus.endorsement_coverage(spark, ledger(blocks=[block(0)], endorsement_operations=rows))
+    result = consensus.endorsement_coverage(
+        spark, ledger(blocks=[block(0)], endorsement_operations=rows)
+    )
     assert values(result) == [("B0", 0, 3, list(range(2, 31)), 1, 3)]
 
 
@@ -92,4 +95,6 @@ def test_landing_audits_read_real_files_too(spark, landing, warehouse):
     missing = audits.landing_missing(spark, landing.root, ds=day("06-30"))
     assert values(missing, "missing_tables") == [(sorted(LANDED_TABLES[2:]),)]
     assert values(audits.landing_rejects(spark, landing.root), "reason") == [("malformed",)]
-    assert values(audits.landing_unknown_fields(spark, landing.root), "field_name") == [("novelty",)]
+    assert values(audits.landing_unknown_fields(spark, landing.root), "field_name") == [
+        ("novelty",)
+    ]

@@ -37,7 +37,9 @@ def test_a_revelation_need_only_name_its_block():
 
 def test_records_nest_and_keep_modes_and_descriptions():
     inner = {"name": "n", "type": "integer", "mode": "required", "description": "A number"}
-    schema = parse_schema([{"name": "items", "type": "RECORD", "mode": "REPEATED", "fields": [inner]}])
+    schema = parse_schema(
+        [{"name": "items", "type": "RECORD", "mode": "REPEATED", "fields": [inner]}]
+    )
     assert schema.simpleString() == "struct<items:array<struct<n:bigint>>>"
     field = schema["items"].dataType.elementType["n"]
     assert is_required(field) and field.metadata["comment"] == "A number"

@@ -61,15 +61,18 @@ def crash_after(monkeypatch):
             if original(*args, **kwargs) is not False:
                 raise RuntimeError("made-up crash")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(owner, step, die)
-            follow().awaitTermination()
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                follow().awaitTermination()
         follow().awaitTermination()
 
     return run
 
 
-def test_balances_count_migrations_and_a_replayed_batch_once(spark, ledger, inbox, folder, crash_after):
+def test_balances_count_migrations_and_a_replayed_batch_once(
+    spark, ledger, inbox, folder, crash_after
+):
     updates = inbox("balance_updates")
     migrations = read_table(spark, ledger(migrations=[migration("a", 100)]), "migrations")
 
@@ -92,7 +95,8 @@ def test_a_late_delegation_does_not_undo_a_withdrawal(spark, inbox, folder):
         for delegate, level, expected in steps:
             delegations.deliver(delegation("a", delegate, level))
             job.processAllAvailable()
-            assert [row.delegate for row in accounts.current_delegates(spark, folder).collect()] == expected
+            current = accounts.current_delegates(spark, folder)
+            assert [row.delegate for row in current.collect()] == expected
     finally:
         job.stop()
 
@@ -116,10 +120,15 @@ def test_a_late_transaction_corrects_its_hour_once(spark, inbox, folder, crash_a
     transactions.deliver(transfer("a", "b", -2, "07-01 00:59:59.999999"))
     crash_after(MergedTable, "merge", lambda: operations.follow_volume(transactions.stream, folder))
     hours = operations.volume_table(spark, folder).read()
-    assert bag(hours, "hour_start", "transaction_count", "volume") == [(at("07-01"), 2, 3), (at("10-01"), 1, 1)]
+    assert bag(hours, "hour_start", "transaction_count", "volume") == [
+        (at("07-01"), 2, 3),
+        (at("10-01"), 1, 1),
+    ]
 
 
-def test_the_feed_drops_repeats_across_a_crash_and_keeps_late_news(spark, inbox, folder, crash_after):
+def test_the_feed_drops_repeats_across_a_crash_and_keeps_late_news(
+    spark, inbox, folder, crash_after
+):
     transactions = inbox("transaction_operations")
     tagged = transactions.stream.withColumn("operation_kind", F.lit("transaction"))
     old = transfer("a", "b")
@@ -144,7 +153,9 @@ def test_a_block_becomes_complete_whichever_stream_is_ahead(spark, inbox, folder
 
     transactions.deliver(transfer("a", "b"))
     follow().awaitTermination()
-    assert values(operations.completeness_table(spark, folder).read()) == [("B0", None, 1, "no_block")]
+    assert values(operations.completeness_table(spark, folder).read()) == [
+        ("B0", None, 1, "no_block")
+    ]
     blocks.deliver(*[block(0, number_of_operations=2)] * 2)
     transactions.deliver(transfer("a", "b"), transfer("a", "b", content_index=1))
     crash_after(MergedTable, "merge", follow)
@@ -158,7 +169,9 @@ def test_lines_reach_their_table_or_quarantine_once(spark, inbox, folder, crash_
     lines = inbox("landed_lines")
     # The cut-off line is made up for the test.
     texts = [line(block(7)), line(block(7)), '{"level": ', ""]
-    lines.deliver(*landed(*(("blocks", "07-02", text) for text in texts), ("blocks_meta", "07-02", "7,7")))
+    lines.deliver(
+        *landed(*(("blocks", "07-02", text) for text in texts), ("blocks_meta", "07-02", "7,7"))
+    )
     crash_after(landing, "route_lines", lambda: landing.follow_landing(lines.stream, folder))
 
     assert values(landing.stored_counts(spark, folder)) == [("blocks", day("07-02"), 2, 1, 7)]

@@ -42,7 +42,9 @@ def test_a_failing_write_leaves_the_table_as_it_was(warehouse, updates):
     warehouse.replace_by_day("updates", updates("07-01"))
     before = files_under(warehouse.location)
     with pytest.raises(PySparkException, match="made-up failure"):
-        warehouse.replace_by_day("updates", updates("07-01").where("raise_error('made-up failure') IS NULL"))
+        warehouse.replace_by_day(
+            "updates", updates("07-01").where("raise_error('made-up failure') IS NULL")
+        )
     assert files_under(warehouse.location) == before
     assert warehouse.table("updates").count() == 1
 
@@ -93,7 +95,9 @@ def test_the_operations_view_stores_nothing_and_follows_a_reload(spark, ledger,
     assert values(warehouse.table("operations"), "level", "operation_kind") == [(2, "transaction")]
 
 
-def test_reports_run_on_a_warehouse_that_was_deduplicated_in_place(spark, ledger, warehouse, updates):
+def test_reports_run_on_a_warehouse_that_was_deduplicated_in_place(
+    spark, ledger, warehouse, updates
+):
     warehouse.replace_by_day("balance_updates", updates("07-01", "07-01", "07-01 12:00:00"))
     warehouse.replace("migrations", read_table(spark, ledger(), "migrations"))
     for expected in [(3, 2, 1), (2, 2, 0)]:
