@@ -7,7 +7,7 @@ from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import periods_of, utc_date
 from ledgerloom.functions.ledger import is_applied, is_signed
 from ledgerloom.operators.calendar import fill_days
-from ledgerloom.operators.ranks import percentile, with_ranks
+from ledgerloom.operators.ranks import percentile, top_rows, with_ranks
 from ledgerloom.sources.tables import read_operations, read_transactions
 
 # Columns of the daily mix, with the operation kind that each counts.
@@ -27,13 +27,14 @@ def biggest_transactions(spark: SparkSession, data_dir: str, limit: int = 1000)
     A first scan of the amounts alone finds the smallest that makes the list. With that as a
     filter, the wide columns are read only from the few row groups that hold such an amount.
     """
-    applied = read_transactions(spark, data_dir).where(is_applied())
+    applied = read_transactions(spark, data_dir).where(is_applied()).drop("block_date")
     largest_first = F.desc_nulls_last("amount")
-    last_place = applied.select("amount").orderBy(largest_first).offset(limit - 1).first()
-    if last_place and last_place.amount is not None:
-        applied = applied.where(F.col("amount") >= last_place.amount)
-    others = [name for name in applied.columns if name not in ("amount", "block_date")]
-    return applied.drop("block_date").orderBy(largest_first, *others).limit(limit)
+    amounts = top_rows(applied.select("amount").dropna(), [largest_first], limit)
+    places_taken, smallest = amounts.agg(F.count("*"), F.min("amount")).first()
+    if places_taken == limit:
+        applied = applied.where(F.col("amount") >= smallest)
+    others = [name for name in applied.columns if name != "amount"]
+    return top_rows(applied, [largest_first, *others], limit)
 
 
 def daily_operation_mix(spark: SparkSession, data_dir: str) -> DataFrame:

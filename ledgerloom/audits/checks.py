@@ -15,6 +15,7 @@ from ledgerloom.errors import LedgerError
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.operators.calendar import fill_days, up_to_each_day
+from ledgerloom.operators.frames import stacked
 from ledgerloom.periods import CALENDAR_START, PERIOD_END
 from ledgerloom.sources.tables import read_operations, read_table, up_to_day
 
@@ -105,7 +106,7 @@ def verify_history(spark: SparkSession, data_dir: str, start: date = CALENDAR_ST
 
 def _daily_totals(blocks: DataFrame, operations: DataFrame) -> DataFrame:
     headers = blocks.selectExpr("timestamp", "level", "number_of_operations", "true AS is_block")
-    rows = headers.unionByName(operations.select("timestamp"), allowMissingColumns=True)
+    rows = stacked(headers, operations.select("timestamp"))
     return rows.groupBy(utc_date().alias("date")).agg(
         F.max("level").alias("top_level"),
         F.sum("number_of_operations").alias("announced"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import credit, debit, total
 from ledgerloom.functions.ledger import is_applied
+from ledgerloom.operators.frames import stacked
 from ledgerloom.operators.running import Over, SplitWindow, even_span, max_of
 from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import BLOCK_COLUMNS, OPERATION_INDEXES
@@ -28,9 +29,9 @@ def operation_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         "block_hash", "level AS block_level", "number_of_operations"
     )
     found = read_operations(spark, data_dir).selectExpr("block_hash", "level AS operation_level")
-    both = announced.unionByName(found, allowMissingColumns=True)
     return (
-        both.groupBy("block_hash")
+        stacked(announced, found)
+        .groupBy("block_hash")
         .agg(
             F.coalesce(F.min("block_level"), F.min("operation_level")).alias("level"),
             F.count("block_level").alias("block_rows"),
@@ -71,8 +72,8 @@ def transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_applied())
         .where("type IN ('operation_result', 'internal_operation_result')")
     )
-    both = sent.selectExpr(*place, "amount", "true AS is_transaction").unionByName(
-        booked.select(*place, "change"), allowMissingColumns=True
+    both = stacked(
+        sent.selectExpr(*place, "amount", "true AS is_transaction"), booked.select(*place, "change")
     )
     places = both.groupBy(place).agg(
         total("amount").alias("amount"),
@@ -93,7 +94,7 @@ def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("block_hash", "level", "change")
     )
     return (
-        offered.unionByName(frozen, allowMissingColumns=True)
+        stacked(offered, frozen)
         .groupBy("block_hash")
         .agg(
             F.min("level").alias("level"),

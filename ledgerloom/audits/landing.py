@@ -13,7 +13,7 @@ from ledgerloom.functions import json_text
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.sql_text import constant
 from ledgerloom.operators.calendar import calendar, each_day
-from ledgerloom.operators.columns import with_costly_column
+from ledgerloom.operators.frames import stacked, with_costly_column
 from ledgerloom.operators.running import Over, by_level, max_of
 from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.periods import AWAITED_DAY, CALENDAR_START
@@ -91,8 +91,7 @@ def landing_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     days = lines.where("table_name = 'blocks'").select("block_date")
     points = (
-        ranges.unionByName(landed, allowMissingColumns=True)
-        .unionByName(days, allowMissingColumns=True)
+        stacked(ranges, landed, days)
         .groupBy("block_date", "level")
         .agg(F.max("range_end").alias("range_end"), F.bool_or("is_landed").alias("is_landed"))
     )

@@ -13,6 +13,7 @@ from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.functions.ledger import is_spendable, took_effect, update_holder
 from ledgerloom.operators.calendar import following_date, up_to_each_day
+from ledgerloom.operators.ranks import top_rows
 from ledgerloom.sources.tables import read_table, up_to_day
 
 
@@ -85,4 +86,4 @@ def daily_balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_balances(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """The addresses with the largest balances over all time; ties go to the smaller address."""
     balances = read_book(spark, data_dir).groupBy("address").agg(F.sum("value").alias("balance"))
-    return balances.orderBy(F.desc_nulls_last("balance"), F.asc_nulls_last("address")).limit(limit)
+    return top_rows(balances, [F.desc_nulls_last("balance"), F.asc_nulls_last("address")], limit)

@@ -145,7 +145,10 @@ def query_parameters(query: Callable[..., DataFrame], assignments: Sequence[str]
     for name, _, value in (assignment.partition("=") for assignment in assignments):
         if name not in parsers:
             raise CommandError(f"{query.__name__} takes {sorted(parsers)}, not {name!r}")
-        arguments[name] = parsers[name](value)
+        try:
+            arguments[name] = parsers[name](value)
+        except ValueError as error:
+            raise CommandError(f"{name}: {error}") from error
     return arguments
 
 

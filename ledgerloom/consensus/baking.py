@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import WIDE_INTEGER, total
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.functions.ledger import is_freezing
-from ledgerloom.operators.ranks import percentile, with_ranks
+from ledgerloom.operators.frames import stacked
+from ledgerloom.operators.ranks import percentile, top_rows, with_ranks
 from ledgerloom.operators.skew import lookup
 from ledgerloom.sources.tables import read_table
 
@@ -17,7 +18,7 @@ def top_block_bakers(spark: SparkSession, data_dir: str, limit: int = 1000) -> D
     """The bakers with the most rows in ``blocks``; ties go to the smaller address."""
     blocks = read_table(spark, data_dir, "blocks")
     counts = blocks.groupBy("baker").agg(F.count("*").alias("block_count"))
-    return counts.orderBy(F.desc("block_count"), F.asc_nulls_last("baker")).limit(limit)
+    return top_rows(counts, [F.desc("block_count"), F.asc_nulls_last("baker")], limit)
 
 
 def baker_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,11 @@ def baker_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Endorsements and earnings belong to the cycle of their block; releases are no earnings.
     """
     dated = read_table(spark, data_dir, "blocks").where("cycle IS NOT NULL")
-    blocks = dated.select("block_hash", "cycle", "baker").distinct()
+    blocks = dated.select("block_hash", "cycle").distinct()
+    sizes = blocks.groupBy("cycle").agg(F.count("*").alias("cycle_size"))
+    cycles = lookup(blocks, sizes, ["cycle"], skewed_like=dated)
+
+    baked = dated.selectExpr("block_hash", "baker", "1 AS baked")
     endorsed = read_table(spark, data_dir, "endorsement_operations").selectExpr(
         "block_hash", "delegate AS baker", "size(slots) AS slots_endorsed"
     )
@@ -41,18 +46,15 @@ def baker_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "if(category = 'fees', change, 0) AS fees",
         )
     )
-    work = endorsed.unionByName(earned, allowMissingColumns=True).where("baker IS NOT NULL")
+    work = stacked(baked, endorsed, earned).where("baker IS NOT NULL")
     sums = [total(name).alias(name) for name in ("slots_endorsed", "rewards", "fees")]
-    per_block = work.groupBy("block_hash", "baker").agg(*sums)
-    in_cycles = lookup(per_block, blocks.drop("baker"), ["block_hash"], skewed_like=work)
-    baked = blocks.where("baker IS NOT NULL").withColumn("baked", F.lit(1))
-    report = (
-        in_cycles.unionByName(baked, allowMissingColumns=True)
-        .groupBy("cycle", "baker")
+    per_block = work.groupBy("block_hash", "baker").agg(F.max("baked").alias("baked"), *sums)
+    return (
+        lookup(per_block, cycles, ["block_hash"], skewed_like=work)
+        .groupBy("cycle", "baker", "cycle_size")
         .agg(total("baked").alias("blocks_baked"), *sums)
+        .selectExpr("* EXCEPT (cycle_size)", "blocks_baked / cycle_size AS block_share")
     )
-    sized = lookup(report, blocks.groupBy("cycle").count(), ["cycle"], skewed_like=dated)
-    return sized.withColumn("block_share", F.expr("blocks_baked / count")).drop("count")
 
 
 def baker_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ An address's last applied delegation at a level sets its delegate; a null delega
 """
 
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from ledgerloom.functions.amounts import or_zero, total
 from ledgerloom.functions.dates import reporting_month_end, utc_month
 from ledgerloom.functions.ledger import delegate_setting, sets_delegate
 from ledgerloom.operators.calendar import carry_to_month_ends, following_date, up_to_each_day
+from ledgerloom.operators.frames import stacked
 from ledgerloom.operators.running import Over, by_level, max_of, min_of
 from ledgerloom.operators.skew import lookup
 from ledgerloom.periods import CALENDAR_START, PERIOD_END
@@ -72,14 +72,13 @@ def staking_balances(
     month_end = reporting_month_end(start).alias("date")
     entries = read_book(spark, data_dir, end)
     delegations = up_to_day(read_delegations(spark, data_dir), end)
-    parts = [
+    history = stacked(
         entries.groupBy("address", month_end).agg(F.sum("value").alias("net")),
         delegations.groupBy(F.col("source").alias("address"), month_end).agg(
             F.max("setting").alias("setting")
         ),
         delegations.selectExpr("delegate AS address", "true AS is_named").distinct(),
-    ]
-    history = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    )
     so_far = up_to_each_day("address")
     states = history.where("address IS NOT NULL").select(
         "address",

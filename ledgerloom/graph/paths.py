@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.frames import stacked
 from ledgerloom.operators.skew import Salting
 from ledgerloom.scratch import Scratch
 
@@ -23,8 +24,7 @@ def earliest_arrivals(origins: DataFrame, moves: DataFrame, max_hops: int) -> Da
         frontier = reached.where("improved").selectExpr("address AS source", "earliest_level")
         arrivals = salting.join(moves, frontier).where("level > earliest_level")
         merged = (
-            arrivals.selectExpr("destination AS address", "level")
-            .unionByName(reached, allowMissingColumns=True)
+            stacked(reached, arrivals.selectExpr("destination AS address", "level"))
             .groupBy("address")
             .agg(
                 F.expr(f"coalesce(min(hops), {hop}) AS hops"),

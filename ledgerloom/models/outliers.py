@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import ONE_DAY, time_slot
+from ledgerloom.operators.ranks import top_rows
 from ledgerloom.operators.skew import lookup
 from ledgerloom.scratch import Scratch
 from ledgerloom.sources.tables import read_transfers
@@ -84,4 +85,4 @@ def _per_receiver(rows: DataFrame) -> DataFrame:
 def unusual_transfers(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """The transfers that depart most from their sender's habits, the most unusual first."""
     scored = score_transfers(read_transfers(spark, data_dir))
-    return scored.orderBy(F.desc("score"), *_SHOWN).limit(limit)
+    return top_rows(scored, [F.desc("score"), *_SHOWN], limit)

@@ -10,8 +10,6 @@ of them fires on mere trade, so an exchange does not swallow its customers.
 by choosing the same delegate or by paying only the same receiver.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from ledgerloom.consensus.delegation import read_delegations
 from ledgerloom.functions.ledger import is_signed
 from ledgerloom.graph.components import connected_components
 from ledgerloom.graph.network import Network
+from ledgerloom.operators.frames import stacked
 from ledgerloom.operators.skew import lookup
 from ledgerloom.scratch import Scratch, materialize
 from ledgerloom.sources.tables import read_table, read_transfers
@@ -35,14 +34,13 @@ def owner_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         habits = scratch.keep(
             _habits(read_transfers(spark, data_dir), read_delegations(spark, data_dir))
         )
-        found = [
+        found = stacked(
             _creations(read_table(spark, data_dir, "origination_operations")),
             _sweeps(habits),
             _trails(habits),
             _common_funders(habits),
-        ]
-        links = reduce(DataFrame.unionByName, found).where("source != destination")
-        links = materialize(links, "owner-links")
+        )
+        links = materialize(found.where("source != destination"), "owner-links")
         network = Network.build(links.withColumn("amount", F.lit(1)), scratch)
         clusters = connected_components(network, scratch)
     evidence = (

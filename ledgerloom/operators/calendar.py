@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
+from ledgerloom.operators.frames import stacked
 
 
 def each_day(first: Column, last: Column) -> Column:
@@ -65,10 +66,9 @@ def daily_sums(rows: DataFrame, first: date, last: date) -> DataFrame:
     running total. Later rows are left out.
     """
     day = F.col("date")
+    counted = rows.where(day.isNull() | (day <= last)).withColumn("date", F.when(day >= first, day))
     return (
-        rows.where(day.isNull() | (day <= last))
-        .withColumn("date", F.when(day >= first, day))
-        .unionByName(calendar(rows.sparkSession, first, last), allowMissingColumns=True)
+        stacked(counted, calendar(rows.sparkSession, first, last))
         .groupBy("date")
         .agg(*(total(name).alias(name) for name in rows.columns if name != "date"))
     )
@@ -80,9 +80,7 @@ def count_covering(spans: DataFrame, first: date, last: date, name: str) -> Data
     A span counts one up on its first day and one down after its last, so the work does not grow
     with the spans' lengths.
     """
-    steps = spans.selectExpr(
-        "stack(2, first_date, 1, date_add(last_date, 1), -1) AS (date, step)"
-    )
+    steps = spans.selectExpr("stack(2, first_date, 1, date_add(last_date, 1), -1) AS (date, step)")
     covering = F.sum("step").over(up_to_each_day()).alias(name)
     return daily_sums(steps, first, last).select("date", covering).where("date IS NOT NULL")
 

@@ -1,6 +1,7 @@
-"""Control over where a column is computed."""
+"""Small ways to put DataFrames together."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,11 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.sql_text import constant
 
 
+def stacked(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, matched by column name, with nulls where a frame lacks a column."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later steps use it.
 

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.running import Over, Running, SplitWindow, magnitude_span, sum_of
+from ledgerloom.operators.sizing import estimated_bytes
+
+MANY_TASKS_BYTES = 16 << 30
+_CANDIDATE_GROUPS = 256
 
 
 def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, **more: Running) -> DataFrame:
@@ -24,7 +28,7 @@ def percentile(value: str, percent: int) -> Column:
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``position`` from 1.
 
@@ -32,3 +36,15 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows overall, in order.
+
+    Spark merges the candidates of all tasks in one place. Of an input with very many tasks they
+    are first thinned out in groups.
+    """
+    if estimated_bytes(rows) > MANY_TASKS_BYTES:
+        grouped = rows.withColumn("_group", F.spark_partition_id() % _CANDIDATE_GROUPS)
+        rows = top_per_group(grouped, ["_group"], order, limit).select(rows.columns)
+    return rows.orderBy(*order).limit(limit)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import or_zero
+from ledgerloom.operators.frames import stacked
 from ledgerloom.operators.skew import lookup
 from ledgerloom.settings import SPAN_WIDTH
 
@@ -116,8 +117,7 @@ class SplitWindow:
         point = [*self.keys, self.order]
         wanted = rows.select(*point, F.lit(True).alias("_wanted"))
         timeline = (
-            events.select(*point, running.column)
-            .unionByName(wanted, allowMissingColumns=True)
+            stacked(events.select(*point, running.column), wanted)
             .groupBy(*point)
             .agg(
                 running.aggregate(running.column).alias(running.column),

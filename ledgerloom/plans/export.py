@@ -26,7 +26,7 @@ from ledgerloom.schemas import (
     operation_table,
 )
 from ledgerloom.scratch import Scratch, scratch_folder
-from ledgerloom.sinks.landing import land_lines, land_nothing, land_rows
+from ledgerloom.sinks.landing import land_nothing, land_rows, land_text
 from ledgerloom.sources.landing import LandingArea
 from ledgerloom.sources.lines import decode_lines
 from ledgerloom.sources.node import flat_balance_updates, flat_blocks, flat_operations
@@ -74,7 +74,7 @@ def export_days(node_blocks: DataFrame, days: Collection[date], landing: Landing
         lambda: land_rows(landing, "balance_updates", flat_balance_updates(blocks), days),
         lambda: land_rows(landing, "blocks", flat_blocks(blocks), days),
     )
-    land_lines(landing, RANGE_TABLE, block_ranges(blocks), F.col("block_range"), days)
+    land_text(landing, RANGE_TABLE, block_ranges(blocks).select("block_date", "block_range"), days)
 
 
 def _of_days(rows: DataFrame, days: Collection[date]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.audits.checks import CHECKS, check_day, failures
 from ledgerloom.concurrency import for_each, together
 from ledgerloom.functions.dates import day_range, with_block_date
-from ledgerloom.operators.columns import literal_rows
+from ledgerloom.operators.frames import literal_rows
 from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.periods import LOAD_DAY
 from ledgerloom.plans.export import export_days

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.checks import check_day, failures
 from ledgerloom.concurrency import for_each
-from ledgerloom.operators.columns import literal_rows
+from ledgerloom.operators.frames import literal_rows
 from ledgerloom.periods import PUBLISHING_DAYS
 from ledgerloom.schemas import OPERATION_KINDS, operation_table
 from ledgerloom.sinks.warehouse import OPERATIONS_VIEW, Warehouse

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import LedgerError
 from ledgerloom.scratch import scratch_folder
-from ledgerloom.sinks.landing import json_line
+from ledgerloom.sinks.landing import LOSSLESS_JSON
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.lines import strict_rows
 from ledgerloom.sources.migrations import bad_pages, flat_migrations
@@ -22,9 +22,8 @@ def write_seed(pages: DataFrame, seed_folder: str) -> None:
     """Flatten pages into gzip JSON lines; a bad page stops the job before anything is written."""
     if bad := bad_pages(pages).select("page_id").first():
         raise BadPageError(f"page {bad.page_id} is not an array of well-formed migration records")
-    records = flat_migrations(pages)
-    lines = records.select(json_line(records.columns))
-    lines.write.mode("overwrite").text(f"{seed_folder}/{TABLE}", compression="gzip")
+    writer = flat_migrations(pages).write.options(**LOSSLESS_JSON)
+    writer.json(f"{seed_folder}/{TABLE}", mode="overwrite", compression="gzip")
 
 
 def load_seed(seed_folder: str, warehouse: Warehouse) -> None:

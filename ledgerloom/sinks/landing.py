@@ -1,9 +1,9 @@
 """Write to the landing area. Landing a day replaces that day's folder and touches no other."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import with_block_date
@@ -11,37 +11,37 @@ from ledgerloom.scratch import NO_SUCCESS_FILE, scratch_folder
 from ledgerloom.sources.landing import LandingArea
 
 # Left to itself Spark cuts timestamps to milliseconds and writes them in the session's zone.
-_JSON_FORMAT = {
+LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
     "timeZone": "UTC",
     "ignoreNullFields": "false",
 }
 
 
-def json_line(columns: Iterable[str]) -> Column:
-    """The columns as one JSON object, from which a load restores them exactly."""
-    return F.to_json(F.struct(*columns), _JSON_FORMAT)
+def land_rows(landing: LandingArea, table: str, rows: DataFrame, days: Iterable[date] = ()) -> None:
+    """Land rows as JSON lines by UTC day. Any of ``days`` without a row gets an empty file."""
+    _land(landing, table, with_block_date(rows), days, "json", LOSSLESS_JSON)
 
 
-def land_rows(landing: LandingArea, table: str, rows: DataFrame, days: Iterable[date] = ()) -> None:
-    """Land rows as JSON lines in the folders of their UTC days; see ``land_lines``."""
-    line = json_line(name for name in rows.columns if name != "block_date")
-    land_lines(landing, table, with_block_date(rows), line, days)
+def land_text(landing: LandingArea, table: str, lines: DataFrame, days: Iterable[date]) -> None:
+    """Like ``land_rows``, for rows that consist of a ``block_date`` and a line of text."""
+    _land(landing, table, lines, days, "text", {})
 
 
-def land_lines(
-    landing: LandingArea, table: str, rows: DataFrame, line: Column, days: Iterable[date] = ()
+def _land(
+    landing: LandingArea,
+    table: str,
+    rows: DataFrame,
+    days: Iterable[date],
+    file_format: str,
+    options: Mapping[str, str],
 ) -> None:
-    """Land a line per row under its ``block_date``. Any of ``days`` without one gets an empty file.
-
-    Spark writes the days aside and moves each folder in whole, so none is ever seen half written.
-    A quiet day is written by one task and a busy one by many.
-    """
+    """Spark writes the days aside and moves each folder in whole, so none is seen half written."""
     observation = Observation()
-    lines = rows.hint("rebalance", "block_date").select("block_date", line)
-    writer = lines.observe(observation, F.collect_set("block_date").alias("days")).write
-    writer.options(partitionOverwriteMode="dynamic", **NO_SUCCESS_FILE)
-    writer.mode("overwrite").partitionBy("block_date").text(landing.folder(table))
+    balanced = rows.hint("rebalance", "block_date")
+    writer = balanced.observe(observation, F.collect_set("block_date").alias("days")).write
+    writer.options(partitionOverwriteMode="dynamic", **NO_SUCCESS_FILE, **options)
+    writer.save(landing.folder(table), file_format, "overwrite", partitionBy="block_date")
     land_nothing(landing, table, set(days) - set(observation.get["days"]))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators.frames import stacked
 from ledgerloom.scratch import NO_SUCCESS_FILE
 from ledgerloom.settings import REWRITE_BYTES
 from ledgerloom.storage import Storage
@@ -54,12 +55,12 @@ class MergedTable:
         return self._combine(self._stored()) if len(self._part_bytes) > 1 else self._stored()
 
     def merge(self, batch: str, changes: DataFrame) -> bool:
-        """Merge a batch of rows in the table's schema; return False if it was merged before."""
+        """Merge rows with some or all of the table's columns; False if it has the batch already."""
         if batch in self._batches:
             return False
         rewrite = self._is_rewrite_due()
         path = self._storage.fresh_folder(self._folder, "part")
-        rows = changes.unionByName(self._stored() if rewrite else self._stored().limit(0))
+        rows = stacked(self._stored() if rewrite else self._stored().limit(0), changes)
         self._combine(rows).write.options(**NO_SUCCESS_FILE).parquet(path)
         written = {path.rpartition("/")[2]: self._storage.size(path)}
         before = self._paths()

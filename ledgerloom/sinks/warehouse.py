@@ -65,7 +65,7 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         """The rows of a table or view."""
         if not self.exists(table):
-            raise LookupError(f"there is no table {self.name(table)}")
+            raise LedgerError(f"there is no table {self.name(table)}")
         return self.spark.table(self.name(table))
 
     def partitions(self, table: str) -> list[Partition]:
@@ -111,7 +111,7 @@ class Warehouse:
         before = self.partitions(table) if exists else []
         reshaped = not exists or self.table(table).dtypes != rows.dtypes
         if reshaped and not all(map(in_scope, before)):
-            raise ValueError(f"{self.name(table)} has other columns and must be replaced in full")
+            raise LedgerError(f"{self.name(table)} has other columns and must be replaced in full")
 
         written = self._write_partitions(table, rows, partition_by)
         for partition in before:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.columns import literal_rows
+from ledgerloom.operators.frames import literal_rows
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage import Storage
 

@@ -13,7 +13,7 @@ from ledgerloom.errors import LedgerError
 from ledgerloom.functions import json_text
 from ledgerloom.functions.json_screen import plainly_good_pattern
 from ledgerloom.functions.sql_text import constant, let, quote_name, quote_text
-from ledgerloom.operators.columns import with_costly_column
+from ledgerloom.operators.frames import with_costly_column
 from ledgerloom.schemas import LANDED_SCHEMAS, TABLE_SCHEMAS
 
 Schemas = Mapping[str, StructType]

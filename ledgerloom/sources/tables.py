@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import LedgerError
 from ledgerloom.functions.dates import ONE_DAY, before_day
 from ledgerloom.functions.ledger import is_transfer
 from ledgerloom.schemas import COMMON_COLUMNS, OPERATION_KINDS, TABLE_SCHEMAS, operation_table
@@ -21,8 +22,11 @@ _SUFFIX = ".parquet"
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
-    path = f"{data_dir}/{table}"
-    return path if Storage(spark, path).exists(path) else path + _SUFFIX
+    storage = Storage(spark, data_dir)
+    for path in (f"{data_dir}/{table}{_SUFFIX}", f"{data_dir}/{table}"):
+        if storage.exists(path):
+            return path
+    raise LedgerError(f"{data_dir} holds no table {table}")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -46,7 +50,7 @@ def stored_kinds(spark: SparkSession, data_dir: str) -> list[str]:
     names = {name.removesuffix(_SUFFIX) for name in Storage(spark, data_dir).names(data_dir)}
     kinds = [kind for kind in OPERATION_KINDS if operation_table(kind) in names]
     if not kinds:
-        raise FileNotFoundError(f"{data_dir} holds no operation table")
+        raise LedgerError(f"{data_dir} holds no operation table")
     return kinds
 
 

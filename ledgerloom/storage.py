@@ -1,8 +1,10 @@
 """Folder operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+import os
 import uuid
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,7 +16,7 @@ class Storage:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
 
@@ -84,6 +86,9 @@ class Storage:
             self._own_folders.remove(folder)
             self._fs.delete(self._path(folder), True)
 
+    def _path(self, path: str) -> JavaObject:
+        return self._path_class(os.fspath(path))
+
     def _visible_names(self, folder: str) -> Iterator[str]:
         path = self._path(folder)
         for status in self._fs.listStatus(path) if self._fs.exists(path) else []:

@@ -48,9 +48,7 @@ def follow_balances(
 ) -> StreamingQuery:
     """Open the balances with the migrations, once only, and add a stream of balance updates."""
     table = balances_table(updates.sparkSession, folder)
-    opening = migrations.selectExpr(
-        "address", "balance_change AS balance", "0L AS update_count", "bigint(NULL) AS last_level"
-    )
+    opening = migrations.selectExpr("address", "balance_change AS balance", "0L AS update_count")
     table.merge("migrations", opening)
     counted = updates.where(took_effect()).withColumn("address", update_holder())
     changes = counted.selectExpr(

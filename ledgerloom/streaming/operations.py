@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import is_among, utc_month, with_block_date
 from ledgerloom.functions.ledger import is_applied, is_failed
+from ledgerloom.operators.frames import stacked
 from ledgerloom.schemas import BLOCK_COLUMNS, OPERATION_INDEXES
 from ledgerloom.scratch import NO_SUCCESS_FILE, Scratch, scratch_folder
 from ledgerloom.settings import overridden
@@ -31,6 +32,9 @@ _FEED = (
     " block_date date, month date"
 )
 
+# Every partition of a stream's state writes files in every batch, however few rows it holds.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,7 +68,9 @@ def follow_volume(transactions: DataFrame, folder: str, every: str | None = None
         F.max(applied_amount).alias("max_amount"),
     )
     changed = hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-    return start_merging(changed, volume_table(transactions.sparkSession, folder), folder, every)
+    spark = transactions.sparkSession
+    with overridden(spark, _SMALL_STATE):
+        return start_merging(changed, volume_table(spark, folder), folder, every)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +149,17 @@ def follow_completeness(
     its own lookups, and a block with very many operations is spread over all tasks.
     """
     spark = blocks.sparkSession
-    places = operations.select("block_hash", "operation_kind", *OPERATION_INDEXES).dropDuplicates()
-    announced = blocks.selectExpr(
-        "block_hash", "number_of_operations AS expected", "0L AS received"
+    # Unlike dropDuplicates, an aggregation merges copies before the shuffle. The clock gives the
+    # time of the batch, also in a replay, so a place is new if it was seen at one time only.
+    sightings = (
+        operations.withColumn("batch_time", F.current_timestamp())
+        .groupBy("block_hash", "operation_kind", *OPERATION_INDEXES)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    )
+    changes = stacked(
+        blocks.selectExpr("block_hash", "number_of_operations AS expected", "0L AS received"),
+        sightings.where("is_new").selectExpr("block_hash", "1L AS received"),
     )
-    received = places.selectExpr("block_hash", "1L AS received", "string(NULL) AS state")
-    changes = announced.unionByName(received, allowMissingColumns=True)
     with overridden(spark, _STATE_ON_DISK):
         return start_merging(changes, completeness_table(spark, folder), folder, every)
 

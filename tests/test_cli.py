@@ -51,6 +51,8 @@ def test_parameters_are_typed_and_calendars_end_today():
     assert parameters == {"start": day("07-01"), "as_of": today()}
     with pytest.raises(CommandError, match="as_of"):
         query_parameters(balances.funded_accounts, ["colour=red"])
+    with pytest.raises(CommandError, match="start"):
+        query_parameters(balances.funded_accounts, ["start=soon"])
 
 
 def test_following_takes_in_each_new_file_once(spark, tmp_path):

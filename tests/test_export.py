@@ -75,6 +75,7 @@ def test_every_table_lands_on_every_day_with_its_declared_columns(node, landing)
     assert list(landed) == LANDED_SCHEMAS["transaction_operations"].names
     assert (landed["timestamp"], landed["status"]) == ("2018-07-01T23:59:59.999999Z", "applied")
     assert text_of(landing, "ballot_operations", "07-01") == ""
+    assert all(name.endswith(".json") for name in files_under(landing.folder("blocks")))
     assert {text_of(landing, table, "07-02") for table in EXPORTED_TABLES} == {""}
 
 

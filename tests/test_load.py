@@ -4,7 +4,6 @@ import gzip
 import json
 import threading
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
@@ -143,7 +142,7 @@ def test_seeding_goes_through_gzip_lines_and_a_bad_page_changes_nothing(pages, w
 
     stored = bag(warehouse.table("migrations"), "address", "balance_change")
     assert stored == [(None, None), ("a", 9007199254740993)]
-    text = b"".join(gzip.decompress(file.read_bytes()) for file in Path(tmp_path).rglob("*.gz"))
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.json.gz"))
     assert [json.loads(record)["address"] for record in text.splitlines()] == ["a", None]
 
 

@@ -5,8 +5,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import ranks
 from ledgerloom.operators.calendar import count_covering, fill_days, split_by_month
-from ledgerloom.operators.columns import literal_rows
+from ledgerloom.operators.frames import literal_rows
 from ledgerloom.operators.ranks import percentile, with_ranks
 from ledgerloom.operators.running import Over, by_level, max_of, min_of, sum_of
 from ledgerloom.operators.skew import SHARD, Salting, lookup
@@ -65,6 +66,13 @@ def test_percentiles_are_exact_over_the_whole_range_of_integers(huge):
     assert values(result) == [tuple(numbers[(p * len(numbers) + 99) // 100 - 1] for p in percents)]
 
 
+def test_thinning_out_candidates_keeps_the_top_rows(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "MANY_TASKS_BYTES", 0)
+    rows = spark.range(5000, numPartitions=20).selectExpr("id % 1700 AS score", "id")
+    expected = sorted(((n % 1700, n) for n in range(5000)), key=lambda row: (-row[0], row[1]))
+    assert values(ranks.top_rows(rows, [F.desc("score"), "id"], 25)) == expected[:25]
+
+
 def test_a_hot_key_is_spread_even_if_its_rows_are_copies(spark):
     rows = spark.range(3_000_000, numPartitions=24).selectExpr("if(id % 3 = 0, -1, id) AS key")
     salting = Salting.of(rows, ["key"])

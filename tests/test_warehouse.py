@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerloom.balances import largest_balances
+from ledgerloom.errors import LedgerError
 from ledgerloom.plans.publish import publish
 from ledgerloom.plans.upkeep import deduplicate, reload_updates
 from ledgerloom.sinks.warehouse import TableNotEmptyError, Warehouse
@@ -52,7 +53,7 @@ def test_a_failing_write_leaves_the_table_as_it_was(warehouse, updates):
 def test_only_a_full_replace_may_change_the_columns(warehouse, updates):
     warehouse.replace_by_day("updates", updates("07-01", "07-02"))
     narrow = warehouse.table("updates").select("timestamp", "block_date")
-    with pytest.raises(ValueError, match="other columns"):
+    with pytest.raises(LedgerError, match="other columns"):
         warehouse.replace_partitions("updates", narrow, ["block_date"], lambda _: False)
     warehouse.replace_by_day("updates", updates("07-02").select("timestamp"))
     assert warehouse.table("updates").columns == ["timestamp", "block_date"]
