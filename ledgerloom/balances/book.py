@@ -16,6 +16,8 @@ from ledgerloom.operators.calendar import following_date, up_to_each_day
 from ledgerloom.operators.ranks import top_rows
 from ledgerloom.sources.tables import read_table, up_to_day
 
+BOOK_TABLES = ("balance_updates", "migrations")
+
 
 def book_entries(balance_updates: DataFrame, migrations: DataFrame) -> DataFrame:
     """Entries with ``level``, ``timestamp``, ``address``, ``value`` and ``is_spendable``."""
@@ -34,7 +36,7 @@ def book_entries(balance_updates: DataFrame, migrations: DataFrame) -> DataFrame
 
 def read_book(spark: SparkSession, data_dir: str, up_to: date | None = None) -> DataFrame:
     """The book of a data folder, if asked without the entries dated after the day ``up_to``."""
-    tables = [read_table(spark, data_dir, name) for name in ("balance_updates", "migrations")]
+    tables = [read_table(spark, data_dir, name) for name in BOOK_TABLES]
     return book_entries(*(up_to_day(table, up_to) for table in tables))
 
 

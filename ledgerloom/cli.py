@@ -15,19 +15,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.checks import VerificationError, enforce, verify_load
+from ledgerloom.audits.landing import landing_manifest
 from ledgerloom.catalog import QUERIES
 from ledgerloom.errors import LedgerError
 from ledgerloom.functions.dates import day_range, today
 from ledgerloom.plans.export import backfill, export
-from ledgerloom.plans.incremental import load_folders
-from ledgerloom.plans.load import load_day, rebuild
+from ledgerloom.plans.incremental import load_folders, merge_days, merge_undated, open_balances
+from ledgerloom.plans.load import load_day, load_leniently, rebuild
 from ledgerloom.plans.publish import publish
 from ledgerloom.plans.seed import seed
 from ledgerloom.plans.upkeep import deduplicate
 from ledgerloom.schemas import LANDED_TABLES
 from ledgerloom.session import cluster_session, local_session
 from ledgerloom.sinks.warehouse import Warehouse
-from ledgerloom.sources.landing import LandingArea
+from ledgerloom.sources.landing import LandingArea, read_landed_lines
 from ledgerloom.sources.migrations import read_page_files
 from ledgerloom.sources.tables import read_with_operation_tables
 from ledgerloom.streaming.live import JOBS, follow
@@ -98,6 +99,23 @@ def _load_folders(spark: SparkSession, args: Arguments) -> None:
     load_folders(lines, args.table, args.folders, _warehouse(spark, args))
 
 
+def _load_lenient(spark: SparkSession, args: Arguments) -> None:
+    """Reload one table from its good lines and put the bad ones in quarantine."""
+    load_leniently(read_landed_lines(spark, args.landing), args.table, _warehouse(spark, args))
+
+
+def _manifest(spark: SparkSession, args: Arguments) -> None:
+    """Replace the table that records which files have landed."""
+    landing_manifest(spark, args.landing, args.start, _warehouse(spark, args))
+
+
+def _merge_balances(spark: SparkSession, args: Arguments) -> None:
+    """Merge the entries of some days into the stored table of current balances."""
+    balances = open_balances(spark, args.state)
+    merge_undated(balances, args.data)
+    merge_days(balances, args.data, args.start, args.end)
+
+
 def _verify(spark: SparkSession, args: Arguments) -> None:
     """Run the three checks on the loaded tables."""
     verify_load(spark, args.data, args.ds, enforcing=True)
@@ -159,6 +177,9 @@ _COMMANDS = {
     "seed": (_seed, "--pages", "--landing", *_WAREHOUSE),
     "load": (_load, "--landing", "--ds", "--wait-minutes", *_WAREHOUSE),
     "load-folders": (_load_folders, "--landing", "--table", "--folders", *_WAREHOUSE),
+    "load-lenient": (_load_lenient, "--landing", "--table", *_WAREHOUSE),
+    "manifest": (_manifest, "--landing", "--start", *_WAREHOUSE),
+    "merge-balances": (_merge_balances, "--data", "--state", "--start", "--end"),
     "verify": (_verify, "--data", "--ds"),
     "rebuild": (_rebuild, "--node-blocks", "--landing", *_WAREHOUSE),
     "publish": (_publish, "--data", "--ds", *_WAREHOUSE),

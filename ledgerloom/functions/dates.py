@@ -50,11 +50,6 @@ def before_day(day: date, timestamp: str = "timestamp") -> Column:
     return F.col(timestamp) < F.lit(datetime.combine(day, time.min, UTC))
 
 
-def within_days(first: date, last: date, timestamp: str = "timestamp") -> Column:
-    """Whether an instant lies on a UTC day from ``first`` to ``last``, inclusive."""
-    return ~before_day(first, timestamp) & before_day(last + ONE_DAY, timestamp)
-
-
 def is_among(column: str, days: Iterable[date]) -> Column:
     """Whether a date column holds one of ``days``."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)

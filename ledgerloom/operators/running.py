@@ -90,11 +90,11 @@ class SplitWindow:
         parts = [*self.keys, _SPAN]
         spread = rows.withColumn(_SPAN, F.coalesce(self.span, F.lit(_SPAN_OF_NULLS)))
         spread = spread.repartition(*parts)
-        # A span's place is taken from its whole first row. Both sides of the join then need the
-        # same columns, so Spark reads one shuffle twice instead of computing the input twice.
-        others = [name for name in rows.columns if name not in (*self.keys, self.order)]
+        # Any of its rows gives a span's place. Picking it by a hash of the whole row makes both
+        # sides of the join need the same columns, so Spark reads one shuffle twice instead of
+        # computing the input twice.
         summaries = spread.groupBy(*parts).agg(
-            F.min(F.struct(self.order, *others))[self.order].alias(self.order),
+            F.min_by(self.order, F.hash(*rows.columns)).alias(self.order),
             *(running.aggregate(running.column).alias(name) for name, running in columns.items()),
         )
         near, far, results = {}, {}, {}

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import for_each, together
-from ledgerloom.functions.dates import (
-    day_range,
-    days_between,
-    is_among,
-    utc_date,
-    with_block_date,
-    within_days,
-)
+from ledgerloom.functions.dates import day_range, days_between, is_among, utc_date, with_block_date
 from ledgerloom.periods import INTERRUPTED_DAY, RETRIED_EXPORT_DAY
 from ledgerloom.schemas import (
     COMMON_COLUMNS,
@@ -30,7 +23,7 @@ from ledgerloom.sinks.landing import land_nothing, land_rows, land_text
 from ledgerloom.sources.landing import LandingArea
 from ledgerloom.sources.lines import decode_lines
 from ledgerloom.sources.node import flat_balance_updates, flat_blocks, flat_operations
-from ledgerloom.sources.tables import read_table, read_transactions
+from ledgerloom.sources.tables import of_days, read_table, read_transactions
 
 EXPORTED_TABLES = (*LANDED_TABLES, RANGE_TABLE)
 
@@ -67,7 +60,7 @@ def export_days(node_blocks: DataFrame, days: Collection[date], landing: Landing
     if not days:
         return
     _log.info("exporting %d days from %s to %s", len(days), min(days), max(days))
-    blocks = _of_days(node_blocks, days)
+    blocks = _on_any_of(node_blocks, days)
     together(
         landing.spark,
         lambda: _land_operations(blocks, days, landing),
@@ -77,8 +70,8 @@ def export_days(node_blocks: DataFrame, days: Collection[date], landing: Landing
     land_text(landing, RANGE_TABLE, block_ranges(blocks).select("block_date", "block_range"), days)
 
 
-def _of_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    in_range = with_block_date(rows.where(within_days(min(days), max(days))))
+def _on_any_of(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    in_range = with_block_date(of_days(rows, min(days), max(days)))
     return in_range.where(is_among("block_date", days))
 
 
@@ -151,7 +144,7 @@ def export_backfill_resume(
     days = day_range(node_blocks)
     backfill(node_blocks, [day for day in days if day < interrupted], landing)
     if interrupted in days:
-        blocks = flat_blocks(_of_days(node_blocks, [interrupted]))
+        blocks = flat_blocks(of_days(node_blocks, interrupted, interrupted))
         land_rows(landing, "blocks", blocks, [interrupted])
     resumed = backfill(node_blocks, days, landing)
 
@@ -176,7 +169,7 @@ def landing_roundtrip(
     transactions = read_transactions(spark, data_dir)
     landing = LandingArea(spark, scratch_folder(spark, "landing"))
     land_rows(landing, table, transactions)
-    land_rows(landing, table, transactions.where(within_days(retried, retried)), [retried])
+    land_rows(landing, table, of_days(transactions, retried, retried), [retried])
     schema = LANDED_SCHEMAS[table]
     restored = decode_lines(landing.lines(table), schema, "block_date")
     return restored.select(*schema.names, "block_date")

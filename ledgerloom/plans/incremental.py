@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.balances.book import read_book
+from ledgerloom.balances.book import BOOK_TABLES, book_entries, read_book
+from ledgerloom.errors import LedgerError
 from ledgerloom.functions.amounts import total
-from ledgerloom.functions.dates import is_among, utc_month, with_block_date, within_days
+from ledgerloom.functions.dates import is_among, utc_month, with_block_date
 from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.periods import INTERRUPTED_DAY, RETRIED_FOLDER, RETRIED_MONTH
 from ledgerloom.scratch import scratch_folder
@@ -16,6 +17,9 @@ from ledgerloom.sinks.merged_table import MergedTable
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.landing import read_landed_lines
 from ledgerloom.sources.lines import good_rows
+from ledgerloom.sources.tables import of_days, read_table
+
+_UNDATED = "undated"
 
 
 def load_folders(
@@ -84,17 +88,37 @@ def merge_entries(balances: MergedTable, batch: str, entries: DataFrame) -> bool
     return balances.merge(batch, changes)
 
 
+def merge_undated(balances: MergedTable, data_dir: str) -> bool:
+    """Merge the entries without a timestamp, which belong to no day, as a batch of their own."""
+    undated = read_book(balances.spark, data_dir).where("timestamp IS NULL")
+    return merge_entries(balances, _UNDATED, undated)
+
+
+def merge_days(balances: MergedTable, data_dir: str, first: date, last: date) -> bool:
+    """Merge the entries of some whole days as one batch.
+
+    Days that were merged before are skipped if they come as the same batch, and refused as part
+    of another, since they would count twice.
+    """
+    batch = f"{first}_{last}"
+    for merged in balances.batches - {batch, _UNDATED}:
+        since, until = map(date.fromisoformat, merged.split("_"))
+        if since <= last and first <= until:
+            raise LedgerError(f"the days from {since} to {until} are already merged")
+    tables = [read_table(balances.spark, data_dir, name) for name in BOOK_TABLES]
+    return merge_entries(balances, batch, book_entries(*(of_days(t, first, last) for t in tables)))
+
+
 def balances_upsert(spark: SparkSession, data_dir: str, retried: date = RETRIED_MONTH) -> DataFrame:
     """Build the current balances month by month, with a restart that repeats one of the months."""
     book = read_book(spark, data_dir)
     folder = scratch_folder(spark, "balances")
     balances = open_balances(spark, folder)
-    merge_entries(balances, "undated", book.where("timestamp IS NULL"))
+    merge_undated(balances, data_dir)
     months = book.select(utc_month().alias("first")).dropna().distinct()
     for first, last in sorted(months.select("first", F.last_day("first")).collect()):
-        entries = book.where(within_days(first, last))
-        merge_entries(balances, f"{first:%Y-%m}", entries)
+        merge_days(balances, data_dir, first, last)
         if first == retried:
             balances = open_balances(spark, folder)
-            merge_entries(balances, f"{first:%Y-%m}", entries)
+            merge_days(balances, data_dir, first, last)
     return balances.read()

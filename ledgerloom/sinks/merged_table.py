@@ -34,7 +34,7 @@ class MergedTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folder = folder
         self._schema = schema
         self._combine = combine
@@ -75,7 +75,7 @@ class MergedTable:
     def _is_rewrite_due(self) -> bool:
         base, *pending = self._part_bytes.values() or [0]
         return (
-            base <= REWRITE_BYTES.of(self._spark)
+            base <= REWRITE_BYTES.of(self.spark)
             or sum(pending) >= base * _PENDING_SHARE
             or len(self._part_bytes) >= _MAX_PARTS
         )
@@ -91,4 +91,4 @@ class MergedTable:
         return [f"{self._folder}/{name}" for name in self._part_bytes]
 
     def _stored(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*self._paths())
+        return self.spark.read.schema(self._schema).parquet(*self._paths())

@@ -95,3 +95,10 @@ def up_to_day(rows: DataFrame, day: date | None) -> DataFrame:
     if "block_date" in rows.columns:
         rows = rows.where(F.col("block_date").isNull() | (F.col("block_date") <= day))
     return rows.where(F.col("timestamp").isNull() | before_day(day + ONE_DAY))
+
+
+def of_days(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows timestamped on the UTC days from ``first`` to ``last``; see ``up_to_day``."""
+    if "block_date" in rows.columns:
+        rows = rows.where(F.col("block_date").between(first, last))
+    return rows.where(~before_day(first) & before_day(last + ONE_DAY))

@@ -6,9 +6,21 @@ from ledgerloom import balances
 from ledgerloom.catalog import QUERIES
 from ledgerloom.cli import CommandError, main, query_parameters
 from ledgerloom.functions.dates import today
+from ledgerloom.plans.incremental import open_balances
 from ledgerloom.streaming.operations import read_feed
 from tests.support.compare import bag, values
-from tests.support.rows import day, node_block, transfer, write_table
+from tests.support.rows import (
+    at,
+    block,
+    day,
+    land_file,
+    line,
+    migration,
+    node_block,
+    transfer,
+    update,
+    write_table,
+)
 
 
 def test_a_day_of_work(spark, ledger, warehouse, tmp_path, capsys):
@@ -40,6 +52,31 @@ def test_a_day_of_work(spark, ledger, warehouse, tmp_path, capsys):
     assert values(spark.read.parquet(f"{tmp_path}/reports/largest_balances")) == [("a", 7)]
 
 
+def test_merging_days_skips_a_retry_and_refuses_an_overlap(spark, ledger, tmp_path):
+    updates = [update("a", 1, "07-01"), update("a", 10, "07-02"), update("a", 100, "07-03")]
+    data = ledger(balance_updates=updates, migrations=[migration("a", 1000, None)])
+    command = f"merge-balances --data {data} --state {tmp_path}"
+    for first, last, status in [(1, 2, 0), (1, 2, 0), (2, 3, 1), (3, 3, 0)]:
+        days = f"--start 2018-07-0{first} --end 2018-07-0{last}"
+        assert main(f"{command} {days}".split(), spark) == status
+    assert values(open_balances(spark, str(tmp_path)).read()) == [("a", 1111, 4, at("07-03"))]
+
+
+def test_partial_loads_leave_out_a_bad_line(spark, landing, warehouse):
+    # The cut-off line is made up for the test.
+    land_file(landing, "blocks", "07-01", line(block(0)), "{")
+    land_file(landing, "balance_updates", "07-01", line(update("a", 1)), "{")
+    places = f"--landing {landing.root} --warehouse {warehouse.location}"
+    for command in [
+        "load-lenient --table blocks",
+        "load-folders --table balance_updates --folders 2018-07-01",
+        "manifest --start 2018-07-01",
+    ]:
+        assert main(f"{command} {places} --namespace {warehouse.namespace}".split(), spark) == 0
+    tables = ["blocks", "blocks_quarantine", "balance_updates", "landing_manifest"]
+    assert [warehouse.table(table).count() for table in tables] == [1, 1, 1, 20]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -4,6 +4,7 @@ import gzip
 import json
 import threading
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -65,6 +66,16 @@ def test_a_waiting_or_failed_table_keeps_its_rows_and_a_rerun_heals_it(landing,
     assert warehouse.table("operations").count() == 3
 
 
+def test_an_unreadable_file_fails_only_its_own_table(landing, warehouse):
+    land_file(landing, "blocks", "07-01", line(block(0)))
+    land_file(landing, "balance_updates", "07-01")
+    # The damaged archive is made up for the test.
+    Path(landing.folder("balance_updates", day("07-01")), "more.json.gz").write_text("no archive")
+    tasks = load_day(landing, warehouse, day("07-01")).tasks
+    states = [tasks[name].state for name in ("balance_updates", "blocks", "blocks_count")]
+    assert states == [State.FAILED, State.DONE, State.DONE]
+
+
 def test_the_load_waits_for_a_file_that_lands_in_time(landing, monkeypatch):
     monkeypatch.setattr(load, "POLL_SECONDS", 0.05)
     land_day(landing, "07-01", without=["blocks"])
