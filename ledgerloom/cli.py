@@ -7,9 +7,11 @@ run, retry and alert on it.
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--node-blocks": {"required": True, "help": "Parquet files with a node's nested blocks"},
     "--landing": {"required": True, "help": "root of the landing area"},
     "--warehouse": {"required": True, "help": "folder that holds the tables"},
-    "--namespace": {"default": "ledger", "help": "the tables' namespace in the catalog"},
+    "--namespace": {"help": "the tables' namespace in the catalog; by default the folder's name"},
     "--data": {"required": True, "help": "folder with the tables to read"},
     "--pages": {"required": True, "help": "downloaded files, each one JSON array of records"},
     "--start": {"required": True, **_DAY},
@@ -54,7 +56,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--every": {"help": "interval such as '1 minute'; without it the job catches up and stops"},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "see the command 'list'"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
-    "--output": {"help": "save the result as a new table in this folder instead of showing it"},
+    "--output": {"dest": "warehouse", "help": "save the result as a new table in this folder"},
 }
 _PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
@@ -64,7 +66,8 @@ class CommandError(LedgerError):
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.namespace, args.warehouse)
+    folder_name = re.sub(r"\W", "_", PurePosixPath(args.warehouse).name)
+    return Warehouse(spark, args.namespace or folder_name, args.warehouse)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -149,8 +152,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query. Its calendar ends today unless that is set otherwise."""
     query = QUERIES[args.query]
     result = query(spark, args.data, **query_parameters(query, args.set))
-    if args.output:
-        Warehouse(spark, args.namespace, args.output).save_new(args.query, result)
+    if args.warehouse:
+        _warehouse(spark, args).save_new(args.query, result)
     else:
         result.show(truncate=False)
 

@@ -44,14 +44,20 @@ def export(node_blocks: DataFrame, start: date, end: date, output_folder: str) -
     export_days(node_blocks, days_between(start, end), landing)
 
 
-def backfill(node_blocks: DataFrame, days: Sequence[date], landing: LandingArea) -> list[date]:
-    """Export those of ``days`` that the landing area does not hold in full, and return them."""
+def backfill(
+    node_blocks: DataFrame, days: Sequence[date], landing: LandingArea, days_per_pass: int = 7
+) -> list[date]:
+    """Export those of ``days`` that the landing area does not hold in full, and return them.
+
+    Each pass completes its days before the next begins, so a stop loses the work of one at most.
+    """
     incomplete = [
         day
         for day in days
         if not all(landing.has_landed(table, day) for table in reversed(EXPORTED_TABLES))
     ]
-    export_days(node_blocks, incomplete, landing)
+    for first in range(0, len(incomplete), days_per_pass):
+        export_days(node_blocks, incomplete[first : first + days_per_pass], landing)
     return incomplete
 
 

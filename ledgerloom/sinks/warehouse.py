@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Sequence
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)}"
             f" LOCATION {quote_text(self.location)}"
         )
+        known = unquote(spark.catalog.getDatabase(quote_name(namespace)).locationUri)
+        if self._storage.absolute(known) != self.location:
+            raise LedgerError(f"namespace {namespace} lies at {known}, not at {self.location}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -80,7 +84,7 @@ class Warehouse:
         )
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace an unpartitioned table in full."""
+        """Replace an unpartitioned table in full. If the write fails, it has to be run again."""
         rows.write.saveAsTable(self.name(table), "parquet", "overwrite", path=self._folder(table))
 
     def save_new(self, table: str, rows: DataFrame) -> None:
@@ -152,7 +156,7 @@ class Warehouse:
         values = F.array(*(F.col(name).cast("string") for name in partition_by))
         balanced = rows.hint("rebalance", *partition_by)
         observed = balanced.observe(observation, F.collect_set(values).alias("written"))
-        # With a block's rows side by side, the files are a fraction of the size.
+        # With a block's rows side by side, files are about half as large as in random order.
         order = [name for name in (*partition_by, "level") if name in rows.columns]
         writer = observed.sortWithinPartitions(order).write
         writer.option("partitionOverwriteMode", "dynamic")

@@ -33,7 +33,7 @@ def test_a_day_of_work(spark, ledger, warehouse, tmp_path, capsys):
     node = f"--node-blocks {ledger(node_blocks=blocks)}/node_blocks.parquet"
     landing, data = f"--landing {tmp_path}/landing", f"--data {warehouse.location}"
     tables = f"--warehouse {warehouse.location} --namespace {warehouse.namespace}"
-    saving = f"--output {tmp_path}/reports --namespace {warehouse.namespace}_reports"
+    saving = f"--output {tmp_path}/reports"
 
     def run(command):
         return main(command.split(), spark)

@@ -4,6 +4,8 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import (
     export_balance_updates,
@@ -111,6 +113,14 @@ def test_backfill_redoes_a_half_landed_day_and_no_complete_one(node, landing):
     assert files_under(landing.root) == resumed
 
 
+def test_a_backfill_that_fails_keeps_the_passes_it_finished(node, landing):
+    blocks = node(node_block(1, "07-01"), node_block(2, "07-02"))
+    failing = blocks.withColumn("level", F.expr("if(level = 2, raise_error('made up'), level)"))
+    with pytest.raises(PySparkException, match="made up"):
+        backfill(failing, DAYS, landing, days_per_pass=1)
+    assert backfill(blocks, DAYS, landing) == DAYS[1:]
+
+
 def test_awkward_values_survive_landing_and_a_retry(huge, ledger):
     texts = [
         None,

@@ -71,6 +71,14 @@ def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, warehous
     assert day_folders(reopened, "updates") == ["07-02"]
 
 
+def test_a_namespace_is_bound_to_its_folder(spark, tmp_path):
+    location = str(tmp_path / "my tables")
+    Warehouse(spark, "bound", location).replace("numbers", spark.range(2))
+    assert Warehouse(spark, "bound", f"file://{location}/").table("numbers").count() == 2
+    with pytest.raises(LedgerError, match="lies at"):
+        Warehouse(spark, "bound", str(tmp_path / "elsewhere"))
+
+
 def test_a_result_is_saved_only_where_no_rows_are(spark, warehouse):
     assert not warehouse.exists("saved")
     warehouse.save_new("saved", spark.range(0))
