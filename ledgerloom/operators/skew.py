@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
 from ledgerloom.functions.sql_text import quote_name
 from ledgerloom.operators.sizing import estimated_bytes
@@ -18,6 +19,7 @@ MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _STORED_BYTES_PER_ROW = 16
+_EXACT_TYPES = (DateType, IntegralType, StringType, TimestampType)
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,10 @@ class Salting:
         """Give each row of a hot key a shard that stays the same when its task is retried."""
         if not self.is_hot:
             return rows
-        # The input partition takes part so that even exact copies of one row are spread.
-        shard = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.shards))
+        # The input partition takes part so that even exact copies of one row are spread. Sums of
+        # fractions and collected lists do not, as they may come out differently in a retry.
+        stable = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+        shard = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(self.shards))
         return rows.withColumn(SHARD, F.when(F.expr(self.is_hot), shard).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:

@@ -81,6 +81,17 @@ def test_a_hot_key_is_spread_even_if_its_rows_are_copies(spark):
     assert Salting.of(spark.range(3_000_000), ["id"]).is_hot is None
 
 
+def test_a_shard_does_not_depend_on_values_that_a_retry_may_change(huge):
+    rows = huge.range(60).withColumn("key", F.lit(1))
+    salting = Salting.of(rows, ["key"])
+    first, retried = (
+        bag(salting.scatter(rows.selectExpr("*", *computed)), "id", SHARD)
+        for computed in [("array(1, 2)", "0.1D + 0.2D"), ("array(2, 1)", "0.3D")]
+    )
+    assert first == retried
+    assert len({shard for _, shard in first}) == salting.shards
+
+
 def test_salted_joins_equal_plain_ones_even_if_the_key_types_differ(huge):
     keys = [1] * 20 + [2] * 9 + [None] * 9 + [3, 4]
     rows = huge.range(len(keys)).withColumn("key", F.lit(keys)[F.col("id")].cast("bigint"))
