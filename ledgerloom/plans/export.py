@@ -22,11 +22,19 @@ from ledgerloom.scratch import Scratch, scratch_folder
 from ledgerloom.sinks.landing import land_nothing, land_rows, land_text
 from ledgerloom.sources.landing import LandingArea
 from ledgerloom.sources.lines import decode_lines
-from ledgerloom.sources.node import flat_balance_updates, flat_blocks, flat_operations
+from ledgerloom.sources.node import (
+    flat_balance_updates,
+    flat_blocks,
+    flat_operations,
+    read_node_blocks,
+)
 from ledgerloom.sources.tables import of_days, read_table, read_transactions
 
 EXPORTED_TABLES = (*LANDED_TABLES, RANGE_TABLE)
 
+_ENVELOPE = ("hash", "branch", "signature", "result")
+"""Members of a node's operations that every flattening of their contents goes through."""
+
 _log = logging.getLogger(__name__)
 
 
@@ -102,19 +110,20 @@ def _land_operations(blocks: DataFrame, days: Collection[date], landing: Landing
 
 def export_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A node's blocks as flat rows with their control totals."""
-    return flat_blocks(read_table(spark, data_dir, "node_blocks"))
+    return flat_blocks(read_node_blocks(spark, data_dir))
 
 
 def export_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per operation of a node's blocks, internal ones included, with its place."""
     own = ["source", "destination", "delegate", "amount", "fee", "status", "consumed_gas"]
-    operations = flat_operations(read_table(spark, data_dir, "node_blocks"))
-    return operations.select(*COMMON_COLUMNS, "operation_kind", *own)
+    node_blocks = read_node_blocks(spark, data_dir, *_ENVELOPE, *own)
+    return flat_operations(node_blocks).select(*COMMON_COLUMNS, "operation_kind", *own)
 
 
 def export_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance updates from all four places in a node's blocks, as one flat table."""
-    return flat_balance_updates(read_table(spark, data_dir, "node_blocks"))
+    members = [*_ENVELOPE, "balance_updates", *LANDED_SCHEMAS["balance_updates"].names]
+    return flat_balance_updates(read_node_blocks(spark, data_dir, *members))
 
 
 def block_range_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ contents. Positions count from 0; a null element keeps its position but gives no
 was fetched more than once counts once.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from ledgerloom.functions.sql_text import quote_name
 from ledgerloom.schemas import (
@@ -17,6 +17,7 @@ from ledgerloom.schemas import (
     TABLE_SCHEMAS,
     operation_table,
 )
+from ledgerloom.sources.tables import read_table, table_path
 
 _KIND_FIELDS = {
     field.name: field
@@ -30,6 +31,28 @@ _OPERATION_COUNT = """aggregate(
     0L, (count, content) -> count + 1 + coalesce(array_size(array_compact(content.internal)), 0))"""
 
 
+def read_node_blocks(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
+    """A node's blocks with only the named members, at any depth, inside their operations.
+
+    Spark does not prune through a list of lists by itself, and would read and shuffle every script
+    and parameter for a query that needs none.
+    """
+    kept = {"contents", "internal", "kind", *members}
+
+    def pruned(data_type: DataType) -> DataType:
+        if isinstance(data_type, ArrayType):
+            return ArrayType(pruned(data_type.elementType))
+        if isinstance(data_type, StructType):
+            fields = [field for field in data_type if field.name in kept]
+            return StructType([StructField(field.name, pruned(field.dataType)) for field in fields])
+        return data_type
+
+    whole = read_table(spark, data_dir, "node_blocks").schema
+    headers = [field for field in whole if field.name != "operations"]
+    schema = StructType(headers).add("operations", pruned(whole["operations"].dataType))
+    return spark.read.schema(schema).parquet(table_path(spark, data_dir, "node_blocks"))
+
+
 def flat_blocks(node_blocks: DataFrame) -> DataFrame:
     """The ``blocks`` table. Operations are counted first, so that they need not be shuffled."""
     metadata = node_blocks.schema["metadata"].dataType.names

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ledgerloom import activity, audits, balances, consensus
+from ledgerloom import activity, audits, balances, consensus, plans
 from ledgerloom.audits.checks import check_day
 from ledgerloom.sources.tables import read_operations, read_table
 from tests.support.rows import block, day
@@ -68,6 +68,13 @@ def test_the_book_reads_only_what_it_needs(cluster, sample, plan):
     assert "<status:string,kind:string,contract:string,delegate:string,change:bigint>" in described
 
 
+@pytest.mark.parametrize(
+    "query", [plans.export_blocks, plans.export_operations, plans.export_balance_updates]
+)
+def test_flattening_does_not_read_scripts_or_parameters(cluster, sample, plan, query):
+    assert not re.search("script|parameters", plan(query(cluster, sample)))
+
+
 def test_wide_transactions_are_read_only_above_the_cut(cluster, sample, plan):
     assert "GreaterThanOrEqual(amount," in plan(activity.biggest_transactions(cluster, sample))
 
