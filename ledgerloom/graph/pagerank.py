@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import or_zero, total
 from ledgerloom.graph.network import Network
+from ledgerloom.operators.sizing import partition_count
 from ledgerloom.operators.skew import Salting
 from ledgerloom.scratch import Scratch, materialize
 
@@ -21,7 +22,8 @@ def pagerank(network: Network, iterations: int, damping: float, scratch: Scratch
     sent = network.links.groupBy("src").agg(F.sum("weight").alias("sent"))
     shares = salting.join(network.links, sent).selectExpr("src", "dst", "weight / sent AS share")
     # The cache only saves time: a lost partition is rebuilt from the written links.
-    placed = salting.scatter(shares).repartition(salting.shards, *salting.join_columns)
+    partitions = partition_count(network.links)
+    placed = salting.scatter(shares).repartition(partitions, *salting.join_columns)
     placed = placed.sortWithinPartitions(salting.join_columns).persist()
     try:
         inflows, floor = network.nodes.selectExpr("node", "0D AS inflow").limit(0), 1 / node_count

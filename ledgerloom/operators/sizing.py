@@ -15,6 +15,18 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
     A few megabytes of compressed text can mean a minute of parsing, but make only one task.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _FEW_SPLITS_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
+
+
+def partition_count(rows: DataFrame) -> int:
+    """Partitions for a cache or a stream's state, which Spark cannot coalesce as it goes."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, _cores(rows)) if _is_small(rows) else configured
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) < _cores(rows) * _FEW_SPLITS_BYTES_PER_CORE

@@ -10,6 +10,7 @@ from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import is_among, utc_month, with_block_date
 from ledgerloom.functions.ledger import is_applied, is_failed
 from ledgerloom.operators.frames import stacked
+from ledgerloom.operators.sizing import partition_count
 from ledgerloom.schemas import BLOCK_COLUMNS, OPERATION_INDEXES
 from ledgerloom.scratch import NO_SUCCESS_FILE, Scratch, scratch_folder
 from ledgerloom.settings import overridden
@@ -177,5 +178,7 @@ def stream_block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     def follow(blocks: DataFrame, **kinds: DataFrame) -> StreamingQuery:
         return follow_completeness(blocks, union_tagged(kinds, "operation_kind", "*"), folder)
 
-    replay({"blocks": headers, **tables}, follow)
+    partitions = partition_count(stacked(*tables.values()))
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        replay({"blocks": headers, **tables}, follow)
     return completeness_table(spark, folder).read()
