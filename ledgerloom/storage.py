@@ -48,11 +48,11 @@ class Storage:
         finally:
             stream.close()
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         """Create a small file and its parent folders; fail if the file exists."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         finally:
             stream.close()
 
