@@ -4,8 +4,8 @@ Toxic text is mostly ordinary text with a few telling words. The stock dictionar
 what is frequent, which is the same on both sides, so the dictionaries are trained by contrast:
 
 * The toxic one gets the word beginnings that cover the toxic texts and are rare in the others.
-* The ordinary one gets the fragments of ordinary text that the toxic one would shorten too, so a
-  harmless word that resembles an insult gains as much from both.
+* The ordinary one gets the fragments of ordinary text that those would shorten too. The toxic one
+  ends with the same fragments, so a harmless word that resembles an insult costs the same in both.
 
 Texts are cut into overlapping windows, so that one passage stands out in a text of any length.
 The gain from which a window counts, and the score of so many such windows, are calibrated.
@@ -35,7 +35,8 @@ _MIN_MATCH = 5
 _MAX_SEGMENT = _WINDOW - _STRIDE
 _MAX_GAIN = 5
 _MIN_EVIDENCE = 8.0
-_COVERED_WEIGHT = 0.2
+_COVERED_WEIGHT = 0.4
+_ORDINARY_COST = 0.5
 _PRIOR_PRECISION = 0.1
 
 _PLAIN = np.array([b if b >= 128 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
@@ -96,7 +97,8 @@ def train_toxicity(
         sample, share = workspace.keep_measured(plain, F.avg("toxic"))
         segments = _telling_segments(sample, share, max_segments) if share and share < 1 else []
         look_alikes = _look_alikes(sample.where("toxic = 0"), segments) if segments else []
-        return _calibrate(ToxicityModel(_joined(segments), _joined(look_alikes)), sample, population)
+        model = ToxicityModel(_joined(segments + look_alikes), _joined(look_alikes))
+        return _calibrate(model, sample, population)
 
 
 def _plain(texts: pa.Array) -> pa.Array:
@@ -143,7 +145,7 @@ def _lengths(compressor: zstandard.ZstdCompressor, frames: np.ndarray) -> np.nda
 
 
 def _telling_segments(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """Greedily cover the toxic texts with word beginnings that are unlikely to be there by chance."""
+    """Word beginnings that cover the toxic texts and are unlikely to be there by chance."""
     words = sample.selectExpr(
         "xxhash64(text) AS example", "toxic", "explode(array_distinct(split(text, ' '))) AS word"
     ).where(f"octet_length(word) >= {_MIN_MATCH - 2}")
@@ -165,11 +167,14 @@ def _telling_segments(sample: DataFrame, toxic_share: float, limit: int) -> list
     ranked = counted.where(evidence >= _MIN_EVIDENCE).orderBy(
         evidence.desc(), F.length("segment").desc(), "segment"
     )
-    candidates = ranked.limit(limit).toArrow()
+    return _cover(ranked.limit(limit).toArrow())
 
+
+def _cover(candidates: pa.Table) -> list[str]:
+    """Take the segment that adds most to the toxic examples covered, while one adds enough."""
     members, bounds = flat_lists(candidates["examples"])
     examples, member = np.unique(members, return_inverse=True)
-    candidate, cost = owners(np.diff(bounds)), candidates["ordinary"].to_numpy().astype(float)
+    candidate, cost = owners(np.diff(bounds)), _ORDINARY_COST * candidates["ordinary"].to_numpy()
     weight, chosen = np.ones(len(examples)), []
     while len(cost) and (worth := np.bincount(candidate, weight[member]).round(6) - cost).max() > 1:
         best = worth.argmax()
