@@ -13,7 +13,9 @@ NONE = -1
 
 _BATCH = 256
 _ENTRIES = 16
+_CELL_AXES = 8
 _VACANT = np.iinfo(np.int64).max
+_FARTHEST = np.finfo(np.float32).max
 
 
 class PrunedGraph:
@@ -25,6 +27,7 @@ class PrunedGraph:
 
     def __init__(self, points: np.ndarray, edges: np.ndarray) -> None:
         self._points, self.edges = points, edges
+        self._crowds = _crowds(points)
 
     @classmethod
     def build(cls, points: np.ndarray, degree: int, width: int, alpha: float) -> "PrunedGraph":
@@ -48,32 +51,40 @@ class PrunedGraph:
     def _walk(self, queries: np.ndarray, width: int, entries: int) -> tuple[np.ndarray, np.ndarray]:
         """Expand each query's nearest open node until its beam has none: the beams and the paths.
 
+        A crowd of near copies would fill a beam and end the search early. So the first pass looks
+        at each crowd only once, and the second goes into those that the beam still holds.
+
         An entry of a beam is one integer, so that a plain sort merges beams: the bits of its
         distance, then the node, then whether it has been expanded.
         """
-        seen = np.zeros((len(queries), len(self._points) + 1), bool)
+        seen = np.zeros((len(queries), self._crowds.max() + 2), bool)
         seen[:, NONE] = True
         beam = np.full((len(queries), width), _VACANT)
-        rows, offered = np.arange(len(queries)), np.tile(np.arange(entries), (len(queries), 1))
+        offered = np.tile(np.arange(entries), (len(queries), 1))
+        nodes = np.append(np.arange(len(self._points)), NONE)
         path = []
-        while len(rows):
-            is_new = ~seen[rows[:, None], offered]
-            query, node = np.repeat(rows, is_new.sum(axis=1)), offered[is_new]
-            seen[query, node] = True
-            gaps = self._points[node] - queries[query]
-            distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps)).astype(np.float32)
-            found = np.full(offered.shape, _VACANT)
-            found[is_new] = distances.view(np.int32).astype(np.int64) << 32 | node << 1
-            beam[rows] = np.sort(np.hstack([beam[rows], found]), axis=1)[:, :width]
-
-            is_open = beam[rows] & 1 == 0
-            going = is_open.any(axis=1)
-            rows, place = rows[going], is_open.argmax(axis=1)[going]
-            beam[rows, place] |= 1
-            path.append(np.full(len(queries), NONE, np.int32))
-            path[-1][rows] = _node_of(beam[rows, place])
-            offered = self.edges[path[-1][rows]]
-        return _node_of(beam), np.stack(path, axis=1)
+        for mark in (self._crowds, nodes):
+            rows = np.arange(len(queries))
+            while len(rows):
+                is_new = ~seen[rows[:, None], mark[offered]]
+                query, node = np.repeat(rows, is_new.sum(axis=1)), offered[is_new]
+                seen[query, node] = seen[query, mark[node]] = True
+                gaps = self._points[node] - queries[query]
+                distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps)).clip(max=_FARTHEST)
+                found = np.full(offered.shape, _VACANT)
+                found[is_new] = np.int64(np.float32(distances).view(np.int32)) << 32 | node << 1
+                beam[rows] = np.sort(np.hstack([beam[rows], found]), axis=1)[:, :width]
+
+                is_open = beam[rows] & 1 == 0
+                going = is_open.any(axis=1)
+                rows, place = rows[going], is_open.argmax(axis=1)[going]
+                beam[rows, place] |= 1
+                path.append(np.full(len(queries), NONE, np.int32))
+                path[-1][rows] = _node_of(beam[rows, place])
+                offered = self.edges[path[-1][rows]]
+            beam[self._crowds[_node_of(beam)] >= len(self._points)] &= ~1
+            offered = np.full((len(queries), 1), NONE)
+        return _node_of(beam), _compact(np.stack(path, axis=1))
 
     def _prune(self, nodes: np.ndarray, offered: np.ndarray, degree: int, alpha: float) -> np.ndarray:
         """Keep, nearest first, the offers to which no kept one is ``alpha`` times nearer.
@@ -119,10 +130,28 @@ class PrunedGraph:
         full = np.flatnonzero(merged[:, room] != NONE)
         for first in range(0, len(full), _BATCH):
             part = full[first : first + _BATCH]
-            offered = merged[part, : (merged[part] != NONE).sum(axis=1).max()]
+            offered = _compact(merged[part])
             self.edges[touched[part]] = self._prune(touched[part], offered, degree, alpha)
 
 
+def _crowds(points: np.ndarray) -> np.ndarray:
+    """Each node's mark, and then ``NONE``. Nodes share a mark if they share a cell of a fine grid.
+
+    The grid has random axes. A lone node's mark is its own number, and shared marks lie above these.
+    """
+    random = np.random.default_rng(0)
+    along = points @ random.standard_normal((points.shape[1], _CELL_AXES))
+    cells = np.floor(2 * along / (along.std(axis=0).mean() or 1) + random.random(_CELL_AXES))
+    _, cell, sizes = np.unique(cells, axis=0, return_inverse=True, return_counts=True)
+    shared = len(points) + np.cumsum(sizes > 1)
+    return np.append(np.where(sizes[cell] > 1, shared[cell], np.arange(len(points))), NONE)
+
+
+def _compact(nodes: np.ndarray) -> np.ndarray:
+    """Rows of nodes, no wider than the fullest needs."""
+    return np.sort(nodes, axis=1)[:, ::-1][:, : (nodes != NONE).sum(axis=1).max()]
+
+
 def _node_of(entries: np.ndarray) -> np.ndarray:
     """The node in the low half of a beam's entries; ``NONE`` for a vacant one."""
     return entries.astype(np.int32) >> 1
