@@ -12,12 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.arrays import as_binary, bounds_of, flat_bytes, owners, slices
+from ledgerloom.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, owners, slices
 from ledgerloom.llm.tasks import (
     SLICE_BYTES,
     Batches,
@@ -31,7 +30,7 @@ from ledgerloom.llm.token_cache import ID_TYPE, TokenCache
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _WORDS_PER_CALL = 512
 _MAX_SHARD_BITS = 18
-_PROBE = "One  text,\twith 2 lines.\nIt's short."
+_PROBE = "One  text,\twith 2 lines.\nIt's Short. "
 
 
 def pack_documents(
@@ -100,20 +99,24 @@ def _numbered(pieces: DataFrame) -> DataFrame:
 
 
 class _Encoder:
-    """A tokenizer that is applied word by word, with a cache, if it drops white space anyway."""
+    """A tokenizer that is applied word by word, with a cache, where that makes no difference.
+
+    That is so if it ignores case and white space and splits off punctuation, as a probe shows.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = TokenCache(self._encode_words)
-        whole, *words = self._encode_texts([_PROBE, *_PROBE.split()])
-        self._by_word = whole == b"".join(words)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        by_word = self._cache.encode(_plain_words(pa.array([_PROBE, *added])))
+        self._by_word = by_word.to_pylist() == self._encode_texts([_PROBE, *added])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without special tokens."""
         if self._by_word:
-            return self._cache.encode(pc.ascii_split_whitespace(texts))
+            return self._cache.encode(_plain_words(texts))
         return pa.array(self._encode_texts(texts.to_pylist()), pa.binary())
 
     def _encode_texts(self, texts: list[str]) -> list[bytes]:
@@ -133,6 +136,24 @@ class _Encoder:
         return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
+def _plain_words(texts: pa.Array) -> pa.Array:
+    """Cut texts before white space and before a word's closing stop or comma, and lower initials.
+
+    A word then has one spelling wherever it stands in a sentence. Only ASCII is touched.
+    """
+    data, bounds = flat_bytes(texts)
+    blank = (data == ord(" ")) | (data == ord("\n"))
+    small = (data >= ord("a")) & (data <= ord("z"))
+    initial = (data >= ord("A")) & (data <= ord("Z")) & np.roll(blank, 1) & np.roll(small, -1)
+    closing = ((data == ord(".")) | (data == ord(","))) & np.roll(small, 1) & np.roll(blank, -1)
+    plain = data + initial * np.uint8(ord("a") - ord("A"))
+    plain[data == ord("\n")] = ord(" ")
+    is_cut = np.append(blank | closing, True)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return as_lists(as_binary(plain, cuts), np.searchsorted(cuts, bounds))
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
