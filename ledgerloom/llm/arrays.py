@@ -117,14 +117,15 @@ def hash_rows(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     lengths = np.diff(bounds)
     word_counts = (lengths + 7) // 8
     row, skipped = owners(word_counts), 8 * ranges(0, word_counts)
-    words = words_at(data)[bounds[row] + skipped] & _LOW_BYTES[np.minimum(lengths[row] - skipped, 8)]
+    within = _LOW_BYTES[np.minimum(lengths[row] - skipped, 8)]
+    words = words_at(data)[bounds[row] + skipped] & within
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(mix(words + skipped.astype(np.uint64) * GOLDEN), out=sums[1:])
     return mix(np.diff(sums[bounds_of(word_counts)]) + lengths.astype(np.uint64))
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``size`` bytes or elements of a column, in whole rows."""
+    """Cut batches between rows, so that each holds about ``size`` bytes or elements of a column."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -42,7 +42,8 @@ class BlockWriter:
             self._name = f"{uuid.uuid4().hex}{self._suffix}"
             self._files.create_dir(self._folder)
             self._stream = self._files.open_output_stream(self._hidden, None, 1 << 20)
-        place = Place(self._name, self._size, self._stream.write(zlib.compress(content, _LEVEL, _GZIP)))
+        member = zlib.compress(content, _LEVEL, _GZIP)
+        place = Place(self._name, self._size, self._stream.write(member))
         self._size += place.length
         return place
 

@@ -5,7 +5,6 @@ stored in compressed blocks. The upper level is a sparse directory with each blo
 key. A lookup searches the directory, reads only the blocks that it points to, and searches those.
 """
 
-import json
 import math
 import re
 import string
@@ -17,7 +16,7 @@ from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.block_files import BlockReader, BlockWriter
@@ -29,7 +28,9 @@ _DIRECTORY = "shard string, offset long, length long, first_key string, last_key
 _SHARD_LINES = 500_000
 _MAX_SHARDS = 100_000
 _AFTER_ALL_KEYS = "\x7f"
-_URL = re.compile(r"([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+_URL = re.compile(
+    r"([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?"
+)
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
 
 
@@ -113,7 +114,7 @@ class CaptureIndex:
 
         routed = map_batches(requests, route, "shard string, prefix string").distinct()
         lines = map_cogroups(directory, routed, ["shard"], self._search_shard, "line string")
-        parts: Column = F.split("line", " ", 3)
+        parts = F.split("line", " ", 3)
         parsed = lines.select(
             parts[1].cast("long").alias("page_id"), F.from_json(parts[2], LOCATION).alias("at")
         )

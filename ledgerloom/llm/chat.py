@@ -22,9 +22,9 @@ _LAST_TURN = (1 << 63) - 1
 
 
 def format_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Per message: ``conv_id``, ``turn``, ``role``, ``json``, ``n_calls``, ``problems``, ``position``.
+    """Per message: ``conv_id``, ``turn``, ``role``, ``json``, ``n_calls`` and ``problems``.
 
-    ``tools`` gives the JSON Schema of each tool's arguments. Sorting by ``position`` gives the order
+    ``tools`` gives the JSON Schema of each tool's arguments. A further ``position`` gives the order
     of the conversation. The problems of a call are ``unknown_tool``, ``malformed_arguments``, the
     broken keywords of its schema, ``missing_id``, ``duplicate_id`` (an earlier call owns the id),
     ``missing_result``, ``unknown_dependency`` (on no call up to that message) and
@@ -141,7 +141,8 @@ def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
     for name, schema in tools.items():
         broken = broken.when(F.col("name") == name, violations(value, schema))
     problems = F.array_append(
-        broken.otherwise(F.array(F.lit("unknown_tool"))), F.when(F.col("cyclic"), "cyclic_dependency")
+        broken.otherwise(F.array(F.lit("unknown_tool"))),
+        F.when(F.col("cyclic"), "cyclic_dependency"),
     )
     json = json_object(
         id=quoted(F.col("id")),

@@ -155,7 +155,9 @@ class ChosenPathJoin:
         while crowded:
             paths = self._descend(frontier)
             buckets = paths.groupBy("path").agg(
-                F.count("*").alias("rows"), F.min("id").alias("first"), F.max("rows").alias("before")
+                F.count("*").alias("rows"),
+                F.min("id").alias("first"),
+                F.max("rows").alias("before"),
             )
             shared = buckets.where("rows > 1").selectExpr("path", "rows", "first", state)
             placed, crowded = workspace.keep_measured(
@@ -192,4 +194,5 @@ class ChosenPathJoin:
         return pa.table({"id": ids, "first": ids[root]})
 
     def _link(self, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return similarities(*shingle_hashes(tile["text"], self.width), left, right) >= self.threshold
+        hashes, bounds = shingle_hashes(tile["text"], self.width)
+        return similarities(hashes, bounds, left, right) >= self.threshold

@@ -85,7 +85,8 @@ def count_links(
         linked = linker(tile, left, right)
         rows, columns = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
         one, other = left[rows], right[columns]
-        links = np.bincount(one, weight[other], len(ids)) + np.bincount(other, weight[one], len(ids))
+        links = np.bincount(np.append(one, other), weight[np.append(other, one)], len(ids))
         return pa.table({"id": ids, "links": links, "root": ids[roots(len(ids), one, other)]})
 
-    return map_groups(tiled, ["component", "low", "high"], compare, "id long, links long, root long")
+    columns = "id long, links long, root long"
+    return map_groups(tiled, ["component", "low", "high"], compare, columns)

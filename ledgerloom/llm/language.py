@@ -44,7 +44,7 @@ class SortedHashes:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Each n-gram's discounted share of its context, and what each context leaves to shorter ones."""
+    """Each n-gram's discounted share of its context, and what a context leaves to shorter ones."""
 
     shares: SortedHashes
     backoffs: SortedHashes
@@ -86,7 +86,7 @@ class LanguageIdentifier:
             firsts, counts = runs(changes(text))
             sizes[text[firsts]] += counts
             for place, model in enumerate(self.models.values()):
-                # On a grid of 2^-16 bits sums are exact, so they are the same however texts are cut.
+                # On a grid of 2^-16 bits, sums are exact and the same however texts are cut.
                 cost = np.round(-np.log2(model.probabilities(distinct)) * 65536) / 65536
                 bits[text[firsts], place] += np.add.reduceat(cost[kind], firsts)
         return bits / sizes.clip(1)[:, None], sizes
@@ -122,7 +122,9 @@ def train_languages(
     examples = documents.where("lang IS NOT NULL AND text IS NOT NULL")
     examples = examples.select("lang", "text", held_back.alias("held_back"))
     found = map_batches(
-        examples, lambda batches: _count(batches, order), "lang string, gram string, n long, seen long"
+        examples,
+        lambda batches: _count(batches, order),
+        "lang string, gram string, n long, seen long",
     )
     with Workspace(documents.sparkSession, "languages") as workspace:
         counts = workspace.keep(found.groupBy("lang", "gram").sum().toDF(*found.columns))
@@ -152,7 +154,7 @@ def _count(batches: Batches, order: int) -> Iterator[pa.Table]:
 
 
 def _estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """Models from counts of the longest n-grams. A shorter one counts the letters seen before it."""
+    """Models from counts of the longest n-grams. A shorter one counts the letters it follows."""
     longest = counts.where("n > 0")
     endings = longest.selectExpr("lang", "gram", f"explode(sequence(1, {order})) AS size")
     types = endings.where("size > 1").selectExpr("lang", "right(gram, size) AS gram").distinct()
@@ -200,7 +202,9 @@ def _calibrate(trial: LanguageIdentifier, examples: DataFrame, keep_share: float
     pairs = scored.select("lang", F.explode(F.map_from_arrays(names, "entropies")))
     own = F.when(F.col("lang") == F.col("key"), F.col("value"))
     foreign = F.when(F.col("lang") != F.col("key"), F.col("value"))
-    figures = pairs.groupBy("key").agg(F.median(own), F.percentile(own, keep_share), F.median(foreign))
+    figures = pairs.groupBy("key").agg(
+        F.median(own), F.percentile(own, keep_share), F.median(foreign)
+    )
     return {
         lang: max((usual + min(other or math.inf, 2 * trial.limits[lang] - usual)) / 2, high)
         for lang, usual, high, other in figures.collect()

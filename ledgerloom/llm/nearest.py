@@ -95,7 +95,8 @@ class Search:
         )
         offered = index.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
         columns = "query_id long, vec_id long, score double, audited_recall double"
-        found = map_cogroups(offered, asked, ["shard", "dimensions", "block"], self._search, columns)
+        task = ["shard", "dimensions", "block"]
+        found = map_cogroups(offered, asked, task, self._search, columns)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "audited_recall")
         return ranked.where(F.col("rank") <= self.k)

@@ -140,7 +140,8 @@ class NeighbourDescent:
         hashed = workspace.keep(map_batches(points, sides, "bucket long, id long"))
         parts = F.ceil(F.count("*") / (2 * self.cell_rows)).alias("parts")
         placed = hashed.join(hashed.groupBy("bucket").agg(parts), "bucket")
-        return placed.selectExpr("xxhash64(bucket, pmod(xxhash64(bucket, id), parts)) AS cell", "id")
+        cell = "xxhash64(bucket, pmod(xxhash64(bucket, id), parts)) AS cell"
+        return placed.selectExpr(cell, "id")
 
     def _hash_sides(self, points: pa.RecordBatch, iteration: int) -> Iterator[pa.Table]:
         vectors, (space, bits) = matrix(points["vector"]), numbers(points, "space", "bits")

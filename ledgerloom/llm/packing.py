@@ -67,7 +67,8 @@ def _pieces(doc_id: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: in
     powers = max_length >> np.arange(max_length.bit_length())
     counts = sizes[:, None] // powers
     counts[:, 1:] %= 2
-    row, lengths = owners(counts.sum(axis=1)), np.repeat(np.tile(powers, len(sizes)), counts.ravel())
+    row = owners(counts.sum(axis=1))
+    lengths = np.repeat(np.tile(powers, len(sizes)), counts.ravel())
     bounds = bounds_of(lengths)
     return pa.table(
         {
@@ -132,7 +133,8 @@ class _Encoder:
         texts = [word.decode() for word in words]
         encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        cuts = (np.searchsorted(encoded.word_ids, range(len(words) + 1)) * ID_TYPE.itemsize).tolist()
+        bounds = np.searchsorted(encoded.word_ids, range(len(words) + 1))
+        cuts = (bounds * ID_TYPE.itemsize).tolist()
         return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
 
 

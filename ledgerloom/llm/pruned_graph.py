@@ -86,7 +86,9 @@ class PrunedGraph:
             offered = np.full((len(queries), 1), NONE)
         return _node_of(beam), _compact(np.stack(path, axis=1))
 
-    def _prune(self, nodes: np.ndarray, offered: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+    def _prune(
+        self, nodes: np.ndarray, offered: np.ndarray, degree: int, alpha: float
+    ) -> np.ndarray:
         """Keep, nearest first, the offers to which no kept one is ``alpha`` times nearer.
 
         A strict pass comes before the relaxed one, so that a crowd of near copies cannot take the
@@ -137,7 +139,7 @@ class PrunedGraph:
 def _crowds(points: np.ndarray) -> np.ndarray:
     """Each node's mark, and then ``NONE``. Nodes share a mark if they share a cell of a fine grid.
 
-    The grid has random axes. A lone node's mark is its own number, and shared marks lie above these.
+    The grid has random axes. A lone node's mark is its own number, and shared marks are higher.
     """
     random = np.random.default_rng(0)
     along = points @ random.standard_normal((points.shape[1], _CELL_AXES))

@@ -108,7 +108,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of one search. Until the last, a span is a range of the places where windows start."""
+    """The steps of one search. Until the last, a span is a range of places where windows start."""
 
     length: int
     hot_rows: int

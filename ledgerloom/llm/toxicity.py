@@ -90,7 +90,8 @@ def train_toxicity(
     population = dict(known.groupBy("toxic").count().collect())
     draw = F.xxhash64("doc_id")
     drawn = [known.where(f"toxic = {label}").orderBy(draw).limit(sample_rows) for label in (0, 1)]
-    examples = documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    bounded = F.broadcast(drawn[0].union(drawn[1]))
+    examples = documents.select("doc_id", "text").join(bounded, "doc_id")
     distinct = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
     with Workspace(documents.sparkSession, "toxicity") as workspace:
         plain = with_computed(distinct, "text", lambda text: {"text": _plain(text)}, "text string")
@@ -109,7 +110,7 @@ def _plain(texts: pa.Array) -> pa.Array:
 
 
 def _frames(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All windows of the texts, some at a time: the number of the text and the bytes to compress."""
+    """All windows of the texts, some at a time: the text's number and the bytes to compress."""
     data, bounds = flat_bytes(_plain(texts))
     counts = np.maximum(-((_WINDOW - _STRIDE - np.diff(bounds)) // _STRIDE), 1)
     text = owners(counts)
@@ -123,7 +124,7 @@ def _frames(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _joined(segments: list[str]) -> bytes:
-    """A dictionary's content. Line breaks never occur in a window, so no match spans two entries."""
+    """A dictionary's content. No window holds a line break, so no match spans two entries."""
     return "\n".join(["\n" * 8, *segments, "\n" * 8]).encode()
 
 
@@ -212,7 +213,9 @@ def _look_alikes(ordinary: DataFrame, segments: list[str]) -> list[str]:
     return sorted(found - {part[1:] for part in found} - {part[:-1] for part in found})
 
 
-def _calibrate(model: ToxicityModel, sample: DataFrame, population: dict[int, int]) -> ToxicityModel:
+def _calibrate(
+    model: ToxicityModel, sample: DataFrame, population: dict[int, int]
+) -> ToxicityModel:
     """Choose the gain whose windows predict the labels best, weighting classes as in the labels."""
 
     def compute(texts: pa.Array) -> dict:

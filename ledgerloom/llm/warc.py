@@ -113,7 +113,7 @@ class WebArchive:
 
 
 def _with_revisits(pages: DataFrame, revisit_bytes: int, workspace: Workspace) -> DataFrame:
-    """The pages with their payload and type. Copies are found from digests, without the payloads."""
+    """The pages with their payload and type. Copies are found from the digests alone."""
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id")
     payloads = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
     described = payloads.selectExpr("*", "length(payload) AS size", "sha2(payload, 256) AS digest")

@@ -12,6 +12,7 @@ from tests.llm.corpus import table, with_clashes
 TURNS = "conv_id long, turn long, role string, text string"
 MESSAGES = f"{TURNS}, tool_calls {TOOL_CALLS}, tool_call_id string"
 TOOLS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "number"}}}}
+UNTIDY = '{ "z": [1.50], "a": 2 }'
 
 
 def call(id_, *depends_on, name="add", arguments='{"a": 1}'):
@@ -43,7 +44,7 @@ FAULTS = {
 def conversations(spark):
     rows = [
         (1, 0, "user", 'Add "é"\n', None, None),
-        asks(1, 2, call("c", "b", "a"), call("b", "a", arguments='{ "z": [1.50], "a": 2 }'), call("a")),
+        asks(1, 2, call("c", "b", "a"), call("b", "a", arguments=UNTIDY), call("a")),
         answers(1, 1, "c", "third"),
         answers(1, 3, "b", "second"),
         (1, 4, "assistant", "Done", [], None),
@@ -51,8 +52,9 @@ def conversations(spark):
         answers(1, 5, "a", "first"),
         (1, None, None, "", None, None),
         (None, 0, "user", "lost", None, None),
-        *(asks(2, 0, call("a")), answers(2, 1, "a"), asks(2, 2, call("b", "a")), answers(2, 3, "b")),
-        *(asks(3, 0, call("a", "b")), answers(3, 1, "a"), asks(3, 2, call("b")), answers(3, 3, "b")),
+        *(asks(2, 0, call("a")), asks(2, 2, call("b", "a"))),
+        *(asks(3, 0, call("a", "b")), asks(3, 2, call("b"))),
+        *(answers(conv_id, *result) for conv_id in (2, 3) for result in [(1, "a"), (3, "b")]),
         *((4, turn, "user", str(turn), None, None) for turn in range(100)),
         *((5, 0, "user", str(n) * 5000, None, None) for n in range(300)),
     ]
@@ -139,6 +141,7 @@ def test_every_keyword_of_a_schema_is_checked(spark):
         '{"l": [{}, {"k": "1"}, {}]}': ["$.l: maxItems", "$.l[].k: required", "$.l[].k: enum"],
     }
     texts = table(spark, zip(expected), "text string")
-    assert dict(texts.select("text", violations(parsed(F.col("text")), schema)).collect()) == expected
+    found = texts.select("text", violations(parsed(F.col("text")), schema))
+    assert dict(found.collect()) == expected
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.col("text"), {"oneOf": []})

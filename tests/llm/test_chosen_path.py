@@ -23,7 +23,7 @@ def all_pairs(texts: dict[int, str | None]) -> set[tuple[int, int, int]]:
         sets[doc_id] = {tuple(split[i : i + 5]) for i in range(max(len(split) - 4, bool(split)))}
     links = {doc_id: set() for doc_id in texts}
     for (one, a), (other, b) in combinations(sets.items(), 2):
-        if 0 < 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b)) and len(a & b) / len(a | b) >= 0.8:
+        if (shared := len(a & b)) and shared / (len(a) + len(b) - shared) >= 0.8:
             links[one].add(other)
             links[other].add(one)
     smallest = smallest_reachable(links)
@@ -62,7 +62,8 @@ def test_hot_groups_chains_and_odd_rows(spark):
     texts |= {400 + n: f"{prose(5, 60)} {prose(2000 + n, 25)}" for n in range(80)}
     rows = [*texts.items(), (0, texts[0]), (None, texts[0])]
     join = ChosenPathJoin(bucket_rows=8, block_rows=32)
-    assert sorted(join.classes(with_clashes(table(spark, rows))).collect()) == sorted(all_pairs(texts))
+    found = join.classes(with_clashes(table(spark, rows)))
+    assert sorted(found.collect()) == sorted(all_pairs(texts))
 
 
 def test_no_documents_give_no_classes(spark):

@@ -72,7 +72,8 @@ def test_held_out_labels_are_never_read(spark, sample_root, tmp_path, query):
     folder = str(sample_root / "sf0.001")
     for name, column, wrong in (("documents", "lang", "xx"), ("labels", "toxic", 1)):
         falsified = F.when(is_held_out(), wrong).otherwise(F.col(column))
-        read_table(spark, folder, name).withColumn(column, falsified).write.parquet(f"{tmp_path}/{name}")
+        altered = read_table(spark, folder, name).withColumn(column, falsified)
+        altered.write.parquet(f"{tmp_path}/{name}")
     assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, folder).collect())
 
 
@@ -83,7 +84,7 @@ def test_foreign_and_letterless_texts_are_rejected(spark):
     assert list(identifier.models) == list(ALPHABETS)
 
     late_change = prose(1, 2000, ALPHABETS["north"]) + prose(2, 250_000, ALPHABETS["south"])
-    expected = {prose(500, 12, letters).upper(): (lang, True) for lang, letters in ALPHABETS.items()}
+    expected = {prose(500, 12, own).upper(): (lang, True) for lang, own in ALPHABETS.items()}
     expected |= dict.fromkeys([None, "", "12 + 3 = ?", "́"], ("und", False))
     expected |= {late_change: ("south", True), prose(3, 50, "aqrstuvwxyz"): ("north", False)}
     asked = with_clashes(table(spark, [(None, text) for text in expected]))

@@ -82,7 +82,8 @@ def test_recall_and_exact_scores_on_the_sample(spark, large_sample):
 
 def test_ties_go_to_smaller_ids_and_odd_vectors_take_no_part(spark):
     rows = [(n, [1.0, 1.0], None) for n in range(200)]
-    rows += [(200, [3e38, 3e38, 1.0], 0), (201, [-3e38, 3e38, 1.0], 1), (None, [1.0, 1.0], 0), rows[1]]
+    rows += [(200, [3e38, 3e38, 1.0], 0), (201, [-3e38, 3e38, 1.0], 1)]
+    rows += [(None, [1.0, 1.0], 0), rows[1]]
     rows += [(300 + n, vector, 0) for n, vector in enumerate(UNUSABLE)]
     embeddings = with_clashes(table(spark, rows, EMBEDDINGS))
     queries = embeddings.where("vec_id IN (3, 200) OR vec_id >= 300")

@@ -61,8 +61,9 @@ def test_lookups_by_url_and_domain(spark, archive):
     def found(captures):
         return sorted(row.page_id for row in captures.collect())
 
-    urls = [("http://example.com/p?b=2&a=1",), ("http://hot.example.org",), ("http://z.zz",), (None,)]
-    assert found(archive.captures_of_urls(table(spark, urls, "url string"))) == [1, 2, *range(10, 110)]
+    urls = ["http://example.com/p?b=2&a=1", "http://hot.example.org", "http://z.zz", None]
+    by_url = archive.captures_of_urls(table(spark, zip(urls), "url string"))
+    assert found(by_url) == [1, 2, *range(10, 110)]
     domains = table(spark, [("example.com",), ("blog.example.com",)], "domain string")
     assert found(archive.captures_of_domains(domains)) == [-1, 1, 2, 3, 5]
 
