@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import numbers
-from ledgerloom.llm.tasks import Workspace, map_groups
+from ledgerloom.llm.tasks import Workspace, join_summary, map_groups
 
 BLOCK_ROWS = 1024
 BLOCK_ELEMENTS = 1 << 19
@@ -33,13 +33,14 @@ def components(links: DataFrame, workspace: Workspace) -> DataFrame:
     A component is named by its smallest id. Links point from the larger id to the smaller. In each
     step a node's lowest link skips to the grandparent and its other links move up to the parents,
     so their number never grows; see Liu and Tarjan, "Simple concurrent labeling algorithms for
-    connected components" (SOSA 2019). A hub only ever meets partial aggregates and plain joins.
+    connected components" (SOSA 2019). A hub only ever meets partial aggregates and split joins.
     """
     edges = workspace.keep(_downwards(links.toDF("one", "other")).distinct())
     moved = True
     while moved:
         parents = edges.groupBy("id").agg(F.min("low").alias("parent"))
-        around = edges.join(parents, "id").join(parents.toDF("low", "above"), "low", "left")
+        own = join_summary(edges, parents, ["id"])
+        around = join_summary(own, parents.toDF("low", "above"), ["low"], "left")
         lifted = around.selectExpr(
             "if(low = parent, id, parent) AS one",
             "coalesce(above, low) AS other",
@@ -70,9 +71,10 @@ def count_links(
     """
     needed = F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_ELEMENTS)
     cuts = members.groupBy("component").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    placed = members.join(cuts, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     tiled = (
-        placed.join(contents, "id")
+        join_summary(members, cuts, ["component"])
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        .join(contents, "id")
         .withColumn("facing", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
         .drop("size", "blocks", "facing")

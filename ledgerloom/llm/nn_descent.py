@@ -31,7 +31,14 @@ from ledgerloom.llm.arrays import (
     slices,
 )
 from ledgerloom.llm.components import BLOCK_ROWS, components, count_links, roots
-from ledgerloom.llm.tasks import Batches, Workspace, map_batches, map_small_groups, one_row_per_id
+from ledgerloom.llm.tasks import (
+    Batches,
+    Workspace,
+    join_summary,
+    map_batches,
+    map_small_groups,
+    one_row_per_id,
+)
 from ledgerloom.llm.vectors import directions, is_usable, matrix
 from ledgerloom.operators.frames import stacked
 
@@ -76,11 +83,14 @@ class NeighbourDescent:
             points = copies.where("id = original")
             links, recall = self._descend(points.select("id", "space", "bits", "vector"), workspace)
             sized = points.select("id", "weight", F.size("vector").alias("size"))
-            members = components(links, workspace).join(sized, "id")
+            members = workspace.keep(components(links, workspace).join(sized, "id"))
             tiles = count_links(members, points.select("id", "vector"), self._link, self.block_rows)
             counted = members.join(tiles.groupBy("id").agg(F.sum("links").alias("links")), "id")
-            linked = copies.select("id", "original", "weight").join(
-                counted.selectExpr("id AS original", "component", "links"), "original", "left"
+            linked = join_summary(
+                copies.select("id", "original", "weight"),
+                counted.selectExpr("id AS original", "component", "links"),
+                ["original"],
+                "left",
             )
             component = F.coalesce("component", "original", "id")
             result = rows.join(linked, "id", "left").select(
@@ -101,7 +111,7 @@ class NeighbourDescent:
         )
         bits = F.greatest(F.ceil(F.log2(F.count("*") / self.cell_rows)), F.lit(0))
         spaces = spaced.groupBy("space").agg(bits.alias("bits"))
-        return spaced.join(groups, ["space", "vector"]).join(spaces, "space")
+        return join_summary(join_summary(spaced, groups, ["space", "vector"]), spaces, ["space"])
 
     def _descend(self, points: DataFrame, workspace: Workspace) -> tuple[DataFrame, float]:
         """Links that span all that were found, and the recall of the audited vectors."""
@@ -139,7 +149,7 @@ class NeighbourDescent:
 
         hashed = workspace.keep(map_batches(points, sides, "bucket long, id long"))
         parts = F.ceil(F.count("*") / (2 * self.cell_rows)).alias("parts")
-        placed = hashed.join(hashed.groupBy("bucket").agg(parts), "bucket")
+        placed = join_summary(hashed, hashed.groupBy("bucket").agg(parts), ["bucket"])
         cell = "xxhash64(bucket, pmod(xxhash64(bucket, id), parts)) AS cell"
         return placed.selectExpr(cell, "id")
 

@@ -24,6 +24,7 @@ SLICE_BYTES = 1 << 20
 _WHILE_KEEPING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -52,6 +53,19 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), place.alias("n")).where("n = 1").select("row.*")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to an aggregate with one row per key, so that a hot key is split over tasks.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate is
+    already partitioned by its keys. Passing the keys through a generator has it shuffled anew.
+    """
+    for key in keys:
+        summary = summary.withColumn(key, F.explode(F.array(key)))
+    return rows.join(summary, keys, how)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[pa.Table]], schema: str | StructType
 ) -> DataFrame:
