@@ -12,6 +12,7 @@ NONE = -1
 """Fills the unused end of a row of nodes."""
 
 _BATCH = 256
+_WORKING_ELEMENTS = 1 << 20
 _ENTRIES = 16
 _CELL_AXES = 8
 _VACANT = np.iinfo(np.int64).max
@@ -37,7 +38,7 @@ class PrunedGraph:
         while done < len(points):
             nodes = np.arange(done, min(2 * done, done + _BATCH, len(points)))
             _, visited = graph._walk(points[nodes], width, min(done, _ENTRIES))
-            graph.edges[nodes] = graph._prune(nodes, visited, degree, alpha)
+            graph._choose_edges(nodes, visited, degree, alpha)
             graph._link_back(nodes, degree, alpha)
             done += len(nodes)
         return graph
@@ -45,7 +46,8 @@ class PrunedGraph:
     def search(self, queries: np.ndarray, width: int) -> np.ndarray:
         """For each query, the ``width`` nearest nodes that a beam of that width finds."""
         entries = min(len(self._points), max(_ENTRIES, width // 2))
-        parts = np.split(queries, range(_BATCH, len(queries), _BATCH))
+        step = np.clip(_WORKING_ELEMENTS // (entries * queries.shape[1]), 1, _BATCH)
+        parts = np.split(queries, range(step, len(queries), step))
         return np.concatenate([self._walk(part, width, entries)[0] for part in parts])
 
     def _walk(self, queries: np.ndarray, width: int, entries: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +88,16 @@ class PrunedGraph:
             offered = np.full((len(queries), 1), NONE)
         return _node_of(beam), _compact(np.stack(path, axis=1))
 
+    def _choose_edges(
+        self, nodes: np.ndarray, offered: np.ndarray, degree: int, alpha: float
+    ) -> None:
+        """Replace the nodes' lists by the pruned offers, as many nodes at a time as is cheap."""
+        size = offered.shape[1] * max(offered.shape[1], self._points.shape[1])
+        step = max(_WORKING_ELEMENTS // size, 1)
+        for first in range(0, len(nodes), step):
+            part = nodes[first : first + step], _compact(offered[first : first + step])
+            self.edges[part[0]] = self._prune(*part, degree, alpha)
+
     def _prune(
         self, nodes: np.ndarray, offered: np.ndarray, degree: int, alpha: float
     ) -> np.ndarray:
@@ -129,11 +141,8 @@ class PrunedGraph:
         room = self.edges.shape[1]
         merged = np.sort(np.hstack([self.edges[touched], incoming]), axis=1)[:, ::-1]
         self.edges[touched] = merged[:, :room]
-        full = np.flatnonzero(merged[:, room] != NONE)
-        for first in range(0, len(full), _BATCH):
-            part = full[first : first + _BATCH]
-            offered = _compact(merged[part])
-            self.edges[touched[part]] = self._prune(touched[part], offered, degree, alpha)
+        full = merged[:, room] != NONE
+        self._choose_edges(touched[full], merged[full], degree, alpha)
 
 
 def _crowds(points: np.ndarray) -> np.ndarray:

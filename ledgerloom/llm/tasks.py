@@ -49,7 +49,8 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").isEmpty():
         return rows
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("*")))
+    content = F.xxhash64(F.to_json(F.struct("*")))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(content))
     return rows.select(F.struct("*").alias("row"), place.alias("n")).where("n = 1").select("row.*")
 
 
