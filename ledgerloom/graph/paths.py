@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import stacked
+from ledgerloom.operators.sizing import partition_count
 from ledgerloom.operators.skew import Salting
 from ledgerloom.scratch import Scratch
 
@@ -17,12 +18,27 @@ def earliest_arrivals(origins: DataFrame, moves: DataFrame, max_hops: int) -> Da
     earliest arrival and is followed again only when that improves.
     """
     scratch = Scratch(moves.sparkSession, "arrivals")
-    moves = moves.select("source", "destination", "level")
+    moves = scratch.keep(moves.select("source", "destination", "level").distinct())
     salting = Salting.of(moves, ["source"])
+    # The cache only saves time: a lost partition is rebuilt from the written moves.
+    placed = salting.scatter(moves).repartition(partition_count(moves), *salting.join_columns)
+    placed = placed.sortWithinPartitions(salting.join_columns).persist()
+    try:
+        return _spread(origins, placed, salting, max_hops, scratch)
+    finally:
+        placed.unpersist()
+        scratch.release(moves)
+
+
+def _spread(
+    origins: DataFrame, moves: DataFrame, salting: Salting, max_hops: int, scratch: Scratch
+) -> DataFrame:
+    """The moves are partitioned by their source, so a hop shuffles only its frontier."""
     reached = scratch.keep(origins.selectExpr("*", "0L AS hops", "true AS improved"))
     for hop in range(1, max_hops + 1):
         frontier = reached.where("improved").selectExpr("address AS source", "earliest_level")
-        arrivals = salting.join(moves, frontier).where("level > earliest_level")
+        departures = moves.join(salting.replicate(frontier), salting.join_columns)
+        arrivals = departures.where("level > earliest_level")
         merged = (
             stacked(reached, arrivals.selectExpr("destination AS address", "level"))
             .groupBy("address")

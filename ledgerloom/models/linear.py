@@ -4,6 +4,7 @@ Features are SQL expressions, in which null stands for 0. The solver needs a han
 over the training rows, and scoring is ordinary generated code.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,8 @@ _RIDGE = 1e-3
 _MAX_PASSES = 15
 _TOLERANCE = 1e-3
 
+_log = logging.getLogger(__name__)
+
 
 def fit_chance(training: DataFrame, features: Sequence[str], outcome: str) -> Column:
     """The chance of a boolean ``outcome``, by logistic regression."""
@@ -46,5 +49,7 @@ def _fit(
             family=family, regParam=_RIDGE, maxIter=_MAX_PASSES, tol=_TOLERANCE
         )
         model = solver.fit(examples.withColumn("features", array_to_vector(F.col("x"))))
+        if model.summary.numIterations >= _MAX_PASSES:
+            _log.warning("the fit of %s had not converged after %d passes", outcome, _MAX_PASSES)
     terms = [f"{float(weight)!r}D * {x}" for weight, x in zip(model.coefficients, inputs)]
     return F.expr(response.format(" + ".join([f"{model.intercept!r}D", *terms])))

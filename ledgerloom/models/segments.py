@@ -1,5 +1,6 @@
 """Segments of addresses that send and receive alike."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -17,6 +18,8 @@ _MAX_STARTS = 5
 _GOOD_FIT = 0.3
 """A clustering that leaves at most this share of the variance within segments is kept at once."""
 
+_log = logging.getLogger(__name__)
+
 
 def with_segments(rows: DataFrame, columns: Sequence[str], segments: int) -> DataFrame:
     """Add ``segment``, by k-means on the standardised logarithms of counts or amounts."""
@@ -40,6 +43,8 @@ def _best_clustering(points: DataFrame, segments: int, total_variance: float) ->
         by_cost[model.summary.trainingCost] = model
         if min(by_cost) <= _GOOD_FIT * total_variance:
             break
+    else:
+        _log.warning("no good clustering in %d starts; the best of them is kept", _MAX_STARTS)
     return by_cost[min(by_cost)]
 
 

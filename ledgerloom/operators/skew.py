@@ -1,10 +1,11 @@
 """Joins to a table with one row per key, in which no key's rows have to meet in one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
@@ -14,9 +15,7 @@ from ledgerloom.settings import HOT_KEY_ROWS
 
 SHARD = "_shard"
 
-MAX_HOT_KEYS = 1000
-"""A key outside the hottest thousand holds under 0.1% of the rows and is joined as usual."""
-
+_PIECES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _STORED_BYTES_PER_ROW = 16
 _EXACT_TYPES = (DateType, IntegralType, StringType, TimestampType)
@@ -31,25 +30,47 @@ class Salting:
     """
 
     keys: tuple[str, ...]
-    is_hot: str | None
-    shards: int
+    digest: str
+    """SQL expression for a key's digest."""
+    shards: Mapping[int, int]
+    """The number of shards by digest, for the hot keys."""
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Find the hot keys of ``rows`` in a sample, unless the input is too small to have any."""
-        spark = rows.sparkSession
-        shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        hot_rows = HOT_KEY_ROWS.of(spark)
+        hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
         if estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
-            return cls(tuple(keys), None, shards)
-        # With its types spelled out, a key has the same digest on both sides of the join.
-        types = dict(rows.dtypes)
-        digest = f"xxhash64({', '.join(f'cast({quote_name(k)} AS {types[k]})' for k in keys)})"
+            return cls(tuple(keys), _digest(rows, keys), {})
         share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        counts = rows.selectExpr(f"{digest} AS digest").sample(share, 0).groupBy("digest").count()
-        hottest = counts.where(F.col("count") >= hot_rows * share).orderBy(F.desc("count"))
-        digests = ", ".join(f"{row.digest}L" for row in hottest.take(MAX_HOT_KEYS))
-        return cls(tuple(keys), f"{digest} IN ({digests})" if digests else None, shards)
+        return cls.of_counts(rows.select(*keys).sample(share, 0), keys, F.lit(1 / share))
+
+    @classmethod
+    def of_counts(cls, rows: DataFrame, keys: Sequence[str], count: Column) -> Self:
+        """Find the hot keys from ``rows`` that each stand for ``count`` rows with their key.
+
+        A key is hot if it would fill over a quarter of an average partition, and gets a shard for
+        each such quarter. So there are never more hot keys than four per partition.
+        """
+        spark, digest = rows.sparkSession, _digest(rows, keys)
+        pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        counted = rows.select(F.expr(digest).alias("digest"), count.alias("n"))
+        sums = counted.rollup("digest").agg(F.sum("n").alias("n"))
+        sizes = dict(sums.orderBy(F.desc("n"), "digest").take(1 + pieces))
+        piece = sizes.pop(None, 0) / pieces
+        least = max(piece, HOT_KEY_ROWS.of(spark))
+        shards = {key: math.ceil(size / piece) for key, size in sizes.items() if size > least}
+        return cls(tuple(keys), digest, shards)
+
+    @property
+    def is_hot(self) -> str | None:
+        """SQL condition for the rows of a hot key; None if there is none."""
+        digests = ", ".join(f"{digest}L" for digest in self.shards)
+        return f"{self.digest} IN ({digests})" if digests else None
+
+    @property
+    def _shard_count(self) -> str:
+        entries = ", ".join(f"{digest}L, {count}" for digest, count in self.shards.items())
+        return f"if({self.is_hot}, map({entries})[{self.digest}], 1)"
 
     @property
     def join_columns(self) -> list[str]:
@@ -63,21 +84,26 @@ class Salting:
         # The input partition takes part so that even exact copies of one row are spread. Sums of
         # fractions and collected lists do not, as they may come out differently in a retry.
         stable = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
-        shard = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(self.shards))
-        return rows.withColumn(SHARD, F.when(F.expr(self.is_hot), shard).otherwise(0))
+        shard = F.pmod(F.hash(F.spark_partition_id(), *stable), F.expr(self._shard_count))
+        return rows.withColumn(SHARD, shard)
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy the row of each hot key to every shard."""
         if not self.is_hot:
             return table
-        shards = F.expr(f"sequence(0, if({self.is_hot}, {self.shards - 1}, 0))")
-        return table.withColumn(SHARD, F.explode(shards))
+        return table.withColumn(SHARD, F.expr(f"explode(sequence(0, {self._shard_count} - 1))"))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to a ``table`` with one row per key."""
         return self.scatter(rows).join(self.replicate(table), self.join_columns, how).drop(SHARD)
 
 
+def _digest(rows: DataFrame, keys: Sequence[str]) -> str:
+    """With its types spelled out, a key has the same digest on both sides of a join."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'cast({quote_name(k)} AS {types[k]})' for k in keys)})"
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

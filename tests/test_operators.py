@@ -77,19 +77,27 @@ def test_a_hot_key_is_spread_even_if_its_rows_are_copies(spark):
     rows = spark.range(3_000_000, numPartitions=24).selectExpr("if(id % 3 = 0, -1, id) AS key")
     salting = Salting.of(rows, ["key"])
     spread = salting.scatter(rows).groupBy(F.col("key") == -1).agg(F.count_distinct(SHARD))
-    assert bag(spread) == [(False, 1), (True, salting.shards)]
+    assert bag(spread) == [(False, 1), (True, *salting.shards.values())]
     assert Salting.of(spark.range(3_000_000), ["id"]).is_hot is None
 
 
+def test_every_hot_key_gets_shards_by_its_share(huge):
+    sizes = [("half", 600), ("quarter", 300), ("mild", 150), ("cool", 100), ("cold", 50)]
+    counts = literal_rows(huge, sizes, "key string, size bigint")
+    salting = Salting.of_counts(counts, ["key"], F.col("size"))
+    shards = dict(salting.replicate(counts).groupBy("key").count().collect())
+    assert shards == {"half": 6, "quarter": 3, "mild": 2, "cool": 1, "cold": 1}
+
+
 def test_a_shard_does_not_depend_on_values_that_a_retry_may_change(huge):
-    rows = huge.range(60).withColumn("key", F.lit(1))
+    rows = huge.range(600).withColumn("key", F.lit(1))
     salting = Salting.of(rows, ["key"])
     first, retried = (
         bag(salting.scatter(rows.selectExpr("*", *computed)), "id", SHARD)
         for computed in [("array(1, 2)", "0.1D + 0.2D"), ("array(2, 1)", "0.3D")]
     )
     assert first == retried
-    assert len({shard for _, shard in first}) == salting.shards
+    assert len({shard for _, shard in first}) == sum(salting.shards.values())
 
 
 def test_salted_joins_equal_plain_ones_even_if_the_key_types_differ(huge):
