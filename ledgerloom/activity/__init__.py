@@ -12,6 +12,7 @@ from ledgerloom.activity.estimates import (
     approx_amount_quantiles,
     approx_busiest_addresses,
 )
+from ledgerloom.activity.receipts import operation_receipts
 from ledgerloom.activity.traffic import (
     biggest_transactions,
     daily_operation_mix,
@@ -30,6 +31,7 @@ __all__ = [
     "daily_operation_mix",
     "entrypoint_usage",
     "fee_percentiles",
+    "operation_receipts",
     "rolling_active_accounts",
     "round_trip_transfers",
     "sender_retention",

@@ -17,10 +17,12 @@ from ledgerloom.audits.landing import (
     landing_rejects,
     landing_unknown_fields,
 )
+from ledgerloom.audits.profiles import column_profiles
 
 __all__ = [
     "block_level_defects",
     "block_link_breaks",
+    "column_profiles",
     "fee_reconciliation",
     "landing_displaced_lines",
     "landing_manifest",

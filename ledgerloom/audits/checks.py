@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import LedgerError
 from ledgerloom.functions.amounts import total
-from ledgerloom.functions.dates import utc_date
+from ledgerloom.functions.dates import today, utc_date
 from ledgerloom.operators.calendar import fill_days, up_to_each_day
 from ledgerloom.operators.frames import stacked
-from ledgerloom.periods import CALENDAR_START, PERIOD_END
+from ledgerloom.periods import CALENDAR_START
 from ledgerloom.sources.tables import read_operations, read_table, up_to_day
 
 
@@ -77,9 +77,10 @@ def enforce(results: DataFrame) -> None:
 
 
 def verify_load(
-    spark: SparkSession, data_dir: str, ds: date = PERIOD_END, enforcing: bool = False
+    spark: SparkSession, data_dir: str, ds: date | None = None, enforcing: bool = False
 ) -> DataFrame:
     """Check the loaded tables for one day. If ``enforcing``, a failed check raises an error."""
+    ds = ds or today()
     results = check_day(read_table(spark, data_dir, "blocks"), read_operations(spark, data_dir), ds)
     if enforcing:
         enforce(results)

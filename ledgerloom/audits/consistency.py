@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import credit, debit, total
-from ledgerloom.functions.ledger import is_applied
+from ledgerloom.functions.ledger import is_applied, is_signed
 from ledgerloom.operators.frames import stacked
 from ledgerloom.operators.running import Over, SplitWindow, even_span, max_of
 from ledgerloom.operators.skew import lookup
@@ -86,8 +86,17 @@ def transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blocks in which the fees that operations offered differ from those frozen for the baker."""
-    offered = _operations_with(spark, data_dir, "block_hash", "level", "fee")
+    """Blocks in which the fees that operations offered differ from those frozen for the baker.
+
+    A signed operation without a fee counts in ``unknown_fees``. If a block has one and froze more
+    than is known to be offered, the ``finding`` is ``unknown_fee``, since that may be all there is
+    to it. Any other difference is a ``mismatch``: rows were lost, repeated or altered.
+    """
+    columns = ("block_hash", "level", "internal_operation_index", "fee")
+    offered = _operations_with(spark, data_dir, *columns).withColumn(
+        "is_unknown", is_signed() & F.col("fee").isNull()
+    )
+    finding = "if(unknown_fees > 0 AND frozen > offered, 'unknown_fee', 'mismatch')"
     frozen = (
         read_table(spark, data_dir, "balance_updates")
         .where("type = 'operation_metadata' AND kind = 'freezer' AND category = 'fees'")
@@ -100,8 +109,10 @@ def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("level").alias("level"),
             total("fee").alias("offered"),
             total("change").alias("frozen"),
+            F.count_if("is_unknown").alias("unknown_fees"),
         )
         .where("offered != frozen")
+        .withColumn("finding", F.expr(finding))
     )
 
 

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import json_text
 from ledgerloom.functions.amounts import total
+from ledgerloom.functions.dates import today
 from ledgerloom.functions.sql_text import constant
 from ledgerloom.operators.calendar import calendar, each_day
 from ledgerloom.operators.frames import stacked, with_costly_column
 from ledgerloom.operators.running import Over, by_level, max_of
 from ledgerloom.operators.sizing import use_all_cores
-from ledgerloom.periods import AWAITED_DAY, CALENDAR_START
+from ledgerloom.periods import CALENDAR_START
 from ledgerloom.schemas import LANDED_SCHEMAS, LANDED_TABLES, RANGE_TABLE
 from ledgerloom.sinks.warehouse import Warehouse
-from ledgerloom.sources.landing import read_landed_lines
+from ledgerloom.sources.landing import read_landed_folders, read_landed_lines
 from ledgerloom.sources.lines import check_lines, data_lines, good_rows, is_good
 
 _DECLARED_TABLES = constant(LANDED_TABLES, "array<string>")
@@ -57,11 +58,12 @@ def landing_manifest(
 
 
 def landing_missing(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, ds: date = AWAITED_DAY
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, ds: date | None = None
 ) -> DataFrame:
     """For each day, whether the load may start and which tables' files it still waits for."""
+    ds = ds or today()
     landed = (
-        read_landed_lines(spark, data_dir)
+        read_landed_folders(spark, data_dir)
         .where(F.col("table_name").isin(*LANDED_TABLES) & F.col("block_date").between(start, ds))
         .groupBy("block_date")
         .agg(F.collect_set("table_name").alias("tables"))
@@ -79,7 +81,7 @@ def landing_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Ranges are never expanded, so a wild one costs nothing. Their starts and the landed levels are
     swept in order, carrying along how far the earlier ranges reach.
     """
-    lines = read_landed_lines(spark, data_dir)
+    lines = read_landed_lines(spark, data_dir, "blocks", RANGE_TABLE)
     bound = r"try_cast(regexp_extract(line, r'\A(\d+),(\d+)\z', {}) AS bigint)"
     ranges = lines.where(F.col("table_name") == RANGE_TABLE).selectExpr(
         "block_date",
@@ -132,9 +134,13 @@ def landing_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed line that would fail the strict load, with its reason and the field at fault."""
+    """Every landed line that would fail the strict load, with its reason and the field at fault.
+
+    Lines from a landing area also name their ``file``.
+    """
     bad = check_lines(use_all_cores(read_landed_lines(spark, data_dir))).where(~is_good())
-    return bad.select("line_id", "table_name", "block_date", "reason", "field_name")
+    found = ["line_id", "table_name", "block_date", "reason", "field_name", "file"]
+    return bad.select([name for name in found if name in bad.columns])
 
 
 def landing_displaced_lines(spark: SparkSession, data_dir: str) -> DataFrame:

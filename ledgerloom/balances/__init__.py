@@ -10,6 +10,7 @@ from ledgerloom.balances.daily import (
     overdrawn_spells,
 )
 from ledgerloom.balances.holders import daily_top_holders, dormant_balances, wealth_concentration
+from ledgerloom.balances.holding import coin_days_destroyed
 from ledgerloom.balances.statements import account_statements, balance_before_transaction
 from ledgerloom.balances.supply import daily_supply, frozen_balances
 
@@ -18,6 +19,7 @@ __all__ = [
     "average_daily_balances",
     "balance_before_transaction",
     "balance_intervals",
+    "coin_days_destroyed",
     "daily_balance_changes",
     "daily_balances",
     "daily_supply",

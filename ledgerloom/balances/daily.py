@@ -19,7 +19,7 @@ from ledgerloom.operators.calendar import (
     split_by_month,
     up_to_each_day,
 )
-from ledgerloom.periods import CALENDAR_START, FIRST_FULL_MONTH, PERIOD_END, SNAPSHOT_DAY
+from ledgerloom.periods import CALENDAR_START, FIRST_FULL_MONTH
 
 
 def intervals(book: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -52,13 +52,13 @@ def count_funded(
     return counts.where("address_count > 0").orderBy(F.desc("date"))
 
 
-def balance_intervals(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def balance_intervals(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each address's running balance with the span of days for which it holds."""
     return intervals(read_book(spark, data_dir), as_of)
 
 
 def funded_accounts(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date | None = None
 ) -> DataFrame:
     """The number of addresses with a positive balance on each day, newest first.
 
@@ -68,21 +68,23 @@ def funded_accounts(
 
 
 def daily_balances(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date | None = None
 ) -> DataFrame:
     """Every address's balance on every day since its first entry, carried over quiet days."""
+    as_of = as_of or today()
     spans = _on_calendar(read_book(spark, data_dir), start, as_of)
     days = each_day(F.col("first_date"), F.col("last_date"))
     return spans.select("address", days.alias("date"), "balance")
 
 
 def average_daily_balances(
-    spark: SparkSession, data_dir: str, start: date = FIRST_FULL_MONTH, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, start: date = FIRST_FULL_MONTH, end: date | None = None
 ) -> DataFrame:
     """Each address's average, lowest and highest closing balance per month.
 
     The days of a month before the address's first entry count with a balance of 0.
     """
+    end = end or today()
     pieces = split_by_month(closing_spans(read_book(spark, data_dir, end), start, end))
     days = F.datediff("last_date", "first_date") + 1
     months = pieces.groupBy("address", "month").agg(
@@ -104,9 +106,10 @@ def average_daily_balances(
 
 
 def funded_account_turnover(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date | None = None
 ) -> DataFrame:
     """Per day, the addresses funded for the first time, funded again, emptied and funded in all."""
+    end = end or today()
     book = read_book(spark, data_dir, end).where("address IS NOT NULL")
     history = Window.partitionBy("address").orderBy("date")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
@@ -131,9 +134,10 @@ def funded_account_turnover(
 
 
 def overdrawn_spells(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date | None = None
 ) -> DataFrame:
     """Runs of days on which an address closed below 0, a sign of lost or repeated entries."""
+    end = end or today()
     spans = closing_spans(read_book(spark, data_dir, end), start, end)
     # The negative spans between two solvent ones have seen the same number of solvent spans.
     history = Window.partitionBy("address").orderBy("first_date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.balances.book import closing_spans, read_book
 from ledgerloom.functions.amounts import WIDE_INTEGER, total
-from ledgerloom.functions.dates import reporting_month_end, utc_date
+from ledgerloom.functions.dates import reporting_month_end, today, utc_date
 from ledgerloom.operators.calendar import (
     carry_to_month_ends,
     each_day,
@@ -17,14 +17,14 @@ from ledgerloom.operators.calendar import (
 )
 from ledgerloom.operators.ranks import top_per_group, with_ranks
 from ledgerloom.operators.running import Over, sum_of
-from ledgerloom.periods import CALENDAR_START, PERIOD_END
+from ledgerloom.periods import CALENDAR_START
 
 
 def daily_top_holders(
     spark: SparkSession,
     data_dir: str,
     start: date = CALENDAR_START,
-    end: date = PERIOD_END,
+    end: date | None = None,
     limit: int = 10,
 ) -> DataFrame:
     """The addresses with the largest closing balance on each day; ties go to the smaller address.
@@ -32,6 +32,7 @@ def daily_top_holders(
     A balance that does not lead among those holding for exactly the same days of a month leads on
     none of these days. That leaves a few thousand candidates a month, and only they are expanded.
     """
+    end = end or today()
     largest_first = [F.desc("balance"), F.asc("address")]
     spans = closing_spans(read_book(spark, data_dir, end), start, end).where("balance > 0")
     pieces = split_by_month(spans)
@@ -60,7 +61,7 @@ def month_end_balances(book: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def wealth_concentration(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date | None = None
 ) -> DataFrame:
     """How unevenly the positive balances are spread at each month's end.
 
@@ -68,6 +69,7 @@ def wealth_concentration(
     more than half. All are exact. Holders of equal balances are handled as one block of ranks,
     ``below + 1`` to ``below + count``.
     """
+    end = end or today()
     holders = month_end_balances(read_book(spark, data_dir, end), start, end).where("balance > 0")
     histogram = holders.groupBy("date", "balance").agg(
         F.count("*").alias("count"), F.sum("balance").alias("held")
@@ -104,11 +106,12 @@ def wealth_concentration(
     )
 
 
-def dormant_balances(spark: SparkSession, data_dir: str, end: date = PERIOD_END) -> DataFrame:
+def dormant_balances(spark: SparkSession, data_dir: str, end: date | None = None) -> DataFrame:
     """The positive balances at ``end``, by the whole weeks since their holder last spent anything.
 
     Holders that never spent, or only in undated entries, have a null ``idle_weeks``.
     """
+    end = end or today()
     book = read_book(spark, data_dir, end).where("address IS NOT NULL")
     holders = book.groupBy("address").agg(
         F.sum("value").alias("balance"),

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.balances.book import read_book
 from ledgerloom.functions.amounts import total
-from ledgerloom.functions.dates import utc_date
+from ledgerloom.functions.dates import today, utc_date
 from ledgerloom.functions.ledger import is_freezing
 from ledgerloom.operators.calendar import daily_sums, up_to_each_day
 from ledgerloom.operators.running import Over, by_level, sum_of
-from ledgerloom.periods import CALENDAR_START, PERIOD_END
+from ledgerloom.periods import CALENDAR_START
 from ledgerloom.sources.tables import read_table
 
 FROZEN_CATEGORIES = ("deposits", "fees", "rewards")
 
 
 def daily_supply(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date | None = None
 ) -> DataFrame:
     """The total supply per day, split into spendable and frozen, with the day's net issuance."""
+    end = end or today()
     entries = read_book(spark, data_dir, end).select(
         utc_date().alias("date"),
         F.col("value").alias("net_issuance"),

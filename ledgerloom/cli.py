@@ -5,29 +5,37 @@ run, retry and alert on it.
 """
 
 import argparse
+import csv
 import inspect
+import json
 import logging
 import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from pathlib import PurePosixPath
+from pathlib import Path, PurePosixPath
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.checks import VerificationError, enforce, verify_load
 from ledgerloom.audits.landing import landing_manifest
 from ledgerloom.catalog import QUERIES
 from ledgerloom.errors import LedgerError
-from ledgerloom.functions.dates import day_range, today
+from ledgerloom.functions.dates import day_range
+from ledgerloom.plans.compaction import TARGET_BYTES, compact
+from ledgerloom.plans.current_balances import merge_days, merge_undated, open_balances
 from ledgerloom.plans.export import backfill, export
-from ledgerloom.plans.incremental import load_folders, merge_days, merge_undated, open_balances
+from ledgerloom.plans.incremental import load_folders, load_new
 from ledgerloom.plans.load import load_day, load_leniently, rebuild
+from ledgerloom.plans.outcomes import LoadReport
 from ledgerloom.plans.publish import publish
+from ledgerloom.plans.repair import repair
 from ledgerloom.plans.seed import seed
+from ledgerloom.plans.upgrade import add_columns, backfill_columns
 from ledgerloom.plans.upkeep import deduplicate
-from ledgerloom.schemas import LANDED_TABLES
+from ledgerloom.schemas import LANDED_TABLES, parse_schema
 from ledgerloom.session import cluster_session, local_session
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.landing import LandingArea, read_landed_lines
@@ -42,7 +50,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--node-blocks": {"required": True, "help": "Parquet files with a node's nested blocks"},
     "--landing": {"required": True, "help": "root of the landing area"},
     "--warehouse": {"required": True, "help": "folder that holds the tables"},
-    "--namespace": {"help": "the tables' namespace in the catalog; by default the folder's name"},
+    "--namespace": {"help": "a namespace of the metastore in which to register the tables"},
     "--data": {"required": True, "help": "folder with the tables to read"},
     "--pages": {"required": True, "help": "downloaded files, each one JSON array of records"},
     "--start": {"required": True, **_DAY},
@@ -57,8 +65,21 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "see the command 'list'"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
     "--output": {"dest": "warehouse", "help": "save the result as a new table in this folder"},
+    "--rows": {"type": int, "help": "print only so many rows; by default all"},
+    "--keep": {"type": int, "default": 2, "help": "how many published versions stay"},
+    "--target-mib": {"type": float, "default": TARGET_BYTES >> 20, "help": "size of a file"},
+    "--columns": {"required": True, "type": Path, "help": "JSON file that declares the columns"},
+    "text": {"metavar": "SQL", "help": "a query that names tables and views plainly"},
+    "--into": {"metavar": "TABLE", "help": "save the result as a table that holds no rows yet"},
+}
+_PARSERS = {
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    Sequence[date]: lambda days: [date.fromisoformat(day) for day in days.split(",")],
+    int: int,
+    float: float,
+    str: str,
 }
-_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
 class CommandError(LedgerError):
@@ -70,6 +91,21 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.namespace or folder_name, args.warehouse)
 
 
+def _print(rows: DataFrame, limit: int | None = None) -> None:
+    """Print a result as tab-separated text, a partition at a time."""
+    texts = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    texts = texts.selectExpr(*(f"string({name})" for name in texts.columns))
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows((texts if limit is None else texts.limit(limit)).toLocalIterator())
+
+
+def _conclude(spark: SparkSession, report: LoadReport) -> None:
+    _print(report.to_frame(spark))
+    if not report.succeeded:
+        raise CommandError("not all tasks are done")
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export a range of days from a node's blocks to the landing area."""
     export(spark.read.parquet(args.node_blocks), args.start, args.end, args.landing)
@@ -82,6 +118,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     print(f"exported {len(exported)} days")
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Compare the landed files with the node, and export the damaged days again."""
+    node_blocks = spark.read.parquet(args.node_blocks)
+    findings = repair(node_blocks, day_range(node_blocks), LandingArea(spark, args.landing))
+    _print(findings.where("day_repaired").orderBy("block_date", "table_name"))
+
+
 def _seed(spark: SparkSession, args: Arguments) -> None:
     """Replace the migrations table from downloaded pages."""
     seed(read_page_files(spark, args.pages), f"{args.landing}/seed", _warehouse(spark, args))
@@ -90,21 +133,40 @@ def _seed(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Wait for a day's files, reload all tables, refresh the operations view and verify."""
     patience = timedelta(minutes=args.wait_minutes)
-    report = load_day(LandingArea(spark, args.landing), _warehouse(spark, args), args.ds, patience)
-    report.to_frame(spark).show(len(report.tasks), truncate=False)
-    if not report.succeeded:
-        raise CommandError(f"not all tasks of the load for {args.ds} are done")
+    landing = LandingArea(spark, args.landing)
+    _conclude(spark, load_day(landing, _warehouse(spark, args), args.ds, patience))
+
+
+def _load_new(spark: SparkSession, args: Arguments) -> None:
+    """Wait for a day's files, add the folders not yet loaded, without repeats, and verify."""
+    patience = timedelta(minutes=args.wait_minutes)
+    landing = LandingArea(spark, args.landing)
+    _conclude(spark, load_new(landing, _warehouse(spark, args), args.ds, patience))
 
 
 def _load_folders(spark: SparkSession, args: Arguments) -> None:
-    """Load just some landed days of one table, leaving out bad lines."""
+    """Load just some landed days of one table, in place of what came from them before."""
     lines = LandingArea(spark, args.landing).lines(args.table, args.folders)
     load_folders(lines, args.table, args.folders, _warehouse(spark, args))
 
 
 def _load_lenient(spark: SparkSession, args: Arguments) -> None:
     """Reload one table from its good lines and put the bad ones in quarantine."""
-    load_leniently(read_landed_lines(spark, args.landing), args.table, _warehouse(spark, args))
+    lines = read_landed_lines(spark, args.landing, args.table)
+    load_leniently(lines, args.table, _warehouse(spark, args))
+
+
+def _upgrade(spark: SparkSession, args: Arguments) -> None:
+    """Add declared columns to a loaded table and fill them in from the landed lines."""
+    warehouse = _warehouse(spark, args)
+    add_columns(args.table, parse_schema(json.loads(args.columns.read_text("utf-8"))), warehouse)
+    backfill_columns(LandingArea(spark, args.landing).lines(args.table), args.table, warehouse)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the days of one table that lie in many small files."""
+    days = compact(_warehouse(spark, args).stored(args.table), int(args.target_mib * (1 << 20)))
+    print(f"rewrote {len(days)} days")
 
 
 def _manifest(spark: SparkSession, args: Arguments) -> None:
@@ -133,14 +195,20 @@ def _rebuild(spark: SparkSession, args: Arguments) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Write a version of blocks and operations, and switch the views to it if it passes."""
     tables = read_with_operation_tables(spark, args.data, "blocks")
-    if failures := publish(tables, args.ds, _warehouse(spark, args)).failures:
+    if failures := publish(tables, args.ds, _warehouse(spark, args), args.keep).failures:
         raise VerificationError(failures)
 
 
 def _deduplicate(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the loaded tables without repeated rows."""
-    tables = read_with_operation_tables(spark, args.data, "blocks", "balance_updates")
-    deduplicate(tables, _warehouse(spark, args)).where("rows_removed > 0").show(truncate=False)
+    """Rewrite the loaded tables without repeated rows, in place or into another warehouse."""
+    warehouse = _warehouse(spark, args)
+    if warehouse.lies_at(args.data):
+        tables = {table: warehouse.stored(table) for table in LANDED_TABLES}
+        tables = {table: stored.read() for table, stored in tables.items() if stored.exists}
+    else:
+        tables = read_with_operation_tables(spark, args.data, "blocks", "balance_updates")
+    counts = deduplicate(tables, warehouse).where("rows_removed > 0")
+    _print(counts.orderBy("table_name", "block_date"))
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
@@ -155,14 +223,27 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     if args.warehouse:
         _warehouse(spark, args).save_new(args.query, result)
     else:
-        result.show(truncate=False)
+        _print(result, args.rows)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a query of your own over a warehouse's tables and views."""
+    warehouse = _warehouse(spark, args)
+    try:
+        result = warehouse.sql(args.text)
+    except AnalysisException as error:
+        raise CommandError(error.getMessage()) from error
+    if args.into:
+        warehouse.save_new(args.into, result)
+    else:
+        _print(result, args.rows)
 
 
 def query_parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
     """Turn ``name=value`` texts into arguments of the types that a query declares."""
     _session, _data_dir, *declared = inspect.signature(query).parameters.values()
     parsers = {p.name: _PARSERS[p.annotation] for p in declared if p.annotation in _PARSERS}
-    arguments = {name: today() for name in ("as_of", "end") if name in parsers}
+    arguments = {}
     for name, _, value in (assignment.partition("=") for assignment in assignments):
         if name not in parsers:
             raise CommandError(f"{query.__name__} takes {sorted(parsers)}, not {name!r}")
@@ -177,18 +258,23 @@ _WAREHOUSE = ("--warehouse", "--namespace")
 _COMMANDS = {
     "export": (_export, "--node-blocks", "--start", "--end", "--landing"),
     "backfill": (_backfill, "--node-blocks", "--landing"),
+    "repair": (_repair, "--node-blocks", "--landing"),
     "seed": (_seed, "--pages", "--landing", *_WAREHOUSE),
     "load": (_load, "--landing", "--ds", "--wait-minutes", *_WAREHOUSE),
+    "load-new": (_load_new, "--landing", "--ds", "--wait-minutes", *_WAREHOUSE),
     "load-folders": (_load_folders, "--landing", "--table", "--folders", *_WAREHOUSE),
     "load-lenient": (_load_lenient, "--landing", "--table", *_WAREHOUSE),
+    "upgrade": (_upgrade, "--landing", "--table", "--columns", *_WAREHOUSE),
+    "compact": (_compact, "--table", "--target-mib", *_WAREHOUSE),
     "manifest": (_manifest, "--landing", "--start", *_WAREHOUSE),
     "merge-balances": (_merge_balances, "--data", "--state", "--start", "--end"),
     "verify": (_verify, "--data", "--ds"),
     "rebuild": (_rebuild, "--node-blocks", "--landing", *_WAREHOUSE),
-    "publish": (_publish, "--data", "--ds", *_WAREHOUSE),
+    "publish": (_publish, "--data", "--ds", "--keep", *_WAREHOUSE),
     "deduplicate": (_deduplicate, "--data", *_WAREHOUSE),
     "follow": (_follow, "job", "--data", "--state", "--every"),
-    "query": (_query, "query", "--data", "--set", "--output", "--namespace"),
+    "query": (_query, "query", "--data", "--set", "--rows", "--output", "--namespace"),
+    "sql": (_sql, "text", "--rows", "--into", *_WAREHOUSE),
 }
 
 
@@ -214,9 +300,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = spark or (local_session(args.cores) if args.cores else cluster_session())
     try:
-        args.run(spark or (local_session(args.cores) if args.cores else cluster_session()), args)
+        args.run(spark, args)
     except LedgerError as error:
         print(f"{args.command} failed: {error}", file=sys.stderr)
         return 1
+    finally:
+        if getattr(args, "namespace", None) and args.warehouse:
+            _warehouse(spark, args).register()
     return 0

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.balances.book import read_book
 from ledgerloom.functions.amounts import or_zero, total
-from ledgerloom.functions.dates import reporting_month_end, utc_month
+from ledgerloom.functions.dates import reporting_month_end, today, utc_month
 from ledgerloom.functions.ledger import delegate_setting, sets_delegate
 from ledgerloom.operators.calendar import carry_to_month_ends, following_date, up_to_each_day
 from ledgerloom.operators.frames import stacked
 from ledgerloom.operators.running import Over, by_level, max_of, min_of
 from ledgerloom.operators.skew import lookup
-from ledgerloom.periods import CALENDAR_START, PERIOD_END
+from ledgerloom.periods import CALENDAR_START
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.tables import read_table, read_transfers, up_to_day
 
@@ -62,13 +62,14 @@ def delegation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staking_balances(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date | None = None
 ) -> DataFrame:
     """Each baker's delegators, their balance and its own, at every month's end.
 
     Net entries and delegations share one monthly history per address, so nothing needs joining.
     A baker is an address that some address delegates to; if to itself, it is no delegator.
     """
+    end = end or today()
     month_end = reporting_month_end(start).alias("date")
     entries = read_book(spark, data_dir, end)
     delegations = up_to_day(read_delegations(spark, data_dir), end)

@@ -3,10 +3,12 @@
 A definition states a result in the most direct way, with no regard for scale, and the tests hold
 the Spark code to it. It lies in the ``sql`` folder of its query's package. A first line such as
 ``-- uses: book`` brings in relations that several definitions share, from ``ledgerloom/sql``.
+A query that takes a date is defined for the date that its SQL spells out.
 """
 
 import re
 from collections.abc import Callable
+from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -17,8 +19,9 @@ _USES = re.compile(r"-- uses: (.+)")
 
 
 def sql_definition(query: Callable[..., DataFrame]) -> str | None:
-    """One SQL statement for what a query returns by default; None if it has no fixed result."""
-    package = query.__module__.rpartition(".")[0]
+    """One SQL statement for what a query returns; None if it has no fixed result."""
+    query = query.func if isinstance(query, partial) else query
+    package = query.__module__.rpartition(".")[0] or __package__
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     if not file.is_file():
         return None

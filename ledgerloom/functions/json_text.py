@@ -68,6 +68,15 @@ def string_member(text: str, name: str) -> str:
     return let("member", member, f"CASE WHEN {is_string} THEN cast(member AS string) END")
 
 
+def fitting_member(text: str, field: StructField) -> str:
+    """SQL expression: a top-level member of a JSON object as its type; null if it does not fit."""
+    name, as_text = quote_name(field.name), as_text_type(StructType([field])).toDDL()
+    raw = f"from_json({text}, {quote_text(raw_object([field.name]))}).{name}"
+    value = converted(f"from_json({text}, {quote_text(as_text)}).{name}", field.dataType)
+    fits = f"{_is_present('member')} AND {_fits('member', field.dataType)}"
+    return let("member", raw, f"CASE WHEN {fits} THEN {value} END")
+
+
 def has_text(text: str) -> Column:
     """Whether a line holds anything but white space."""
     return F.col(text).startswith("{") | F.col(text).rlike(r"(?U)\S")

@@ -10,7 +10,7 @@ from ledgerloom.functions.amounts import credit
 from ledgerloom.functions.dates import ONE_DAY, utc_date
 from ledgerloom.functions.ledger import is_applied
 from ledgerloom.models.linear import fit_chance
-from ledgerloom.periods import MODEL_CUTOFF
+from ledgerloom.periods import recent_cutoff
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.tables import read_transactions
 
@@ -67,12 +67,13 @@ def sender_histories(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFr
 
 
 def sender_churn_model(
-    spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """The senders of the 30 days before ``cutoff``, with their chance of silence in the next 30.
 
     ``churned`` is what really happened. The score depends on no row from the cut-off on.
     """
+    cutoff = cutoff or recent_cutoff()
     cutoffs = [cutoff, *(cutoff - age * ONE_DAY for age in _LESSON_AGES)]
     senders = materialize(sender_histories(read_transactions(spark, data_dir), cutoffs), "senders")
     chance = fit_chance(senders.where(F.col("cutoff") < cutoff), _FEATURES, "churned")

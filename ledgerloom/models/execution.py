@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import before_day
 from ledgerloom.functions.ledger import is_applied, is_failed, is_signed
 from ledgerloom.models.linear import fit_chance, fit_value
-from ledgerloom.operators.skew import lookup
-from ledgerloom.periods import MODEL_CUTOFF
+from ledgerloom.operators.skew import Salting
+from ledgerloom.periods import recent_cutoff
 from ledgerloom.scratch import Scratch
 from ledgerloom.sources.tables import read_transactions
 
@@ -50,11 +50,12 @@ class _Experience:
             (coalesce(sum(failures), 0) + 1) / (coalesce(sum(tries), 0) + 2))"""
         scratch = Scratch(history.sparkSession, "actions")
         self._actions, (self._gas, self._rate) = scratch.keep_measured(actions, F.expr(overall))
+        self._salting = Salting.of_counts(self._actions, ["action"], F.col("tries"))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``usual_gas`` and ``failure_rate``; an unseen action gets the overall figures."""
         named = rows.withColumn("action", F.expr(_ACTION))
-        counted = lookup(named, self._actions, ["action"], "left").fillna(0, ["tries", "failures"])
+        counted = self._salting.join(named, self._actions, "left").fillna(0, ["tries", "failures"])
         rate = (F.col("failures") + _PRIOR_ROWS * self._rate) / (F.col("tries") + _PRIOR_ROWS)
         return counted.withColumns(
             {"usual_gas": F.coalesce("gas", F.lit(self._gas)), "failure_rate": rate}
@@ -77,8 +78,9 @@ def predict_failure(history: DataFrame, transactions: DataFrame) -> DataFrame:
     return experience.apply(transactions).select(*transactions.columns, score)
 
 
-def gas_usage_model(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
+def gas_usage_model(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> DataFrame:
     """Learn the gas of applied calls before ``cutoff``, and predict that of the later ones."""
+    cutoff = cutoff or recent_cutoff()
     signed = read_transactions(spark, data_dir).where(is_signed() & is_applied())
     calls = signed.where("parameters IS NOT NULL AND consumed_gas IS NOT NULL")
     scored = predict_gas(calls.where(before_day(cutoff)), calls.where(~before_day(cutoff)))
@@ -86,9 +88,10 @@ def gas_usage_model(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUT
 
 
 def transaction_failure_model(
-    spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """Learn which signed transactions failed before ``cutoff``, and score the later ones."""
+    cutoff = cutoff or recent_cutoff()
     decided = read_transactions(spark, data_dir).where(is_signed() & (is_applied() | is_failed()))
     scored = predict_failure(decided.where(before_day(cutoff)), decided.where(~before_day(cutoff)))
     return scored.select(

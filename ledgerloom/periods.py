@@ -1,33 +1,16 @@
-"""Dates that the ready-made queries use unless they are given others."""
+"""Where the calendars of the ready-made queries begin. They end today unless told otherwise."""
 
-from datetime import date
+from datetime import date, timedelta
+
+from ledgerloom.functions.dates import today
 
 CALENDAR_START = date(2018, 6, 30)
 """First day of the network, on which every calendar begins."""
 
-PERIOD_END = date(2018, 10, 31)
-"""Last day of the standard reporting period."""
-
 FIRST_FULL_MONTH = date(2018, 7, 1)
 """Start of the reports that need whole months."""
 
-SNAPSHOT_DAY = date(2018, 10, 25)
-"""Stands for today in the standard balance reports, so that they can be reproduced."""
-
-MODEL_CUTOFF = date(2018, 10, 1)
-"""Models learn from the days before this one and score the days from it on."""
-
-LOAD_DAY = date(2018, 7, 6)
-"""Day for which the daily load runs."""
-
-AWAITED_DAY = date(2018, 7, 7)
-"""Latest day whose landed files are expected."""
-
-PUBLISHING_DAYS = (date(2018, 7, 31), date(2018, 8, 31), date(2018, 9, 30), date(2018, 10, 31))
-"""Days whose tables are offered to readers, in turn."""
 
-# Where the rehearsals of recovery stop a job, and what they give it a second time.
-INTERRUPTED_DAY = date(2018, 7, 3)
-RETRIED_EXPORT_DAY = date(2018, 8, 15)
-RETRIED_FOLDER = date(2018, 7, 2)
-RETRIED_MONTH = date(2018, 8, 1)
+def recent_cutoff() -> date:
+    """Models learn from the days before this one, and score the last 30 days."""
+    return today() - timedelta(days=30)

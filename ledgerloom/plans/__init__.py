@@ -1,20 +1,17 @@
-"""The jobs that move data: export, load, seed, publish and the upkeep of tables.
+"""The jobs that move data: export, load, seed, publish, repair and the upkeep of tables.
 
 Each job takes its inputs, its landing area and its warehouse as arguments. The functions listed
-here run a job from a data folder in a fresh place, often with the stop or retry that it has to
-survive, and return what was stored.
+here run a job from a data folder in a fresh place and return what was stored.
 """
 
 from ledgerloom.plans.export import (
     block_range_by_date,
     daily_export,
-    export_backfill_resume,
     export_balance_updates,
     export_blocks,
     export_operations,
-    landing_roundtrip,
 )
-from ledgerloom.plans.incremental import balances_upsert, incremental_day_load
+from ledgerloom.plans.incremental import warehouse_routine
 from ledgerloom.plans.load import (
     daily_load,
     export_load_verify,
@@ -23,25 +20,21 @@ from ledgerloom.plans.load import (
 )
 from ledgerloom.plans.publish import checked_publish
 from ledgerloom.plans.seed import seed_migrations
-from ledgerloom.plans.upkeep import deduplicate_tables, operations_view, query_to_table
+from ledgerloom.plans.upkeep import deduplicate_tables, operations_view
 
 __all__ = [
-    "balances_upsert",
     "block_range_by_date",
     "checked_publish",
     "daily_export",
     "daily_load",
     "deduplicate_tables",
-    "export_backfill_resume",
     "export_balance_updates",
     "export_blocks",
     "export_load_verify",
     "export_operations",
-    "incremental_day_load",
-    "landing_roundtrip",
     "load_with_quarantine",
     "operations_view",
-    "query_to_table",
     "seed_migrations",
     "strict_load_balance_updates",
+    "warehouse_routine",
 ]

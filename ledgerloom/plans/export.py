@@ -7,28 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.concurrency import for_each, together
 from ledgerloom.functions.dates import day_range, days_between, is_among, utc_date, with_block_date
-from ledgerloom.periods import INTERRUPTED_DAY, RETRIED_EXPORT_DAY
-from ledgerloom.schemas import (
-    COMMON_COLUMNS,
-    LANDED_SCHEMAS,
-    LANDED_TABLES,
-    OPERATION_KINDS,
-    RANGE_TABLE,
-    operation_table,
-)
-from ledgerloom.scratch import Scratch, scratch_folder
-from ledgerloom.sinks.landing import land_nothing, land_rows, land_text
+from ledgerloom.schemas import COMMON_COLUMNS, LANDED_SCHEMAS, LANDED_TABLES, RANGE_TABLE
+from ledgerloom.scratch import scratch_folder
+from ledgerloom.sinks.landing import LOSSLESS_JSON, land_lines
 from ledgerloom.sources.landing import LandingArea
-from ledgerloom.sources.lines import decode_lines
 from ledgerloom.sources.node import (
     flat_balance_updates,
     flat_blocks,
+    flat_lines,
     flat_operations,
     read_node_blocks,
+    without_copies,
 )
-from ledgerloom.sources.tables import of_days, read_table, read_transactions
+from ledgerloom.sources.tables import of_days, read_table
 
 EXPORTED_TABLES = (*LANDED_TABLES, RANGE_TABLE)
 
@@ -59,29 +51,29 @@ def backfill(
 
     Each pass completes its days before the next begins, so a stop loses the work of one at most.
     """
-    incomplete = [
-        day
-        for day in days
-        if not all(landing.has_landed(table, day) for table in reversed(EXPORTED_TABLES))
-    ]
+    landed = landing.landed()
+    incomplete = [day for day in days if any(day not in landed[table] for table in EXPORTED_TABLES)]
     for first in range(0, len(incomplete), days_per_pass):
         export_days(node_blocks, incomplete[first : first + days_per_pass], landing)
     return incomplete
 
 
 def export_days(node_blocks: DataFrame, days: Collection[date], landing: LandingArea) -> None:
-    """Land all tables for all ``days`` at once, and each day's range of levels last."""
+    """Land all tables for all ``days`` in one pass, and each day's range of levels last."""
     if not days:
         return
     _log.info("exporting %d days from %s to %s", len(days), min(days), max(days))
-    blocks = _on_any_of(node_blocks, days)
-    together(
-        landing.spark,
-        lambda: _land_operations(blocks, days, landing),
-        lambda: land_rows(landing, "balance_updates", flat_balance_updates(blocks), days),
-        lambda: land_rows(landing, "blocks", flat_blocks(blocks), days),
+    land_lines(landing, exported_lines(node_blocks, days), LANDED_TABLES, days)
+    ranges = block_ranges(_on_any_of(node_blocks, days)).select(
+        F.lit(RANGE_TABLE).alias("table_name"), "block_date", F.col("block_range").alias("line")
     )
-    land_text(landing, RANGE_TABLE, block_ranges(blocks).select("block_date", "block_range"), days)
+    land_lines(landing, ranges, [RANGE_TABLE], days)
+
+
+def exported_lines(node_blocks: DataFrame, days: Collection[date]) -> DataFrame:
+    """Each ``line`` that an export of some days lands, with ``table_name`` and ``block_date``."""
+    lines = flat_lines(without_copies(_on_any_of(node_blocks, days)), LOSSLESS_JSON)
+    return with_block_date(lines).drop("timestamp")
 
 
 def _on_any_of(rows: DataFrame, days: Collection[date]) -> DataFrame:
@@ -89,41 +81,22 @@ def _on_any_of(rows: DataFrame, days: Collection[date]) -> DataFrame:
     return in_range.where(is_among("block_date", days))
 
 
-def _land_operations(blocks: DataFrame, days: Collection[date], landing: LandingArea) -> None:
-    """Flatten the operations once, split by kind, so that each table's job reads only its own."""
-    declared = flat_operations(blocks).where(F.col("operation_kind").isin(*OPERATION_KINDS))
-    with Scratch(landing.spark, "operations") as scratch:
-        operations, present = scratch.keep_measured(
-            declared, F.collect_set("operation_kind"), "operation_kind"
-        )
-
-        def land(kind: str) -> None:
-            table = operation_table(kind)
-            if kind in present:
-                rows = operations.where(F.col("operation_kind") == kind)
-                land_rows(landing, table, rows.select(LANDED_SCHEMAS[table].names), days)
-            else:
-                land_nothing(landing, table, days)
-
-        for_each(landing.spark, OPERATION_KINDS, land)
-
-
 def export_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A node's blocks as flat rows with their control totals."""
-    return flat_blocks(read_node_blocks(spark, data_dir))
+    return flat_blocks(read_node_blocks(spark, data_dir)).distinct()
 
 
 def export_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per operation of a node's blocks, internal ones included, with its place."""
     own = ["source", "destination", "delegate", "amount", "fee", "status", "consumed_gas"]
-    node_blocks = read_node_blocks(spark, data_dir, *_ENVELOPE, *own)
+    node_blocks = without_copies(read_node_blocks(spark, data_dir, *_ENVELOPE, *own))
     return flat_operations(node_blocks).select(*COMMON_COLUMNS, "operation_kind", *own)
 
 
 def export_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance updates from all four places in a node's blocks, as one flat table."""
     members = [*_ENVELOPE, "balance_updates", *LANDED_SCHEMAS["balance_updates"].names]
-    return flat_balance_updates(read_node_blocks(spark, data_dir, *members))
+    return flat_balance_updates(without_copies(read_node_blocks(spark, data_dir, *members)))
 
 
 def block_range_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,47 +117,3 @@ def daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("level").alias("min_level"),
         F.max("level").alias("max_level"),
     )
-
-
-def export_backfill_resume(
-    spark: SparkSession, data_dir: str, interrupted: date = INTERRUPTED_DAY
-) -> DataFrame:
-    """Rehearse a backfill that stops in the middle of a day and is started again.
-
-    The first run gets as far as the blocks of ``interrupted``. The second learns from the files
-    alone what is left. Returns the run that completed each day and the lines that it then holds.
-    """
-    node_blocks = read_table(spark, data_dir, "node_blocks")
-    landing = LandingArea(spark, scratch_folder(spark, "backfill"))
-    days = day_range(node_blocks)
-    backfill(node_blocks, [day for day in days if day < interrupted], landing)
-    if interrupted in days:
-        blocks = flat_blocks(of_days(node_blocks, interrupted, interrupted))
-        land_rows(landing, "blocks", blocks, [interrupted])
-    resumed = backfill(node_blocks, days, landing)
-
-    lines_of = "count(line) FILTER (WHERE table_name LIKE '{}')"
-    return (
-        landing.all_lines(LANDED_TABLES)
-        .groupBy("block_date")
-        .agg(
-            (is_among("block_date", resumed).cast("bigint") + 1).alias("completed_in_run"),
-            F.expr(lines_of.format("blocks")).alias("block_count"),
-            F.expr(lines_of.format("%operations")).alias("operation_count"),
-            F.expr(lines_of.format("balance_updates")).alias("balance_update_count"),
-        )
-    )
-
-
-def landing_roundtrip(
-    spark: SparkSession, data_dir: str, retried: date = RETRIED_EXPORT_DAY
-) -> DataFrame:
-    """Land the transactions as dated files, land one day again, and read all of them back."""
-    table = "transaction_operations"
-    transactions = read_transactions(spark, data_dir)
-    landing = LandingArea(spark, scratch_folder(spark, "landing"))
-    land_rows(landing, table, transactions)
-    land_rows(landing, table, of_days(transactions, retried, retried), [retried])
-    schema = LANDED_SCHEMAS[table]
-    restored = decode_lines(landing.lines(table), schema, "block_date")
-    return restored.select(*schema.names, "block_date")

@@ -1,124 +1,145 @@
-"""Jobs that take in what is new without redoing what is done, and are safe to retry."""
+"""Loads that take in what is new without redoing what is done, and are safe to retry."""
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from ledgerloom.balances.book import BOOK_TABLES, book_entries, read_book
-from ledgerloom.errors import LedgerError
-from ledgerloom.functions.amounts import total
-from ledgerloom.functions.dates import is_among, utc_month, with_block_date
-from ledgerloom.operators.sizing import use_all_cores
-from ledgerloom.periods import INTERRUPTED_DAY, RETRIED_FOLDER, RETRIED_MONTH
-from ledgerloom.scratch import scratch_folder
-from ledgerloom.sinks.merged_table import MergedTable
-from ledgerloom.sinks.warehouse import Warehouse
-from ledgerloom.sources.landing import read_landed_lines
-from ledgerloom.sources.lines import good_rows
-from ledgerloom.sources.tables import of_days, read_table
-
-_UNDATED = "undated"
+from pyspark.sql.types import StructType
+
+from ledgerloom.functions.dates import is_among, today, with_block_date
+from ledgerloom.operators.frames import stacked
+from ledgerloom.plans.load import (
+    added_columns,
+    as_note,
+    loaded_folders,
+    open_landing,
+    quarantine_of,
+    with_folder_date,
+)
+from ledgerloom.plans.outcomes import LoadReport, check_outcomes, load_on_arrival
+from ledgerloom.plans.upkeep import without_repeats
+from ledgerloom.schemas import LANDED_TABLES, OPERATION_KINDS, operation_table
+from ledgerloom.scratch import Scratch
+from ledgerloom.sinks.warehouse import BY_DAY, Warehouse, arranged_by_day
+from ledgerloom.sources.landing import LandingArea
+from ledgerloom.sources.lines import SortedLines, sort_lines
+from ledgerloom.stored_table import StoredTable
 
 
 def load_folders(
-    lines: DataFrame, table: str, folders: Collection[date], warehouse: Warehouse
+    lines: DataFrame,
+    table: str,
+    folders: Collection[date],
+    warehouse: Warehouse,
+    distinct: bool = False,
 ) -> None:
     """Load the good lines of some landed folders, in place of what came from these before.
 
-    The table is partitioned by the day of ``timestamp`` and, within it, by ``folder_date``. A late
-    row thus joins its day as a file of its own, and no row of another folder is read or rewritten.
+    A row joins the day of its timestamp, and only days that gain or lose a row are rewritten. Bad
+    lines go to the table's quarantine. With ``distinct``, a row that a day already has is dropped.
+    """
+    stored = warehouse.stored(table)
+    own = with_folder_date(lines.where(is_among("block_date", folders)))
+    with Scratch(warehouse.spark, "lines") as scratch:
+        found = sort_lines(own, table, scratch, "folder_date", added=added_columns(stored, table))
+        _quarantine(warehouse.stored(quarantine_of(table)), found, folders)
+        days = set(found.days)
+        if stored.exists and (loaded_folders(stored) & set(folders) or not stored.notes):
+            earlier = _current(stored).where(is_among("folder_date", folders))
+            days |= set(earlier.agg(F.collect_set("block_date")).first()[0])
+        notes = {"folders": as_note({*loaded_folders(stored), *folders}), "distinct": distinct}
+        merge_into_days(stored, found.good, folders, days, notes)
+
+
+def merge_into_days(
+    stored: StoredTable,
+    rows: DataFrame,
+    folders: Collection[date],
+    days: Collection[date],
+    notes: dict,
+) -> None:
+    """Rewrite ``days`` with ``rows`` in place of what they held from ``folders``."""
+    if stored.exists and not days:
+        stored.redeclare(stored.schema, **notes)
+        return
+    if stored.exists:
+        others = _current(stored).where(is_among("block_date", days))
+        others = others.where(F.col("folder_date").isNull() | ~is_among("folder_date", folders))
+        rows = stacked(others, with_block_date(rows)).select(stored.schema.names)
+    rows = arranged_by_day(without_repeats(rows) if notes["distinct"] else rows)
+    if stored.exists:
+        stored.update(rows, _partitions(days), **notes)
+    else:
+        stored.replace(rows, BY_DAY, **notes)
+
+
+def _current(stored: StoredTable) -> DataFrame:
+    """A table's rows, with a null ``folder_date`` if it did not come from landed folders."""
+    if "folder_date" not in stored.schema.names:
+        *columns, day = stored.schema
+        stored.redeclare(StructType(columns).add("folder_date", "date").add(day))
+    return stored.read()
+
+
+def _partitions(days: Collection[date]) -> list[str]:
+    return [f"block_date={day}" for day in days]
+
+
+def _quarantine(stored: StoredTable, found: SortedLines, folders: Collection[date]) -> None:
+    """Replace the folders' bad lines. The quarantine is created with the first of them."""
+    if not stored.exists:
+        if found.bad_count:
+            stored.replace(found.bad, BY_DAY)
+    elif found.bad_count or stored.partitions() & set(_partitions(folders)):
+        stored.update(found.bad, _partitions(folders))
+
+
+def load_new(
+    landing: LandingArea, warehouse: Warehouse, ds: date, patience: timedelta = timedelta(0)
+) -> LoadReport:
+    """The daily routine: add the folders up to ``ds`` that the tables lack, and verify the result.
+
+    The first run loads the whole history. Each table starts as soon as its own file for ``ds`` has
+    landed. Repeated rows are stored once, bad lines are quarantined, and a repeated run changes
+    nothing.
     """
-    own = use_all_cores(lines.where(is_among("block_date", folders)))
-    rows = good_rows(own.withColumnRenamed("block_date", "folder_date"), table, "folder_date")
-    names = {folder.isoformat() for folder in folders}
-    warehouse.replace_partitions(
-        table,
-        with_block_date(rows),
-        ["block_date", "folder_date"],
-        lambda partition: partition.get("folder_date") in names,
-    )
-
-
-def incremental_day_load(
-    spark: SparkSession,
-    data_dir: str,
-    second_run_from: date = INTERRUPTED_DAY,
-    retried: date = RETRIED_FOLDER,
-) -> DataFrame:
-    """Load the balance updates in two runs and one retry; summarise each day of the final table."""
-    table, warehouse = "balance_updates", Warehouse.temporary(spark)
-    lines = read_landed_lines(spark, data_dir).where(F.col("table_name") == table)
-    folders = [row.block_date for row in lines.select("block_date").distinct().collect()]
-    early = [folder for folder in folders if folder < second_run_from]
-    late = [folder for folder in folders if folder >= second_run_from]
-    for run in (early, late, [retried]):
-        load_folders(lines, table, run, warehouse)
-    return (
-        warehouse.table(table)
-        .groupBy(F.col("block_date").alias("date"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("change").alias("net_change"),
-            F.expr("count_if(folder_date > block_date) AS late_row_count"),
-        )
-    )
-
-
-def open_balances(spark: SparkSession, folder: str) -> MergedTable:
-    """The stored table of current balances, with each address's entries counted and last dated."""
-    schema = "address string, balance bigint, entry_count bigint, last_timestamp timestamp"
-    return MergedTable(spark, folder, schema, _combine_balances)
-
-
-def _combine_balances(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("address").agg(
-        total("balance").alias("balance"),
-        F.sum("entry_count").alias("entry_count"),
-        F.max("last_timestamp").alias("last_timestamp"),
-    )
-
 
-def merge_entries(balances: MergedTable, batch: str, entries: DataFrame) -> bool:
-    """Merge a named batch of book entries; return False if it was merged before."""
-    changes = entries.selectExpr(
-        "address", "value AS balance", "1L AS entry_count", "timestamp AS last_timestamp"
+    def rows_of(table: str) -> int:
+        stored = warehouse.stored(table)
+        return stored.read().count() if stored.exists else 0
+
+    def load(table: str) -> int:
+        due = {day for day in landing.landed_days(table) if day <= ds}
+        if new := due - loaded_folders(warehouse.stored(table)):
+            load_folders(landing.lines(table, new), table, new, warehouse, distinct=True)
+        return rows_of(table)
+
+    tables = load_on_arrival(landing, ds, patience, load)
+    counted = {
+        table: outcome if tables.are_done(table) else replace(outcome, row_count=rows_of(table))
+        for table, outcome in tables.tasks.items()
+    }
+    kinds = [kind for kind in OPERATION_KINDS if warehouse.stored(operation_table(kind)).exists]
+    operations = warehouse.replace_operations_view(kinds) if kinds else None
+    checks = check_outcomes(
+        warehouse.table("blocks") if tables.are_done("blocks") else None,
+        operations if tables.are_done(*map(operation_table, OPERATION_KINDS)) else None,
+        ds,
     )
-    return balances.merge(batch, changes)
-
-
-def merge_undated(balances: MergedTable, data_dir: str) -> bool:
-    """Merge the entries without a timestamp, which belong to no day, as a batch of their own."""
-    undated = read_book(balances.spark, data_dir).where("timestamp IS NULL")
-    return merge_entries(balances, _UNDATED, undated)
-
-
-def merge_days(balances: MergedTable, data_dir: str, first: date, last: date) -> bool:
-    """Merge the entries of some whole days as one batch.
-
-    Days that were merged before are skipped if they come as the same batch, and refused as part
-    of another, since they would count twice.
-    """
-    batch = f"{first}_{last}"
-    for merged in balances.batches - {batch, _UNDATED}:
-        since, until = map(date.fromisoformat, merged.split("_"))
-        if since <= last and first <= until:
-            raise LedgerError(f"the days from {since} to {until} are already merged")
-    tables = [read_table(balances.spark, data_dir, name) for name in BOOK_TABLES]
-    return merge_entries(balances, batch, book_entries(*(of_days(t, first, last) for t in tables)))
-
-
-def balances_upsert(spark: SparkSession, data_dir: str, retried: date = RETRIED_MONTH) -> DataFrame:
-    """Build the current balances month by month, with a restart that repeats one of the months."""
-    book = read_book(spark, data_dir)
-    folder = scratch_folder(spark, "balances")
-    balances = open_balances(spark, folder)
-    merge_undated(balances, data_dir)
-    months = book.select(utc_month().alias("first")).dropna().distinct()
-    for first, last in sorted(months.select("first", F.last_day("first")).collect()):
-        merge_days(balances, data_dir, first, last)
-        if first == retried:
-            balances = open_balances(spark, folder)
-            merge_days(balances, data_dir, first, last)
-    return balances.read()
+    report = LoadReport(counted | checks)
+    report.log_problems()
+    return report
+
+
+def warehouse_routine(spark: SparkSession, data_dir: str, days: Sequence[date] = ()) -> DataFrame:
+    """Run the daily routine in a fresh warehouse for each of ``days``, by default for today."""
+    landing = open_landing(spark, data_dir, *LANDED_TABLES)
+    warehouse = Warehouse.temporary(spark)
+    runs = [
+        load_new(landing, warehouse, ds).to_frame(spark).withColumn("ds", F.lit(ds))
+        for ds in days or [today()]
+    ]
+    actual = F.coalesce("actual", "row_count").alias("actual")
+    return stacked(*runs).select("ds", "task", "state", "expected", actual)

@@ -1,86 +1,87 @@
-"""The load: from landed JSON lines to typed tables that are partitioned by day."""
+"""Full loads: from landed JSON lines to typed tables that are partitioned by day.
+
+Every loader, also the incremental and the streaming one, writes the same layout: the declared
+columns, ``folder_date`` (the folder that a row came from) and partitions by ``block_date`` (the day
+of its timestamp). Each notes with the table which folders it holds, so any can follow another.
+"""
 
 import logging
-import time
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import date, timedelta
-from enum import StrEnum
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerloom.audits.checks import CHECKS, check_day, failures
+from ledgerloom.audits.checks import check_day
 from ledgerloom.concurrency import for_each, together
-from ledgerloom.functions.dates import day_range, with_block_date
-from ledgerloom.operators.frames import literal_rows
+from ledgerloom.functions.dates import day_range, today, with_block_date
 from ledgerloom.operators.sizing import use_all_cores
-from ledgerloom.periods import LOAD_DAY
 from ledgerloom.plans.export import export_days
-from ledgerloom.schemas import LANDED_SCHEMAS, LANDED_TABLES, OPERATION_KINDS
-from ledgerloom.scratch import scratch_folder
+from ledgerloom.plans.outcomes import LoadReport, Outcome, State, check_outcomes, load_on_arrival
+from ledgerloom.schemas import LANDED_SCHEMAS, LANDED_TABLES, OPERATION_KINDS, is_declared
+from ledgerloom.scratch import Scratch, scratch_folder
 from ledgerloom.sinks.landing import unpack
-from ledgerloom.sinks.warehouse import OPERATIONS_VIEW, Warehouse
+from ledgerloom.sinks.warehouse import BY_DAY, OPERATIONS_VIEW, Warehouse
 from ledgerloom.sources.landing import LandingArea, read_landed_lines
-from ledgerloom.sources.lines import BadLineError, check_lines, decode_lines, is_good, strict_rows
+from ledgerloom.sources.lines import BadLineError, decode_lines, sort_lines, strict_rows
 from ledgerloom.sources.tables import read_table
-
-POLL_SECONDS = 60
+from ledgerloom.stored_table import StoredTable
 
 _log = logging.getLogger(__name__)
 
 
-class State(StrEnum):
-    """How a task of the daily load ended."""
+def loaded_folders(table: StoredTable) -> set[date]:
+    """The landed folders whose lines a table holds."""
+    return set(map(date.fromisoformat, table.notes.get("folders", [])))
 
-    DONE = "done"
-    WAITING = "waiting"
-    FAILED = "failed"
-    SKIPPED = "skipped"
 
+def as_note(folders: Iterable[date]) -> list[str]:
+    """Folders in the form in which they are noted with a table."""
+    return sorted({folder.isoformat() for folder in folders})
 
-@dataclass(frozen=True)
-class Outcome:
-    """A task's state, with its rows if it is a finished table or view, or what went wrong."""
 
-    state: State
-    row_count: int | None = None
-    problem: str | None = None
+def added_columns(table: StoredTable, name: str) -> StructType:
+    """The columns that were declared for a stored table beyond the library's own declaration."""
+    known = LANDED_SCHEMAS[name].names
+    fields = table.schema if table.version else []
+    return StructType([field for field in fields if is_declared(field) and field.name not in known])
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """The outcome of each table, of the operations view and of each check."""
+def quarantine_of(table: str) -> str:
+    """Name of the table that takes a table's bad lines, partitioned by their folder."""
+    return f"{table}_quarantine"
 
-    tasks: dict[str, Outcome]
 
-    @property
-    def succeeded(self) -> bool:
-        """Whether all tasks are done."""
-        return all(outcome.state is State.DONE for outcome in self.tasks.values())
+def with_folder_date(lines: DataFrame) -> DataFrame:
+    """Keep a line's folder under a name that the day of its timestamp will not replace."""
+    return lines.withColumn("folder_date", F.col("block_date"))
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per task."""
-        rows = [(task, outcome.state, outcome.row_count) for task, outcome in self.tasks.items()]
-        return literal_rows(spark, rows, "task string, state string, row_count bigint")
 
+def load_strictly(landing: LandingArea, table: str, warehouse: Warehouse) -> int:
+    """Replace a table by all its landed lines, reading them once, and return its rows.
 
-def load_strictly(lines: DataFrame, table: str, warehouse: Warehouse) -> None:
-    """Replace a table by its landed lines, or raise ``BadLineError`` and leave it as it was."""
-    warehouse.replace_by_day(table, strict_rows(lines, table))
+    A bad line ends the write with a ``BadLineError`` and leaves the table as it was.
+    """
+    folders = landing.landed_days(table)
+    lines = with_folder_date(landing.lines(table, folders))
+    added = added_columns(warehouse.stored(table), table)
+    with strict_rows(lines, table, "folder_date", added=added) as rows:
+        warehouse.replace_by_day(table, rows, folders=as_note(folders))
+    return warehouse.stored(table).read().count()
 
 
 def load_leniently(lines: DataFrame, table: str, warehouse: Warehouse) -> None:
-    """Replace a table by its good lines, and ``{table}_quarantine`` by the bad ones, unchanged."""
-    schema = LANDED_SCHEMAS[table]
-    checked = check_lines(use_all_cores(lines), {table: schema})
-    good = decode_lines(checked.where(is_good()), schema, "line_id")
-    together(
-        warehouse.spark,
-        lambda: warehouse.replace_by_day(table, good),
-        lambda: warehouse.replace(f"{table}_quarantine", checked.where(~is_good())),
-    )
+    """Replace a table by its good lines, and its quarantine by the bad ones, unchanged."""
+    own = with_folder_date(use_all_cores(lines.where(F.col("table_name") == table)))
+    added = added_columns(warehouse.stored(table), table)
+    with Scratch(warehouse.spark, "lines") as scratch:
+        found = sort_lines(own, table, scratch, "line_id", "folder_date", added=added)
+        together(
+            warehouse.spark,
+            lambda: warehouse.replace_by_day(table, found.good, folders=as_note(found.folders)),
+            lambda: warehouse.stored(quarantine_of(table)).replace(found.bad, BY_DAY),
+        )
 
 
 def load_day(
@@ -91,75 +92,40 @@ def load_day(
     A table that is still missing after ``patience``, or that cannot be loaded, keeps its content
     and holds up only the view and the checks that depend on it.
     """
-    waiting = await_files(landing, ds, patience)
-
-    def reload(table: str) -> Outcome:
-        if table in waiting:
-            return Outcome(State.WAITING, problem=f"{table} has no file for {ds}")
-        try:
-            load_strictly(landing.lines(table), table, warehouse)
-        except (BadLineError, PySparkException, Py4JJavaError) as error:
-            return Outcome(State.FAILED, problem=str(error))
-        return Outcome(State.DONE, warehouse.table(table).count())
-
-    tables = LoadReport(for_each(landing.spark, LANDED_TABLES, reload))
-    report = LoadReport(tables.tasks | _view_and_checks(tables, warehouse, ds))
-    for task, outcome in report.tasks.items():
-        if outcome.problem:
-            _log.warning("%s %s: %s", task, outcome.state, outcome.problem)
-    return report
-
-
-def await_files(landing: LandingArea, ds: date, patience: timedelta) -> list[str]:
-    """Wait until every table has a file for ``ds``; return those that have none in time."""
-    deadline = time.monotonic() + patience.total_seconds()
-    missing = list(LANDED_TABLES)
-    while missing := [table for table in missing if not landing.has_landed(table, ds)]:
-        remaining = deadline - time.monotonic()
-        if remaining <= 0:
-            break
-        time.sleep(min(POLL_SECONDS, remaining))
-    return missing
-
-
-def _view_and_checks(tables: LoadReport, warehouse: Warehouse, ds: date) -> dict[str, Outcome]:
-    tasks = dict.fromkeys([OPERATIONS_VIEW, *CHECKS], Outcome(State.SKIPPED))
-    if tables.tasks["blocks"].state is not State.DONE:
-        return tasks
-    blocks = warehouse.table("blocks")
+    tables = load_on_arrival(landing, ds, patience, lambda t: load_strictly(landing, t, warehouse))
+    blocks = warehouse.table("blocks") if tables.are_done("blocks") else None
+    operations, view = None, Outcome(State.SKIPPED)
     if tables.succeeded:
-        operations, due = warehouse.replace_operations_view(OPERATION_KINDS), list(CHECKS)
-        tasks[OPERATIONS_VIEW] = Outcome(State.DONE, operations.count())
-    else:
-        operations, due = blocks.limit(0), ["blocks_count", "blocks_have_latest"]
-    failed = failures(check_day(blocks, operations, ds))
-    for name in due:
-        state = State.FAILED if name in failed else State.DONE
-        tasks[name] = Outcome(state, problem=failed.get(name))
-    return tasks
+        operations = warehouse.replace_operations_view(OPERATION_KINDS)
+        view = Outcome(State.DONE, operations.count())
+    checks = check_outcomes(blocks, operations, ds)
+    report = LoadReport(tables.tasks | {OPERATIONS_VIEW: view} | checks)
+    report.log_problems()
+    return report
 
 
 def rebuild(node_blocks: DataFrame, landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Export all days, load all tables from the files, and return the checks of the last day."""
     days = day_range(node_blocks)
     export_days(node_blocks, days, landing)
-    for_each(
-        landing.spark,
-        LANDED_TABLES,
-        lambda table: load_strictly(landing.lines(table), table, warehouse),
-    )
+    for_each(landing.spark, LANDED_TABLES, lambda table: load_strictly(landing, table, warehouse))
     operations = warehouse.replace_operations_view(OPERATION_KINDS)
     return check_day(warehouse.table("blocks"), operations, max(days, default=None))
 
 
-def _unpack_tables(spark: SparkSession, data_dir: str, *tables: str) -> LandingArea:
-    return unpack(read_landed_lines(spark, data_dir).where(F.col("table_name").isin(*tables)))
+def open_landing(spark: SparkSession, data_dir: str, *tables: str) -> LandingArea:
+    """A folder that is a landing area, or else the files that its ``landed_lines`` describe."""
+    landing = LandingArea(spark, data_dir)
+    if landing.storage.has_files(landing.export_folder):
+        return landing
+    return unpack(read_landed_lines(spark, data_dir, *tables))
 
 
-def daily_load(spark: SparkSession, data_dir: str, ds: date = LOAD_DAY) -> DataFrame:
-    """Run the daily load on the landed lines, into a fresh namespace; return each task's state."""
-    landing = _unpack_tables(spark, data_dir, *LANDED_TABLES)
-    return load_day(landing, Warehouse.temporary(spark), ds).to_frame(spark)
+def daily_load(spark: SparkSession, data_dir: str, ds: date | None = None) -> DataFrame:
+    """Run the load of a day, by default today, into a fresh namespace; return each task's state."""
+    landing = open_landing(spark, data_dir, *LANDED_TABLES)
+    report = load_day(landing, Warehouse.temporary(spark), ds or today())
+    return report.to_frame(spark).select("task", "state", "row_count")
 
 
 def export_load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +138,13 @@ def export_load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_load_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the balance updates, all or nothing: a bad line is logged and no rows are returned."""
     table, warehouse = "balance_updates", Warehouse.temporary(spark)
-    lines = _unpack_tables(spark, data_dir, table).lines(table)
+    landing = open_landing(spark, data_dir, table)
     try:
-        load_strictly(lines, table, warehouse)
+        load_strictly(landing, table, warehouse)
     except BadLineError as error:
         _log.error("nothing was loaded: %s", error)
-        return with_block_date(decode_lines(lines.limit(0), LANDED_SCHEMAS[table]))
-    return warehouse.table(table)
+        return with_block_date(decode_lines(landing.lines(table, []), LANDED_SCHEMAS[table]))
+    return warehouse.table(table).drop("folder_date")
 
 
 def load_with_quarantine(
@@ -186,5 +152,5 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Load a table's good lines, set the bad ones aside, and return the loaded rows."""
     warehouse = Warehouse.temporary(spark)
-    load_leniently(read_landed_lines(spark, data_dir), table, warehouse)
-    return warehouse.table(table).drop("block_date")
+    load_leniently(read_landed_lines(spark, data_dir, table), table, warehouse)
+    return warehouse.table(table).drop("block_date", "folder_date")

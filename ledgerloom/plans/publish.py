@@ -1,6 +1,5 @@
 """Write, check, publish: readers only ever see a version of the tables that passed all checks."""
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,50 +8,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.checks import check_day, failures
 from ledgerloom.concurrency import for_each
+from ledgerloom.errors import LedgerError
+from ledgerloom.functions.dates import today
 from ledgerloom.operators.frames import literal_rows
-from ledgerloom.periods import PUBLISHING_DAYS
 from ledgerloom.schemas import OPERATION_KINDS, operation_table
-from ledgerloom.sinks.warehouse import OPERATIONS_VIEW, Warehouse
-from ledgerloom.sources.tables import read_with_operation_tables, up_to_day
+from ledgerloom.sinks.warehouse import (
+    BY_DAY,
+    OPERATIONS_VIEW,
+    Warehouse,
+    arranged_by_day,
+    operations_query,
+)
+from ledgerloom.sources.tables import (
+    read_table,
+    read_with_operation_tables,
+    union_operations,
+    up_to_day,
+)
 
 LIVE_VIEWS = ("blocks", OPERATIONS_VIEW)
 
 
 @dataclass(frozen=True)
 class Release:
-    """A written version, and the message of each check that it failed."""
+    """The data folder of a written version, and the message of each check that it failed."""
 
-    version: Warehouse
+    folder: str
     failures: dict[str, str]
 
 
-def publish(tables: Mapping[str, DataFrame], ds: date, live: Warehouse) -> Release:
+def publish(tables: Mapping[str, DataFrame], ds: date, live: Warehouse, keep: int = 2) -> Release:
     """Write blocks and operations up to ``ds`` as a version; if it passes, point the views at it.
 
-    A version is a namespace of its own and stays either way, so that a failed one can be audited
-    and an earlier one restored. Its rows are copied without a shuffle and keep their order in time.
+    One record switches all views together, for the catalog and for reports on the folder alike.
+    The last ``keep`` published versions stay. One more folder takes the version being written, so
+    one that failed can be audited until the next run overwrites it.
     """
-    name = f"{ds:%Y%m%d}_{uuid.uuid4().hex[:8]}"
-    version = Warehouse(live.spark, f"{live.namespace}_{name}", f"{live.location}/versions/{name}")
-    for_each(live.spark, tables, lambda table: version.replace(table, up_to_day(tables[table], ds)))
+    if keep < 1 or any(live.stored(table).exists for table in tables):
+        raise LedgerError("publishing needs a folder without loaded tables, and a version to keep")
+    kept = live.state.get("published", [])[-keep:]
+    place = min(set(range(keep + 1)) - {version["place"] for version in kept})
+    folder = f"{live.location}/_versions/{place}"
 
+    def write(table: str) -> DataFrame:
+        rows = arranged_by_day(up_to_day(tables[table], ds))
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{folder}/{table}", "overwrite", list(BY_DAY))
+        return rows
+
+    written = for_each(live.spark, tables, write)
     kinds = [kind for kind in OPERATION_KINDS if operation_table(kind) in tables]
-    operations = version.operations_query(kinds)
-    failed = failures(check_day(version.table("blocks"), live.spark.sql(operations), ds))
-    if not failed:
-        live.replace_view("blocks", f"SELECT * FROM {version.name('blocks')}")
-        live.replace_view(OPERATIONS_VIEW, operations)
-    return Release(version, failed)
-
-
-def checked_publish(
-    spark: SparkSession, data_dir: str, days: Sequence[date] = PUBLISHING_DAYS
-) -> DataFrame:
-    """Try to publish each of ``days`` in turn; return what failed and what readers saw after it."""
+    operations = {kind: read_table(live.spark, folder, operation_table(kind)) for kind in kinds}
+    blocks = read_table(live.spark, folder, "blocks")
+    if not (failed := failures(check_day(blocks, union_operations(operations), ds))):
+        live.switch(
+            views={OPERATIONS_VIEW: operations_query(kinds)},
+            links={table: (f"{folder}/{table}", rows.schema) for table, rows in written.items()},
+            published=[*kept, {"place": place, "ds": ds.isoformat()}][-keep:],
+        )
+    return Release(folder, failed)
+
+
+def checked_publish(spark: SparkSession, data_dir: str, days: Sequence[date] = ()) -> DataFrame:
+    """Try to publish each of ``days``, or today; return what failed and what readers then saw."""
     tables = read_with_operation_tables(spark, data_dir, "blocks")
     live = Warehouse.temporary(spark)
     log, live_ds = [], None
-    for ds in days:
+    for ds in days or [today()]:
         failed = sorted(publish(tables, ds, live).failures)
         live_ds = live_ds if failed else ds
         seen = for_each(spark, LIVE_VIEWS, lambda view: _visible_rows(live, view))

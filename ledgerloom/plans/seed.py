@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import LedgerError
-from ledgerloom.scratch import scratch_folder
+from ledgerloom.scratch import Scratch, scratch_folder
 from ledgerloom.sinks.landing import LOSSLESS_JSON
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.lines import strict_rows
-from ledgerloom.sources.migrations import bad_pages, flat_migrations
+from ledgerloom.sources.migrations import flat_migrations, parse_pages
 from ledgerloom.sources.tables import read_table
 
 TABLE = "migrations"
@@ -20,17 +20,22 @@ class BadPageError(LedgerError):
 
 def write_seed(pages: DataFrame, seed_folder: str) -> None:
     """Flatten pages into gzip JSON lines; a bad page stops the job before anything is written."""
-    if bad := bad_pages(pages).select("page_id").first():
-        raise BadPageError(f"page {bad.page_id} is not an array of well-formed migration records")
-    writer = flat_migrations(pages).write.options(**LOSSLESS_JSON)
-    writer.json(f"{seed_folder}/{TABLE}", mode="overwrite", compression="gzip")
+    with Scratch(pages.sparkSession, "pages") as scratch:
+        parsed, first_bad = scratch.keep_measured(
+            parse_pages(pages), F.expr("min(if(records IS NULL, page_id, NULL))")
+        )
+        if first_bad is not None:
+            raise BadPageError(f"page {first_bad} is not an array of well-formed migration records")
+        writer = flat_migrations(parsed).write.options(**LOSSLESS_JSON)
+        writer.json(f"{seed_folder}/{TABLE}", mode="overwrite", compression="gzip")
 
 
 def load_seed(seed_folder: str, warehouse: Warehouse) -> None:
     """Replace the table by the seed files; a bad line stops the job before the table changes."""
     files = warehouse.spark.read.text(f"{seed_folder}/{TABLE}", lineSep="\n")
     lines = files.select(F.lit(TABLE).alias("table_name"), F.col("value").alias("line"))
-    warehouse.replace(TABLE, strict_rows(lines, TABLE))
+    with strict_rows(lines, TABLE) as rows:
+        warehouse.replace(TABLE, rows)
 
 
 def seed(pages: DataFrame, seed_folder: str, warehouse: Warehouse) -> None:

@@ -1,17 +1,21 @@
-"""Upkeep of a warehouse: the operations view, saved query results and the removal of repeats."""
+"""Upkeep of a warehouse: the operations view, full replaces and the removal of repeats."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.balances.book import read_book
 from ledgerloom.concurrency import for_each
-from ledgerloom.functions.dates import utc_date
-from ledgerloom.schemas import TABLE_SCHEMAS, operation_table
-from ledgerloom.scratch import materialize
-from ledgerloom.sinks.warehouse import TableNotEmptyError, Warehouse
+from ledgerloom.functions.dates import utc_date, with_block_date
+from ledgerloom.functions.sql_text import constant
+from ledgerloom.operators.frames import literal_rows
+from ledgerloom.sinks.warehouse import (
+    BY_DAY,
+    OPERATIONS_VIEW,
+    Warehouse,
+    operations_query,
+    sorted_for_storage,
+)
 from ledgerloom.sources.tables import (
     read_with_operation_tables,
     stored_kinds,
@@ -19,14 +23,21 @@ from ledgerloom.sources.tables import (
     union_tagged,
 )
 
-_log = logging.getLogger(__name__)
+ORIGIN_COLUMNS = ("folder_date", "line_id")
+"""What the loaders add to a row to say where it came from. It makes no row different."""
+
+_ROWS_PER_TASK = 1_000_000
 
 
 def reload_updates(balance_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the day-partitioned balance updates in full, and summarise each partition left."""
     warehouse.replace_by_day("balance_updates", balance_updates)
-    days = warehouse.table("balance_updates").groupBy("block_date")
-    return days.agg(
+    return updates_by_day(warehouse.table("balance_updates"))
+
+
+def updates_by_day(balance_updates: DataFrame) -> DataFrame:
+    """The rows, the range of levels and the net change of each partition."""
+    return balance_updates.groupBy("block_date").agg(
         F.count("*").alias("row_count"),
         F.min("level").alias("min_level"),
         F.max("level").alias("max_level"),
@@ -34,21 +45,48 @@ def reload_updates(balance_updates: DataFrame, warehouse: Warehouse) -> DataFram
     )
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """One of each set of rows that are equal but for their origin, with the earliest origin."""
+    origin = [name for name in ORIGIN_COLUMNS if name in rows.columns]
+    if not origin:
+        return rows.distinct()
+    equal = rows.groupBy(rows.drop(*origin).columns)
+    return equal.agg(*(F.min(name).alias(name) for name in origin)).select(rows.columns)
+
+
+def distinct_by_day(rows: DataFrame, day_sizes: Mapping[str, int]) -> DataFrame:
+    """``without_repeats``, ready to be written by day, after a single shuffle.
+
+    Rows are dealt out by their day and, in a large day, by a hash of their values. That brings
+    repeats together and leaves each task with few days.
+    """
+    tasks = {day: -(-size // _ROWS_PER_TASK) for day, size in day_sizes.items()}
+    large = constant({day: count for day, count in tasks.items() if count > 1}, "map<string, int>")
+    own_tasks = F.expr(f"coalesce(try_element_at({large}, string(block_date)), 1)")
+    share = F.pmod(F.xxhash64(*rows.drop(*ORIGIN_COLUMNS).columns), own_tasks)
+    dealt = with_block_date(rows).withColumn("_share", share).repartition(*BY_DAY, "_share")
+    return sorted_for_storage(without_repeats(dealt).drop("_share"))
+
+
 def deduplicate(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Write each table without rows that are equal in all columns; return the counts per day.
+    """Write each table without repeated rows; return the counts per day.
 
-    The tables may be the warehouse's own, which is why they are counted before it changes.
+    The tables may be the warehouse's own, and then keep their record of the loaded folders.
     """
     rows = union_tagged(tables, "table_name", "timestamp")
-    days = rows.groupBy("table_name", utc_date().alias("block_date"))
-    before = materialize(days.agg(F.count("*").alias("rows_before")), "row-counts")
+    sizes = rows.groupBy("table_name", utc_date()).count().collect()
 
     def rewrite(name: str) -> DataFrame:
-        warehouse.replace_by_day(name, tables[name].distinct())
-        return warehouse.table(name)
+        own = {str(day): size for table, day, size in sizes if table == name}
+        stored = warehouse.stored(name)
+        notes = stored.notes if "folder_date" in tables[name].columns else {}
+        stored.replace(distinct_by_day(tables[name], own), BY_DAY, **notes | {"distinct": True})
+        return stored.read()
 
     written = union_tagged(for_each(warehouse.spark, tables, rewrite), "table_name", "block_date")
     after = written.groupBy("table_name", "block_date").agg(F.count("*").alias("rows_after"))
+    columns = "table_name string, block_date date, rows_before bigint"
+    before = literal_rows(warehouse.spark, sizes, columns)
     counts = before.join(after, ["table_name", "block_date"], "left").fillna(0)
     return counts.withColumn("rows_removed", F.expr("rows_before - rows_after"))
 
@@ -63,23 +101,10 @@ def operations_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """All operations with their common columns and their kind, read through a view."""
     warehouse = Warehouse.temporary(spark)
     kinds = stored_kinds(spark, data_dir)
-    for table in map(operation_table, kinds):
-        warehouse.attach(table, TABLE_SCHEMAS[table], table_path(spark, data_dir, table))
-    return warehouse.replace_operations_view(kinds)
-
-
-def query_to_table(spark: SparkSession, data_dir: str, table: str = "balances") -> DataFrame:
-    """Save every address's balance as a new table, see a second attempt refused, and return it."""
-    balances = (
-        read_book(spark, data_dir)
-        .groupBy("address")
-        .agg(F.sum("value").alias("balance"), F.count("*").alias("entry_count"))
+    tables = read_with_operation_tables(spark, data_dir)
+    by_day = all("block_date" in rows.columns for rows in tables.values())
+    warehouse.switch(
+        views={OPERATIONS_VIEW: operations_query(kinds, by_day)},
+        links={name: (table_path(spark, data_dir, name), tables[name].schema) for name in tables},
     )
-    warehouse = Warehouse.temporary(spark)
-    for attempt in (1, 2):
-        _log.info("attempt %d: %s exists: %s", attempt, table, warehouse.exists(table))
-        try:
-            warehouse.save_new(table, balances)
-        except TableNotEmptyError as refusal:
-            _log.info("attempt %d refused: %s", attempt, refusal)
-    return warehouse.table(table)
+    return warehouse.table(OPERATIONS_VIEW).drop("block_date")

@@ -70,6 +70,11 @@ def _parse_type(declaration: Declaration) -> DataType:
     return parse_schema(declaration["fields"])
 
 
+def is_declared(field: StructField) -> bool:
+    """Whether a column comes from a declaration, as opposed to being added by a loader."""
+    return "mode" in field.metadata
+
+
 def is_required(field: StructField) -> bool:
     """Whether a row without a value for this field must be refused."""
     return field.metadata.get("mode") == "REQUIRED"

@@ -11,6 +11,7 @@ from ledgerloom.storage import Storage
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _roots: dict[str, str] = {}
+_local_folders: list[tempfile.TemporaryDirectory] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,7 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    # The folder is removed when the interpreter ends.
+    folder = tempfile.TemporaryDirectory(prefix="ledgerloom-", ignore_cleanup_errors=True)
+    _local_folders.append(folder)
+    context.setCheckpointDir(folder.name)
     return context.getCheckpointDir()
 
 

@@ -19,13 +19,16 @@ class Setting(NamedTuple):
 
 
 HOT_KEY_ROWS = Setting("spark.ledgerloom.hotKeyRows", 250_000)
-"""A join key with about this many rows is spread over many tasks."""
+"""A join key with fewer rows than this is never spread over several tasks."""
 
 SPAN_WIDTH = Setting("spark.ledgerloom.spanWidth", 16_384)
 """Number of consecutive levels or counters of one key that one window may hold."""
 
-REWRITE_BYTES = Setting("spark.ledgerloom.rewriteBytes", 256 << 20)
-"""A merged table up to this size is rewritten with every batch; a larger one less often."""
+MERGE_BUCKETS = Setting("spark.ledgerloom.mergeBuckets", 8)
+"""Partitions of a new merged table. A batch rewrites those that its keys fall in."""
+
+BATCH_BYTES = Setting("spark.ledgerloom.batchBytes", 64 << 30)
+"""A stream takes in at most about this much of each input per batch, also when it catches up."""
 
 
 @contextmanager

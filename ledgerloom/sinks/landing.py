@@ -1,14 +1,17 @@
 """Write to the landing area. Landing a day replaces that day's folder and touches no other."""
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import with_block_date
+from ledgerloom.concurrency import for_each
+from ledgerloom.functions.dates import utc_date
+from ledgerloom.schemas import LANDED_SCHEMAS
 from ledgerloom.scratch import NO_SUCCESS_FILE, scratch_folder
-from ledgerloom.sources.landing import LandingArea
+from ledgerloom.sources.landing import LandingArea, table_and_day
 
 # Left to itself Spark cuts timestamps to milliseconds and writes them in the session's zone.
 LOSSLESS_JSON = {
@@ -18,42 +21,73 @@ LOSSLESS_JSON = {
 }
 
 
-def land_rows(landing: LandingArea, table: str, rows: DataFrame, days: Iterable[date] = ()) -> None:
-    """Land rows as JSON lines by UTC day. Any of ``days`` without a row gets an empty file."""
-    _land(landing, table, with_block_date(rows), days, "json", LOSSLESS_JSON)
+def json_line(*columns: Column | str) -> Column:
+    """Columns as one landed line."""
+    return F.to_json(F.struct(*columns), LOSSLESS_JSON)
 
 
-def land_text(landing: LandingArea, table: str, lines: DataFrame, days: Iterable[date]) -> None:
-    """Like ``land_rows``, for rows that consist of a ``block_date`` and a line of text."""
-    _land(landing, table, lines, days, "text", {})
+def land_rows(landing: LandingArea, table: str, rows: DataFrame, days: Iterable[date] = ()) -> None:
+    """Land a declared table's rows by UTC day. Any of ``days`` without a row gets an empty file."""
+    lines = rows.select(
+        F.lit(table).alias("table_name"),
+        utc_date().alias("block_date"),
+        json_line(*LANDED_SCHEMAS[table].names).alias("line"),
+    )
+    land_lines(landing, lines, [table], set(days))
 
 
-def _land(
-    landing: LandingArea,
-    table: str,
-    rows: DataFrame,
-    days: Iterable[date],
-    file_format: str,
-    options: Mapping[str, str],
+def land_lines(
+    landing: LandingArea, lines: DataFrame, tables: Sequence[str], days: Collection[date]
 ) -> None:
-    """Spark writes the days aside and moves each folder in whole, so none is seen half written."""
-    observation = Observation()
-    balanced = rows.hint("rebalance", "block_date")
-    writer = balanced.observe(observation, F.collect_set("block_date").alias("days")).write
-    writer.options(partitionOverwriteMode="dynamic", **NO_SUCCESS_FILE, **options)
+    """Land each ``line`` under its ``table_name`` and ``block_date``, for all tables in one write.
+
+    Any of ``tables`` without a line on one of ``days`` gets an empty file. The folders are written
+    aside and moved in whole, so none is seen half written.
+    """
+    spark, storage, layout = landing.spark, landing.storage, ["table_name", "block_date"]
+    staged = storage.fresh_folder(landing.root, "staged")
+    try:
+        writer = lines.select(*layout, "line").hint("rebalance", *layout).write
+        writer.options(**NO_SUCCESS_FILE).partitionBy(layout).text(staged)
+        files: dict[tuple[str, date], list[str]] = {(t, day): [] for t in tables for day in days}
+        for file in storage.data_files(staged):
+            files.setdefault(table_and_day(file), []).append(f"{staged}/{file}")
+        is_done = for_each(spark, files, lambda place: _deliver(landing, *place, files[place]))
+        again = defaultdict(list)
+        for table, day in files.keys() - filter(is_done.get, files):
+            again[table] += files[table, day]
+        for_each(spark, again, lambda table: _overwrite(landing, table, staged, again[table]))
+    finally:
+        storage.discard(staged)
+
+
+def _deliver(landing: LandingArea, table: str, day: date, files: Sequence[str]) -> bool:
+    """Move a day's staged files in, or leave an empty one; False if earlier ones are in the way."""
+    storage, folder = landing.storage, landing.folder(table, day)
+    if files and storage.exists(folder):
+        return False
+    if files:
+        for file in files if table in LANDED_SCHEMAS else []:
+            storage.move(file, f"{file.removesuffix('.txt')}.json")
+        storage.move(files[0].rpartition("/")[0], folder)
+    elif not storage.has_files(folder):
+        storage.create(f"{folder}/{table}.json")
+    elif storage.size(folder) > 0:
+        no_lines = landing.spark.sql("SELECT '' AS line LIMIT 0")
+        no_lines.write.options(**NO_SUCCESS_FILE).mode("overwrite").text(folder)
+    return True
+
+
+def _overwrite(landing: LandingArea, table: str, staged: str, files: list[str]) -> None:
+    """Have Spark replace days of one table that had landed before."""
+    reader = landing.spark.read.options(basePath=staged, **LOSSLESS_JSON)
+    if table in LANDED_SCHEMAS:
+        file_format, rows = "json", reader.schema(LANDED_SCHEMAS[table]).json(files, mode="FAILFAST")
+    else:
+        file_format, rows = "text", reader.text(files)
+    writer = rows.drop("table_name").write.options(**LOSSLESS_JSON, **NO_SUCCESS_FILE)
+    writer.option("partitionOverwriteMode", "dynamic")
     writer.save(landing.folder(table), file_format, "overwrite", partitionBy="block_date")
-    land_nothing(landing, table, set(days) - set(observation.get["days"]))
-
-
-def land_nothing(landing: LandingArea, table: str, days: Iterable[date]) -> None:
-    """Leave an empty file for each day, in place of any lines that landed for it before."""
-    for day in days:
-        folder = landing.folder(table, day)
-        if not landing.has_landed(table, day):
-            landing.storage.create(f"{folder}/{table}.json")
-        elif landing.storage.size(folder) > 0:
-            no_lines = landing.spark.sql("SELECT '' AS line LIMIT 0")
-            no_lines.write.options(**NO_SUCCESS_FILE).mode("overwrite").text(folder)
 
 
 def unpack(landed_lines: DataFrame) -> LandingArea:

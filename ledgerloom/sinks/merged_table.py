@@ -1,30 +1,24 @@
-"""A Parquet table into which batches are merged exactly once."""
+"""A Parquet table with one current row per key, into which batches are merged exactly once."""
 
-import json
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import stacked
-from ledgerloom.scratch import NO_SUCCESS_FILE
-from ledgerloom.settings import REWRITE_BYTES
-from ledgerloom.storage import Storage
-
-_MAX_PARTS = 32
-_PENDING_SHARE = 0.25
+from ledgerloom.scratch import Scratch
+from ledgerloom.settings import MERGE_BUCKETS
+from ledgerloom.stored_table import StoredTable
 
 
 class MergedTable:
-    """Rows that ``combine`` reduces to one per key, however they were split into batches.
-
-    A merge writes a new folder and then a commit record that names its batch and the table's
-    current folders. A crash before the record leaves the table as it was, and a batch that has a
-    record is skipped. There must be only one writer at a time.
+    """Rows that ``combine`` reduces to the current ones, however they were split into batches.
 
-    A small table is rewritten with every batch. A large one keeps the batches' combined changes
-    beside it, for readers to fold in, until they amount to a quarter of its size or get too many.
-    That way one rewrite pays for many batches.
+    The table is partitioned by a hash bucket of ``key``, and a merge rewrites only the buckets that
+    its batch touches. Their number is fixed by the first merge. Columns named in ``divided_by``
+    partition the table above the buckets. The batch is recorded in the commit that stores its
+    rows, so one that was merged before is skipped.
     """
 
     def __init__(
@@ -32,63 +26,68 @@ class MergedTable:
         spark: SparkSession,
         folder: str,
         schema: str,
+        key: str,
         combine: Callable[[DataFrame], DataFrame],
+        divided_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
-        self._folder = folder
-        self._schema = schema
-        self._combine = combine
-        self._storage = Storage(spark, folder)
-        records = self._storage.names(f"{folder}/commits")
-        self._batches = {name.removesuffix(".json").partition("_")[2] for name in records}
-        latest = self._storage.read_text(f"{folder}/commits/{records[-1]}") if records else "{}"
-        self._part_bytes: dict[str, int] = json.loads(latest)
-        self._superseded: list[str] = []
+        self.stored = StoredTable(spark, folder)
+        self._schema, self._key, self._combine = schema, key, combine
+        self._partition_by = [*divided_by, "bucket"]
+        self._buckets = self.stored.notes.get("buckets", MERGE_BUCKETS.of(spark))
 
     @property
     def batches(self) -> frozenset[str]:
-        """The names of the batches that are merged."""
-        return frozenset(self._batches)
+        """The names of the named batches that are merged."""
+        return frozenset(self.stored.notes.get("batches", []))
 
     def read(self) -> DataFrame:
         """The table as of the last commit that this object made or found."""
-        return self._combine(self._stored()) if len(self._part_bytes) > 1 else self._stored()
-
-    def merge(self, batch: str, changes: DataFrame) -> bool:
-        """Merge rows with some or all of the table's columns; False if it has the batch already."""
-        if batch in self._batches:
+        nothing = self._nothing()
+        return self.stored.read().select(nothing.columns) if self._exists else nothing
+
+    def merge(self, batch: str | int, changes: DataFrame) -> bool:
+        """Merge rows with some or all of the table's columns; False if it has the batch already.
+
+        A batch has a name or, in a stream, a rising number, of which only the last is kept.
+        """
+        self.stored.finish()
+        if isinstance(batch, int):
+            is_new, notes = batch > self.stored.notes.get("last_batch", -1), {"last_batch": batch}
+        else:
+            is_new, notes = batch not in self.batches, {"batches": sorted({batch, *self.batches})}
+        if not is_new:
             return False
-        rewrite = self._is_rewrite_due()
-        path = self._storage.fresh_folder(self._folder, "part")
-        rows = stacked(self._stored() if rewrite else self._stored().limit(0), changes)
-        self._combine(rows).write.options(**NO_SUCCESS_FILE).parquet(path)
-        written = {path.rpartition("/")[2]: self._storage.size(path)}
-        before = self._paths()
-        self._commit(batch, written if rewrite else self._part_bytes | written)
-        if rewrite:
-            # Superseded folders outlive one more rewrite, for readers that are still at work.
-            for old in self._superseded:
-                self._storage.discard(old)
-            self._superseded = before
+        combined = self._combine(stacked(self._nothing(), changes))
+        if self._exists:
+            self._merge_into_buckets(combined, notes)
+        else:
+            rows = self._arranged(combined)
+            self.stored.replace(rows, self._partition_by, buckets=self._buckets, **notes)
         return True
 
-    def _is_rewrite_due(self) -> bool:
-        base, *pending = self._part_bytes.values() or [0]
-        return (
-            base <= REWRITE_BYTES.of(self.spark)
-            or sum(pending) >= base * _PENDING_SHARE
-            or len(self._part_bytes) >= _MAX_PARTS
-        )
-
-    def _commit(self, batch: str, part_bytes: dict[str, int]) -> None:
-        draft = f"{self._folder}/commits/_{uuid.uuid4().hex}"
-        self._storage.create(draft, json.dumps(part_bytes))
-        self._storage.move(draft, f"{self._folder}/commits/{len(self._batches):010d}_{batch}.json")
-        self._batches.add(batch)
-        self._part_bytes = part_bytes
-
-    def _paths(self) -> list[str]:
-        return [f"{self._folder}/{name}" for name in self._part_bytes]
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*self._paths())
+    @property
+    def _exists(self) -> bool:
+        return self.stored.version > 0
+
+    def _nothing(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet()
+
+    def _merge_into_buckets(self, changes: DataFrame, notes: dict[str, Any]) -> None:
+        with Scratch(self.spark, "changes") as scratch:
+            changes, touched = scratch.keep_measured(changes, F.collect_set(F.expr(self._bucket)))
+            current = self.stored.read().where(F.col("bucket").isin(touched)).drop("bucket")
+            cleared = []
+            if len(self._partition_by) > 1:
+                # A key can leave its division, whose part of the bucket may then have no row left.
+                endings = tuple(f"/bucket={bucket}" for bucket in touched)
+                cleared = [path for path in self.stored.partitions() if path.endswith(endings)]
+            merged = self._combine(stacked(current, changes))
+            self.stored.update(self._arranged(merged), cleared, **notes)
+
+    @property
+    def _bucket(self) -> str:
+        return f"int(pmod(xxhash64({self._key}), {self._buckets}))"
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.expr(self._bucket)).hint("rebalance", "bucket")

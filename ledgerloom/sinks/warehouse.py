@@ -1,35 +1,66 @@
-"""A namespace of Parquet tables and views in Spark's catalog."""
+"""A folder of tables and views, which also appear as a namespace in Spark's catalog.
 
+All that defines them lies in the folder, so they outlive the session without a metastore.
+"""
+
+import logging
+import re
 import uuid
-from collections.abc import Callable, Sequence
-from typing import Self
+from collections.abc import Mapping, Sequence
+from typing import Any, Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerloom.concurrency import for_each
 from ledgerloom.errors import LedgerError
 from ledgerloom.functions.dates import with_block_date
 from ledgerloom.functions.sql_text import quote_name, quote_text
+from ledgerloom.journal import Journal
 from ledgerloom.schemas import COMMON_COLUMNS, operation_table
 from ledgerloom.scratch import scratch_folder
 from ledgerloom.storage import Storage
+from ledgerloom.stored_table import StoredTable
 
 OPERATIONS_VIEW = "operations"
+BY_DAY = ("block_date",)
 
-Partition = dict[str, str]
+_log = logging.getLogger(__name__)
 
 
 class TableNotEmptyError(LedgerError):
     """A destination that must not be overwritten holds rows."""
 
 
+def arranged_by_day(rows: DataFrame) -> DataFrame:
+    """Add ``block_date`` and gather each day: a small one in one task, a large one in many."""
+    return sorted_for_storage(with_block_date(rows).hint("rebalance", *BY_DAY))
+
+
+def sorted_for_storage(rows: DataFrame) -> DataFrame:
+    """With a block's rows side by side, files are about half as large as in random order."""
+    return rows.sortWithinPartitions([c for c in (*BY_DAY, "level") if c in rows.columns])
+
+
+def operations_query(kinds: Sequence[str], by_day: bool = True) -> str:
+    """SQL for the common columns of the operation tables, tagged by kind.
+
+    With ``by_day`` it carries ``block_date``, so that a filter on it prunes every table.
+    """
+    columns = ", ".join(map(quote_name, COMMON_COLUMNS))
+    return " UNION ALL ".join(
+        f"SELECT {columns}, {quote_text(kind)} AS operation_kind{', block_date' * by_day}"
+        f" FROM {quote_name(operation_table(kind))}"
+        for kind in kinds
+    )
+
+
 class Warehouse:
-    """Tables in one namespace, each in a folder of its name under ``location``.
+    """Tables, each a ``StoredTable`` in a folder of its name under ``location``, and views.
 
-    The namespace is created if it is missing. A table whose files are there but which the catalog
-    does not know, as in a new session without a metastore, is registered when it is first used.
+    The warehouse's own journal holds the views and the links to tables that lie elsewhere. The
+    namespace is created if it is missing, and its entries are renewed from the folder when used.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str) -> None:
@@ -37,148 +68,170 @@ class Warehouse:
         self.namespace = namespace
         self._storage = Storage(spark, location)
         self.location = self._storage.absolute(location)
+        self._registered: dict[str, Any] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)}"
             f" LOCATION {quote_text(self.location)}"
         )
         known = unquote(spark.catalog.getDatabase(quote_name(namespace)).locationUri)
-        if self._storage.absolute(known) != self.location:
+        if not self.lies_at(known):
             raise LedgerError(f"namespace {namespace} lies at {known}, not at {self.location}")
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Self:
+        """The warehouse in a folder, under a namespace that nothing has used yet."""
+        return cls(spark, f"ledger_{uuid.uuid4().hex}", location)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
-        """A fresh namespace on shared storage, whose files last until the application ends."""
-        return cls(spark, f"ledger_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
-
-    def name(self, table: str) -> str:
-        """The full name of a table or view, for use in SQL."""
-        return f"{quote_name(self.namespace)}.{quote_name(table)}"
-
-    def exists(self, table: str) -> bool:
-        """Whether the namespace has such a table or view."""
-        catalog, name = self.spark.catalog, self.name(table)
-        if catalog.tableExists(name):
-            return True
-        entries = self._storage.names(self._folder(table))
-        if entries:
-            catalog.createTable(name, self._folder(table), "parquet")
-        if any("=" in entry for entry in entries):
-            catalog.recoverPartitions(name)
-        return bool(entries)
-
-    def table(self, table: str) -> DataFrame:
-        """The rows of a table or view."""
-        if not self.exists(table):
-            raise LedgerError(f"there is no table {self.name(table)}")
-        return self.spark.table(self.name(table))
-
-    def partitions(self, table: str) -> list[Partition]:
-        """The values of a table's partitions by column, as the catalog lists them."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return [dict(part.split("=", 1) for part in row.partition.split("/")) for row in listed]
-
-    def attach(self, table: str, schema: StructType, path: str) -> None:
-        """Register Parquet files that lie elsewhere as a table, for reading."""
-        self.spark.catalog.createTable(
-            self.name(table), path, "parquet", schema, recursiveFileLookup="true"
-        )
+        """A fresh warehouse on shared storage, whose files last until the application ends."""
+        return cls.at(spark, scratch_folder(spark, "warehouse"))
+
+    @property
+    def state(self) -> dict[str, Any]:
+        """The ``views`` and ``links`` in force, and any notes that were switched with them."""
+        return {"views": {}, "links": {}} | Journal(self._storage, self.location).state
+
+    def lies_at(self, folder: str) -> bool:
+        """Whether a path names this warehouse's folder."""
+        return self._storage.absolute(folder) == self.location
+
+    def name(self, relation: str) -> str:
+        """The full name of a table or view in the catalog."""
+        return f"{quote_name(self.namespace)}.{quote_name(relation)}"
+
+    def exists(self, relation: str) -> bool:
+        """Whether there is such a table or view."""
+        state = self.state
+        return relation in state["views"] | state["links"] or self._stored(relation).exists
+
+    def table(self, relation: str) -> DataFrame:
+        """The rows of a table or view, as last completed."""
+        if not self._register(relation, self.state):
+            raise LedgerError(f"there is no table {self.name(relation)}")
+        return self.spark.table(self.name(relation))
+
+    def sql(self, query: str, **parameters: Any) -> DataFrame:
+        """Run a query that names tables and views plainly. ``:name`` stands for a parameter."""
+        return self.spark.sql(self._resolved(query, self.state), args=parameters)
+
+    def stored(self, table: str) -> StoredTable:
+        """A table opened for writing, with any change that broke off completed."""
+        stored = self._stored(table)
+        stored.finish()
+        return stored
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace an unpartitioned table in full. If the write fails, it has to be run again."""
-        rows.write.saveAsTable(self.name(table), "parquet", "overwrite", path=self._folder(table))
+        """Replace an unpartitioned table in full; a failed write leaves it as it was."""
+        self.stored(table).replace(rows)
+
+    def replace_by_day(self, table: str, rows: DataFrame, **notes: Any) -> None:
+        """Like ``replace``, partitioned by the UTC day of ``timestamp``. No stale day survives."""
+        self.stored(table).replace(arranged_by_day(rows), BY_DAY, **notes)
 
     def save_new(self, table: str, rows: DataFrame) -> None:
         """Save a query's result as a table; refuse a destination that already holds rows."""
-        if self.exists(table) and not self.table(table).isEmpty():
-            raise TableNotEmptyError(f"{self.name(table)} already holds rows")
-        self.replace(table, rows)
-
-    def replace_by_day(self, table: str, rows: DataFrame) -> None:
-        """Replace a table in full, partitioned by the UTC day of ``timestamp``."""
-        self.replace_partitions(table, with_block_date(rows), ["block_date"], lambda _: True)
-
-    def replace_partitions(
+        exists = self.exists(table)
+        _log.info("%s %s", self.name(table), "exists" if exists else "does not exist yet")
+        if not exists:
+            draft = self._storage.fresh_folder(self.location, "_draft")
+            try:
+                rows.write.parquet(draft)
+                self._storage.move(draft, self._folder(table))
+            finally:
+                self._storage.discard(draft)
+        elif self._stored(table).exists and self.table(table).isEmpty():
+            self.replace(table, rows)
+        else:
+            raise TableNotEmptyError(f"{self.name(table)} is a view or already holds rows")
+
+    def switch(
         self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        in_scope: Callable[[Partition], bool],
+        views: Mapping[str, str] | None = None,
+        links: Mapping[str, tuple[str, StructType]] | None = None,
+        **notes: Any,
     ) -> None:
-        """Make ``rows`` the whole content of the partitions in scope, and touch no others.
-
-        Spark writes the new partitions aside and moves them in when all are done, so a write that
-        fails leaves the table as it was, and the rows may come from the table itself. A small
-        partition is written by one task and a large one by many.
-        """
-        rows = rows.select(*(c for c in rows.columns if c not in partition_by), *partition_by)
-        exists = self.exists(table)
-        before = self.partitions(table) if exists else []
-        reshaped = not exists or self.table(table).dtypes != rows.dtypes
-        if reshaped and not all(map(in_scope, before)):
-            raise LedgerError(f"{self.name(table)} has other columns and must be replaced in full")
-
-        written = self._write_partitions(table, rows, partition_by)
-        for partition in before:
-            if in_scope(partition) and partition not in written:
-                self._empty_partition(table, partition)
-        if reshaped:
-            self._declare(table, rows.schema, partition_by)
-        if written:
-            specs = " ".join(map(_partition_clause, written))
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {specs}")
-        self.spark.catalog.refreshTable(self.name(table))
-
-    def replace_view(self, view: str, query: str) -> None:
-        """Create a view, or replace it if it exists."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
-
-    def operations_query(self, kinds: Sequence[str]) -> str:
-        """SQL for the common columns of this namespace's operation tables, tagged by kind."""
-        columns = ", ".join(map(quote_name, COMMON_COLUMNS))
-        return " UNION ALL ".join(
-            f"SELECT {columns}, {quote_text(kind)} AS operation_kind"
-            f" FROM {self.name(operation_table(kind))}"
-            for kind in kinds
-        )
+        """Create or replace views, and links to Parquet folders with their columns, all at once."""
+        journal = Journal(self._storage, self.location)
+        linked = {
+            table: {
+                "folder": self._storage.absolute(folder),
+                "schema": schema.jsonValue(),
+                "since": journal.length,
+            }
+            for table, (folder, schema) in (links or {}).items()
+        }
+        changes = notes | {
+            "views": journal.state.get("views", {}) | dict(views or {}),
+            "links": journal.state.get("links", {}) | linked,
+        }
+        if journal.state | changes != journal.state:
+            journal.commit(**changes)
 
     def replace_operations_view(self, kinds: Sequence[str]) -> DataFrame:
         """Create or replace the view over the operation tables of ``kinds``, and return it."""
-        self.replace_view(OPERATIONS_VIEW, self.operations_query(kinds))
+        self.switch(views={OPERATIONS_VIEW: operations_query(kinds)})
         return self.table(OPERATIONS_VIEW)
 
+    def register(self) -> None:
+        """Renew all entries of the namespace, for readers that come through a metastore."""
+        state = self.state
+        for_each(self.spark, self._tables(state), lambda table: self._register(table, state))
+        for view in state["views"]:
+            self._register(view, state)
+
     def _folder(self, table: str) -> str:
+        if not re.fullmatch(r"[a-z][a-z0-9_]*", table):
+            raise LedgerError(f"{table!r} is no name of lower-case letters, digits and underscores")
         return f"{self.location}/{table}"
 
-    def _write_partitions(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str]
-    ) -> list[Partition]:
-        observation = Observation()
-        values = F.array(*(F.col(name).cast("string") for name in partition_by))
-        balanced = rows.hint("rebalance", *partition_by)
-        observed = balanced.observe(observation, F.collect_set(values).alias("written"))
-        # With a block's rows side by side, files are about half as large as in random order.
-        order = [name for name in (*partition_by, "level") if name in rows.columns]
-        writer = observed.sortWithinPartitions(order).write
-        writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder(table), "overwrite", list(partition_by))
-        return [dict(zip(partition_by, values)) for values in observation.get["written"]]
-
-    def _empty_partition(self, table: str, partition: Partition) -> None:
-        """Overwrite a partition for which the new rows hold nothing, and take it off the list."""
-        name, clause = self.name(table), _partition_clause(partition)
-        nulls = ", ".join("NULL" for c in self.spark.table(name).columns if c not in partition)
-        self.spark.sql(f"INSERT OVERWRITE {name} {clause} SELECT {nulls} LIMIT 0")
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
-
-    def _declare(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+    def _stored(self, table: str) -> StoredTable:
+        return StoredTable(self.spark, self._folder(table))
+
+    def _tables(self, state: Mapping) -> set[str]:
+        folders = self._storage.names(self.location)
+        return {*state["links"], *(name for name in folders if re.fullmatch(r"[a-z]\w*", name))}
+
+    def _resolved(self, query: str, state: Mapping, within: str | None = None) -> str:
+        """A query in which the plain names of this warehouse's relations have their meaning."""
+        words = set(re.findall(r"\w+", query.lower())) - {within}
+        tables = words & self._tables(state)
+        found = for_each(self.spark, tables, lambda table: self._register(table, state))
+        found |= {view: self._register(view, state) for view in words & state["views"].keys()}
+        names = sorted(filter(found.get, found))
+        meanings = ", ".join(f"{quote_name(n)} AS (SELECT * FROM {self.name(n)})" for n in names)
+        return f"{'WITH ' * bool(names)}{meanings} (\n{query.rstrip().rstrip(';')}\n)"
+
+    def _register(self, relation: str, state: Mapping) -> bool:
+        """Bring the catalog's entry up to date; False if there is no such relation."""
+        if query := state["views"].get(relation):
+            self._declare_view(relation, self._resolved(query, state, within=relation))
+        elif link := state["links"].get(relation):
+            if self._registered.get(relation) != link:
+                schema, files = StructType.fromJson(link["schema"]), f"{relation}_files"
+                partition_by = [column for column in BY_DAY if column in schema.names]
+                self._declare(files, schema, partition_by, link["folder"])
+                self._declare_view(relation, f"SELECT * FROM {self.name(files)}")
+                self._registered[relation] = link
+        elif (stored := self._stored(relation)).exists:
+            if self._registered.get(relation) != stored.version:
+                self._declare(relation, stored.schema, stored.partition_by, stored.live_folder)
+                self._registered[relation] = stored.version
+        else:
+            return False
+        return True
+
+    def _declare_view(self, view: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
+
+    def _declare(
+        self, table: str, schema: StructType, partition_by: Sequence[str], folder: str
+    ) -> None:
+        name, columns = self.name(table), ", ".join(map(quote_name, partition_by))
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({schema.toNullable().toDDL()}) USING parquet"
-            f" PARTITIONED BY ({', '.join(map(quote_name, partition_by))})"
-            f" LOCATION {quote_text(self._folder(table))}"
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
+            f" {f'PARTITIONED BY ({columns})' if columns else ''} LOCATION {quote_text(folder)}"
         )
-
-
-def _partition_clause(partition: Partition) -> str:
-    values = ", ".join(f"{quote_name(k)} = {quote_text(v)}" for k, v in partition.items())
-    return f"PARTITION ({values})"
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)

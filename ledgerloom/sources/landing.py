@@ -4,6 +4,8 @@ A table has landed on a day once its folder holds a file. An empty file says tha
 finished and found no rows.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
@@ -11,16 +13,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.concurrency import for_each
 from ledgerloom.operators.frames import literal_rows
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage import Storage
 
-_DAY_PREFIX = "block_date="
-_LINES = "line string, block_date date"
+_FILE = r"(\w+)/block_date=(\d{4}-\d\d-\d\d)/[^/]+$"
+_FOLDERS = "table_name string, block_date date"
+
+
+def table_and_day(file: str) -> tuple[str, date] | None:
+    """What the path of a landed file says; None for any other file."""
+    found = re.search(_FILE, file)
+    return found and (found[1], date.fromisoformat(found[2]))
 
 
 class LandingArea:
-    """The dated files below ``root``."""
+    """The dated files below ``root``. A line has ``table_name``, ``block_date`` and ``file``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -31,39 +40,78 @@ class LandingArea:
     def folder(self, table: str, day: date | None = None) -> str:
         """The folder of a table, or of one of its days."""
         folder = f"{self.export_folder}/{table}"
-        return f"{folder}/{_DAY_PREFIX}{day.isoformat()}" if day else folder
+        return f"{folder}/block_date={day.isoformat()}" if day else folder
 
     def has_landed(self, table: str, day: date) -> bool:
         """Whether a table has a file for a day, even an empty one."""
         return self.storage.has_files(self.folder(table, day))
 
     def landed_days(self, table: str) -> list[date]:
-        """The days for which a table has a file."""
-        names = [name for name in self.storage.names(self.folder(table)) if _DAY_PREFIX in name]
-        days = [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names]
-        return [day for day in days if self.has_landed(table, day)]
+        """The days for which a table has a file, in order."""
+        files = (f"{table}/{file}" for file in self.storage.data_files(self.folder(table)))
+        return sorted({day for _, day in filter(None, map(table_and_day, files))})
+
+    def landed(self) -> dict[str, set[date]]:
+        """The landed days of every table, from one listing. No file is opened."""
+        days = defaultdict(set)
+        files = self.storage.data_files(self.export_folder)
+        for table, day in filter(None, map(table_and_day, files)):
+            days[table].add(day)
+        return days
+
+    def landed_folders(self) -> DataFrame:
+        """``landed`` as a row per ``table_name`` and ``block_date``."""
+        folders = [(table, day) for table, days in self.landed().items() for day in days]
+        return literal_rows(self.spark, folders, _FOLDERS)
 
     def lines(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
-        """A table's lines with ``table_name`` and ``block_date``, from all folders or just some."""
+        """A table's lines, from all folders or just some."""
         folders = [self.folder(table)] if days is None else [self.folder(table, d) for d in days]
-        if present := [folder for folder in folders if self.storage.has_files(folder)]:
-            reader = self.spark.read.schema(_LINES).option("basePath", self.folder(table))
-            rows = reader.text(present, lineSep="\n")
-        else:
-            rows = literal_rows(self.spark, [], _LINES)
-        return rows.withColumn("table_name", F.lit(table))
+        return self._read(folders).withColumn("table_name", F.lit(table))
 
     def all_lines(self, tables: Sequence[str]) -> DataFrame:
         """The lines of several tables, and a null line per folder so that empty files show too."""
-        files = [(table, day, None) for table in tables for day in self.landed_days(table)]
-        markers = literal_rows(self.spark, files, "table_name string, block_date date, line string")
-        return reduce(DataFrame.unionByName, map(self.lines, tables), markers)
+        markers = self.landed_folders().where(F.col("table_name").isin(*tables))
+        scans = for_each(self.spark, tables, self.lines).values()
+        return reduce(DataFrame.unionByName, scans).unionByName(markers, allowMissingColumns=True)
+
+    def stream(self, **options: str) -> DataFrame:
+        """The lines of all tables as a stream, which takes in every new file once."""
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        lines = reader.text(self.export_folder, lineSep="\n")
+        file = F.col("_metadata.file_path")
+        return lines.select(
+            F.col("value").alias("line"),
+            F.regexp_extract(file, _FILE, 2).try_cast("date").alias("block_date"),
+            file.alias("file"),
+            F.regexp_extract(file, _FILE, 1).alias("table_name"),
+        )
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        is_present = for_each(self.spark, folders, self.storage.exists)
+        if not (present := list(filter(is_present.get, folders))):
+            return literal_rows(self.spark, [], "line string, block_date date, file string")
+        reader = self.spark.read.schema("line string, block_date date")
+        reader.option("basePath", present[0].partition("/block_date=")[0])
+        return reader.text(present, lineSep="\n").selectExpr("*", "_metadata.file_path AS file")
+
+
+def read_landed_lines(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
+    """Landed lines with a ``line_id``, of the named tables or of all.
+
+    They come from a landing area's files if ``folder`` is one, else from its ``landed_lines``.
+    """
+    landing = LandingArea(spark, folder)
+    if present := landing.storage.names(landing.export_folder):
+        lines = landing.all_lines(tables or present)
+        return lines.withColumn("line_id", F.monotonically_increasing_id())
+    lines = read_table(spark, folder, "landed_lines")
+    return lines.where(F.col("table_name").isin(*tables)) if tables else lines
 
 
-def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed lines with a ``line_id``: a landing area's files, else the ``landed_lines`` table."""
+def read_landed_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """One or more rows of ``table_name`` and ``block_date`` for each file, without its content."""
     landing = LandingArea(spark, folder)
-    tables = landing.storage.names(landing.export_folder)
-    if not tables:
-        return read_table(spark, folder, "landed_lines")
-    return landing.all_lines(tables).withColumn("line_id", F.monotonically_increasing_id())
+    if landing.storage.has_files(landing.export_folder):
+        return landing.landed_folders()
+    return read_table(spark, folder, "landed_lines").select("table_name", "block_date")

@@ -1,23 +1,32 @@
 """Check landed JSON lines against the declared schemas and turn the good ones into typed rows.
 
-Lines come as a DataFrame with at least ``table_name`` and ``line``. Nothing here shuffles.
+Lines come as a DataFrame with at least ``table_name`` and ``line``.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.errors import LedgerError
 from ledgerloom.functions import json_text
+from ledgerloom.functions.dates import utc_date
 from ledgerloom.functions.json_screen import plainly_good_pattern
 from ledgerloom.functions.sql_text import constant, let, quote_name, quote_text
 from ledgerloom.operators.frames import with_costly_column
 from ledgerloom.schemas import LANDED_SCHEMAS, TABLE_SCHEMAS
+from ledgerloom.scratch import Scratch
 
 Schemas = Mapping[str, StructType]
 
+_REFUSAL = "a strict load met a bad line"
+
 
 class BadLineError(LedgerError):
     """A strict load met lines that it cannot load."""
@@ -93,32 +102,85 @@ def is_good() -> Column:
     return F.col("reason").isNull()
 
 
-def decode_lines(good_lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
-    """The ``keep`` columns and the declared columns of lines that were found good."""
+def decode_lines(
+    good_lines: DataFrame, schema: StructType, *keep: str, added: Iterable[StructField] = ()
+) -> DataFrame:
+    """The ``keep`` columns and the declared columns of lines that were found good.
+
+    The lines were not checked for the ``added`` columns, which are null where no value fits.
+    """
     record = F.from_json("line", json_text.as_text_type(schema))
     typed = with_costly_column(good_lines, "_record", record).selectExpr(
-        *keep, *json_text.converted_members("_record", schema)
+        *keep,
+        *json_text.converted_members("_record", schema),
+        *(f"{json_text.fitting_member('line', f)} AS {quote_name(f.name)}" for f in added),
     )
-    return typed.to(StructType([*typed.schema.fields[: len(keep)], *schema]))
+    return typed.to(StructType([*typed.schema.fields[: len(keep)], *schema, *added]))
 
 
-def good_rows(lines: DataFrame, table: str, *keep: str) -> DataFrame:
+def good_rows(
+    lines: DataFrame, table: str, *keep: str, added: Iterable[StructField] = ()
+) -> DataFrame:
     """Typed rows from those lines of one declared table that can be loaded."""
     schema = TABLE_SCHEMAS[table]
-    return decode_lines(check_lines(lines, {table: schema}).where(is_good()), schema, *keep)
+    good = check_lines(lines, {table: schema}).where(is_good())
+    return decode_lines(good, schema, *keep, added=added)
+
+
+class SortedLines(NamedTuple):
+    """The lines of one table, sorted into typed rows and rejects."""
+
+    good: DataFrame
+    bad: DataFrame
+    """The bad lines as they came, with ``reason`` and ``field_name``."""
+    bad_count: int
+    days: list[date]
+    """The UTC days of the good rows' timestamps."""
+    folders: list[date]
+    """The ``block_date`` of the lines."""
+
+
+def sort_lines(
+    lines: DataFrame, table: str, scratch: Scratch, *keep: str, added: Iterable[StructField] = ()
+) -> SortedLines:
+    """Check and decode a table's landed lines in one pass; keep both outcomes in ``scratch``."""
+    schema = TABLE_SCHEMAS[table]
+    checked = check_lines(lines, {table: schema})
+    reject = F.struct(*checked.drop("folder_date").columns)
+    marked = checked.select(
+        *keep,
+        F.col("block_date").alias("_folder"),
+        F.when(~is_good(), reject).alias("_reject"),
+        F.when(is_good(), F.col("line")).alias("line"),
+    )
+    summary = F.struct(F.count("_reject"), F.collect_set(utc_date()), F.collect_set("_folder"))
+    rows, figures = scratch.keep_measured(
+        decode_lines(marked, schema, "_folder", "_reject", *keep, added=added), summary
+    )
+    good = rows.where("_reject IS NULL").drop("_folder", "_reject")
+    bad = rows.where("_reject IS NOT NULL").select("_reject.*").hint("rebalance", "block_date")
+    return SortedLines(good, bad, *figures)
 
 
-def strict_rows(lines: DataFrame, table: str) -> DataFrame:
-    """Typed rows from all lines of one declared table; ``BadLineError`` if any of them is bad.
+@contextmanager
+def strict_rows(
+    lines: DataFrame, table: str, *keep: str, added: Iterable[StructField] = ()
+) -> Iterator[DataFrame]:
+    """Typed rows from all lines of one declared table, to be consumed inside a ``with`` block.
 
-    The lines are checked at once, so the error comes before anything is written.
+    Lines are checked while they are decoded, so good text is read once. The first bad line aborts
+    the job; only then are the bad lines counted, for the ``BadLineError`` that the block raises.
     """
-    schemas = {table: TABLE_SCHEMAS[table]}
-    bad = check_lines(lines, schemas).where(~is_good())
-    where = [name for name in lines.columns if name not in ("table_name", "line")]
-    finding = F.struct(*where, "reason", "field_name", "line")
-    count, first = bad.agg(F.count("*"), F.min(finding)).first()
-    if count:
+    schema = TABLE_SCHEMAS[table]
+    checked = check_lines(lines, {table: schema})
+    refusing = F.when(is_good(), F.col("line")).otherwise(F.raise_error(_REFUSAL))
+    try:
+        yield decode_lines(checked.withColumn("line", refusing), schema, *keep, added=added)
+    except (PySparkException, Py4JJavaError) as error:
+        if _REFUSAL not in str(error):
+            raise
+        where = [name for name in ("block_date", "line_id", "file") if name in lines.columns]
+        finding = F.struct(*where, "reason", "field_name", F.left("line", F.lit(200)).alias("line"))
+        count, first = checked.where(~is_good()).agg(F.count("*"), F.min(finding)).first()
         details = ", ".join(f"{name} {value}" for name, value in first.asDict().items() if value)
-        raise BadLineError(f"{table} has {count} bad lines; the first has {details:.300}")
-    return decode_lines(data_lines(lines, schemas), schemas[table])
+        raise BadLineError(f"{table} has {count} bad lines; the first has {details}") from None

@@ -1,11 +1,10 @@
 """Migration downloads: pages whose ``body`` is one JSON array of nested records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerloom.functions import json_text
-from ledgerloom.functions.sql_text import quote_name
+from ledgerloom.functions.sql_text import let, quote_name
 from ledgerloom.schemas import MIGRATION_RECORD
 
 
@@ -15,24 +14,22 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS page_id", "value AS body")
 
 
-def bad_pages(pages: DataFrame) -> DataFrame:
-    """The pages that are not an array of objects, or hold a value that does not fit its type."""
-    records = json_text.parse_whole(
-        "body", f"array<{json_text.raw_object(MIGRATION_RECORD.names)}>"
-    )
-    unfit = " OR ".join(
-        json_text.is_unfit(f"record.{quote_name(field.name)}", field) for field in MIGRATION_RECORD
-    )
-    return pages.where(f"coalesce(exists({records}, record -> record IS NULL OR {unfit}), true)")
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Each ``page_id`` with its typed ``records``, from one parse of its body.
 
+    They are null if the page is not an array of objects, or holds a value that does not fit.
+    """
+    raw = json_text.parse_whole("body", f"array<{json_text.raw_object(MIGRATION_RECORD.names)}>")
+    members = {f"record.{quote_name(field.name)}": field for field in MIGRATION_RECORD}
+    unfit = " OR ".join(json_text.is_unfit(*member) for member in members.items())
+    records = f"""if(exists(raw, record -> record IS NULL OR {unfit}), NULL,
+        cast(raw AS {ArrayType(MIGRATION_RECORD).simpleString()}))"""
+    return pages.selectExpr("page_id", f"{let('raw', raw, records)} AS records")
 
-def flat_migrations(good_pages: DataFrame) -> DataFrame:
+
+def flat_migrations(parsed_pages: DataFrame) -> DataFrame:
     """A row of the ``migrations`` table for each record."""
-    records = F.from_json("body", json_text.as_text_type(ArrayType(MIGRATION_RECORD)))
-    typed = good_pages.select(F.explode(records).alias("record")).selectExpr(
-        *json_text.converted_members("record", MIGRATION_RECORD)
-    )
-    return typed.selectExpr(
+    return parsed_pages.selectExpr("inline(records)").selectExpr(
         "level",
         "timestamp",
         "block AS block_hash",

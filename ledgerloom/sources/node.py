@@ -1,22 +1,24 @@
 """Flatten the nested blocks that a node serves into the rows of the declared tables.
 
 A block holds groups of operations, an operation holds contents, and a content may hold internal
-contents. Positions count from 0; a null element keeps its position but gives no row. A block that
-was fetched more than once counts once.
+contents. Positions count from 0; a null element keeps its position but gives no row.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from ledgerloom.functions.sql_text import quote_name
+from ledgerloom.functions.sql_text import quote_name, quote_text
 from ledgerloom.schemas import (
     BLOCK_COLUMNS,
     COMMON_COLUMNS,
-    OPERATION_INDEXES,
     OPERATION_KINDS,
     TABLE_SCHEMAS,
     operation_table,
 )
+from ledgerloom.scratch import Scratch
 from ledgerloom.sources.tables import read_table, table_path
 
 _KIND_FIELDS = {
@@ -26,6 +28,12 @@ _KIND_FIELDS = {
     if field.name not in COMMON_COLUMNS
 }
 
+_UPDATE_MEMBERS = ("kind", "contract", "delegate", "change", "category")
+_UPDATE_COLUMNS = [
+    f"update.{name} AS {name}" if name in _UPDATE_MEMBERS else name
+    for name in TABLE_SCHEMAS["balance_updates"].names
+]
+
 _OPERATION_COUNT = """aggregate(
     array_compact(flatten(array_compact(flatten(array_compact(operations)).contents))),
     0L, (count, content) -> count + 1 + coalesce(array_size(array_compact(content.internal)), 0))"""
@@ -53,21 +61,74 @@ def read_node_blocks(spark: SparkSession, data_dir: str, *members: str) -> DataF
     return spark.read.schema(schema).parquet(table_path(spark, data_dir, "node_blocks"))
 
 
+def without_copies(node_blocks: DataFrame) -> DataFrame:
+    """Each block once, however often it was fetched. The blocks must come straight from files.
+
+    The surplus copies are found from hashes and positions alone and then joined away, so the nested
+    operations are neither read for this nor aggregated. Few copies make a broadcast join.
+    """
+    position = ("_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    placed = node_blocks.selectExpr("*", *position)
+    places = placed.selectExpr("block_hash", "struct(_file, _row) AS place")
+    firsts = places.groupBy("block_hash").agg(
+        F.min("place").alias("first"), F.count("*").alias("n")
+    )
+    later = places.join(firsts.where("n > 1"), "block_hash").where("place != first")
+    scratch = Scratch(node_blocks.sparkSession, "copies")
+    surplus, count = scratch.keep_measured(later.select("place.*"), F.count("*"))
+    if not count:
+        return node_blocks
+    return placed.join(surplus, surplus.columns, "anti").select(node_blocks.columns)
+
+
 def flat_blocks(node_blocks: DataFrame) -> DataFrame:
-    """The ``blocks`` table. Operations are counted first, so that they need not be shuffled."""
+    """The ``blocks`` table, with each block's control totals."""
+    return node_blocks.selectExpr(*_block_columns(node_blocks))
+
+
+def flat_operations(node_blocks: DataFrame) -> DataFrame:
+    """A row per content and internal content, with ``operation_kind`` and all kinds' columns."""
+    contents = _parts(node_blocks).where("content IS NOT NULL")
+    return contents.selectExpr(*COMMON_COLUMNS, "operation_kind", *_kind_columns(contents).values())
+
+
+def flat_balance_updates(node_blocks: DataFrame) -> DataFrame:
+    """The ``balance_updates`` table, from blocks' metadata, contents and both kinds of result."""
+    return _with_updates(_parts(node_blocks)).where("type IS NOT NULL").selectExpr(*_UPDATE_COLUMNS)
+
+
+def flat_lines(node_blocks: DataFrame, json_options: Mapping[str, str]) -> DataFrame:
+    """The rows of all declared tables from one scan: ``table_name``, ``timestamp`` and a ``line``.
+
+    Contents of a kind that is not declared give no line, though their balance updates do.
+    """
+    rows = _with_updates(_parts(node_blocks))
+    own = _kind_columns(rows)
+    records = {"blocks": "header", "balance_updates": f"struct({', '.join(_UPDATE_COLUMNS)})"}
+    for table in map(operation_table, OPERATION_KINDS):
+        columns = (own.get(name, name) for name in TABLE_SCHEMAS[table].names)
+        records[table] = f"struct({', '.join(columns)})"
+    options = ", ".join(quote_text(text) for option in json_options.items() for text in option)
+    cases = " ".join(f"WHEN '{t}' THEN to_json({r}, map({options}))" for t, r in records.items())
+    table_name = """CASE WHEN type IS NOT NULL THEN 'balance_updates'
+        WHEN content IS NULL THEN 'blocks' ELSE operation_kind || '_operations' END"""
+    named = rows.withColumn("table_name", F.expr(table_name))
+    declared = named.where(F.col("table_name").isin(*records))
+    return declared.selectExpr("table_name", "timestamp", f"CASE table_name {cases} END AS line")
+
+
+def _block_columns(node_blocks: DataFrame) -> list[str]:
     metadata = node_blocks.schema["metadata"].dataType.names
     computed = {name: f"metadata.{name}" for name in metadata} | {
         "number_of_operation_groups": "bigint(size(operations))",
         "number_of_operations": _OPERATION_COUNT,
     }
-    columns = [f"{computed.get(name, name)} AS {name}" for name in TABLE_SCHEMAS["blocks"].names]
-    return node_blocks.selectExpr(*columns).distinct()
+    return [f"{computed.get(name, name)} AS {name}" for name in TABLE_SCHEMAS["blocks"].names]
 
 
-def flat_operations(node_blocks: DataFrame) -> DataFrame:
-    """A row per content and internal content, with ``operation_kind`` and all kinds' columns."""
-    contents = _contents(node_blocks)
-    content, internal = (contents.schema[name].dataType for name in ("content", "internal"))
+def _kind_columns(parts: DataFrame) -> dict[str, str]:
+    """For each column that some kind has, its SQL expression over a content or internal content."""
+    content, internal = (parts.schema[name].dataType for name in ("content", "internal"))
 
     def own(field: StructField) -> str:
         outer, inner = _member("content", content, field), _member("internal", internal, field)
@@ -76,64 +137,64 @@ def flat_operations(node_blocks: DataFrame) -> DataFrame:
             value = f"coalesce({value}, array())"
         return f"{value} AS {quote_name(field.name)}"
 
-    return contents.selectExpr(
-        *COMMON_COLUMNS,
-        "if(internal_operation_index IS NULL, content.kind, internal.kind) AS operation_kind",
-        *map(own, _KIND_FIELDS.values()),
-    )
-
-
-def flat_balance_updates(node_blocks: DataFrame) -> DataFrame:
-    """The ``balance_updates`` table, from blocks' metadata, contents and both kinds of result."""
-    of_blocks = node_blocks.selectExpr(
-        *BLOCK_COLUMNS, "'block' AS type", "metadata.balance_updates AS updates"
-    ).dropDuplicates(["block_hash"])
-    of_contents = _contents(node_blocks).selectExpr(
-        *BLOCK_COLUMNS,
-        "operation_hash",
-        *OPERATION_INDEXES,
-        """stack(3,
-            'operation_metadata', NULL, if(internal IS NULL, content.balance_updates, NULL),
-            'operation_result', content.result.status,
-                if(internal IS NULL, content.result.balance_updates, NULL),
-            'internal_operation_result', internal.result.status, internal.result.balance_updates
-        ) AS (type, status, updates)""",
-    )
-    return (
-        of_contents.unionByName(of_blocks, allowMissingColumns=True)
-        .selectExpr("* EXCEPT (updates)", "posexplode(updates) AS (position, update)")
-        .where("update IS NOT NULL")
-        .selectExpr("*", "bigint(position) AS balance_update_index", "update.*")
-        .selectExpr(*TABLE_SCHEMAS["balance_updates"].names)
-    )
+    return {name: own(field) for name, field in _KIND_FIELDS.items()}
 
 
-def _contents(node_blocks: DataFrame) -> DataFrame:
-    """The common columns with each ``content``, once alone and once with each ``internal``."""
-    blocks = node_blocks.select(*BLOCK_COLUMNS, "operations").dropDuplicates(["block_hash"])
-    itself_and_internals = "concat(array(NULL), coalesce(content.internal, array()))"
+def _parts(node_blocks: DataFrame) -> DataFrame:
+    """A row with each block's ``header``, each ``content`` alone, and with each ``internal``."""
+    header = f"struct({', '.join(_block_columns(node_blocks))})"
+    of_block = [*BLOCK_COLUMNS, "header", "block_updates", "group_place"]
+    of_operation = [*of_block, "operation_place", "branch", "signature", "operation_hash"]
+    itself_and_internals = "concat(array(NULL), coalesce(whole.internal, array()))"
     return (
-        blocks.selectExpr(*BLOCK_COLUMNS, "posexplode(operations) AS (group_place, group)")
-        .selectExpr("* EXCEPT (group)", "posexplode(group) AS (operation_place, operation)")
-        .selectExpr("*", "posexplode(operation.contents) AS (content_place, content)")
-        .where("content IS NOT NULL")
+        node_blocks.selectExpr("*", f"{header} AS header")
+        .selectExpr("*", "posexplode(concat(array(NULL), operations)) AS (group_place, group)")
+        .selectExpr(
+            *BLOCK_COLUMNS,
+            "if(group_place = 0, header, NULL) AS header",
+            "if(group_place = 0, metadata.balance_updates, NULL) AS block_updates",
+            "group_place",
+            "group",
+        )
+        .selectExpr(*of_block, "posexplode_outer(group) AS (operation_place, operation)")
+        .selectExpr("*", "operation.branch", "operation.signature")
+        .withColumn("operation_hash", F.col("operation.hash"))
+        .selectExpr(*of_operation, "posexplode_outer(operation.contents) AS (content_place, whole)")
+        .where("group_place = 0 OR whole IS NOT NULL")
+        .withColumn("content", F.col("whole").dropFields("internal"))
         .selectExpr("*", f"posexplode({itself_and_internals}) AS (internal_place, internal)")
         .where("internal_place = 0 OR internal IS NOT NULL")
         .selectExpr(
-            *BLOCK_COLUMNS,
-            "operation.branch",
-            "operation.signature",
-            "operation.hash AS operation_hash",
-            "bigint(group_place) AS operation_group_index",
+            *of_operation,
+            "bigint(nullif(group_place, 0) - 1) AS operation_group_index",
             "bigint(operation_place) AS operation_index",
             "bigint(content_place) AS content_index",
             "bigint(nullif(internal_place, 0) - 1) AS internal_operation_index",
+            "if(internal_place = 0, content.kind, internal.kind) AS operation_kind",
             "content",
             "internal",
         )
     )
 
 
+def _with_updates(parts: DataFrame) -> DataFrame:
+    """Each part once with a null ``type``, and once more for each balance ``update`` it has."""
+    lists = f"""stack(5,
+        NULL, NULL, cast(array(NULL) AS {parts.schema["block_updates"].dataType.simpleString()}),
+        'block', NULL, block_updates,
+        'operation_metadata', NULL, if(internal IS NULL, content.balance_updates, NULL),
+        'operation_result', content.result.status,
+            if(internal IS NULL, content.result.balance_updates, NULL),
+        'internal_operation_result', internal.result.status, internal.result.balance_updates
+    ) AS (type, status, updates)"""
+    return (
+        parts.selectExpr("*", lists)
+        .selectExpr("* EXCEPT (updates)", "posexplode(updates) AS (position, update)")
+        .where("type IS NULL OR update IS NOT NULL")
+        .selectExpr("*", "bigint(position) AS balance_update_index")
+    )
+
+
 def _member(name: str, record: StructType, field: StructField) -> str:
     """SQL expression: a content's field or else its result's; null if the node serves neither."""
     if field.name in record.names:

@@ -10,29 +10,50 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.errors import LedgerError
-from ledgerloom.functions.dates import ONE_DAY, before_day
+from ledgerloom.functions.dates import ONE_DAY, before_day, with_block_date
 from ledgerloom.functions.ledger import is_transfer
+from ledgerloom.journal import Journal
 from ledgerloom.schemas import COMMON_COLUMNS, OPERATION_KINDS, TABLE_SCHEMAS, operation_table
 from ledgerloom.storage import Storage
+from ledgerloom.stored_table import StoredTable
 
 _SUFFIX = ".parquet"
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Where a table lies in a data folder."""
+    """Where the files of a table lie; in a warehouse, those of its live version."""
+    return _locate(spark, data_dir, table)[0]
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table. A declared one has its declared columns, and ``block_date`` if laid out by day."""
+    path, schema = _locate(spark, data_dir, table)
+    if table in TABLE_SCHEMAS:
+        day = [field for field in schema or [] if field.name == "block_date"]
+        schema = StructType([*TABLE_SCHEMAS[table], *day])
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
+def _locate(spark: SparkSession, data_dir: str, table: str) -> tuple[str, StructType | None]:
+    """A table's files, and its columns if a warehouse has recorded them."""
     storage = Storage(spark, data_dir)
-    for path in (f"{data_dir}/{table}{_SUFFIX}", f"{data_dir}/{table}"):
-        if storage.exists(path):
-            return path
+    if storage.exists(path := f"{data_dir}/{table}{_SUFFIX}"):
+        return path, None
+    stored = StoredTable(spark, path := f"{data_dir}/{table}")
+    if stored.version:
+        return stored.live_folder, stored.schema
+    if stored.exists or storage.exists(f"{path}/_SUCCESS"):
+        return path, None
+    if link := _links(storage, data_dir).get(table):
+        return link["folder"], StructType.fromJson(link["schema"])
     raise LedgerError(f"{data_dir} holds no table {table}")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table. Declared tables take their declared schema, so that empty ones can be read too."""
-    reader = spark.read.schema(TABLE_SCHEMAS[table]) if table in TABLE_SCHEMAS else spark.read
-    return reader.parquet(table_path(spark, data_dir, table))
+def _links(storage: Storage, data_dir: str) -> dict[str, dict]:
+    return Journal(storage, data_dir).state.get("links", {})
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +68,9 @@ def read_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_kinds(spark: SparkSession, data_dir: str) -> list[str]:
     """The operation kinds that have a table in the data folder."""
-    names = {name.removesuffix(_SUFFIX) for name in Storage(spark, data_dir).names(data_dir)}
+    storage = Storage(spark, data_dir)
+    names = {name.removesuffix(_SUFFIX) for name in storage.names(data_dir)}
+    names |= _links(storage, data_dir).keys()
     kinds = [kind for kind in OPERATION_KINDS if operation_table(kind) in names]
     if not kinds:
         raise LedgerError(f"{data_dir} holds no operation table")
@@ -75,8 +98,15 @@ def union_tagged(tables: Mapping[str, DataFrame], tag: str, *columns: str) -> Da
 
 
 def union_operations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The common columns of operation tables, given by kind, tagged with ``operation_kind``."""
-    return union_tagged(tables, "operation_kind", *COMMON_COLUMNS)
+    """The common columns of operation tables, given by kind, tagged with ``operation_kind``.
+
+    ``block_date`` comes along, so that a filter on it prunes every table that is laid out by day.
+    """
+    dated = {
+        kind: rows if "block_date" in rows.columns else with_block_date(rows)
+        for kind, rows in tables.items()
+    }
+    return union_tagged(dated, "operation_kind", *COMMON_COLUMNS, "block_date")
 
 
 def read_operations(spark: SparkSession, data_dir: str) -> DataFrame:

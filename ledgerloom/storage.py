@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ class Storage:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
@@ -36,6 +38,17 @@ class Storage:
         """Sorted names in a folder, without hidden ones; none if the folder is missing."""
         return sorted(self._visible_names(folder))
 
+    def data_files(self, folder: str) -> list[str]:
+        """The files at any depth of a folder that are not hidden, as paths relative to it.
+
+        Spark does the listing, on the executors if there are many folders. No file is opened.
+        """
+        if not self.exists(folder):
+            return []
+        files = self._spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+        base = self._fs.makeQualified(self._path(folder)).toUri().getPath()
+        return [unquote(urlsplit(file).path).removeprefix(f"{base}/") for file in files]
+
     def size(self, path: str) -> int:
         """Bytes stored at or under ``path``."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -61,9 +74,10 @@ class Storage:
         self._fs.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder; fail rather than replace an existing target."""
+        """Rename a file or folder, creating its new parent; fail rather than replace a target."""
         if self.exists(target):
             raise FileExistsError(target)
+        self.make_folder(target.rpartition("/")[0])
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

@@ -1,28 +1,5 @@
 """Streaming jobs that keep stored tables current, exactly once and however late a row comes.
 
 Each ``follow_*`` function starts a job on any streaming DataFrame and keeps its progress and its
-output in one folder. The functions listed here replay the tables of a data folder through a job,
-restarting it between batches, and return what it stored.
+output in one folder. ``live`` attaches them to a data folder or a landing area.
 """
-
-from ledgerloom.streaming.accounts import (
-    stream_balances,
-    stream_current_delegates,
-    stream_sender_sessions,
-)
-from ledgerloom.streaming.landing import stream_landing_load
-from ledgerloom.streaming.operations import (
-    stream_block_completeness,
-    stream_distinct_operations,
-    stream_hourly_volume,
-)
-
-__all__ = [
-    "stream_balances",
-    "stream_block_completeness",
-    "stream_current_delegates",
-    "stream_distinct_operations",
-    "stream_hourly_volume",
-    "stream_landing_load",
-    "stream_sender_sessions",
-]

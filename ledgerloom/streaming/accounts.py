@@ -4,7 +4,6 @@ The stored table is the only state. There is no watermark, so no row is ever too
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +20,8 @@ from ledgerloom.functions.ledger import (
     update_holder,
 )
 from ledgerloom.schemas import OPERATION_INDEXES
-from ledgerloom.scratch import scratch_folder
 from ledgerloom.sinks.merged_table import MergedTable
-from ledgerloom.sources.tables import read_table, read_transactions
-from ledgerloom.streaming.runner import replay, start_merging
+from ledgerloom.streaming.runner import start_merging
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -40,7 +37,7 @@ def balances_table(spark: SparkSession, folder: str) -> MergedTable:
         )
 
     schema = "address string, balance bigint, update_count bigint, last_level bigint"
-    return MergedTable(spark, f"{folder}/balances", schema, combine)
+    return MergedTable(spark, f"{folder}/balances", schema, "address", combine)
 
 
 def follow_balances(
@@ -57,32 +54,26 @@ def follow_balances(
     return start_merging(changes, table, folder, every)
 
 
-def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address's balance after all balance updates have streamed in."""
-    folder = scratch_folder(spark, "stream")
-    updates = read_table(spark, data_dir, "balance_updates").select(
-        "level", "status", "kind", "contract", "delegate", "change"
-    )
-    migrations = read_table(spark, data_dir, "migrations")
-    replay({"updates": updates}, partial(follow_balances, migrations=migrations, folder=folder))
-    return balances_table(spark, folder).read()
-
-
 def settings_table(spark: SparkSession, folder: str) -> MergedTable:
-    """Each address's last delegation. A withdrawal stays, so that no older row can undo it."""
+    """Each address's last delegation.
+
+    The partition ``standing=active`` is the table of current delegates. A withdrawal moves its
+    address from there to ``standing=withdrawn``, where it keeps older rows from undoing it.
+    """
 
     def combine(rows: DataFrame) -> DataFrame:
         latest = rows.groupBy("source").agg(F.max(delegate_setting()).alias("latest"))
-        return latest.select("source", "latest.*")
+        standing = "if(latest.delegate IS NULL, 'withdrawn', 'active') AS standing"
+        return latest.selectExpr("source", "latest.*", standing)
 
     indexes = ", ".join(f"{name} bigint" for name in OPERATION_INDEXES)
-    schema = f"source string, level bigint, {indexes}, delegate string"
-    return MergedTable(spark, f"{folder}/delegates", schema, combine)
+    schema = f"source string, level bigint, {indexes}, delegate string, standing string"
+    return MergedTable(spark, f"{folder}/delegates", schema, "source", combine, ["standing"])
 
 
 def current_delegates(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses that delegate now, with their delegate and the level that set it."""
-    settings = settings_table(spark, folder).read().where("delegate IS NOT NULL")
+    settings = settings_table(spark, folder).read().where("standing = 'active'")
     return settings.selectExpr("source", "delegate", "level AS set_at_level")
 
 
@@ -96,16 +87,6 @@ def follow_delegates(
     return start_merging(settings, settings_table(delegations.sparkSession, folder), folder, every)
 
 
-def stream_current_delegates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's delegate after all delegations have streamed in, out of order."""
-    folder = scratch_folder(spark, "stream")
-    delegations = read_table(spark, data_dir, "delegation_operations").select(
-        "source", "status", "level", *OPERATION_INDEXES, "delegate"
-    )
-    replay({"delegations": delegations}, partial(follow_delegates, folder=folder))
-    return current_delegates(spark, folder)
-
-
 def merge_sessions(pieces: DataFrame) -> DataFrame:
     """Join each sender's pieces of sessions that overlap or lie at most the gap apart.
 
@@ -134,7 +115,7 @@ def sessions_table(spark: SparkSession, folder: str) -> MergedTable:
         "source string, session_start timestamp, session_end timestamp,"
         " transaction_count bigint, amount_sent bigint"
     )
-    return MergedTable(spark, f"{folder}/sessions", schema, merge_sessions)
+    return MergedTable(spark, f"{folder}/sessions", schema, "source", merge_sessions)
 
 
 def follow_sessions(
@@ -150,13 +131,3 @@ def follow_sessions(
         "amount_sent",
     )
     return start_merging(pieces, sessions_table(transactions.sparkSession, folder), folder, every)
-
-
-def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's bursts of transactions, at most 30 minutes apart, once all have streamed in."""
-    folder = scratch_folder(spark, "stream")
-    transactions = read_transactions(spark, data_dir).select(
-        "timestamp", "internal_operation_index", "source", "status", "amount"
-    )
-    replay({"transactions": transactions}, partial(follow_sessions, folder=folder))
-    return sessions_table(spark, folder).read()

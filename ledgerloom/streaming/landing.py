@@ -1,4 +1,8 @@
-"""Load landed lines as they arrive: good ones to their tables, bad ones to quarantine."""
+"""Load landed lines as they arrive: good ones to their tables, bad ones to quarantine.
+
+The tables have the layout of every other loader. A batch adds files to the days that it touches
+and rewrites none, so the tables should be compacted now and then.
+"""
 
 from functools import partial
 
@@ -7,69 +11,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.concurrency import for_each
-from ledgerloom.operators.sizing import use_all_cores
-from ledgerloom.schemas import LANDED_SCHEMAS
-from ledgerloom.scratch import NO_SUCCESS_FILE, Scratch, scratch_folder
-from ledgerloom.sources.landing import read_landed_lines
+from ledgerloom.operators.frames import literal_rows, stacked
+from ledgerloom.plans.load import (
+    added_columns,
+    as_note,
+    loaded_folders,
+    quarantine_of,
+    with_folder_date,
+)
+from ledgerloom.schemas import LANDED_SCHEMAS, LANDED_TABLES
+from ledgerloom.scratch import Scratch
+from ledgerloom.sinks.warehouse import BY_DAY, arranged_by_day
 from ledgerloom.sources.lines import check_lines, decode_lines, is_good
-from ledgerloom.storage import Storage
-from ledgerloom.streaming.runner import replay, start
-
-QUARANTINE = "quarantine"
+from ledgerloom.stored_table import StoredTable
+from ledgerloom.streaming.runner import start
 
 
 def route_lines(lines: DataFrame, batch: int, tables_folder: str) -> None:
-    """Store one batch of lines, each row with the ``folder_date`` that it landed under.
+    """Store one batch of lines. A table notes the batch with its rows, so a replay skips it.
 
-    Every table gets the batch as a partition of its own, which a replay of the batch overwrites.
     The lines are checked once and split by destination, so that each write reads only its share.
     """
-    spark = lines.sparkSession
-    destination = F.when(is_good(), F.col("table_name")).otherwise(QUARANTINE)
-    checked = check_lines(lines).withColumnRenamed("block_date", "folder_date")
+    spark, route = lines.sparkSession, ["table_name", "verdict"]
+    checked = check_lines(lines).withColumn("verdict", F.when(is_good(), "good").otherwise("bad"))
     with Scratch(spark, "batch") as scratch:
-        routed, destinations = scratch.keep_measured(
-            checked.withColumn("destination", destination).hint("rebalance", "destination"),
-            F.collect_set("destination"),
-            "destination",
+        routed, places = scratch.keep_measured(
+            checked.hint("rebalance", *route), F.collect_set(F.struct(*route, "block_date")), *route
         )
 
-        def store(table: str) -> None:
-            rows = routed.where(F.col("destination") == table).drop("destination")
-            if table != QUARANTINE:
-                rows = decode_lines(rows, LANDED_SCHEMAS[table], "folder_date")
-            writer = rows.write.options(**NO_SUCCESS_FILE).mode("overwrite")
-            writer.parquet(f"{tables_folder}/{table}/batch={batch}")
+        def store(destination: tuple[str, str]) -> None:
+            table, verdict = destination
+            name = table if verdict == "good" else quarantine_of(table)
+            stored = StoredTable(spark, f"{tables_folder}/{name}")
+            stored.finish()
+            if stored.notes.get("last_batch", -1) >= batch:
+                return
+            rows = routed.where((F.col("table_name") == table) & (F.col("verdict") == verdict))
+            rows = rows.drop("verdict")
+            if verdict == "good":
+                schema, added = LANDED_SCHEMAS[table], added_columns(stored, table)
+                rows = decode_lines(with_folder_date(rows), schema, "folder_date", added=added)
+                rows = arranged_by_day(rows)
+            folders = {place.block_date for place in places if place[:2] == destination}
+            notes = {"last_batch": batch, "folders": as_note(loaded_folders(stored) | folders)}
+            if stored.exists:
+                stored.append(rows, **notes)
+            else:
+                stored.replace(rows, BY_DAY, **notes)
 
-        for_each(spark, destinations, store)
+        for_each(spark, sorted({place[:2] for place in places}), store)
 
 
 def follow_landing(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Route a stream of landed lines into the tables and the quarantine under ``folder/tables``."""
-    Storage(lines.sparkSession, folder).make_folder(f"{folder}/tables")
+    """Route a stream of landed lines into the warehouse ``{folder}/tables``."""
     return start(lines, partial(route_lines, tables_folder=f"{folder}/tables"), folder, every)
 
 
 def stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows loaded and the lines rejected so far, per table and landed day."""
-    # One scan covers all tables. Only quarantined lines carry a table_name of their own.
-    reader = spark.read.schema("table_name string, folder_date date, level bigint")
-    stored = reader.parquet(f"{folder}/tables", recursiveFileLookup=True).selectExpr(
-        "coalesce(table_name, split_part(_metadata.file_path, '/', -3)) AS table_name",
-        "folder_date AS block_date",
-        "table_name IS NOT NULL AS is_rejected",
-        "level",
-    )
-    return stored.groupBy("table_name", "block_date").agg(
-        F.count_if(~F.col("is_rejected")).alias("loaded_count"),
-        F.count_if("is_rejected").alias("rejected_count"),
+    parts = [literal_rows(spark, [], "table_name string, block_date date, level bigint")]
+    for table in LANDED_TABLES:
+        if (loaded := StoredTable(spark, f"{folder}/tables/{table}")).exists:
+            rows = loaded.read().selectExpr("folder_date AS block_date", "level")
+            parts.append(rows.withColumn("table_name", F.lit(table)))
+        if (rejected := StoredTable(spark, f"{folder}/tables/{quarantine_of(table)}")).exists:
+            parts.append(rejected.read().select("table_name", "block_date"))
+    folders = stacked(*parts).groupBy("table_name", "block_date")
+    return folders.agg(
+        F.count("level").alias("loaded_count"),
+        F.expr("count_if(level IS NULL) AS rejected_count"),
         F.max("level").alias("max_level"),
     )
-
-
-def stream_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was loaded and what was quarantined after all landed lines have streamed in."""
-    folder = scratch_folder(spark, "stream")
-    lines = use_all_cores(read_landed_lines(spark, data_dir))
-    replay({"lines": lines}, partial(follow_landing, folder=folder))
-    return stored_counts(spark, folder)

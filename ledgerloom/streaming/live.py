@@ -1,4 +1,7 @@
-"""The streaming jobs, attached to a data folder whose tables grow by new Parquet files."""
+"""The streaming jobs, attached to a data folder whose tables grow by new Parquet files.
+
+The job ``landing`` follows the files that the export writes, if the folder is a landing area.
+"""
 
 from collections.abc import Callable
 
@@ -6,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.schemas import operation_table
+from ledgerloom.settings import BATCH_BYTES
+from ledgerloom.sources.landing import LandingArea
 from ledgerloom.sources.tables import read_table, stored_kinds, table_path, union_operations
 from ledgerloom.streaming import accounts, landing, operations
 
@@ -33,7 +38,12 @@ def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == "operations":
         kinds = stored_kinds(spark, data_dir)
         return union_operations({k: _input(spark, data_dir, operation_table(k)) for k in kinds})
+    limit = {"maxBytesPerTrigger": str(BATCH_BYTES.of(spark))}
+    files = LandingArea(spark, data_dir)
+    if name == "landed_lines" and files.storage.exists(files.export_folder):
+        return files.stream(**limit)
     table = read_table(spark, data_dir, name)
     if name == "migrations":
         return table
-    return spark.readStream.schema(table.schema).parquet(table_path(spark, data_dir, name))
+    reader = spark.readStream.schema(table.schema).options(**limit)
+    return reader.parquet(table_path(spark, data_dir, name))

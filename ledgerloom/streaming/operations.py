@@ -1,7 +1,5 @@
 """Streams of operations: hourly volume, a feed without repeats, and which blocks are complete."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,19 +8,12 @@ from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import is_among, utc_month, with_block_date
 from ledgerloom.functions.ledger import is_applied, is_failed
 from ledgerloom.operators.frames import stacked
-from ledgerloom.operators.sizing import partition_count
 from ledgerloom.schemas import BLOCK_COLUMNS, OPERATION_INDEXES
-from ledgerloom.scratch import NO_SUCCESS_FILE, Scratch, scratch_folder
+from ledgerloom.scratch import NO_SUCCESS_FILE, Scratch
 from ledgerloom.settings import overridden
 from ledgerloom.sinks.merged_table import MergedTable
-from ledgerloom.sources.tables import (
-    read_operation_tables,
-    read_table,
-    read_transactions,
-    union_tagged,
-)
 from ledgerloom.storage import Storage
-from ledgerloom.streaming.runner import replay, start, start_merging
+from ledgerloom.streaming.runner import start, start_merging
 
 IDENTITY = (*BLOCK_COLUMNS, "operation_hash", *OPERATION_INDEXES)
 """Together with its kind, these columns tell one operation from another."""
@@ -55,7 +46,7 @@ def volume_table(spark: SparkSession, folder: str) -> MergedTable:
         return fullest.select("hour_start", "fullest.*")
 
     schema = "hour_start timestamp, " + ", ".join(f"{name} bigint" for name in figures)
-    return MergedTable(spark, f"{folder}/hours", schema, combine)
+    return MergedTable(spark, f"{folder}/hours", schema, "hour_start", combine)
 
 
 def follow_volume(transactions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -75,14 +66,6 @@ def follow_volume(transactions: DataFrame, folder: str, every: str | None = None
         return start_merging(changed, volume_table(spark, folder), folder, every)
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly transaction counts and volume after all transactions have streamed in."""
-    folder = scratch_folder(spark, "stream")
-    transactions = read_transactions(spark, data_dir).select("timestamp", "status", "amount", "fee")
-    replay({"transactions": transactions}, partial(follow_volume, folder=folder))
-    return volume_table(spark, folder).read()
-
-
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The stored feed, with each operation's ``block_date`` and its partition, the ``month``."""
     return spark.read.schema(_FEED).parquet(f"{folder}/feed")
@@ -115,18 +98,6 @@ def follow_operations(
     return start(operations, lambda batch, _: append_unseen(batch, folder), folder, every)
 
 
-def stream_distinct_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of distinct operations after all operation tables have streamed in."""
-    folder = scratch_folder(spark, "stream")
-    tables = read_operation_tables(spark, data_dir)
-
-    def follow(**streams: DataFrame) -> StreamingQuery:
-        return follow_operations(union_tagged(streams, "operation_kind", *IDENTITY), folder)
-
-    replay({kind: rows.select(*IDENTITY) for kind, rows in tables.items()}, follow)
-    return read_feed(spark, folder).drop("block_date", "month")
-
-
 def completeness_table(spark: SparkSession, folder: str) -> MergedTable:
     """Each block's announced and received operations, and how the two compare."""
 
@@ -139,7 +110,7 @@ def completeness_table(spark: SparkSession, folder: str) -> MergedTable:
         return blocks.withColumn("state", F.expr(state))
 
     schema = "block_hash string, expected bigint, received bigint, state string"
-    return MergedTable(spark, f"{folder}/blocks", schema, combine)
+    return MergedTable(spark, f"{folder}/blocks", schema, "block_hash", combine)
 
 
 def follow_completeness(
@@ -164,21 +135,3 @@ def follow_completeness(
     )
     with overridden(spark, _STATE_ON_DISK):
         return start_merging(changes, completeness_table(spark, folder), folder, every)
-
-
-def stream_block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which blocks have all their operations after blocks and operations have streamed in."""
-    folder = scratch_folder(spark, "stream")
-    tables = {
-        kind: rows.select("block_hash", *OPERATION_INDEXES)
-        for kind, rows in read_operation_tables(spark, data_dir).items()
-    }
-    headers = read_table(spark, data_dir, "blocks").select("block_hash", "number_of_operations")
-
-    def follow(blocks: DataFrame, **kinds: DataFrame) -> StreamingQuery:
-        return follow_completeness(blocks, union_tagged(kinds, "operation_kind", "*"), folder)
-
-    partitions = partition_count(stacked(*tables.values()))
-    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        replay({"blocks": headers, **tables}, follow)
-    return completeness_table(spark, folder).read()

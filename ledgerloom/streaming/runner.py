@@ -1,17 +1,11 @@
-"""Start streaming jobs, and replay stored tables through them."""
+"""Start streaming jobs that keep their progress beside their output."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.concurrency import for_each
-from ledgerloom.scratch import NO_SUCCESS_FILE, Scratch
 from ledgerloom.sinks.merged_table import MergedTable
-from ledgerloom.storage import Storage
-
-DELIVERIES = 3
 
 
 def start(
@@ -33,39 +27,8 @@ def start_merging(
     """Merge each batch of a stream into a table under the batch's number; see ``start``."""
 
     def merge(batch: DataFrame, number: int) -> None:
-        if not table.merge(str(number), batch):
+        if not table.merge(number, batch):
             # The table has this batch from before a crash, but Spark's own state still lacks it.
             batch.write.format("noop").mode("append").save()
 
     return start(changes, merge, folder, every)
-
-
-def replay(
-    tables: Mapping[str, DataFrame],
-    follow: Callable[..., StreamingQuery],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Feed stored tables to a job as file streams, which ``follow`` gets as keyword arguments.
-
-    The rows are dealt out to the deliveries in turn, so that every delivery has rows that are late
-    and copies are torn apart. The job is started for each delivery and stops after it.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    with Scratch(spark, "replay") as scratch:
-        pending, arrived = scratch.folder(), scratch.folder()
-        storage = Storage(spark, arrived)
-
-        def prepare(name: str) -> DataFrame:
-            turn = F.monotonically_increasing_id() % deliveries
-            writer = tables[name].withColumn("delivery", turn).write.partitionBy("delivery")
-            writer.options(**NO_SUCCESS_FILE).parquet(f"{pending}/{name}")
-            storage.make_folder(f"{arrived}/{name}")
-            reader = spark.readStream.schema(tables[name].schema)
-            return reader.parquet(f"{arrived}/{name}", recursiveFileLookup=True)
-
-        streams = for_each(spark, tables, prepare)
-        for delivery in range(deliveries):
-            for name in tables:
-                if storage.exists(files := f"{pending}/{name}/delivery={delivery}"):
-                    storage.move(files, f"{arrived}/{name}/{delivery}")
-            follow(**streams).awaitTermination()

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.session import local_session
-from ledgerloom.settings import HOT_KEY_ROWS, REWRITE_BYTES, SPAN_WIDTH
+from ledgerloom.settings import HOT_KEY_ROWS, SPAN_WIDTH
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.landing import LandingArea
 from tests.support.rows import write_tables
@@ -16,7 +16,6 @@ from tests.support.rows import write_tables
 AS_IF_HUGE = {
     HOT_KEY_ROWS.key: "4",
     SPAN_WIDTH.key: "3",
-    REWRITE_BYTES.key: "0",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -42,6 +41,8 @@ def huge(spark):
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

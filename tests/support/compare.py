@@ -52,7 +52,8 @@ def _tuples(table):
 
 
 def _nulls_first(row):
-    return [(v is not None, _nulls_first(v) if isinstance(v, list) else v) for v in row]
+    row = row.values() if isinstance(row, dict) else row
+    return [(v is not None, _nulls_first(v) if isinstance(v, list | dict) else v) for v in row]
 
 
 def _same(one, other):

@@ -5,8 +5,6 @@ from datetime import timedelta
 import pytest
 
 from ledgerloom import balances
-from ledgerloom.balances.book import read_book
-from ledgerloom.balances.daily import count_funded, intervals
 from ledgerloom.functions.dates import today
 from tests.support.compare import bag, values
 from tests.support.rows import day, migration, transfer, update
@@ -45,14 +43,16 @@ def test_the_unfinished_day_counts_only_addresses_with_later_entries(spark, ledg
 
 
 def test_balances_hold_until_today_by_default(spark, ledger):
-    book = read_book(spark, ledger(balance_updates=[update("a", 1)]))
-    assert values(intervals(book), "next_date") == [(today(),)]
-    assert count_funded(book).first().date == today() - timedelta(days=1)
+    data = ledger(balance_updates=[update("a", 1, "12-24")])
+    assert values(balances.balance_intervals(spark, data), "next_date") == [(today(),)]
+    funded = values(balances.funded_accounts(spark, data))
+    assert (funded[0], funded[-1]) == ((today() - timedelta(days=1), 1), (day("12-24"), 1))
+    assert values(balances.dormant_balances(spark, data)) == [(None, 1, 1)]
 
 
 def test_a_month_starts_at_zero_for_a_new_address(spark, ledger):
     data = ledger(balance_updates=[update("a", 30, "09-21"), update("a", -61, "10-31")])
-    assert bag(balances.average_daily_balances(spark, data)) == [
+    assert bag(balances.average_daily_balances(spark, data, end=day("10-31"))) == [
         ("a", day("09-01"), 10.0, 0, 30),
         ("a", day("10-01"), pytest.approx((30 * 30 - 31) / 31), -31, 30),
     ]
@@ -68,7 +68,8 @@ def test_a_quiet_holder_moves_up_when_a_leader_leaves(spark, ledger):
 
 def test_exactly_half_is_not_a_majority(spark, ledger):
     updates = [update(name, amount, "10-31") for name, amount in zip("abcde", [1, 1, 2, 4, -9])]
-    assert values(balances.wealth_concentration(spark, ledger(balance_updates=updates))) == [
+    data = ledger(balance_updates=updates)
+    assert values(balances.wealth_concentration(spark, data, end=day("10-31"))) == [
         (day("10-31"), 4, 8, pytest.approx(2 * 25 / 32 - 5 / 4), 0.5, 2)
     ]
 
@@ -97,7 +98,7 @@ def test_zero_ends_an_overdraft_and_a_dip_within_a_day_starts_none(spark, ledger
         ("10-30", -1),
     ]
     data = ledger(balance_updates=[update("a", change, when) for when, change in changes])
-    assert bag(balances.overdrawn_spells(spark, data)) == [
+    assert bag(balances.overdrawn_spells(spark, data, end=day("10-31"))) == [
         ("a", day("06-30"), day("07-03"), -3),
         ("a", day("10-30"), day("10-31"), -1),
     ]

@@ -2,11 +2,12 @@
 
 import pytest
 
-from ledgerloom import balances
+from ledgerloom import activity, balances
 from ledgerloom.catalog import QUERIES
 from ledgerloom.cli import CommandError, main, query_parameters
 from ledgerloom.functions.dates import today
-from ledgerloom.plans.incremental import open_balances
+from ledgerloom.plans.current_balances import open_balances
+from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.streaming.operations import read_feed
 from tests.support.compare import bag, values
 from tests.support.rows import (
@@ -83,9 +84,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(QUERIES)
 
 
-def test_parameters_are_typed_and_calendars_end_today():
-    parameters = query_parameters(balances.funded_accounts, ["start=2018-07-01"])
-    assert parameters == {"start": day("07-01"), "as_of": today()}
+def test_parameters_are_typed():
+    parameters = query_parameters(balances.funded_accounts, ["as_of=2018-07-01"])
+    assert parameters == {"as_of": day("07-01")}
     with pytest.raises(CommandError, match="as_of"):
         query_parameters(balances.funded_accounts, ["colour=red"])
     with pytest.raises(CommandError, match="start"):
@@ -100,3 +101,63 @@ def test_following_takes_in_each_new_file_once(spark, tmp_path):
         write_table(table / f"{number}.parquet", table.name, rows)
         assert main(f"follow feed --data {table.parent} --state {tmp_path}/job".split(), spark) == 0
     assert bag(read_feed(spark, f"{tmp_path}/job"), "level") == [(1,), (2,), (3,)]
+
+
+def test_checks_are_for_today_and_reports_are_printed_whole(spark, ledger, capsys):
+    data = ledger(blocks=[block(level, baker=f"baker{level}") for level in range(30)])
+    assert main(["query", "verify_load", "--data", data], spark) == 0
+    assert f"blocks_count\t{today()}\t30\t30\ttrue" in capsys.readouterr().out
+    for options, lines in [([], 31), (["--rows", "2"], 3)]:
+        assert main(["query", "top_block_bakers", "--data", data, *options], spark) == 0
+        assert len(capsys.readouterr().out.splitlines()) == lines
+
+
+def test_all_loaders_and_the_upkeep_share_one_table(spark, landing, warehouse, capsys):
+    table, payment = "transaction_operations", line(transfer("a", "b"))
+    places = f"--warehouse {warehouse.location} --namespace {warehouse.namespace}"
+
+    def run(command):
+        capsys.readouterr()
+        main(f"{command} {places}".split(), spark)
+        return capsys.readouterr().out
+
+    land_file(landing, table, "07-01", payment)
+    loaded = run(f"load --landing {landing.root} --ds 2018-07-01 --wait-minutes 0")
+    assert f"{table}\tdone\t1" in loaded
+    land_file(landing, table, "07-02", payment, line(transfer("a", "b", 2, "07-02")))
+    run(f"load-folders --landing {landing.root} --table {table} --folders 2018-07-02")
+    removed = run(f"deduplicate --data {warehouse.location}").splitlines()[1:]
+    assert removed == [f"{table}\t2018-07-01\t2\t1\t1"]
+    routine = run(f"load-new --landing {landing.root} --ds 2018-07-02 --wait-minutes 0")
+    assert f"{table}\tdone\t2" in routine
+    assert run(f"compact --table {table}") == "rewrote 0 days\n"
+    biggest = activity.biggest_transactions(spark, warehouse.location)
+    assert (len(biggest.columns), values(biggest, "amount")) == (21, [(2,), (1,)])
+
+
+def test_exported_files_are_followed_into_day_partitions(spark, ledger, tmp_path):
+    data = ledger(node_blocks=[node_block(0, "07-01"), node_block(1, "07-02")])
+    for ds in ("2018-07-01", "2018-07-02"):
+        node = f"--node-blocks {data}/node_blocks.parquet --start {ds} --end {ds}"
+        assert main(f"export {node} --landing {tmp_path}/files".split(), spark) == 0
+        follow = f"follow landing --data {tmp_path}/files --state {tmp_path}"
+        assert main(follow.split(), spark) == 0
+    blocks = Warehouse.at(spark, f"{tmp_path}/tables").stored("blocks")
+    assert blocks.partitions() == {"block_date=2018-07-01", "block_date=2018-07-02"}
+    assert bag(blocks.read(), "level") == [(0,), (1,)]
+
+
+def test_own_sql_is_printed_or_saved_once(spark, warehouse, capsys):
+    warehouse.replace("numbers", spark.range(4))
+    warehouse.switch(views={"odd": "SELECT id FROM numbers WHERE id % 2 = 1"})
+    query = "WITH own AS (SELECT * FROM Odd) SELECT id, '{}' AS x FROM own ORDER BY id DESC;"
+
+    def run(text, *options):
+        places = ["--warehouse", warehouse.location, "--namespace", f"{warehouse.namespace}_cli"]
+        return main(["sql", text, *places, *options], spark)
+
+    assert run(query) == 0
+    assert capsys.readouterr().out == "id\tx\n3\t{}\n1\t{}\n"
+    assert [run(query, "--into", table) for table in ("saved", "saved", "odd")] == [0, 1, 1]
+    assert bag(warehouse.table("saved"), "id") == [(1,), (3,)]
+    assert [run("SELECT * FROM nowhere"), run("DROP TABLE numbers")] == [1, 1]

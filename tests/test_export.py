@@ -7,15 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import (
-    export_balance_updates,
-    export_blocks,
-    export_operations,
-    landing_roundtrip,
-)
+from ledgerloom.plans import export_balance_updates, export_blocks, export_operations
 from ledgerloom.plans.export import EXPORTED_TABLES, backfill, export
+from ledgerloom.plans.repair import repair
 from ledgerloom.schemas import LANDED_SCHEMAS
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sinks.landing import land_rows
+from ledgerloom.sources.lines import decode_lines
+from ledgerloom.sources.tables import of_days, read_table, read_transactions
 from tests.support.compare import bag, files_under, values
 from tests.support.rows import at, day, land_file, node_block, transfer
 
@@ -121,7 +119,7 @@ def test_a_backfill_that_fails_keeps_the_passes_it_finished(node, landing):
     assert backfill(blocks, DAYS, landing) == DAYS[1:]
 
 
-def test_awkward_values_survive_landing_and_a_retry(huge, ledger):
+def test_awkward_values_survive_landing_and_a_retry(huge, ledger, landing):
     texts = [
         None,
         "",
@@ -136,9 +134,41 @@ def test_awkward_values_survive_landing_and_a_retry(huge, ledger):
         transfer("a", "b", 2**63 - 1, "08-15 23:59:59.999999", parameters=text) for text in texts
     ]
     rows += [transfer("a", "b", -(2**63), "08-16")] * 2
-    result = landing_roundtrip(huge, ledger(transaction_operations=rows))
+    table = "transaction_operations"
+    transactions = read_transactions(huge, ledger(transaction_operations=rows))
+    land_rows(landing, table, transactions)
+    land_rows(landing, table, of_days(transactions, day("08-15"), day("08-15")))
+    result = decode_lines(landing.lines(table), LANDED_SCHEMAS[table], "block_date")
     retried = (day("08-15"), at("08-15 23:59:59.999999"), 2**63 - 1)
     assert bag(result, "block_date", "timestamp", "amount", "parameters") == [
         *((*retried, text) for text in [None, *sorted(texts[1:])]),
         *[(day("08-16"), at("08-16"), -(2**63), None)] * 2,
     ]
+
+
+def test_repair_redoes_damaged_days_and_overlooks_the_layout_of_lines(node, landing):
+    table, days = "transaction_operations", [*DAYS, day("07-04")]
+    blocks = node(*(node_block(n, f"07-0{n}", PAYMENT, PAYMENT) for n in (1, 2, 3)))
+    export(blocks, DAYS[0], DAYS[-1], landing.root)
+
+    def tamper(folder, change):
+        (file,) = Path(landing.folder(table, day(folder))).glob("[!_.]*")
+        file.write_text("\n".join(change(*map(json.loads, file.read_text().splitlines()))))
+
+    # The damage is made up for the test: other spellings, an altered and a cut-off line, a repeat.
+    tamper("07-01", lambda a, b: [json.dumps(b | {"amount": "5", "new": 1}), "", json.dumps(a)])
+    tamper("07-02", lambda a, b: [json.dumps(a), json.dumps(b | {"source": "A"}), "{"])
+    tamper("07-03", lambda a, b: map(json.dumps, [a, b, b]))
+    sound = {name: time for name, time in files_under(landing.root).items() if "07-01" in name}
+
+    findings = repair(blocks, days, landing).where(F.col("table_name") == table)
+    assert bag(findings.drop("table_name")) == [
+        (days[0], 0, 0, False, 2),
+        (days[1], 1, 2, True, 2),
+        (days[2], 0, 1, True, 2),
+        (days[3], 0, 0, True, 0),
+    ]
+    repaired = files_under(landing.root)
+    assert sound.items() <= repaired.items()
+    assert repair(blocks, days, landing).where("day_repaired").isEmpty()
+    assert files_under(landing.root) == repaired

@@ -165,7 +165,8 @@ def test_good_lines_are_converted_exactly(lines):
 
 def test_strict_reading_counts_the_bad_lines_and_shows_the_first(lines):
     with pytest.raises(BadLineError, match="2 bad lines.*line_id 1.*bad_type.*level"):
-        strict_rows(lines("blocks", [BLOCK, with_raw(level="1.0"), "{"]), "blocks")
+        with strict_rows(lines("blocks", [BLOCK, with_raw(level="1.0"), "{"]), "blocks") as rows:
+            rows.collect()
 
 
 def test_nested_records_are_checked_and_converted(lines):

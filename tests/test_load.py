@@ -2,20 +2,22 @@
 
 import gzip
 import json
-import threading
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from ledgerloom.plans import load, strict_load_balance_updates
-from ledgerloom.plans.incremental import load_folders
-from ledgerloom.plans.load import State, load_day, load_leniently, rebuild
+from ledgerloom.errors import LedgerError
+from ledgerloom.plans import outcomes, strict_load_balance_updates
+from ledgerloom.plans.incremental import load_folders, load_new
+from ledgerloom.plans.load import load_day, load_leniently, load_strictly, rebuild
+from ledgerloom.plans.outcomes import State
 from ledgerloom.plans.seed import BadPageError, seed
-from ledgerloom.schemas import LANDED_SCHEMAS, LANDED_TABLES
+from ledgerloom.plans.upgrade import add_columns, backfill_columns
+from ledgerloom.schemas import LANDED_SCHEMAS, LANDED_TABLES, parse_schema
 from ledgerloom.sources.landing import read_landed_lines
 from ledgerloom.sources.lines import BadLineError
-from ledgerloom.sources.migrations import bad_pages
+from ledgerloom.sources.migrations import parse_pages
 from ledgerloom.sources.tables import read_table
 from tests.support.compare import bag, files_under, values
 from tests.support.rows import block, day, land_file, landed, line, node_block, transfer, update
@@ -39,7 +41,8 @@ def test_a_waiting_or_failed_table_keeps_its_rows_and_a_rerun_heals_it(landing,
     assert report.succeeded and len(report.tasks) == 24
     assert report.tasks["operations"].row_count == 1
     reveals = warehouse.table("reveal_operations")
-    assert reveals.columns == [*LANDED_SCHEMAS["reveal_operations"].names, "block_date"]
+    declared = LANDED_SCHEMAS["reveal_operations"].names
+    assert reveals.columns == ["folder_date", *declared, "block_date"]
     assert reveals.schema["level"].metadata["comment"] == "Level of the enclosing block"
 
     second = {"blocks": [block(1, "07-02", number_of_operations=1)]}
@@ -76,12 +79,20 @@ def test_an_unreadable_file_fails_only_its_own_table(landing, warehouse):
     assert states == [State.FAILED, State.DONE, State.DONE]
 
 
-def test_the_load_waits_for_a_file_that_lands_in_time(landing, monkeypatch):
-    monkeypatch.setattr(load, "POLL_SECONDS", 0.05)
+def test_ready_tables_load_while_others_are_awaited(landing, monkeypatch):
+    monkeypatch.setattr(outcomes, "POLL_SECONDS", 0.05)
     land_day(landing, "07-01", without=["blocks"])
-    assert load.await_files(landing, day("07-01"), timedelta(seconds=0.1)) == ["blocks"]
-    threading.Timer(0.5, land_file, [landing, "blocks", "07-01"]).start()
-    assert load.await_files(landing, day("07-01"), timedelta(seconds=30)) == []
+    impatient = outcomes.load_on_arrival(landing, day("07-01"), timedelta(seconds=0.1), len)
+    assert unfinished(impatient) == {"blocks": State.WAITING}
+
+    def load(table):
+        # All other files land only once the last table's load is under way.
+        if table == LANDED_TABLES[-1]:
+            land_day(landing, "07-02")
+        return 0
+
+    land_file(landing, LANDED_TABLES[-1], "07-02")
+    assert outcomes.load_on_arrival(landing, day("07-02"), timedelta(seconds=30), load).succeeded
 
 
 def test_a_missing_required_value_stops_a_rebuild(spark, ledger, landing, warehouse):
@@ -127,12 +138,66 @@ def test_a_folder_replaces_only_what_came_from_it(landing, warehouse):
         ]
 
     deliver("07-01", update("a", 1, "07-01"))
-    first_files = files_under(warehouse.location)
     with_late_row = deliver("07-02", update("a", 2, "07-01"), update("a", 3, "07-02"))
     assert with_late_row == [("07-01", 1), ("07-01", 2), ("07-02", 3)]
     assert deliver("07-02", update("a", 4, "07-02")) == [("07-01", 1), ("07-02", 4)]
+    first_day = f"{warehouse.stored(table).live_folder}/block_date=2018-07-01"
+    first_files = files_under(first_day)
     assert deliver("07-02") == [("07-01", 1)]
-    assert files_under(warehouse.location) == first_files
+    assert files_under(first_day) == first_files
+
+
+def test_the_routine_takes_only_new_folders_and_stores_each_row_once(landing, warehouse):
+    table, early = "balance_updates", update("a", 1, "07-01")
+    land_file(landing, table, "06-30", line(update("a", 9, "06-30")))
+    land_file(landing, table, "07-01", line(early))
+    load_strictly(landing, table, warehouse)
+    oldest = f"{warehouse.stored(table).live_folder}/block_date=2018-06-30"
+    oldest_files = files_under(oldest)
+
+    land_file(landing, table, "06-30", "never read again")
+    land_file(landing, table, "07-02", line(early), *[line(update("a", 2, "07-02"))] * 2, "{")
+    land_file(landing, table, "07-03", line(update("a", 3, "07-03")))
+    land_file(landing, "blocks", "07-02", line(block(0, "07-02")))
+    tasks = load_new(landing, warehouse, day("07-02")).tasks
+    assert (tasks[table].row_count, tasks["ballot_operations"].row_count) == (3, 0)
+    named = ("blocks_count", "ballot_operations", "operations_count")
+    states = [tasks[name].state for name in named]
+    assert states == [State.DONE, State.WAITING, State.SKIPPED]
+    assert values(warehouse.table(f"{table}_quarantine"), "line") == [("{",)]
+    assert files_under(oldest) == oldest_files
+
+    before = files_under(warehouse.location)
+    assert load_new(landing, warehouse, day("07-02")).tasks == tasks
+    assert files_under(warehouse.location) == before
+
+
+def test_a_new_column_is_loaded_from_then_on_and_backfilled_where_it_has_values(landing, warehouse):
+    table = "balance_updates"
+
+    def deliver(folder, *extras):
+        rows = [update("a", change, folder) | extra for change, extra in enumerate(extras)]
+        land_file(landing, table, folder, *map(line, rows))
+        load_folders(landing.lines(table), table, [day(folder)], warehouse)
+
+    def weights():
+        return [row[2] for row in bag(warehouse.table(table), "block_date", "change", "weight")]
+
+    deliver("07-01", {"Weight": 1}, {"weight": 1.5}, {"weight": None})
+    deliver("07-02", {"weight": "7"}, {})
+    declared = parse_schema([{"name": "weight", "type": "INTEGER"}])
+    assert [add_columns(table, declared, warehouse) for _ in range(2)] == [["weight"], []]
+    deliver("07-03", {"weight": 8}, {"weight": "heavy"})
+    assert weights() == [None, None, None, None, None, 8, None]
+
+    live = warehouse.stored(table).live_folder
+    others = {name: time for name, time in files_under(live).items() if "07-02/" not in name}
+    backfill_columns(landing.lines(table), table, warehouse)
+    assert weights() == [None, None, None, 7, None, 8, None]
+    assert others.items() <= files_under(live).items()
+    for column in ({"name": "weight"}, {"name": "reason", "mode": "REQUIRED"}):
+        with pytest.raises(LedgerError, match=column["name"]):
+            add_columns(table, parse_schema([column | {"type": "STRING"}]), warehouse)
 
 
 @pytest.fixture
@@ -161,4 +226,5 @@ def test_only_arrays_of_fitting_records_are_good_pages(pages):
     good = ["[]", " [\n{}\n] ", '[{"level": "7", "account": {}, "other": 1.5}]']
     bad = ["", "null", "{}", "[1]", "[null]", "[[]]", "[{}", "[{}] x", "[{}],[{}]"]
     bad += ['[{"level": 1.0}]', '[{"account": "a"}]', '[{"account": {"address": 1}}]']
-    assert [body for (body,) in values(bad_pages(pages(*good, *bad)), "body")] == bad
+    parsed = values(parse_pages(pages(*good, *bad)))
+    assert [[*good, *bad][page] for page, records in parsed if records is None] == bad

@@ -1,6 +1,7 @@
 """Models: accuracy on held-out rows, no leaks from the future, and planted patterns."""
 
 import random
+from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -9,9 +10,12 @@ import pytest
 
 from ledgerloom import models
 from tests.support.compare import bag, sql_values, values
-from tests.support.rows import at, delegation, origination, transfer
+from tests.support.rows import at, day, delegation, origination, transfer
 
-CUTOFF = at("10-01")
+CUTOFF = "10-01"
+
+# The features were chosen with October in view, so each model is also held to an earlier month.
+at_both_cutoffs = pytest.mark.parametrize("cutoff", ["09-01", CUTOFF])
 
 
 def area_under_curve(scored):
@@ -30,31 +34,35 @@ def sample_transactions(sample):
     return pq.read_table(f"{sample}/transaction_operations.parquet").to_pylist()
 
 
-def test_failures_are_ranked_above_successes(spark, any_sample):
-    scored = models.transaction_failure_model(spark, any_sample)
+@at_both_cutoffs
+def test_failures_are_ranked_above_successes(spark, any_sample, cutoff):
+    scored = models.transaction_failure_model(spark, any_sample, day(cutoff))
     assert area_under_curve(values(scored, "failed", "failure_score")) >= 0.75
 
 
-def test_gas_is_predicted_twice_as_well_as_by_the_median(spark, any_sample):
+@at_both_cutoffs
+def test_gas_is_predicted_twice_as_well_as_by_the_median(spark, any_sample, cutoff):
     [(median,)] = sql_values(
-        """SELECT median(consumed_gas) FROM transaction_operations
+        f"""SELECT median(consumed_gas) FROM transaction_operations
            WHERE status = 'applied' AND internal_operation_index IS NULL
-             AND parameters IS NOT NULL AND timestamp < '2018-10-01 00:00:00+00'""",
+             AND parameters IS NOT NULL AND timestamp < '{at(cutoff)}'""",
         any_sample,
     )
-    calls = models.gas_usage_model(spark, any_sample)
+    calls = models.gas_usage_model(spark, any_sample, day(cutoff))
     gas, predicted = np.array(values(calls, "consumed_gas", "predicted_gas")).T
     assert (predicted >= 0).all()
     assert np.abs(gas - predicted).mean() <= np.abs(gas - median).mean() / 2
 
 
-def test_churners_are_ranked_above_those_who_stay(spark, large_sample):
-    scored = bag(models.sender_churn_model(spark, large_sample))
+@at_both_cutoffs
+def test_churners_are_ranked_above_those_who_stay(spark, large_sample, cutoff):
+    month = timedelta(days=30)
+    scored = bag(models.sender_churn_model(spark, large_sample, day(cutoff)))
     assert [row[:2] for row in scored] == sql_values(
-        """SELECT source, max(timestamp) < '2018-10-01 00:00:00+00' FROM transaction_operations
+        f"""SELECT source, max(timestamp) < '{at(cutoff)}' FROM transaction_operations
            WHERE status = 'applied' AND source IS NOT NULL
-             AND timestamp >= '2018-09-01 00:00:00+00' AND timestamp < '2018-10-31 00:00:00+00'
-           GROUP BY source HAVING min(timestamp) < '2018-10-01 00:00:00+00' ORDER BY source""",
+             AND timestamp >= '{at(cutoff) - month}' AND timestamp < '{at(cutoff) + month}'
+           GROUP BY source HAVING min(timestamp) < '{at(cutoff)}' ORDER BY source""",
         large_sample,
     )
     assert area_under_curve(row[1:] for row in scored) >= 0.62
@@ -76,11 +84,12 @@ def test_scores_ignore_what_happened_from_the_cutoff_on(
     spark, sample, sample_transactions, ledger, model, score, rewritten
 ):
     def is_later_success(row):
-        return row["timestamp"] >= CUTOFF and row["status"] == "applied" and row["consumed_gas"]
+        return row["timestamp"] >= at(CUTOFF) and row["status"] == "applied" and row["consumed_gas"]
 
     altered = [row | rewritten if is_later_success(row) else row for row in sample_transactions]
     before, after = (
-        bag(model(spark, data), score) for data in (sample, ledger(transaction_operations=altered))
+        bag(model(spark, data, day(CUTOFF)), score)
+        for data in (sample, ledger(transaction_operations=altered))
     )
     assert np.array(after) == pytest.approx(np.array(before))
 
@@ -95,9 +104,9 @@ def test_rows_unlike_any_in_training_still_get_a_prediction(spark, ledger):
     ]
     strange += [transfer("x", "y", -1, "10-02", gas_limit=limit) for limit in (-5, 0, 2**63 - 1)]
     data = ledger(transaction_operations=past + strange)
-    scores = values(models.transaction_failure_model(spark, data), "failure_score")
+    scores = values(models.transaction_failure_model(spark, data, day(CUTOFF)), "failure_score")
     assert len(scores) == 5 and all(0 <= score <= 1 for (score,) in scores)
-    predictions = values(models.gas_usage_model(spark, data), "predicted_gas")
+    predictions = values(models.gas_usage_model(spark, data, day(CUTOFF)), "predicted_gas")
     assert len(predictions) == 2 and all(0 <= gas < 10_000 for (gas,) in predictions)
 
 

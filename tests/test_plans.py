@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from ledgerloom import activity, audits, balances, consensus, plans
-from ledgerloom.audits.checks import check_day
-from ledgerloom.sources.tables import read_operations, read_table
-from tests.support.rows import block, day
+from ledgerloom import activity, audits, balances, consensus, graph, plans
+from ledgerloom.plans.export import exported_lines
+from ledgerloom.plans.load import load_leniently, load_strictly
+from ledgerloom.plans.upkeep import distinct_by_day
+from ledgerloom.sources.landing import read_landed_lines
+from ledgerloom.sources.tables import read_operations, read_table, read_with_operation_tables
+from tests.support.rows import block, day, land_file, line, transfer
 
 REPORTS = [getattr(p, name) for p in (activity, audits, balances, consensus) for name in p.__all__]
 
@@ -89,8 +93,57 @@ def test_a_filter_on_the_kind_opens_one_table(cluster, sample, plan):
     assert plan(ballots).count("FileScan") == 1
 
 
-def test_checks_skip_later_partitions(spark, ledger, warehouse, plan):
-    warehouse.replace_by_day("blocks", read_table(spark, ledger(blocks=[block(0)]), "blocks"))
-    blocks = warehouse.table("blocks")
-    described = plan(check_day(blocks, blocks.limit(0), day("07-01")))
-    assert re.search(r"PartitionFilters: \[[^]]*block_date#\d+ <= 2018-07-01", described)
+def test_checks_and_the_view_open_only_the_days_in_question(cluster, ledger, warehouse, plan):
+    data = ledger(blocks=[block(0)], transaction_operations=[transfer("a", "b")])
+    for table, rows in read_with_operation_tables(warehouse.spark, data, "blocks").items():
+        warehouse.replace_by_day(table, rows)
+    checks = plan(audits.verify_load(cluster, warehouse.location, day("07-01")))
+    pruned = r"PartitionFilters: \[[^]]*block_date#\d+ <?= 2018-07-01"
+    assert len(re.findall(pruned, checks)) == checks.count("FileScan") == 7
+
+    warehouse.replace_operations_view(["transaction", "ballot"])
+    query = "SELECT * FROM operations WHERE block_date = :ds"
+    one_day = plan(warehouse.sql(query, ds=day("07-01")))
+    assert len(re.findall(pruned, one_day)) == one_day.count("FileScan") == 2
+
+
+def test_the_export_reads_nested_operations_once_and_never_shuffles_them(spark, sample, plan):
+    days = [day(f"07-0{n}") for n in range(1, 7)]
+    described = plan(exported_lines(read_table(spark, sample, "node_blocks"), days))
+    assert len(re.findall(r"FileScan parquet \[[^]]*operations#", described)) == 1
+    assert "LeftAnti" in described
+    assert not re.search("Aggregate|Sort|Exchange hashpartitioning", described)
+
+
+def test_removing_repeats_takes_one_shuffle(cluster, sample, plan):
+    rows = read_table(cluster, sample, "blocks").selectExpr("*", "current_date() AS folder_date")
+    assert plan(distinct_by_day(rows, {"2018-07-01": 10**9})).count("Exchange") == 1
+
+
+@pytest.fixture
+def writes_reading(monkeypatch):
+    """Count the Parquet writes so far that read a file with some text in its path."""
+    inputs, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        inputs.append(writer._df.inputFiles())
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return lambda name: sum(any(name in file for file in files) for files in inputs)
+
+
+def test_a_trace_scans_the_transactions_once(cluster, sample, writes_reading):
+    assert graph.fund_trace(cluster, sample).where("hops > 2").count() > 0
+    assert writes_reading("transaction_operations") == 1
+
+
+def test_loads_read_their_own_text_once_and_readiness_reads_none(
+    spark, landing, warehouse, plan, writes_reading
+):
+    for table in ("blocks", "balance_updates"):
+        land_file(landing, table, "07-01", line(block(0)))
+    load_strictly(landing, "blocks", warehouse)
+    load_leniently(read_landed_lines(spark, landing.root, "blocks"), "blocks", warehouse)
+    assert (writes_reading("export/blocks"), writes_reading("export/balance_updates")) == (2, 0)
+    assert "FileScan" not in plan(audits.landing_missing(spark, landing.root))

@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.journal import Journal
 from ledgerloom.scratch import Scratch, scratch_root, shared_folder
 from ledgerloom.sinks.merged_table import MergedTable
 from ledgerloom.storage import Storage
+from ledgerloom.stored_table import StoredTable
 from tests.support.compare import bag, files_under
 
 
@@ -55,7 +57,7 @@ def open_sums(session, folder):
     def combine(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    return MergedTable(session, str(folder), "id bigint, n bigint", combine)
+    return MergedTable(session, str(folder), "id bigint, n bigint", "id", combine)
 
 
 def ones(session, count):
@@ -83,24 +85,33 @@ def test_a_crash_before_the_commit_leaves_no_trace(spark, tmp_path, monkeypatch)
     assert bag(restarted.read()) == [(0, 2)]
 
 
-def test_small_batches_do_not_rewrite_a_large_table(huge, tmp_path):
-    table = open_sums(huge, tmp_path)
-    table.merge("large", ones(huge, 20_000))
-    base = set(table.read().inputFiles())
-    for batch in "ab":
-        table.merge(batch, ones(huge, 1))
-    assert base < set(table.read().inputFiles())
-    assert bag(open_sums(huge, tmp_path).read().where("id < 2")) == [(0, 3), (1, 1)]
+def test_a_batch_rewrites_only_its_buckets_and_the_files_hold_current_rows(spark, tmp_path):
+    open_sums(spark, tmp_path).merge(0, ones(spark, 1000))
+    live = open_sums(spark, tmp_path).stored.live_folder
+    before = files_under(live)
+    for batch in (1, 2):
+        open_sums(spark, tmp_path).merge(batch, ones(spark, 1))
+        plain = spark.read.parquet(live).select("id", "n")
+        assert bag(plain) == [(0, 1 + batch), *((n, 1) for n in range(1, 1000))]
+    assert len(before.items() - files_under(live).items()) == 1
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(before) > 1
 
-    table.merge("large again", ones(huge, 20_000))
-    table.merge("c", ones(huge, 1))
-    assert base.isdisjoint(table.read().inputFiles())
-    assert bag(table.read().where("id < 2")) == [(0, 5), (1, 2)]
 
+def test_a_crash_after_the_commit_is_made_good_by_the_retry(spark, tmp_path, monkeypatch):
+    open_sums(spark, tmp_path).merge(0, ones(spark, 1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "_copy_partitions", lambda *_: 1 / 0)
+        open_sums(spark, tmp_path).merge(1, ones(spark, 1))
+    restarted = open_sums(spark, tmp_path)
+    assert not restarted.merge(1, ones(spark, 1))
+    assert bag(restarted.read()) == [(0, 2)]
 
-def test_a_long_run_keeps_two_versions(spark, tmp_path):
-    table = open_sums(spark, tmp_path)
-    for batch in "abcd":
-        table.merge(batch, ones(spark, 1))
-    assert len(list(tmp_path.glob("part-*"))) == 2
-    assert bag(table.read()) == [(0, 4)]
+
+def test_a_journal_finds_its_last_record_and_refuses_a_stale_writer(spark, tmp_path):
+    storage = Storage(spark, str(tmp_path))
+    stale = Journal(storage, str(tmp_path))
+    for turn in range(1, 12):
+        Journal(storage, str(tmp_path)).commit(turn=turn)
+        assert Journal(storage, str(tmp_path)).state == {"turn": turn}
+    with pytest.raises(FileExistsError):
+        stale.commit(turn=0)

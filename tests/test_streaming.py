@@ -7,6 +7,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.schemas import LANDED_SCHEMAS
 from ledgerloom.sinks.merged_table import MergedTable
+from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import accounts, landing, operations
 from tests.support.compare import bag, values
@@ -97,6 +98,9 @@ def test_a_late_delegation_does_not_undo_a_withdrawal(spark, inbox, folder):
             job.processAllAvailable()
             current = accounts.current_delegates(spark, folder)
             assert [row.delegate for row in current.collect()] == expected
+            live = accounts.settings_table(spark, folder).stored.live_folder
+            plain = spark.read.parquet(f"{live}/standing=active")
+            assert [row.delegate for row in plain.collect()] == expected
     finally:
         job.stop()
 
@@ -175,7 +179,9 @@ def test_lines_reach_their_table_or_quarantine_once(spark, inbox, folder, crash_
     crash_after(landing, "route_lines", lambda: landing.follow_landing(lines.stream, folder))
 
     assert values(landing.stored_counts(spark, folder)) == [("blocks", day("07-02"), 2, 1, 7)]
-    stored = spark.read.parquet(f"{folder}/tables/blocks").drop("folder_date", "batch")
+    tables = Warehouse.at(spark, f"{folder}/tables")
+    assert tables.stored("blocks").partitions() == {"block_date=2018-07-01"}
+    stored = tables.table("blocks").drop("folder_date", "block_date")
     assert stored.schema.simpleString() == LANDED_SCHEMAS["blocks"].simpleString()
-    quarantine = spark.read.parquet(f"{folder}/tables/quarantine")
+    quarantine = tables.table("blocks_quarantine")
     assert values(quarantine, "line", "reason") == [('{"level": ', "malformed")]

@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerloom.balances import largest_balances
+from ledgerloom.consensus import top_block_bakers
 from ledgerloom.errors import LedgerError
+from ledgerloom.plans.compaction import compact, day_files
 from ledgerloom.plans.publish import publish
 from ledgerloom.plans.upkeep import deduplicate, reload_updates
-from ledgerloom.sinks.warehouse import TableNotEmptyError, Warehouse
+from ledgerloom.sinks.warehouse import TableNotEmptyError, Warehouse, arranged_by_day
 from ledgerloom.sources.tables import read_table, read_transactions, read_with_operation_tables
+from ledgerloom.stored_table import StoredTable
 from tests.support.compare import bag, files_under, values
 from tests.support.rows import block, day, transfer, update
 
@@ -25,7 +28,7 @@ def updates(spark, ledger):
 
 
 def day_folders(warehouse, table):
-    folder = Path(warehouse.location.removeprefix("file:")) / table
+    folder = Path(warehouse.stored(table).live_folder.removeprefix("file:"))
     return sorted(path.name[-5:] for path in folder.glob("block_date=*"))
 
 
@@ -33,7 +36,7 @@ def test_a_full_replace_leaves_no_earlier_day_or_row(warehouse, updates):
     reload_updates(updates("06-01", "07-01", "07-01"), warehouse)
     summary = reload_updates(updates("07-01 23:59:59.999999", "07-02"), warehouse)
     assert bag(summary, "block_date", "row_count") == [(day("07-01"), 1), (day("07-02"), 1)]
-    assert len(warehouse.partitions("balance_updates")) == 2
+    assert len(warehouse.stored("balance_updates").partitions()) == 2
     assert day_folders(warehouse, "balance_updates") == ["07-01", "07-02"]
     assert reload_updates(updates(), warehouse).isEmpty()
     assert day_folders(warehouse, "balance_updates") == []
@@ -52,9 +55,9 @@ def test_a_failing_write_leaves_the_table_as_it_was(warehouse, updates):
 
 def test_only_a_full_replace_may_change_the_columns(warehouse, updates):
     warehouse.replace_by_day("updates", updates("07-01", "07-02"))
-    narrow = warehouse.table("updates").select("timestamp", "block_date")
+    wider = warehouse.table("updates").selectExpr("*", "1 AS more")
     with pytest.raises(LedgerError, match="other columns"):
-        warehouse.replace_partitions("updates", narrow, ["block_date"], lambda _: False)
+        warehouse.stored("updates").update(wider)
     warehouse.replace_by_day("updates", updates("07-02").select("timestamp"))
     assert warehouse.table("updates").columns == ["timestamp", "block_date"]
     assert warehouse.table("updates").count() == 1
@@ -99,7 +102,7 @@ def test_the_operations_view_stores_nothing_and_follows_a_reload(spark, ledger,
     before = files_under(warehouse.location)
     for _ in range(2):
         assert warehouse.replace_operations_view(["transaction"]).count() == 1
-    assert files_under(warehouse.location) == before
+    assert files_under(warehouse.location).keys() - before == {"_journal/0000000001.json"}
     reload(transfer("a", "b", level=2))
     assert values(warehouse.table("operations"), "level", "operation_kind") == [(2, "transaction")]
 
@@ -125,6 +128,66 @@ def test_readers_see_only_versions_that_passed(spark, ledger, warehouse):
     assert not publish(tables, day("07-01"), warehouse).failures
     refused = publish(tables, day("07-02"), warehouse)
     assert list(refused.failures) == ["blocks_count"]
-    assert (refused.version.table("blocks").count(), warehouse.table("blocks").count()) == (2, 1)
+    assert read_table(spark, refused.folder, "blocks").count() == 2
+    assert warehouse.table("blocks").count() == 1
     assert not publish(tables, day("07-03"), warehouse).failures
     assert (warehouse.table("blocks").count(), warehouse.table("operations").count()) == (3, 1)
+
+    reopened = Warehouse.at(spark.newSession(), warehouse.location)
+    assert values(reopened.sql("SELECT count(*) FROM operations")) == [(1,)]
+    assert all("/block_date=" in file for file in reopened.table("blocks").inputFiles())
+    assert values(top_block_bakers(spark, warehouse.location)) == [(None, 3)]
+
+
+def test_versions_take_turns_in_a_bounded_number_of_folders(spark, ledger, warehouse):
+    data = ledger(blocks=[block(level, f"07-0{level + 1}") for level in range(3)])
+    tables = {name: read_table(spark, data, name) for name in ("blocks", "ballot_operations")}
+    folders = []
+    for count in (1, 2, 3):
+        folders.append(publish(tables, day(f"07-0{count}"), warehouse, keep=1).folder)
+        assert warehouse.table("blocks").count() == count
+    assert folders[0] == folders[2] != folders[1]
+
+
+def test_a_failing_replace_leaves_an_unpartitioned_table_for_any_reader(spark, warehouse):
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('made up')) AS level")
+    with pytest.raises(PySparkException, match="made up"):
+        warehouse.replace("migrations", failing)
+    assert not warehouse.exists("migrations")
+    warehouse.replace("migrations", spark.range(2).toDF("level"))
+    with pytest.raises(PySparkException, match="made up"):
+        warehouse.replace("migrations", failing)
+    assert bag(Warehouse.at(spark, warehouse.location).table("migrations")) == [(0,), (1,)]
+    assert bag(read_table(spark, warehouse.location, "migrations"), "level") == [(0,), (1,)]
+
+
+def test_a_compaction_that_broke_off_is_completed_without_changing_a_row(
+    warehouse, updates, monkeypatch
+):
+    warehouse.replace_by_day("updates", updates("07-01", "07-02"))
+    table = warehouse.stored("updates")
+    table.append(arranged_by_day(updates("07-02", "07-03")))
+    rows, before = bag(table.read()), files_under(table.live_folder)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "_copy_partitions", lambda *_: 1 / 0)
+        compact(table)
+    assert bag(warehouse.table("updates")) == rows
+    # At worst the crash comes when the old files of a day are gone and the new ones not yet there.
+    for file in Path(table.live_folder.removeprefix("file:")).glob("*07-02/*"):
+        file.unlink()
+
+    assert compact(warehouse.stored("updates")) == []
+    after = files_under(table.live_folder)
+    assert bag(warehouse.table("updates")) == rows
+    assert (len(before), len(after), len(before.items() & after.items())) == (4, 3, 2)
+
+
+def test_a_large_day_is_compacted_to_files_near_the_target(spark, warehouse):
+    columns = ("id AS level", "sha2(string(id), 256) AS hash", "DATE '2018-07-01' AS block_date")
+    table, target = warehouse.stored("hashes"), 200_000
+    table.replace(spark.range(20_000, numPartitions=40).selectExpr(*columns), ["block_date"])
+    assert compact(table, target) == [day("07-01")]
+    files = day_files(table, target).first()
+    assert files.small == 0 and files.largest <= 2 * target
+    assert table.read().distinct().count() == table.read().count() == 20_000
