@@ -41,7 +41,7 @@ def round_trip_transfers(spark: SparkSession, data_dir: str, hours: int = 168) -
     nearby = _near_opposite(read_transfers(spark, data_dir).select(columns), hours * ONE_HOUR)
     transfers = materialize(nearby, "mutual-transfers")
     wait = micros(hours * ONE_HOUR)
-    later = SplitWindow(["source", "destination"], "timestamp", time_slot(ONE_HOUR)).add(
+    later = SplitWindow(["source", "destination"], "timestamp", [time_slot(ONE_HOUR)]).add(
         _return_timeline(transfers, wait),
         later_count=sum_of("returns", Over.LATER),
         later_amount=sum_of("returned", Over.LATER),

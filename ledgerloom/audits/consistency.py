@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import credit, debit, total
 from ledgerloom.functions.ledger import is_applied, is_signed
 from ledgerloom.operators.frames import stacked
-from ledgerloom.operators.running import Over, SplitWindow, even_span, max_of
+from ledgerloom.operators.running import Over, SplitWindow, max_of, nested_spans
 from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import BLOCK_COLUMNS, OPERATION_INDEXES
 from ledgerloom.sources.tables import (
@@ -128,7 +128,7 @@ def sender_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("level").alias("first_level"), F.max("level").alias("last_level"))
         .selectExpr("source", "counter", "first_level", "struct(counter, last_level) AS use")
     )
-    sequence = SplitWindow(["source"], "counter", even_span(spark, "counter"))
+    sequence = SplitWindow(["source"], "counter", nested_spans(spark, "counter"))
     return (
         sequence.add(counters, previous=max_of("use", Over.EARLIER))
         .where("previous.counter + 1 < counter")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.running import Over, Running, SplitWindow, magnitude_span, sum_of
+from ledgerloom.operators.running import Over, Running, SplitWindow, magnitude_spans, sum_of
 from ledgerloom.operators.sizing import estimated_bytes
 
 MANY_TASKS_BYTES = 16 << 30
@@ -17,7 +17,7 @@ def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, **more: Ru
 
     Adds ``below``, the group's number of rows with a lower value, and ``group_size``.
     """
-    return SplitWindow(keys, value, magnitude_span(value)).add(
+    return SplitWindow(keys, value, magnitude_spans(value)).add(
         histogram, below=sum_of("count", Over.EARLIER), group_size=sum_of("count", Over.ALL), **more
     )
 

@@ -2,11 +2,12 @@
 
 An ordinary window sends all rows of a key to one task. Here the ordering column is cut into spans.
 One window runs inside each span of a key, a second one over the key's span summaries, and a join
-adds what the other spans contribute.
+adds what the other spans contribute. Where a key may have very many spans, the summaries are cut
+into wider spans in turn.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +18,9 @@ from ledgerloom.operators.frames import stacked
 from ledgerloom.operators.skew import lookup
 from ledgerloom.settings import SPAN_WIDTH
 
-_SPAN = "_span"
 _SPAN_OF_NULLS = -(1 << 63)
-_SPANS_PER_DOUBLING = 256
+_SPANS_PER_DOUBLING = (1 << 24, 1 << 8)
+_WIDER_SPAN_BITS = (31, 47)
 
 
 class Over(Enum):
@@ -68,27 +69,38 @@ def even_span(spark: SparkSession, column: str) -> Column:
     return F.expr(f"{column} div {SPAN_WIDTH.of(spark)}")
 
 
-def magnitude_span(column: str) -> Column:
-    """Spans that widen with the value, for amounts. There are at most 32,768 of them."""
+def nested_spans(spark: SparkSession, column: str) -> list[Column]:
+    """Spans within spans, so that no window grows large however the 64-bit numbers are spaced."""
+    return [even_span(spark, column), *(F.shiftright(column, bits) for bits in _WIDER_SPAN_BITS)]
+
+
+def magnitude_spans(column: str) -> list[Column]:
+    """Spans that widen with the value, for amounts. There are at most 32,768 of the wider ones."""
     value = F.col(column).cast("double")
-    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _SPANS_PER_DOUBLING)
+    doublings = F.signum(value) * F.log2(F.abs(value) + 1)
+    return [F.floor(doublings * spans) for spans in _SPANS_PER_DOUBLING]
 
 
 @dataclass(frozen=True)
 class SplitWindow:
     """The rows of each of ``keys`` in ascending ``order``, a null first.
 
-    ``span`` must never fall as ``order`` rises. Rows with a null key are left out.
+    ``spans`` number the spans, the narrowest first. None may fall as ``order`` rises. Rows with a
+    null key are left out.
     """
 
     keys: Sequence[str]
     order: str
-    span: Column
+    spans: Sequence[Column]
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates to ``rows``, which hold one row per key and order value."""
-        parts = [*self.keys, _SPAN]
-        spread = rows.withColumn(_SPAN, F.coalesce(self.span, F.lit(_SPAN_OF_NULLS)))
+        if not self.spans:
+            whole = {name: r.within(r.column, self.keys, self.order) for name, r in columns.items()}
+            return rows.withColumns(whole)
+        span = f"_span{len(self.spans)}"
+        parts = [*self.keys, span]
+        spread = rows.withColumn(span, F.coalesce(self.spans[0], F.lit(_SPAN_OF_NULLS)))
         spread = spread.repartition(*parts)
         # Any of its rows gives a span's place. Picking it by a hash of the whole row makes both
         # sides of the join need the same columns, so Spark reads one shuffle twice instead of
@@ -99,12 +111,13 @@ class SplitWindow:
         )
         near, far, results = {}, {}, {}
         for name, running in columns.items():
-            far[f"_far_{name}"] = running.within(name, self.keys, self.order)
+            far[f"_far_{name}"] = replace(running, column=name)
             results[name] = F.col(f"_far_{name}")
             if running.over is not Over.ALL:
                 near[f"_near_{name}"] = running.within(running.column, parts, self.order)
                 results[name] = running.combine(F.col(f"_near_{name}"), results[name])
-        carried = summaries.withColumns(far).select(*parts, *far)
+        carried = replace(self, spans=self.spans[1:]).add(summaries, **far)
+        carried = carried.select(*parts, *far)
         joined = spread.withColumns(near).join(carried, parts)
         return joined.withColumns(results).select(*rows.columns, *results)
 
@@ -130,4 +143,4 @@ class SplitWindow:
 
 def by_level(spark: SparkSession, *keys: str) -> SplitWindow:
     """The rows of each key in the order of the chain's levels."""
-    return SplitWindow(keys, "level", even_span(spark, "level"))
+    return SplitWindow(keys, "level", [even_span(spark, "level")])

@@ -80,9 +80,9 @@ def _deliver(landing: LandingArea, table: str, day: date, files: Sequence[str])
 
 def _overwrite(landing: LandingArea, table: str, staged: str, files: list[str]) -> None:
     """Have Spark replace days of one table that had landed before."""
-    reader = landing.spark.read.options(basePath=staged, **LOSSLESS_JSON)
+    reader = landing.spark.read.options(basePath=staged, mode="FAILFAST", **LOSSLESS_JSON)
     if table in LANDED_SCHEMAS:
-        file_format, rows = "json", reader.schema(LANDED_SCHEMAS[table]).json(files, mode="FAILFAST")
+        file_format, rows = "json", reader.schema(LANDED_SCHEMAS[table]).json(files)
     else:
         file_format, rows = "text", reader.text(files)
     writer = rows.drop("table_name").write.options(**LOSSLESS_JSON, **NO_SUCCESS_FILE)

@@ -9,7 +9,15 @@ from ledgerloom.operators import ranks
 from ledgerloom.operators.calendar import count_covering, fill_days, split_by_month
 from ledgerloom.operators.frames import literal_rows
 from ledgerloom.operators.ranks import percentile, with_ranks
-from ledgerloom.operators.running import Over, by_level, max_of, min_of, sum_of
+from ledgerloom.operators.running import (
+    Over,
+    SplitWindow,
+    by_level,
+    max_of,
+    min_of,
+    nested_spans,
+    sum_of,
+)
 from ledgerloom.operators.skew import SHARD, Salting, lookup
 from tests.support.compare import bag, values
 from tests.support.rows import day
@@ -73,6 +81,16 @@ def test_thinning_out_candidates_keeps_the_top_rows(spark, monkeypatch):
     assert values(ranks.top_rows(rows, [F.desc("score"), "id"], 25)) == expected[:25]
 
 
+def test_nested_spans_carry_values_across_any_distance(huge):
+    numbers = sorted({sign * 7**power for sign in (-1, 1) for power in range(22)} | {0, 2, 3})
+    rows = literal_rows(huge, [("a", n, 1) for n in numbers], "key string, n bigint, one bigint")
+    result = SplitWindow(["key"], "n", nested_spans(huge, "n")).add(
+        rows, before=max_of("n", Over.EARLIER), after=sum_of("one", Over.LATER)
+    )
+    expected = zip(numbers, [None, *numbers], reversed(range(len(numbers))))
+    assert bag(result, "n", "before", "after") == list(expected)
+
+
 def test_a_hot_key_is_spread_even_if_its_rows_are_copies(spark):
     rows = spark.range(3_000_000, numPartitions=24).selectExpr("if(id % 3 = 0, -1, id) AS key")
     salting = Salting.of(rows, ["key"])

@@ -11,7 +11,7 @@ from ledgerloom.plans.load import load_leniently, load_strictly
 from ledgerloom.plans.upkeep import distinct_by_day
 from ledgerloom.sources.landing import read_landed_lines
 from ledgerloom.sources.tables import read_operations, read_table, read_with_operation_tables
-from tests.support.rows import block, day, land_file, line, transfer
+from tests.support.rows import LOADED_TABLES, block, day, land_file, line, row
 
 REPORTS = [getattr(p, name) for p in (activity, audits, balances, consensus) for name in p.__all__]
 
@@ -94,7 +94,7 @@ def test_a_filter_on_the_kind_opens_one_table(cluster, sample, plan):
 
 
 def test_checks_and_the_view_open_only_the_days_in_question(cluster, ledger, warehouse, plan):
-    data = ledger(blocks=[block(0)], transaction_operations=[transfer("a", "b")])
+    data = ledger(**{table: [row(table)] for table in LOADED_TABLES})
     for table, rows in read_with_operation_tables(warehouse.spark, data, "blocks").items():
         warehouse.replace_by_day(table, rows)
     checks = plan(audits.verify_load(cluster, warehouse.location, day("07-01")))
