@@ -202,11 +202,10 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _deduplicate(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the loaded tables without repeated rows, in place or into another warehouse."""
     warehouse = _warehouse(spark, args)
-    if warehouse.lies_at(args.data):
-        tables = {table: warehouse.stored(table) for table in LANDED_TABLES}
-        tables = {table: stored.read() for table, stored in tables.items() if stored.exists}
-    else:
-        tables = read_with_operation_tables(spark, args.data, "blocks", "balance_updates")
+    # The warehouse's own tables are read with all columns, also those that a load has added.
+    own = {name: warehouse.stored(name) for name in LANDED_TABLES if warehouse.lies_at(args.data)}
+    tables = {name: stored.read() for name, stored in own.items() if stored.exists}
+    tables = tables or read_with_operation_tables(spark, args.data, "blocks", "balance_updates")
     counts = deduplicate(tables, warehouse).where("rows_removed > 0")
     _print(counts.orderBy("table_name", "block_date"))
 

@@ -38,6 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, data_dir: str, table: str) -> tuple[str, StructType | None]:
+    if found := _find(spark, data_dir, table):
+        return found
+    raise LedgerError(f"{data_dir} holds no table {table}")
+
+
+def _find(spark: SparkSession, data_dir: str, table: str) -> tuple[str, StructType | None] | None:
     """A table's files, and its columns if a warehouse has recorded them."""
     storage = Storage(spark, data_dir)
     if storage.exists(path := f"{data_dir}/{table}{_SUFFIX}"):
@@ -49,7 +55,7 @@ def _locate(spark: SparkSession, data_dir: str, table: str) -> tuple[str, Struct
         return path, None
     if link := _links(storage, data_dir).get(table):
         return link["folder"], StructType.fromJson(link["schema"])
-    raise LedgerError(f"{data_dir} holds no table {table}")
+    return None
 
 
 def _links(storage: Storage, data_dir: str) -> dict[str, dict]:
@@ -71,7 +77,9 @@ def stored_kinds(spark: SparkSession, data_dir: str) -> list[str]:
     storage = Storage(spark, data_dir)
     names = {name.removesuffix(_SUFFIX) for name in storage.names(data_dir)}
     names |= _links(storage, data_dir).keys()
-    kinds = [kind for kind in OPERATION_KINDS if operation_table(kind) in names]
+    named = [kind for kind in OPERATION_KINDS if operation_table(kind) in names]
+    # A first write that failed leaves a folder but no table.
+    kinds = [kind for kind in named if _find(spark, data_dir, operation_table(kind))]
     if not kinds:
         raise LedgerError(f"{data_dir} holds no operation table")
     return kinds
