@@ -5,8 +5,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 1. Every set becomes a fixed number of MinHash tokens; equal sets are merged into one.
 2. A run splits the sets recursively on sampled tokens. A bucket samples ``1 / threshold`` tokens
    on average, so a pair at the threshold is expected to stay together on one path.
-3. Small buckets are brute-forced on their tokens. A large bucket whose members share so much that
-   splitting hardly shrinks it is handed over whole.
+3. Small buckets are brute-forced on their tokens. A large bucket whose members are on average
+   nearly as similar as the threshold is handed over whole, since splitting would only multiply it.
 4. Runs are added until a pair at the threshold survives to the deepest level reached with the
    target probability.
 5. What the buckets connect is compared exactly, in tiles, so every reported link is real.
@@ -29,6 +29,7 @@ from ledgerloom.llm.tasks import (
     SLICE_BYTES,
     Batches,
     Workspace,
+    join_summary,
     map_batches,
     map_small_groups,
     one_row_per_id,
@@ -38,6 +39,8 @@ from ledgerloom.operators.frames import stacked
 _LEVELS_PER_STEP = 3
 _PLANNED_LEVELS = 12
 _FILTER_DEVIATIONS = 4
+_SKETCH_BITS = 32
+_DENSE_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -71,13 +74,13 @@ class ChosenPathJoin:
             sets = self._sets(texts, workspace)
             originals = sets.where("id = original")
             candidates = self._candidates(originals.where("size > 0"), workspace)
-            members = components(candidates, workspace).join(
-                originals.select("id", "weight", "size"), "id"
-            )
+            sized = originals.select("id", "weight", "size")
+            members = workspace.keep(components(candidates, workspace).join(sized, "id"))
             tiles = workspace.keep(count_links(members, texts, self._link, self.block_rows))
             classes = components(tiles.select("id", "root"), workspace)
             linked = classes.join(tiles.groupBy("id").agg(F.sum("links").alias("links")), "id")
-            result = sets.join(linked.withColumnRenamed("id", "original"), "original", "left")
+            linked = linked.withColumnRenamed("id", "original")
+            result = join_summary(sets, linked, ["original"], "left")
             return Workspace(spark, "classes").keep(
                 result.selectExpr(
                     "id AS doc_id",
@@ -105,15 +108,14 @@ class ChosenPathJoin:
 
     def _sets(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
         """Each text's ``original`` among its copies, their number, and the original's tokens."""
-        columns = "id long, size long, digest binary, tokens binary"
+        columns = "id long, size long, digest binary, tokens binary, bits int"
         sketched = workspace.keep(map_batches(texts, self._sketch, columns))
         groups = sketched.groupBy("digest").agg(
             F.min("id").alias("original"), F.count("*").alias("weight")
         )
         tokens = "if(id = original, tokens, NULL) AS tokens"
-        return workspace.keep(
-            sketched.join(groups, "digest").selectExpr("id", "original", "weight", "size", tokens)
-        )
+        grouped = join_summary(sketched, groups, ["digest"])
+        return workspace.keep(grouped.selectExpr("* EXCEPT (digest, tokens)", tokens))
 
     def _sketch(self, batches: Batches) -> Iterator[pa.Table]:
         for part in slices(batches, "text", SLICE_BYTES):
@@ -126,12 +128,15 @@ class ChosenPathJoin:
                 xxhash.xxh3_128_digest(shingles) if len(shingles) else id_.tobytes()
                 for id_, shingles in zip(*numbers(part, "id"), np.split(hashes, bounds[1:-1]))
             ]
-            packed = as_binary(tokens, np.arange(len(part) + 1) * 2 * TOKENS)
-            yield pa.table({"id": part["id"], "size": sizes, "digest": digests, "tokens": packed})
+            sketches = {
+                "tokens": as_binary(tokens, np.arange(len(part) + 1) * 2 * TOKENS),
+                "bits": np.packbits(tokens[:, :_SKETCH_BITS] & 1).view(np.int32),
+            }
+            yield pa.table({"id": part["id"], "size": sizes, "digest": digests, **sketches})
 
     def _candidates(self, sets: DataFrame, workspace: Workspace) -> DataFrame:
         """Links that connect the sets which may be similar; fewer than one per set and bucket."""
-        tokens = sets.select("id", "tokens")
+        tokens = sets.select("id", "tokens", "bits")
         steps: list[DataFrame] = []
         done, levels = 0, _PLANNED_LEVELS
         while done < (needed := self.runs_needed(levels)):
@@ -139,32 +144,32 @@ class ChosenPathJoin:
             steps += wave
             done, levels = needed, max(levels, len(wave) * _LEVELS_PER_STEP)
         leaves = stacked(*steps)
-        small = leaves.where("state = 'small'").select("path", "id").join(tokens, "id")
+        is_small = F.col("rows") <= self.bucket_rows
+        small = leaves.where(is_small).select("path", "id").join(tokens.drop("bits"), "id")
         close = map_small_groups(small, "path", self._brute_force, "id long, first long")
-        return close.union(leaves.where("state = 'dense'").select("id", "first"))
+        return close.union(leaves.where(~is_small).select("id", "first"))
 
     def _split(self, tokens: DataFrame, wave: range, workspace: Workspace) -> list[DataFrame]:
-        """Carry out some runs side by side. Gives the buckets of two or more after each step."""
-        frontier = tokens.selectExpr(
-            "*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS path", "bigint(NULL) AS rows"
-        )
-        state = f"""CASE WHEN rows <= {self.bucket_rows} THEN 'small'
-            WHEN rows >= before * {self.threshold**_LEVELS_PER_STEP}D THEN 'dense'
-            ELSE 'crowded' END AS state"""
-        steps, crowded = [], True
-        while crowded:
+        """Carry out some runs side by side. Gives, step by step, the buckets that end there."""
+        frontier = tokens.selectExpr("*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS path")
+        is_large = F.col("rows") > self.bucket_rows
+        is_dense = F.col("similarity") >= _DENSE_SHARE * self.threshold
+        steps, going_on = [], True
+        while going_on:
             paths = self._descend(frontier)
-            buckets = paths.groupBy("path").agg(
-                F.count("*").alias("rows"),
-                F.min("id").alias("first"),
-                F.max("rows").alias("before"),
-            )
-            shared = buckets.where("rows > 1").selectExpr("path", "rows", "first", state)
-            placed, crowded = workspace.keep_measured(
-                paths.drop("rows").join(shared, "path"), F.expr("count_if(state = 'crowded')")
+            sizes = paths.groupBy("path").agg(
+                F.count("*").alias("rows"), F.min("id").alias("first")
             )
-            steps.append(placed)
-            frontier = placed.where("state = 'crowded'").join(tokens, "id")
+            shared = join_summary(paths, sizes.where("rows > 1"), ["path"])
+            placed, going_on = workspace.keep_measured(shared, F.count_if(is_large))
+            leaves = placed.where(~is_large)
+            if going_on:
+                large = placed.where(is_large).join(tokens, "id")
+                judged = join_summary(large, _mean_similarities(large), ["path"])
+                judged, going_on = workspace.keep_measured(judged, F.count_if(~is_dense))
+                leaves = leaves.union(judged.where(is_dense).select(placed.columns))
+                frontier = judged.where(~is_dense)
+            steps.append(leaves)
         return steps
 
     def _descend(self, frontier: DataFrame) -> DataFrame:
@@ -175,7 +180,7 @@ class ChosenPathJoin:
         for _ in range(_LEVELS_PER_STEP):
             forked = frontier.withColumn("branch", F.expr(f"explode(sequence(1, {branches}))"))
             frontier = forked.withColumn("path", F.expr(f"xxhash64(path, branch, {token})"))
-        return frontier.select("path", "id", "rows")
+        return frontier.select("path", "id")
 
     def _brute_force(self, buckets: pa.Table) -> pa.Table:
         """Connect the sets of each bucket that share enough tokens to be worth an exact look."""
@@ -196,3 +201,14 @@ class ChosenPathJoin:
     def _link(self, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         hashes, bounds = shingle_hashes(tile["text"], self.width)
         return similarities(hashes, bounds, left, right) >= self.threshold
+
+
+def _mean_similarities(members: DataFrame) -> DataFrame:
+    """Each bucket's mean similarity over all its pairs, from one bit of some of the tokens.
+
+    If a share ``p`` of the members has a bit set, ``2p(1 - p)`` of the pairs differ in it, and
+    twice as many differ in its token.
+    """
+    shares = [f"avg(bit_get(bits, {bit}))" for bit in range(_SKETCH_BITS)]
+    differing = " + ".join(f"4 * {share} * (1 - {share})" for share in shares)
+    return members.groupBy("path").agg(F.expr(f"1 - ({differing}) / {_SKETCH_BITS} AS similarity"))
