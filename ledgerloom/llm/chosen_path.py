@@ -5,8 +5,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 1. Every set becomes a fixed number of MinHash tokens; equal sets are merged into one.
 2. A run splits the sets recursively on sampled tokens. A bucket samples ``1 / threshold`` tokens
    on average, so a pair at the threshold is expected to stay together on one path.
-3. Small buckets are brute-forced on their tokens. A large bucket whose members are on average
-   nearly as similar as the threshold is handed over whole, since splitting would only multiply it.
+3. Small buckets are brute-forced on their tokens. A large bucket is handed over whole if its mean
+   similarity reaches ``threshold`` squared: its parts would then hold more rows than it does.
 4. Runs are added until a pair at the threshold survives to the deepest level reached with the
    target probability.
 5. What the buckets connect is compared exactly, in tiles, so every reported link is real.
@@ -22,7 +22,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import as_binary, changes, flat_bytes, numbers, runs, slices
+from ledgerloom.llm.arrays import (
+    as_binary,
+    changes,
+    flat_bytes,
+    flat_lists,
+    mix,
+    numbers,
+    owners,
+    ranges,
+    runs,
+    slices,
+)
 from ledgerloom.llm.components import BLOCK_ROWS, components, count_links, roots
 from ledgerloom.llm.shingles import TOKENS, shingle_hashes, signatures, similarities
 from ledgerloom.llm.tasks import (
@@ -40,7 +51,6 @@ _LEVELS_PER_STEP = 3
 _PLANNED_LEVELS = 12
 _FILTER_DEVIATIONS = 4
 _SKETCH_BITS = 32
-_DENSE_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -151,36 +161,40 @@ class ChosenPathJoin:
 
     def _split(self, tokens: DataFrame, wave: range, workspace: Workspace) -> list[DataFrame]:
         """Carry out some runs side by side. Gives, step by step, the buckets that end there."""
-        frontier = tokens.selectExpr("*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS path")
+        frontier = tokens.selectExpr("id", "tokens", f"sequence({wave[0]}L, {wave[-1]}L) AS paths")
         is_large = F.col("rows") > self.bucket_rows
-        is_dense = F.col("similarity") >= _DENSE_SHARE * self.threshold
+        is_dense = F.col("similarity") >= self.threshold**2
         steps, going_on = [], True
         while going_on:
-            paths = self._descend(frontier)
+            paths = workspace.keep(map_batches(frontier, self._descend, "path long, id long"))
             sizes = paths.groupBy("path").agg(
                 F.count("*").alias("rows"), F.min("id").alias("first")
             )
             shared = join_summary(paths, sizes.where("rows > 1"), ["path"])
             placed, going_on = workspace.keep_measured(shared, F.count_if(is_large))
+            workspace.release(paths)
             leaves = placed.where(~is_large)
             if going_on:
                 large = placed.where(is_large).join(tokens, "id")
                 judged = join_summary(large, _mean_similarities(large), ["path"])
                 judged, going_on = workspace.keep_measured(judged, F.count_if(~is_dense))
                 leaves = leaves.union(judged.where(is_dense).select(placed.columns))
-                frontier = judged.where(~is_dense)
+                frontier = judged.where(~is_dense).selectExpr("id", "tokens", "array(path) paths")
             steps.append(leaves)
         return steps
 
-    def _descend(self, frontier: DataFrame) -> DataFrame:
+    def _descend(self, batches: Batches) -> Iterator[pa.Table]:
         """Extend every path by some levels. A path's own hash decides which tokens it samples."""
-        fewest, one_more = divmod(1 / self.threshold, 1)
-        branches = f"{int(fewest)} + int(pmod(xxhash64(path), 1000000) < {one_more * 1e6:.0f})"
-        token = f"substring(tokens, 2 * int(pmod(xxhash64(path, branch), {TOKENS})) + 1, 2)"
-        for _ in range(_LEVELS_PER_STEP):
-            forked = frontier.withColumn("branch", F.expr(f"explode(sequence(1, {branches}))"))
-            frontier = forked.withColumn("path", F.expr(f"xxhash64(path, branch, {token})"))
-        return frontier.select("path", "id")
+        for batch in batches:
+            tokens = flat_bytes(batch["tokens"])[0].view(np.uint16).reshape(-1, TOKENS)
+            paths, bounds = flat_lists(batch["paths"])
+            paths, row = mix(paths + 1), owners(np.diff(bounds))
+            for _ in range(_LEVELS_PER_STEP):
+                branches = (1 / self.threshold + (paths >> 32) / (1 << 32)).astype(np.int64)
+                paths = mix(np.repeat(paths, branches) + ranges(1, branches).astype(np.uint64))
+                row = np.repeat(row, branches)
+                paths = mix(paths + tokens[row, paths % TOKENS])
+            yield pa.table({"path": paths.view(np.int64), "id": batch["id"].take(row)})
 
     def _brute_force(self, buckets: pa.Table) -> pa.Table:
         """Connect the sets of each bucket that share enough tokens to be worth an exact look."""
