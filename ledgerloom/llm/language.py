@@ -13,9 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.sql_text import constant
 from ledgerloom.llm.arrays import as_lists, changes, runs, slices
 from ledgerloom.llm.char_grams import as_strings, char_grams, gram_hashes, hashes_of_strings
 from ledgerloom.llm.tasks import SLICE_BYTES, Batches, Workspace, map_batches, with_computed
@@ -27,6 +28,7 @@ _ALPHABET = 1 << 16
 _CALIBRATION_FOLDS = 10
 # The mean over n characters strays by about this many bits, divided by the root of n, at worst.
 _STRAY_BITS = 9.0
+_CUTS = "map<string, struct<size: int, rarity: long>>"
 
 
 class SortedHashes:
@@ -162,10 +164,8 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charac
     grams = longest.union(shorter).withColumn("context", F.expr("left(gram, length(gram) - 1)"))
 
     context = Window.partitionBy("lang", "context")
-    by_worth = Window.partitionBy("lang").orderBy(F.length("gram"), F.desc("n"), "gram")
-    each = max(max_grams // max(longest.select("lang").distinct().count(), 1), 1)
-    totalled = grams.withColumn("total", F.sum("n").over(context))
-    kept = totalled.withColumn("place", F.row_number().over(by_worth)).where(F.col("place") <= each)
+    each = max_grams // max(longest.select("lang").distinct().count(), 1)
+    kept = grams.withColumn("total", F.sum("n").over(context)).where(_fits(grams, each))
     discounted = F.col("n") - _DISCOUNT
     entries = kept.select(
         "lang",
@@ -186,6 +186,20 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charac
     return models
 
 
+def _fits(grams: DataFrame, each: int) -> Column:
+    """Whether an n-gram is short or common enough if a language may keep ``each`` of them.
+
+    The cut is found from the numbers of n-grams per length and count, so none of them is sorted.
+    """
+    worth = F.struct(F.length("gram").alias("size"), (-F.col("n")).alias("rarity"))
+    classes = grams.groupBy("lang", worth.alias("worth")).count()
+    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy("worth"))
+    within = classes.withColumn("so_far", so_far).where(F.col("so_far") <= each)
+    last = within.groupBy("lang").agg(F.max("worth")).collect()
+    cuts = constant({lang: cut.asDict() for lang, cut in last}, _CUTS)
+    return worth <= F.expr(f"{cuts}[lang]")
+
+
 def _calibrate(trial: LanguageIdentifier, examples: DataFrame, keep_share: float) -> dict:
     """Limits for the languages that have held-back texts."""
     shared = examples.sparkSession.sparkContext.broadcast(trial)
