@@ -5,7 +5,7 @@ change is first written aside and then committed with one record, together with
 what it has done.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +79,7 @@ class StoredTable:
 
     def partitions(self) -> set[str]:
         """The partitions that have files, each as its path, such as ``block_date=2020-01-31``."""
-        return {file.rpartition("/")[0] for file in self._storage.data_files(self.live_folder)}
+        return self._partitions(self.live_folder)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
         """Replace all rows, columns and notes at once. The rows may come from the table itself."""
@@ -95,11 +95,11 @@ class StoredTable:
 
         The rows may come from the table itself. Readers see the partitions change one by one.
         """
-        self._stage(rows, {"append": False, "cleared": sorted(cleared)}, notes)
+        self._stage(rows, notes, append=False, cleared=set(cleared))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows as new files, and rewrite none."""
-        self._stage(rows, {"append": True, "cleared": []}, notes)
+        self._stage(rows, notes, append=True, cleared=set())
 
     def redeclare(self, schema: StructType, **notes: Any) -> None:
         """Change the columns and notes alone. Files that lack a column read null in it."""
@@ -112,21 +112,27 @@ class StoredTable:
         if not (pending := self._journal.state.get("pending")):
             return
         staged, live = f"{self._folder}/{pending['staged']}", self.live_folder
-        files = self._storage.data_files(staged)
-        written = {file.rpartition("/")[0] for file in files}
-        replaced = set() if pending["append"] else written | set(pending["cleared"])
-        is_taken = for_each(self.spark, replaced, lambda p: self._storage.has_files(f"{live}/{p}"))
-        taken = {partition for partition in replaced if is_taken[partition]}
-        if pending["append"]:
-            move = self._storage.move
-            for_each(self.spark, files, lambda file: move(f"{staged}/{file}", f"{live}/{file}"))
-        elif written:
+        storage = self._storage
+        if not storage.exists(staged):
+            raise LedgerError(f"{staged} holds a committed change and is gone")
+
+        def move_if_new(path: str) -> bool:
+            if is_new := not storage.exists(f"{live}/{path}"):
+                storage.move(f"{staged}/{path}", f"{live}/{path}")
+            return is_new
+
+        paths = storage.data_files(staged) if pending["append"] else self._partitions(staged)
+        moved = for_each(self.spark, paths, move_if_new)
+        if not pending["append"] and not all(moved.values()):
             self._copy_partitions(staged, live)
         nothing = self.spark.read.schema(self.schema).parquet().drop(*self.partition_by)
-        emptied = [f"{live}/{partition}" for partition in taken - written]
+        emptied = [f"{live}/{partition}" for partition in pending["emptied"]]
         for_each(self.spark, emptied, lambda folder: _write(nothing, folder, [], "static"))
         self._journal.commit(pending=None)
-        self._storage.discard(staged)
+        storage.discard(staged)
+
+    def _partitions(self, folder: str) -> set[str]:
+        return {file.rpartition("/")[0] for file in self._storage.data_files(folder)}
 
     def _copy_partitions(self, staged: str, live: str) -> None:
         """Overwrite partitions by their staged copies, which stay whole in case this breaks off."""
@@ -136,7 +142,7 @@ class StoredTable:
             session.conf.set(key, value)
         _write(session.read.schema(self.schema).parquet(staged), live, self.partition_by, "dynamic")
 
-    def _stage(self, rows: DataFrame, pending: Mapping, notes: Mapping[str, Any]) -> None:
+    def _stage(self, rows: DataFrame, notes: dict, append: bool, cleared: set[str]) -> None:
         self.finish()
         schema, partition_by = self.schema, self.partition_by
         if not partition_by:
@@ -149,11 +155,14 @@ class StoredTable:
         except BaseException:
             self._storage.discard(staged)
             raise
+        without_rows = cleared - self._partitions(staged) if cleared else cleared
+        emptied = [p for p in without_rows if self._storage.has_files(f"{self.live_folder}/{p}")]
+        name = staged.removeprefix(f"{self._folder}/")
         self._journal.commit(
             schema=schema.jsonValue(),
             partition_by=partition_by,
             notes=self.notes | notes,
-            pending={"staged": staged.removeprefix(f"{self._folder}/"), **pending},
+            pending={"staged": name, "append": append, "emptied": emptied},
         )
         self.finish()
 

@@ -115,3 +115,18 @@ def test_a_journal_finds_its_last_record_and_refuses_a_stale_writer(spark, tmp_p
         assert Journal(storage, str(tmp_path)).state == {"turn": turn}
     with pytest.raises(FileExistsError):
         stale.commit(turn=0)
+
+
+def test_an_update_that_broke_off_midway_neither_loses_nor_revives_a_partition(
+    spark, tmp_path, monkeypatch
+):
+    def rows(*parts):
+        return spark.range(*parts).selectExpr(f"{parts[0]}L AS value", "id AS part")
+
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(rows(0, 3), ["part"])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "_copy_partitions", lambda *_: 1 / 0)
+        table.update(rows(2, 4), cleared=[f"part={part}" for part in (1, 2, 3)])
+    StoredTable(spark, str(tmp_path)).finish()
+    assert bag(table.read(), "part", "value") == [(0, 0), (2, 2), (3, 2)]
