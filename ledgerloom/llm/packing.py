@@ -20,7 +20,6 @@ from ledgerloom.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, ow
 from ledgerloom.llm.tasks import (
     SLICE_BYTES,
     Batches,
-    Workspace,
     map_batches,
     one_row_per_id,
     shuffle_partitions,
@@ -60,7 +59,7 @@ def pack_documents(
             yield _pieces(part["doc_id"], ids, np.diff(bounds) + 1, max_length)
 
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
-    return _numbered(Workspace(spark, "pieces").keep(map_batches(texts, cut, _PIECES)))
+    return _numbered(map_batches(texts, cut, _PIECES))
 
 
 def _pieces(doc_id: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.Table:
@@ -88,12 +87,16 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     one row per length and shard, whatever the size of the corpus, and these are broadcast.
     """
     bits = min(shuffle_partitions(pieces.sparkSession).bit_length() + 2, _MAX_SHARD_BITS)
-    drawn = pieces.withColumn("draw", F.xxhash64("doc_id", "start"))
-    sharded = drawn.withColumn("shard", F.shiftright("draw", 64 - bits))
-    so_far = F.sum("count").over(Window.orderBy(F.desc("length"), "shard"))
-    sizes = sharded.groupBy("length", "shard").count()
-    firsts = sizes.select("length", "shard", (so_far - F.col("count")).alias("first"))
-    within = Window.partitionBy("length", "shard").orderBy("draw", "doc_id", "start")
+    draw = F.xxhash64("doc_id", "start")
+    sharded = pieces.withColumn("shard", F.shiftright(draw, 64 - bits))
+    # With the join's own filter, and a count that needs all columns, both uses of the pieces ask
+    # for the very same shuffle. Spark then reads it twice, and the texts are tokenised once.
+    sharded = sharded.where("length IS NOT NULL").repartition("length", "shard")
+    size = F.expr(f"count({', '.join(pieces.columns)}) AS size")
+    sizes = sharded.groupBy("length", "shard").agg(size)
+    so_far = F.sum("size").over(Window.orderBy(F.desc("length"), "shard"))
+    firsts = sizes.select("length", "shard", (so_far - F.col("size")).alias("first"))
+    within = Window.partitionBy("length", "shard").orderBy(draw, "doc_id", "start")
     sequence_id = F.col("first") + F.row_number().over(within) - 1
     placed = sharded.join(F.broadcast(firsts), ["length", "shard"])
     return placed.select(*pieces.columns, sequence_id.alias("sequence_id"))

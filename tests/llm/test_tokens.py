@@ -145,3 +145,11 @@ def test_sequence_ids_do_not_depend_on_partitions(spark):
     other = pack_documents(table(wide, rows), path, 1)
     assert sorted(one.collect()) == sorted(other.collect())
     assert pack_documents(table(spark, []), path, 1).collect() == []
+
+
+def test_packing_tokenises_and_shuffles_the_texts_once(spark, small_sample, capsys):
+    pieces = packed_sequences(spark, small_sample[0])
+    pieces.collect()
+    pieces.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert (plan.count("MapInArrow"), plan.count("+- Exchange hashpartitioning")) == (1, 1)
