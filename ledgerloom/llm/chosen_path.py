@@ -101,7 +101,9 @@ class ChosenPathJoin:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The first document of each class, with all its columns; see ``classes`` for odd rows."""
-        copies = self.classes(documents).where("doc_id != class_id").select("doc_id")
+        later = self.classes(documents).where("doc_id != class_id").select("doc_id")
+        # As a table of their own, the ids have a known size and are broadcast if they are few.
+        copies = Workspace(documents.sparkSession, "copies").keep(later)
         kept = one_row_per_id(documents, "doc_id").join(copies, "doc_id", "left_anti")
         return kept.to(documents.schema)
 
