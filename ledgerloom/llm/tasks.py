@@ -76,6 +76,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for table in work(batches):
             yield from conform(table).to_batches()
+        # A worker may now idle for long, and should not sit on memory that others need.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

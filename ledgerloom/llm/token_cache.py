@@ -12,7 +12,7 @@ from ledgerloom.llm.arrays import as_binary, flat_bytes
 ID_TYPE = np.dtype("<u4")
 """Token ids are stored end to end in binary columns, as little-endian unsigned 32-bit integers."""
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 400_000
 _CACHED_LENGTH = 64
 
 
