@@ -7,6 +7,8 @@ goes there; rows with a null ``doc_id`` go, and repeated ids are merged, with th
 nulls in other columns stay; and an empty table stays empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,13 @@ from ledgerloom.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier toxic than not, as the folder's ``labels`` teach it."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
-    return model.score(_wrapped(docs)).where("score < 0.5").select("document.*")
+    return _filtered(docs, model.score, "score < 0.5")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages which ``lang`` names in the corpus."""
     identifier = train_languages(docs.where(~is_held_out()))
-    return identifier.identify(_wrapped(docs)).where("accepted").select("document.*")
+    return _filtered(docs, identifier.identify, "accepted")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, so that an operator's columns cannot replace the row's own."""
-    return docs.select("text", F.struct("*").alias("document"))
+def _filtered(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: str) -> DataFrame:
+    """The rows that pass. Their other columns go by number meanwhile, so that none is replaced."""
+    numbered = [name if name == "text" else f"_{n}" for n, name in enumerate(docs.columns)]
+    return judge(docs.toDF(*numbered)).where(passes).select(numbered).toDF(*docs.columns)
