@@ -22,7 +22,15 @@ from ledgerloom.llm.capture_index import (
     url_key,
     url_prefixes,
 )
-from ledgerloom.llm.tasks import SLICE_BYTES, Batches, Workspace, map_batches, one_row_per_id
+from ledgerloom.llm.tasks import (
+    SLICE_BYTES,
+    Batches,
+    Workspace,
+    join_summary,
+    map_batches,
+    one_row_per_id,
+    shuffle_partitions,
+)
 from ledgerloom.llm.warc_records import page_record, parse_record, target_uri
 from ledgerloom.storage import Storage
 
@@ -108,7 +116,9 @@ class WebArchive:
             yield pa.Table.from_pylist(records)
 
         places = captures.select("file", "offset", "length")
-        stretches = places.repartition("file", F.expr(f"offset div {_STRETCH_BYTES}"))
+        # Places are tiny and their records are not, so the tasks must not be merged by size.
+        tasks = shuffle_partitions(captures.sparkSession)
+        stretches = places.repartition(tasks, "file", F.expr(f"offset div {_STRETCH_BYTES}"))
         return map_batches(stretches.sortWithinPartitions("file", "offset"), read_records, _RECORDS)
 
 
@@ -124,7 +134,8 @@ def _with_revisits(pages: DataFrame, revisit_bytes: int, workspace: Workspace) -
         F.min_by("url", "page_id").alias("refers_to_url"),
         F.count("*").alias("copies"),
     )
-    later = digests.join(originals.where("copies > 1"), "digest").where("page_id != refers_to")
+    copies = join_summary(digests, originals.where("copies > 1"), ["digest"])
+    later = copies.where("page_id != refers_to")
     revisits = workspace.keep(later.select("page_id", "refers_to", "refers_to_url"))
     record_type = F.expr("if(refers_to IS NULL, 'response', 'revisit')")
     return described.join(revisits, "page_id", "left").withColumn("record_type", record_type)
