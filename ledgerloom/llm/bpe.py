@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.llm.arrays import as_binary, flat_bytes
 from ledgerloom.llm.perfect_hash import PerfectHash
 from ledgerloom.llm.tasks import with_computed
-from ledgerloom.llm.token_cache import ID_TYPE, TokenCache
+from ledgerloom.llm.token_cache import ID_TYPE, TokenCache, kept_while_used
 
 # The usual split for byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,6 +119,6 @@ class Vocabulary:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@functools.lru_cache(maxsize=1)
+@kept_while_used
 def _vocabulary(ranks_text: bytes) -> Vocabulary:
     return Vocabulary(ranks_text)

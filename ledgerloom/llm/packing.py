@@ -5,7 +5,6 @@ whose lengths are the binary digits of its own. Each piece is a whole sequence a
 length form a bucket, so a batch drawn from a bucket needs no padding and no attention mask.
 """
 
-import functools
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -24,7 +23,7 @@ from ledgerloom.llm.tasks import (
     one_row_per_id,
     shuffle_partitions,
 )
-from ledgerloom.llm.token_cache import ID_TYPE, TokenCache
+from ledgerloom.llm.token_cache import ID_TYPE, TokenCache, kept_while_used
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _WORDS_PER_CALL = 512
@@ -51,8 +50,8 @@ def pack_documents(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Batches) -> Iterator[pa.Table]:
-        encoder = _encoder(definition.value)
         for part in slices(batches, "text", 2 * SLICE_BYTES):
+            encoder = _encoder(definition.value)
             data, bounds = flat_bytes(encoder.encode(part["text"].fill_null("")))
             bounds = bounds // ID_TYPE.itemsize
             ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
@@ -159,6 +158,6 @@ def _plain_words(texts: pa.Array) -> pa.Array:
     return as_lists(as_binary(plain, cuts), np.searchsorted(cuts, bounds))
 
 
-@functools.lru_cache(maxsize=1)
+@kept_while_used
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)

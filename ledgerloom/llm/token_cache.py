@@ -1,8 +1,11 @@
 """What the tokenising operators share: where vocabularies lie, and a cache of encoded words."""
 
+import functools
 import os
+import threading
 from collections.abc import Callable
 from itertools import islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,10 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 400_000
 _CACHED_LENGTH = 64
+_IDLE_SECONDS = 20
+
+Source = TypeVar("Source")
+Encoder = TypeVar("Encoder")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -21,6 +28,23 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def kept_while_used(build: Callable[[Source], Encoder]) -> Callable[[Source], Encoder]:
+    """Let a worker's tasks share an encoder and its cache, and free them for later jobs."""
+    cached = functools.lru_cache(maxsize=1)(build)
+    expiry = threading.Timer(_IDLE_SECONDS, cached.cache_clear)
+
+    @functools.wraps(build)
+    def use(source: Source) -> Encoder:
+        nonlocal expiry
+        expiry.cancel()
+        expiry = threading.Timer(_IDLE_SECONDS, cached.cache_clear)
+        expiry.daemon = True
+        expiry.start()
+        return cached(source)
+
+    return use
+
+
 class TokenCache:
     """Encodes each distinct word of a slice once, and remembers a bounded number of them."""
 

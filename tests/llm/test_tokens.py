@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import struct
+import time
 import zlib
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import bpe
+from ledgerloom.llm import bpe, token_cache
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.perfect_hash import PerfectHash
 from ledgerloom.llm.queries import BYTE_RANKS, WORD_TOKENIZER, packed_sequences, token_round_trip
@@ -95,6 +96,15 @@ def test_any_text_is_encoded_like_tiktoken(vocabulary, expected_ids, text):
     assert vocabulary.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_an_encoder_is_shared_until_it_has_been_idle(monkeypatch):
+    monkeypatch.setattr(token_cache, "_IDLE_SECONDS", 0.5)
+    shared = token_cache.kept_while_used(list)
+    first = shared("ranks")
+    assert shared("ranks") is first
+    time.sleep(1.5)
+    assert shared("ranks") is not first
+
+
 def test_an_unknown_id_is_refused(vocabulary):
     with pytest.raises(ValueError, match="70000"):
         vocabulary.decode(pa.array([packed([5, 70_000])]))
