@@ -67,11 +67,11 @@ class Vocabulary:
         self._ids = np.fromiter(self._ranks.values(), ID_TYPE)
         self._place_of_id = np.full(self._ids.max() + 2, -1)
         self._place_of_id[self._ids] = np.arange(len(self._ids))
-        self._cache = TokenCache(self._encode_words)
+        self._cache = TokenCache()
 
     def encode(self, texts: pa.ListArray) -> pa.Array:
         """The ids of each text, given as its list of pre-tokens."""
-        return self._cache.encode(texts)
+        return self._cache.encode(texts, self._encode_words)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each sequence of ids."""

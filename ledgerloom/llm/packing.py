@@ -111,15 +111,15 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = TokenCache(self._encode_words)
+        self._cache = TokenCache()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        by_word = self._cache.encode(_plain_words(pa.array([_PROBE, *added])))
+        by_word = self._cache.encode(_plain_words(pa.array([_PROBE, *added])), self._encode_words)
         self._by_word = by_word.to_pylist() == self._encode_texts([_PROBE, *added])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without special tokens."""
         if self._by_word:
-            return self._cache.encode(_plain_words(texts))
+            return self._cache.encode(_plain_words(texts), self._encode_words)
         return pa.array(self._encode_texts(texts.to_pylist()), pa.binary())
 
     def _encode_texts(self, texts: list[str]) -> list[bytes]:

@@ -4,6 +4,7 @@ import functools
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -68,6 +69,23 @@ def join_summary(
     return rows.join(summary, keys, how)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and the C allocator keep of freed arrays, for other processes to use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+@contextmanager
+def _one_heap() -> Iterator[None]:
+    """Have Arrow allocate where numpy does, so that each reuses what the other has freed."""
+    before = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(before)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[pa.Table]], schema: str | StructType
 ) -> DataFrame:
@@ -75,10 +93,10 @@ def map_batches(
     conform = _prepare(rows.sparkSession, schema)
 
     def run(batches: Batches) -> Batches:
-        for table in work(batches):
-            yield from conform(table).to_batches()
-        # A worker may now idle for long, and should not sit on memory that others need.
-        pa.default_memory_pool().release_unused()
+        with _one_heap():
+            for table in work(batches):
+                yield from conform(table).to_batches()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -88,7 +106,12 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``work`` to each group as one table. The caller sees to it that groups are bounded."""
     conform = _prepare(rows.sparkSession, schema)
-    return rows.groupBy(*keys).applyInArrow(lambda group: conform(work(group)), schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        with _one_heap():
+            return conform(work(group))
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def map_cogroups(
@@ -102,7 +125,8 @@ def map_cogroups(
     conform = _prepare(left.sparkSession, schema)
 
     def run(one: pa.Table, other: pa.Table) -> pa.Table:
-        return conform(work(one, other) if len(one) and len(other) else pa.table({}))
+        with _one_heap():
+            return conform(work(one, other) if len(one) and len(other) else pa.table({}))
 
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 

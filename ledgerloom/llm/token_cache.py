@@ -4,13 +4,14 @@ import functools
 import os
 import threading
 from collections.abc import Callable
-from itertools import islice
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ledgerloom.llm.arrays import as_binary, flat_bytes
+from ledgerloom.llm.arrays import as_binary, flat_bytes, hash_rows
+from ledgerloom.llm.tasks import release_memory
 
 ID_TYPE = np.dtype("<u4")
 """Token ids are stored end to end in binary columns, as little-endian unsigned 32-bit integers."""
@@ -21,6 +22,7 @@ _IDLE_SECONDS = 20
 
 Source = TypeVar("Source")
 Encoder = TypeVar("Encoder")
+EncodeWords = Callable[[list[bytes]], list[bytes]]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -29,15 +31,23 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def kept_while_used(build: Callable[[Source], Encoder]) -> Callable[[Source], Encoder]:
-    """Let a worker's tasks share an encoder and its cache, and free them for later jobs."""
+    """Let a worker's tasks share an encoder and its cache, and free them for later jobs.
+
+    An idle worker collects no garbage, so the encoder must not be part of a reference cycle.
+    """
     cached = functools.lru_cache(maxsize=1)(build)
-    expiry = threading.Timer(_IDLE_SECONDS, cached.cache_clear)
+
+    def free() -> None:
+        cached.cache_clear()
+        release_memory()
+
+    expiry = threading.Timer(_IDLE_SECONDS, free)
 
     @functools.wraps(build)
     def use(source: Source) -> Encoder:
         nonlocal expiry
         expiry.cancel()
-        expiry = threading.Timer(_IDLE_SECONDS, cached.cache_clear)
+        expiry = threading.Timer(_IDLE_SECONDS, free)
         expiry.daemon = True
         expiry.start()
         return cached(source)
@@ -46,23 +56,45 @@ def kept_while_used(build: Callable[[Source], Encoder]) -> Callable[[Source], En
 
 
 class TokenCache:
-    """Encodes each distinct word of a slice once, and remembers a bounded number of them."""
+    """Encodes each distinct word of a slice once, and remembers up to ``capacity`` of them.
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]) -> None:
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+    Words and ids lie in flat arrays, which take a fraction of the memory of a dictionary. Sorted
+    hashes only say where to look; a word counts as known if its bytes are equal.
+    """
 
-    def encode(self, texts: pa.ListArray) -> pa.Array:
-        """The ids of each text, given as its list of words."""
+    def __init__(self, capacity: int = _CACHED_WORDS) -> None:
+        self._capacity = capacity
+        # The empty word is known from the start, so that every search ends at some entry.
+        self._words = self._ids = pa.array([b""])
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def encode(self, texts: pa.ListArray, encode_words: EncodeWords) -> pa.Array:
+        """The ids of each text, given as its list of words; new words go to ``encode_words``."""
         coded = texts.flatten().cast(pa.binary()).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for place, found in zip(missing, self._encode_words([words[p] for p in missing])):
-            ids[place] = found
-        short = ((words[p], ids[p]) for p in missing if len(words[p]) <= _CACHED_LENGTH)
-        self._known.update(islice(short, _CACHED_WORDS - len(self._known)))
-
-        data, bounds = flat_bytes(pa.array(ids, pa.binary()).take(coded.indices))
+        data, bounds = flat_bytes(self._ids_of(coded.dictionary, encode_words).take(coded.indices))
         offsets = texts.offsets.to_numpy()
         return as_binary(data, bounds[offsets - offsets[0]])
+
+    def _ids_of(self, words: pa.Array, encode_words: EncodeWords) -> pa.Array:
+        hashes = hash_rows(*flat_bytes(words))
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        is_new = pc.not_equal(self._words.take(places), words)
+        new = words.filter(is_new)
+        new_ids = pa.array(encode_words(new.to_pylist()), pa.binary())
+        self._remember(new, new_ids, hashes[is_new.to_numpy(zero_copy_only=False)])
+        return pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _CACHED_LENGTH)
+        added = short[: self._capacity - len(self)]
+        if not len(added):
+            return
+        added = added[np.argsort(hashes[added])]
+        before = np.searchsorted(self._hashes, hashes[added])
+        self._hashes = np.insert(self._hashes, before, hashes[added])
+        self._places = np.insert(self._places, before, len(self) + np.arange(len(added)))
+        self._words = pa.concat_arrays([self._words, words.take(added)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(added)])

@@ -4,9 +4,11 @@ import base64
 import hashlib
 import struct
 import time
+import weakref
 import zlib
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -105,6 +107,34 @@ def test_an_encoder_is_shared_until_it_has_been_idle(monkeypatch):
     assert shared("ranks") is not first
 
 
+def test_an_idle_encoder_is_freed_with_its_cache(monkeypatch):
+    monkeypatch.setattr(token_cache, "_IDLE_SECONDS", 0.5)
+    ranks = b"\n".join(b"%s %d" % (base64.b64encode(bytes([n])), n) for n in range(256))
+    encoder = weakref.ref(token_cache.kept_while_used(bpe.Vocabulary)(ranks))
+    time.sleep(2)
+    assert encoder() is None
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+@pytest.mark.parametrize("capacity", [1, 5, 1000])
+def test_the_word_cache_changes_no_ids(monkeypatch, capacity, colliding):
+    if colliding:
+        monkeypatch.setattr(token_cache, "hash_rows", lambda _, ends: np.diff(ends).view(np.uint64))
+    cache = token_cache.TokenCache(capacity)
+    texts = [[], ["", "x" * 99], *(prose(seed, 40, "ab").split() for seed in range(4))]
+    for part in ([], texts[:1], texts[:3], texts, texts[::-1]):
+        ids = cache.encode(pa.array(part, pa.list_(pa.string())), lambda new: [*map(packed, new)])
+        assert ids.to_pylist() == [packed("".join(words).encode()) for words in part]
+    assert len(cache) <= capacity
+
+
+def test_a_cached_word_is_encoded_once():
+    asked, cache = [], token_cache.TokenCache()
+    for words in (["b", "a", "b"], ["c", "a"], ["a", "b", "c"]):
+        cache.encode(pa.array([words]), lambda new: asked.extend(new) or new)
+    assert asked == [b"b", b"a", b"c"]
+
+
 def test_an_unknown_id_is_refused(vocabulary):
     with pytest.raises(ValueError, match="70000"):
         vocabulary.decode(pa.array([packed([5, 70_000])]))
