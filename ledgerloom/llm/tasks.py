@@ -72,7 +72,9 @@ def join_summary(
 def release_memory() -> None:
     """Hand back what Arrow and the C allocator keep of freed arrays, for other processes to use."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # Whichever pool is asked, pyarrow releases the default one.
+    with _one_heap():
+        pa.default_memory_pool().release_unused()
 
 
 @contextmanager
