@@ -47,8 +47,9 @@ def compact(table: StoredTable, target_bytes: int = TARGET_BYTES) -> list[date]:
     table.finish()
     rewritten: set[date] = set()
     for _ in range(_MAX_PASSES):
-        oversized = is_among("block_date", rewritten) & (F.col("largest") > 2 * target_bytes)
-        due = day_files(table, target_bytes).where((F.col("small") > 1) | oversized)
+        off_target = F.expr(f"largest > {2 * target_bytes} OR (small > 0 AND files > 1)")
+        missed = is_among("block_date", rewritten) & off_target
+        due = day_files(table, target_bytes).where((F.col("small") > 1) | missed)
         if not (sizes := dict(due.select("block_date", "bytes").dropna().collect())):
             break
         _rewrite(table, {day: max(round(size / target_bytes), 1) for day, size in sizes.items()})
