@@ -1,8 +1,14 @@
 """Decisions that depend on how large an input is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from ledgerloom.functions.sql_text import quote_name
 
 _FEW_SPLITS_BYTES_PER_CORE = 32 << 20
+_BYTES_PER_COLUMN = 8
+_VARYING_TYPES = (ArrayType, BinaryType, MapType, StringType, StructType)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -10,6 +16,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About the memory that each row takes, which the size of compressed files does not tell."""
+    varying = [field.name for field in rows.schema if isinstance(field.dataType, _VARYING_TYPES)]
+    lengths = [f"coalesce(octet_length(string({quote_name(name)})), 0)" for name in varying]
+    return F.expr(" + ".join([f"{_BYTES_PER_COLUMN * len(rows.columns)}L", *lengths]))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work per row; leave a large one alone.
 

@@ -9,6 +9,8 @@ from ledgerloom.concurrency import for_each
 from ledgerloom.functions.dates import utc_date, with_block_date
 from ledgerloom.functions.sql_text import constant
 from ledgerloom.operators.frames import literal_rows
+from ledgerloom.operators.sizing import partition_count, row_bytes
+from ledgerloom.settings import TASK_BYTES
 from ledgerloom.sinks.warehouse import (
     BY_DAY,
     OPERATIONS_VIEW,
@@ -26,7 +28,7 @@ from ledgerloom.sources.tables import (
 ORIGIN_COLUMNS = ("folder_date", "line_id")
 """What the loaders add to a row to say where it came from. It makes no row different."""
 
-_ROWS_PER_TASK = 1_000_000
+_PLACE = "struct<first: int, count: int>"
 
 
 def reload_updates(balance_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -54,18 +56,40 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return equal.agg(*(F.min(name).alias(name) for name in origin)).select(rows.columns)
 
 
-def distinct_by_day(rows: DataFrame, day_sizes: Mapping[str, int]) -> DataFrame:
+def distinct_by_day(rows: DataFrame, day_sizes: Mapping[str | None, int]) -> DataFrame:
     """``without_repeats``, ready to be written by day, after a single shuffle.
 
     Rows are dealt out by their day and, in a large day, by a hash of their values. That brings
-    repeats together and leaves each task with few days.
+    repeats together and leaves each task with few days. ``day_sizes`` are in bytes, with undated
+    rows under None. They set the number of tasks, so a task does not grow with the table.
     """
-    tasks = {day: -(-size // _ROWS_PER_TASK) for day, size in day_sizes.items()}
-    large = constant({day: count for day, count in tasks.items() if count > 1}, "map<string, int>")
-    own_tasks = F.expr(f"coalesce(try_element_at({large}, string(block_date)), 1)")
-    share = F.pmod(F.xxhash64(*rows.drop(*ORIGIN_COLUMNS).columns), own_tasks)
-    dealt = with_block_date(rows).withColumn("_share", share).repartition(*BY_DAY, "_share")
-    return sorted_for_storage(without_repeats(dealt).drop("_share"))
+    places, tasks = _place_days(day_sizes, TASK_BYTES.of(rows.sparkSession), partition_count(rows))
+    undated = constant(places.pop(None, {"first": 0, "count": 1}), _PLACE)
+    entries = [{"day": day, "place": place} for day, place in places.items()]
+    dated = constant(entries, f"array<struct<day: date, place: {_PLACE}>>")
+    own = F.expr(f"coalesce(try_element_at(map_from_entries({dated}), block_date), {undated})")
+    share = F.pmod(F.xxhash64(*rows.drop(*ORIGIN_COLUMNS).columns), own["count"])
+    placed = with_block_date(rows).withColumn("_task", own["first"] + share.cast("int"))
+    return sorted_for_storage(without_repeats(placed.repartitionById(tasks, "_task")).drop("_task"))
+
+
+def _place_days(
+    day_sizes: Mapping[str | None, int], task_bytes: int, wanted_tasks: int
+) -> tuple[dict[str | None, dict[str, int]], int]:
+    """Each day's ``first`` task and ``count`` of tasks, and the number of tasks in all.
+
+    Only a day above ``task_bytes`` is split. Smaller ones share a task, unless that would leave
+    the table with far fewer than ``wanted_tasks``.
+    """
+    capacity = min(task_bytes, sum(day_sizes.values()) // wanted_tasks)
+    places, tasks, room = {}, 0, 0
+    for day in sorted(day_sizes, key=str):
+        count = -(-day_sizes[day] // task_bytes)
+        if day_sizes[day] > room:
+            tasks, room = tasks + count, capacity
+        room -= day_sizes[day]
+        places[day] = {"first": tasks - count, "count": count}
+    return places, max(tasks, 1)
 
 
 def deduplicate(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -73,11 +97,12 @@ def deduplicate(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFr
 
     The tables may be the warehouse's own, and then keep their record of the loaded folders.
     """
-    rows = union_tagged(tables, "table_name", "timestamp")
-    sizes = rows.groupBy("table_name", utc_date()).count().collect()
+    weighed = {name: rows.withColumn("_bytes", row_bytes(rows)) for name, rows in tables.items()}
+    rows = union_tagged(weighed, "table_name", "timestamp", "_bytes")
+    sizes = rows.groupBy("table_name", utc_date()).agg(F.count("*"), F.sum("_bytes")).collect()
 
     def rewrite(name: str) -> DataFrame:
-        own = {str(day): size for table, day, size in sizes if table == name}
+        own = {day and str(day): size for table, day, _, size in sizes if table == name}
         stored = warehouse.stored(name)
         notes = stored.notes if "folder_date" in tables[name].columns else {}
         stored.replace(distinct_by_day(tables[name], own), BY_DAY, **notes | {"distinct": True})
@@ -86,7 +111,7 @@ def deduplicate(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFr
     written = union_tagged(for_each(warehouse.spark, tables, rewrite), "table_name", "block_date")
     after = written.groupBy("table_name", "block_date").agg(F.count("*").alias("rows_after"))
     columns = "table_name string, block_date date, rows_before bigint"
-    before = literal_rows(warehouse.spark, sizes, columns)
+    before = literal_rows(warehouse.spark, [size[:3] for size in sizes], columns)
     counts = before.join(after, ["table_name", "block_date"], "left").fillna(0)
     return counts.withColumn("rows_removed", F.expr("rows_before - rows_after"))
 

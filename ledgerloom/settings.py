@@ -30,6 +30,9 @@ MERGE_BUCKETS = Setting("spark.ledgerloom.mergeBuckets", 8)
 BATCH_BYTES = Setting("spark.ledgerloom.batchBytes", 64 << 30)
 """A stream takes in at most about this much of each input per batch, also when it catches up."""
 
+TASK_BYTES = Setting("spark.ledgerloom.taskBytes", 64 << 20)
+"""A task that removes repeats from a table is given at most about this much, uncompressed."""
+
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

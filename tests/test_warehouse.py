@@ -11,11 +11,12 @@ from ledgerloom.errors import LedgerError
 from ledgerloom.plans.compaction import compact, day_files
 from ledgerloom.plans.publish import publish
 from ledgerloom.plans.upkeep import deduplicate, reload_updates
+from ledgerloom.settings import overridden
 from ledgerloom.sinks.warehouse import TableNotEmptyError, Warehouse, arranged_by_day
 from ledgerloom.sources.tables import read_table, read_transactions, read_with_operation_tables
 from ledgerloom.stored_table import StoredTable
 from tests.support.compare import bag, files_under, values
-from tests.support.rows import block, day, transfer, update
+from tests.support.rows import block, day, origination, transfer, update
 
 
 @pytest.fixture
@@ -118,6 +119,26 @@ def test_reports_run_on_a_warehouse_that_was_deduplicated_in_place(
     assert values(largest_balances(spark, warehouse.location)) == [("a", 2)]
 
 
+@pytest.mark.parametrize(
+    "days",
+    [["07-01"], [f"07-{n:02}" for n in range(1, 31)], [None, "07-01"]],
+    ids=["one large day", "many small days", "undated rows"],
+)
+def test_a_task_that_removes_repeats_gets_a_bounded_share(spark, ledger, warehouse, days):
+    name, task_bytes = "origination_operations", 200_000
+    rows = [
+        origination("a", when=days[n % len(days)], level=n, script="x" * 2000) for n in range(1200)
+    ]
+    table = read_table(spark, ledger(**{name: rows + rows[:30]}), name)
+    with overridden(spark, {"spark.ledgerloom.taskBytes": str(task_bytes)}):
+        counts = deduplicate({name: table}, warehouse)
+    assert values(counts, "rows_before") == [(1230 // len(days),)] * len(days)
+    written = warehouse.stored(name).read()
+    assert sorted(values(written, "level")) == [(n,) for n in range(1200)]
+    by_task = written.selectExpr("split(_metadata.file_name, '-')[1] AS task", "length(script)")
+    assert max(size for _, size in values(by_task.groupBy("task").sum())) < 1.25 * task_bytes
+
+
 def test_readers_see_only_versions_that_passed(spark, ledger, warehouse):
     blocks = [block(0, "07-01", number_of_operations=1), block(2, "07-02"), block(1, "07-03")]
     data = ledger(blocks=blocks, transaction_operations=[transfer("a", "b")])
