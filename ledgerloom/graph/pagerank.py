@@ -16,10 +16,13 @@ def pagerank(network: Network, iterations: int, damping: float, scratch: Scratch
     A score is what flows in over links plus a floor that is the same for all nodes. The floor
     stands for both the random jump and the nodes that send nothing, and is whatever brings the sum
     to 1. The links are partitioned once; an iteration shuffles only the inflows.
+
+    All joins are merge joins. Left to itself, Spark broadcasts inflows whose files are small, and
+    so passes a row for every node through one process in every iteration.
     """
     node_count = max(network.node_count, 1)
     salting = Salting.of(network.links, ["src"])
-    sent = network.links.groupBy("src").agg(F.sum("weight").alias("sent"))
+    sent = network.links.groupBy("src").agg(F.sum("weight").alias("sent")).hint("merge")
     shares = salting.join(network.links, sent).selectExpr("src", "dst", "weight / sent AS share")
     # The cache only saves time: a lost partition is rebuilt from the written links.
     partitions = partition_count(network.links)
@@ -31,7 +34,7 @@ def pagerank(network: Network, iterations: int, damping: float, scratch: Scratch
             senders = salting.replicate(inflows.withColumnRenamed("node", "src"))
             flow = (or_zero("inflow") + floor) * F.col("share") * damping
             received = (
-                placed.join(senders, salting.join_columns, "left")
+                placed.join(senders.hint("merge"), salting.join_columns, "left")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(flow).alias("inflow"))
             )
@@ -42,5 +45,5 @@ def pagerank(network: Network, iterations: int, damping: float, scratch: Scratch
     finally:
         placed.unpersist()
     score = (or_zero("inflow") + floor).alias("score")
-    scores = network.nodes.join(inflows, "node", "left").select("address", score)
+    scores = network.nodes.join(inflows.hint("merge"), "node", "left").select("address", score)
     return materialize(scores, "scores")

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerloom import activity, audits, balances, consensus, graph, plans
+from ledgerloom.graph.network import Network
+from ledgerloom.graph.pagerank import pagerank
 from ledgerloom.plans.export import exported_lines
 from ledgerloom.plans.load import load_leniently, load_strictly
 from ledgerloom.plans.upkeep import distinct_by_day
+from ledgerloom.scratch import Scratch
+from ledgerloom.settings import HOT_KEY_ROWS, overridden
 from ledgerloom.sources.landing import read_landed_lines
 from ledgerloom.sources.tables import read_operations, read_table, read_with_operation_tables
 from tests.support.rows import LOADED_TABLES, block, day, land_file, line, row
@@ -138,6 +142,24 @@ def test_a_trace_scans_the_transactions_once(cluster, sample, writes_reading):
     assert writes_reading("transaction_operations") == 1
 
 
+@pytest.mark.parametrize("hot_key_rows", [HOT_KEY_ROWS.default, 4])
+def test_ranking_never_broadcasts_the_scores(spark, plan, monkeypatch, hot_key_rows):
+    moves = spark.range(40).selectExpr("id % 2 AS source", "id + 1 AS destination", "1 AS amount")
+    described, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        described.append(plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    settings = {HOT_KEY_ROWS.key: str(hot_key_rows)}
+    with overridden(spark, settings), Scratch(spark, "network") as scratch:
+        network = Network.build(moves, scratch)
+        monkeypatch.setattr(DataFrameWriter, "parquet", record)
+        scores = pagerank(network, 3, 0.85, scratch)
+    assert sum(score for _, score in scores.collect()) == pytest.approx(1)
+    assert ["Broadcast" in text for text in described] == [False] * 4
+
+
 def test_loads_read_their_own_text_once_and_readiness_reads_none(
     spark, landing, warehouse, plan, writes_reading
 ):
