@@ -6,7 +6,7 @@ contents. Positions count from 0; a null element keeps its position but gives no
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
@@ -69,13 +69,11 @@ def without_copies(node_blocks: DataFrame) -> DataFrame:
     """
     position = ("_metadata.file_path AS _file", "_metadata.row_index AS _row")
     placed = node_blocks.selectExpr("*", *position)
-    places = placed.selectExpr("block_hash", "struct(_file, _row) AS place")
-    firsts = places.groupBy("block_hash").agg(
-        F.min("place").alias("first"), F.count("*").alias("n")
-    )
-    later = places.join(firsts.where("n > 1"), "block_hash").where("place != first")
+    places = placed.select("block_hash", "_file", "_row").where("block_hash IS NOT NULL")
+    copy = F.row_number().over(Window.partitionBy("block_hash").orderBy("_file", "_row"))
+    later = places.withColumn("copy", copy).where("copy > 1")
     scratch = Scratch(node_blocks.sparkSession, "copies")
-    surplus, count = scratch.keep_measured(later.select("place.*"), F.count("*"))
+    surplus, count = scratch.keep_measured(later.select("_file", "_row"), F.count("*"))
     if not count:
         return node_blocks
     return placed.join(surplus, surplus.columns, "anti").select(node_blocks.columns)

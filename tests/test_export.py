@@ -13,6 +13,7 @@ from ledgerloom.plans.repair import repair
 from ledgerloom.schemas import LANDED_SCHEMAS
 from ledgerloom.sinks.landing import land_rows
 from ledgerloom.sources.lines import decode_lines
+from ledgerloom.sources.node import without_copies
 from ledgerloom.sources.tables import of_days, read_table, read_transactions
 from tests.support.compare import bag, files_under, values
 from tests.support.rows import at, day, land_file, node_block, transfer
@@ -172,3 +173,49 @@ def test_repair_redoes_damaged_days_and_overlooks_the_layout_of_lines(node, land
     assert sound.items() <= repaired.items()
     assert repair(blocks, days, landing).where("day_repaired").isEmpty()
     assert files_under(landing.root) == repaired
+
+
+def test_repair_reads_a_sound_folder_once_and_parses_a_suspect_one_once(
+    spark, node, landing, monkeypatch
+):
+    table, days = "transaction_operations", DAYS[:2]
+    blocks = node(node_block(1, "07-01", *[PAYMENT] * 10), node_block(2, "07-02", PAYMENT))
+    export(blocks, days[0], days[-1], landing.root)
+    # The cut-off line is made up for the test.
+    land_file(landing, table, "07-02", "{")
+    lines_read, lines_of = spark.sparkContext.accumulator(0), landing.lines
+
+    @F.udf("boolean")
+    def counted(line):
+        lines_read.add(1)
+        return True
+
+    def counted_lines(name, folders=None):
+        lines = lines_of(name, folders)
+        return lines.where(counted("line")) if name == table else lines
+
+    monkeypatch.setattr(landing, "lines", counted_lines)
+    findings = repair(blocks, days, landing).where(F.col("table_name") == table)
+    assert bag(findings, "surplus_count", "row_count") == [(0, 10), (1, 1)]
+    compared, parsed, read_back = 12, 2, 1
+    assert lines_read.value == compared + parsed + read_back
+
+
+def test_repair_counts_no_blank_line_and_none_that_it_removed(node, landing):
+    table, days = "transaction_operations", DAYS[:2]
+    blocks = node(*[node_block(1, "07-01", PAYMENT)] * 2, node_block(2, "07-02"))
+    export(blocks, days[0], days[-1], landing.root)
+    # The blank and broken lines are made up for the test.
+    land_file(landing, table, "07-01", "", "  ")
+    land_file(landing, table, "07-02", "null", "{}", "{}", "")
+
+    findings = repair(blocks, days, landing).where(F.col("table_name") == table)
+    assert bag(findings.drop("table_name")) == [(days[0], 0, 0, False, 1), (days[1], 0, 3, True, 0)]
+    assert repair(blocks, [], landing).isEmpty()
+
+
+def test_the_first_block_of_a_hash_is_kept_and_blocks_without_a_hash_are_no_copies(node):
+    hashes = ["a", None, "a", "", None, "", "a", "b"]
+    blocks = node(*(node_block(n, "07-01", block_hash=text) for n, text in enumerate(hashes)))
+    assert bag(without_copies(blocks), "level") == [(0,), (1,), (3,), (4,), (7,)]
+    assert without_copies(node()).isEmpty()

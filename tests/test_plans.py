@@ -14,6 +14,7 @@ from ledgerloom.plans.upkeep import distinct_by_day
 from ledgerloom.scratch import Scratch
 from ledgerloom.settings import HOT_KEY_ROWS, overridden
 from ledgerloom.sources.landing import read_landed_lines
+from ledgerloom.sources.node import without_copies
 from ledgerloom.sources.tables import read_operations, read_table, read_with_operation_tables
 from tests.support.rows import LOADED_TABLES, block, day, land_file, line, row
 
@@ -119,6 +120,18 @@ def test_the_export_reads_nested_operations_once_and_never_shuffles_them(spark,
     assert not re.search("Aggregate|Sort|Exchange hashpartitioning", described)
 
 
+def test_copies_of_blocks_are_found_in_one_scan_and_one_shuffle(cluster, sample, plan, monkeypatch):
+    described, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        described.append(plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    without_copies(read_table(cluster, sample, "node_blocks"))
+    assert [(text.count("FileScan"), text.count("Exchange")) for text in described] == [(1, 1)]
+
+
 def test_removing_repeats_takes_one_shuffle(cluster, sample, plan):
     rows = read_table(cluster, sample, "blocks").selectExpr("*", "current_date() AS folder_date")
     assert plan(distinct_by_day(rows, {"2018-07-01": 10**9})).count("Exchange") == 1
