@@ -37,8 +37,9 @@ def load_folders(
 ) -> None:
     """Load the good lines of some landed folders, in place of what came from these before.
 
-    A row joins the day of its timestamp, and only days that gain or lose a row are rewritten. Bad
+    A row joins the day of its timestamp, and only days that gain or lose a row are touched. Bad
     lines go to the table's quarantine. With ``distinct``, a row that a day already has is dropped.
+    Without it, rows that replace nothing are added as new files, so a late row rewrites no day.
     """
     stored = warehouse.stored(table)
     own = with_folder_date(lines.where(is_among("block_date", folders)))
@@ -46,10 +47,14 @@ def load_folders(
         found = sort_lines(own, table, scratch, "folder_date", added=added_columns(stored, table))
         _quarantine(warehouse.stored(quarantine_of(table)), found, folders)
         days = set(found.days)
+        notes = {"folders": as_note({*loaded_folders(stored), *folders}), "distinct": distinct}
         if stored.exists and (loaded_folders(stored) & set(folders) or not stored.notes):
             earlier = _current(stored).where(is_among("folder_date", folders))
             days |= set(earlier.agg(F.collect_set("block_date")).first()[0])
-        notes = {"folders": as_note({*loaded_folders(stored), *folders}), "distinct": distinct}
+        elif stored.exists and days and not distinct and not _holds_any(stored, folders, days):
+            unknown = set(found.good.columns) - set(stored.schema.names)
+            stored.append(arranged_by_day(found.good.drop(*unknown)), **notes)
+            return
         merge_into_days(stored, found.good, folders, days, notes)
 
 
@@ -83,6 +88,15 @@ def _current(stored: StoredTable) -> DataFrame:
     return stored.read()
 
 
+def _holds_any(stored: StoredTable, folders: Collection[date], days: Collection[date]) -> bool:
+    """Whether ``days`` hold a row from ``folders``, which the files' statistics mostly tell.
+
+    The notes alone do not: a table that began without them lacks its first folders there.
+    """
+    own = is_among("block_date", days) & is_among("folder_date", folders)
+    return not _current(stored).where(own).isEmpty()
+
+
 def _partitions(days: Collection[date]) -> list[str]:
     return [f"block_date={day}" for day in days]
 

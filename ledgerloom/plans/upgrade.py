@@ -42,15 +42,15 @@ def add_columns(table: str, declared: StructType, warehouse: Warehouse) -> list[
     return [field.name for field in new]
 
 
-def backfill_columns(lines: DataFrame, table: str, warehouse: Warehouse) -> None:
+def backfill_columns(lines: DataFrame, table: str, warehouse: Warehouse) -> list[date]:
     """Read the folders again that were loaded before columns were added.
 
-    Only days that gain a value are rewritten, and a second run does nothing.
+    Only days that gain a value are rewritten, and these are returned. A second run does nothing.
     """
     stored = warehouse.stored(table)
     folders = set(map(date.fromisoformat, stored.notes.get("unfilled", [])))
     if not folders:
-        return
+        return []
     added = added_columns(stored, table)
     own = with_folder_date(lines.where(is_among("block_date", folders)))
     has_value = F.array_max(F.array(*(F.col(name).isNotNull() for name in added.names)))
@@ -61,3 +61,4 @@ def backfill_columns(lines: DataFrame, table: str, warehouse: Warehouse) -> None
         )
         notes = {"unfilled": [], "distinct": stored.notes.get("distinct", False)}
         merge_into_days(stored, rows.where(is_among("block_date", days)), folders, days, notes)
+    return sorted(days)

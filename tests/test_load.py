@@ -147,6 +147,37 @@ def test_a_folder_replaces_only_what_came_from_it(landing, warehouse):
     assert files_under(first_day) == first_files
 
 
+def test_a_late_row_of_a_new_folder_leaves_the_files_of_its_day_alone(landing, warehouse):
+    table, nameless = "balance_updates", line(update(None, 1, "07-01"))
+
+    def deliver(folder, *lines):
+        land_file(landing, table, folder, *lines)
+        load_folders(landing.lines(table), table, [day(folder)], warehouse)
+        return bag(warehouse.table(table), "block_date", "contract", "change")
+
+    deliver("07-01", nameless)
+    first_files = files_under(live := warehouse.stored(table).live_folder)
+    late = [nameless, nameless, "", "{", line(update("", 2, "07-02"))]
+    expected = [*[(day("07-01"), None, 1)] * 3, (day("07-02"), "", 2)]
+    assert deliver("07-02", *late) == deliver("07-03") == expected
+    assert first_files.items() <= files_under(live).items()
+    assert deliver("07-02", *late) == expected
+    assert values(warehouse.table(f"{table}_quarantine"), "line") == [("{",)]
+
+
+def test_a_copied_table_keeps_its_columns_and_no_folder_of_it_is_doubled(landing, warehouse):
+    table, folders = "balance_updates", ["07-01", "07-02", "07-03"]
+    for change, folder in enumerate(folders):
+        land_file(landing, table, folder, line(update("a", change, "07-01")))
+    load_folders(landing.lines(table), table, [day("07-01"), day("07-02")], warehouse)
+    warehouse.replace_by_day(table, warehouse.table(table).drop("category"))
+
+    for folder in folders:
+        load_folders(landing.lines(table), table, [day(folder)], warehouse)
+    assert bag(warehouse.table(table), "change") == [(0,), (1,), (2,)]
+    assert "category" not in warehouse.table(table).columns
+
+
 def test_the_routine_takes_only_new_folders_and_stores_each_row_once(landing, warehouse):
     table, early = "balance_updates", update("a", 1, "07-01")
     land_file(landing, table, "06-30", line(update("a", 9, "06-30")))
@@ -192,7 +223,8 @@ def test_a_new_column_is_loaded_from_then_on_and_backfilled_where_it_has_values(
 
     live = warehouse.stored(table).live_folder
     others = {name: time for name, time in files_under(live).items() if "07-02/" not in name}
-    backfill_columns(landing.lines(table), table, warehouse)
+    rewritten = [backfill_columns(landing.lines(table), table, warehouse) for _ in range(2)]
+    assert rewritten == [[day("07-02")], []]
     assert weights() == [None, None, None, 7, None, 8, None]
     assert others.items() <= files_under(live).items()
     for column in ({"name": "weight"}, {"name": "reason", "mode": "REQUIRED"}):
