operation_receipts: shuffle narrower rows, and fewer of them

Symptom: Building receipts shuffled 460 MB for 0.07 GB of input.
Evidence: At ten times sf0.1, 227 MB were whole rows moved only to drop repeats. That scattered each operation's updates, so 874,196 of 964,633 went unnetted into the next shuffle (122 MB), each with both hashes as text.
Fix: Move only what a receipt needs. Columns that are merely compared travel as a SHA-256, as long texts already did, and repeated updates are dropped content by content, so they are netted before they move again and a large operation still spreads over all tasks.
Effect: at 1 GB of input CPU 414 -> 440 s, shuffle 5.24 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 1564 -> 1348 s, shuffle 31.99 -> 14.68 GB, spill 3.24 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 940 -> 151 MB; with hot keys, at 1 GB of input CPU 404 -> 434 s, shuffle 5.24 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -1,49 +1,77 @@
 """One nested record per signed operation, gathered from all tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.ledger import took_effect, update_holder
 from ledgerloom.operators.frames import stacked
+from ledgerloom.schemas import OPERATION_INDEXES
+from ledgerloom.sinks.landing import json_line
 from ledgerloom.sources.tables import read_operation_tables, read_table
 
 _OPERATION = ["block_hash", "operation_hash"]
 _CONTENT = ["content_index", "internal_operation_index", "kind", "status"]
-_LONG_TEXTS = ("parameters", "script", "value")
 
 
 def operation_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operation with its contents of every kind, its fees and its net effect on each address.
 
-    Rows that are equal in all columns count once; long texts are compared by their SHA-256 so that
-    they need not be shuffled. Balance updates without an operation are left out.
+    Rows that are equal in all columns count once. What is only compared is shuffled as a SHA-256:
+    the columns of a content that no receipt shows, and the two hashes by which a balance update
+    names its operation. Balance updates without an operation are left out.
     """
-    contents = [
-        rows.withColumns({name: F.sha2(name, 256) for name in _LONG_TEXTS if name in rows.columns})
-        .distinct()
-        .withColumn("kind", F.lit(kind))
+    kinds = [
+        _narrowed(rows).withColumn("kind", F.lit(kind))
         for kind, rows in read_operation_tables(spark, data_dir).items()
     ]
+    contents = stacked(*kinds).distinct().withColumn("operation", _digest(*_OPERATION))
     updates = read_table(spark, data_dir, "balance_updates")
     effects = (
         updates.where(took_effect() & F.col("operation_hash").isNotNull())
-        .distinct()
-        .groupBy(*_OPERATION, update_holder().alias("address"))
+        .where(update_holder().isNotNull())
+        .withColumn("operation", _digest(*_OPERATION))
+        .drop(*_OPERATION)
+        .transform(_distinct_by_content)
+        .groupBy("operation", update_holder().alias("address"))
         .agg(F.sum("change").alias("change"))
-        .where("address IS NOT NULL AND change != 0")
+        .where("change != 0")
         .selectExpr("*", "bigint(NULL) AS fee", "string(NULL) AS status")
     )
     content = F.when(F.col("kind").isNotNull(), F.struct(*_CONTENT))
     effect = F.when(F.col("kind").isNull(), F.struct("address", "change"))
     return (
-        stacked(*contents, effects)
-        .groupBy(_OPERATION)
+        stacked(contents, effects)
+        .groupBy("operation")
         .agg(
-            F.min("level").alias("level"),
+            *(F.min(name).alias(name) for name in [*_OPERATION, "level"]),
             F.sort_array(F.collect_list(content)).alias("contents"),
             total("fee").alias("fee"),
             F.sort_array(F.collect_list(effect)).alias("changes"),
         )
         .where("size(contents) > 0")
+        .drop("operation")
     )
+
+
+def _digest(*columns: str) -> Column:
+    return F.unhex(F.sha2(json_line(*columns), 256))
+
+
+def _narrowed(contents: DataFrame) -> DataFrame:
+    """The columns that a receipt is made of, and a digest of the others to tell repeats by."""
+    others = contents.drop(*_OPERATION, *_CONTENT, "level", "fee").columns
+    return contents.withColumn("others", _digest(*others)).drop(*others)
+
+
+def _distinct_by_content(updates: DataFrame) -> DataFrame:
+    """Each update once, in the same task as the other few of its content.
+
+    Together they compress well and are netted before the next shuffle, while a large operation
+    still spreads over all tasks. ``distinct`` would hold the rows twice after such a repartition.
+    """
+    # Without a number, Spark merges partitions by their compressed size and overfills its tasks.
+    tasks = int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = updates.repartition(tasks, "operation", "level", *OPERATION_INDEXES)
+    copy = F.row_number().over(Window.partitionBy(updates.columns).orderBy("level"))
+    return dealt.withColumn("copy", copy).where("copy = 1").drop("copy")

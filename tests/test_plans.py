@@ -88,6 +88,14 @@ def test_wide_transactions_are_read_only_above_the_cut(cluster, sample, plan):
     assert "GreaterThanOrEqual(amount," in plan(activity.biggest_transactions(cluster, sample))
 
 
+def test_receipts_shuffle_no_text_that_they_only_compare(cluster, sample, plan):
+    described = plan(activity.operation_receipts(cluster, sample))
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", described)
+    assert len(keys) == 4
+    assert not re.search("signature|branch|source|balance_update_index", "".join(keys))
+    assert sum("operation_hash" in key for key in keys) == 1
+
+
 def test_leaders_are_cut_before_each_shuffle(cluster, sample, plan):
     described = plan(balances.daily_top_holders(cluster, sample))
     assert len(re.findall("WindowGroupLimit .* Partial", described)) == 2

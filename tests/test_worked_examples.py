@@ -316,6 +316,35 @@ def test_a_receipt_gathers_all_kinds_once_and_nets_each_address(spark, ledger):
     assert effects == [{"address": "a", "change": -7}, {"address": "b", "change": 7}]
 
 
+def test_a_receipt_counts_rows_that_differ_only_in_what_it_does_not_show(huge, ledger):
+    instant = {"when": "07-01 00:00:00.000001"}
+    details = [{}, instant, {"branch": "s"}, {"signature": "s"}]
+    details += [{"parameters": text} for text in ("", "null")]
+    extras = [{}, instant, {"delegate": ""}, {"category": ""}, {"content_index": 0}]
+    data = ledger(
+        transaction_operations=[transfer("a", "b", fee=1, **detail) for detail in details] * 2,
+        endorsement_operations=[
+            row("endorsement_operations", slots=slots) for slots in (None, [], [None], [], None)
+        ],
+        balance_updates=[update("a", 1, operation_hash="x", **extra) for extra in extras] * 2,
+    )
+    [(*_, contents, fee, effects)] = values(activity.operation_receipts(huge, data))
+    assert (len(contents), fee, effects) == (9, 6, [{"address": "a", "change": 5}])
+
+
+def test_receipts_keep_null_empty_and_overlapping_hashes_apart(spark, ledger):
+    pairs = [(None, None), (None, "ab"), ("", "ab"), ("a", "b"), ("ab", None), ("ab", "")]
+    keys = [{"block_hash": first, "operation_hash": second} for first, second in pairs]
+    data = ledger(
+        transaction_operations=[transfer("a", "b", **key) for key in keys],
+        balance_updates=[update("a", change, **key) for change, key in enumerate(keys, 1)],
+    )
+    receipts = activity.operation_receipts(spark, data)
+    assert bag(receipts, "block_hash", "operation_hash", "changes.change") == [
+        (*pair, changes) for pair, changes in zip(pairs, [[], [2], [3], [4], [], [6]])
+    ]
+
+
 def test_a_baker_is_not_its_own_delegator(spark, ledger):
     delegations = [delegation(name, "x", 1) for name in "abx"] + [delegation("b", None, 2, "08-31")]
     updates = [update("a", 5), update("b", -1), update("x", 20), update("a", 1, "08-01")]
